@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineweave.operators.catalog import with_scopes
 from lineweave.operators.matching import Matches
 from lineweave.runtime import skew
 from lineweave.runtime.checkpoints import checkpoint, written
@@ -29,7 +30,9 @@ def unmapped_elements(matches: Matches) -> DataFrame:
         "workspace AS space",
         "stack(2, 'source', src_path, 'target', tgt_path) AS (side, scope)",
     )
-    present = skew.tiled_join(sides, matches.elements.members().select("space", "scope", "id"), ["space", "scope"])
+    paths = matches.datasets.pairs.select("workspace AS space", "stack(2, src_path, tgt_path) AS scope", copies=2).joinable
+    members = with_scopes(matches.elements).select("space", "scope", "id")
+    present = skew.tiled_join(sides, members.join(paths, ["space", "scope"], "left_semi"), ["space", "scope"])
     mapped = matches.element_pairs.selectExpr(*PAIR, "stack(2, 'source', src_id, 'target', tgt_id)", "true")
     return (
         present.selectExpr(*PAIR, "side", "id AS element_id", "false AS mapped")

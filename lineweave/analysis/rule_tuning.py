@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lineweave.operators.matching import BlockMatcher, Matches
 from lineweave.runtime.checkpoints import checkpoint
-from lineweave.runtime.parallel import union_all
-from lineweave.runtime.skew import splittable, tiled_join
+from lineweave.runtime.parallel import splittable, union_all
+from lineweave.runtime.skew import tiled_join
 
 _FUNNEL = {
     "source_count": "sources",

@@ -61,14 +61,15 @@ def name_similarity(source: Column | str, target: Column | str) -> Column:
     return F.arrow_udf(score, DoubleType()).asNondeterministic()(source, target)
 
 
-def profile(name: str) -> str:
-    """A struct of a name's length and two 64-bit sets: its characters, and its repeated ones."""
-    bit = "shiftleft(1L, ascii(letter))"
-    return f"""aggregate(
-        split({name}, ''),
-        named_struct('once', 0L, 'twice', 0L),
-        (seen, letter) -> named_struct('once', seen.once | {bit}, 'twice', seen.twice | (seen.once & {bit})),
-        seen -> named_struct('size', length({name}), 'once', IF({name} = '', 0L, seen.once), 'twice', seen.twice))"""
+def profile(name: str) -> list[str]:
+    """The ``PROFILE`` columns: a name's length, and 64-bit sets of its characters and its repeated ones."""
+
+    def bits(letters: str) -> str:
+        return f"IF({name} = '', 0L, aggregate({letters}, 0L, (seen, letter) -> seen | shiftleft(1L, ascii(letter))))"
+
+    letters = f"split({name}, '')"
+    repeats = f"filter({letters}, (letter, at) -> instr({name}, letter) <= at)"
+    return [f"length({name}) AS size", f"{bits(letters)} AS once", f"{bits(repeats)} AS twice"]
 
 
 def bigram_hashes(name: str) -> str:

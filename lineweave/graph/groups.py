@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from lineweave.graph.traversal import Graph, Jumps, traverse
 from lineweave.model import DATASET_FLOW, ELEMENT_FLOW
 from lineweave.runtime.checkpoints import Sized, lookup, observed, sized, written
-from lineweave.runtime.parallel import union_all
-from lineweave.runtime.skew import splittable
+from lineweave.runtime.parallel import splittable, union_all
 
 
 def _described(graph: Graph, members: DataFrame) -> DataFrame:

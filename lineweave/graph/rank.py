@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from lineweave.graph.traversal import Graph
 from lineweave.runtime.checkpoints import observed, sized
-from lineweave.runtime.parallel import union_all
-from lineweave.runtime.skew import splittable
+from lineweave.runtime.parallel import splittable, union_all
 
 STEPS_PER_CHECKPOINT = 5
 

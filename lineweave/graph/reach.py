@@ -7,33 +7,39 @@ from pyspark.sql import functions as F
 
 from lineweave.graph.traversal import Graph, Jumps, traverse
 from lineweave.runtime.checkpoints import observed
+from lineweave.runtime.parallel import union_all
 
 _ORIGINS = "explode(filter(sequence(block * 64, block * 64 + 63), origin -> bit_get(bits, int(origin % 64)) = 1)) AS origin"
 
 
-def _extend_reach(state: DataFrame, jumps: Jumps, depth: int) -> tuple[DataFrame, bool]:
-    frontier = state.where(f"hops > {depth - jumps.length}")
-    moved = jumps.step(frontier).selectExpr("tgt", "block", f"hops + {jumps.length}", "bits")
-    nearer = "bit_or(bits) OVER (PARTITION BY node, block ORDER BY hops ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    state, found = observed(
-        state.union(moved)
-        .groupBy("node", "block", "hops")
-        .agg(F.expr("bit_or(bits) AS bits"))
-        .selectExpr("node", "block", "hops", f"bits & ~coalesce({nearer}, 0) AS bits")
-        .where("bits != 0"),
-        farthest="coalesce(max(hops), 0)",
-    )
-    return state, found["farthest"] < depth + jumps.length
-
-
 def _reach(graph: Graph, origins: DataFrame) -> DataFrame:
     """Breadth-first search from many origins at once.
 
     A row says which origins of a ``block`` of 64, one per bit of ``bits``, are exactly ``hops`` away
-    from ``node``. Behind a hub that makes one row of what would be 64.
+    from ``node``. Behind a hub that makes one row of what would be 64. Rows that can never be a
+    frontier again are merged into one per node and block, with -1 for ``hops``.
     """
+    discovered = []
+    nearer = "bit_or(bits) OVER (PARTITION BY node, block ORDER BY hops ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+    def advance(state: DataFrame, jumps: Jumps, depth: int) -> tuple[DataFrame, bool]:
+        frontier = state.where(f"hops > {depth - jumps.length}")
+        spent = depth if jumps.dense else depth - jumps.length
+        state, found = observed(
+            state.selectExpr("node", "block", f"IF(hops > {spent}, hops, -1) AS hops", "bits")
+            .union(jumps.step(frontier).selectExpr("tgt", "block", f"hops + {jumps.length}", "bits"))
+            .groupBy("node", "block", "hops")
+            .agg(F.expr("bit_or(bits) AS bits"))
+            .selectExpr("node", "block", "hops", f"bits & ~coalesce({nearer}, 0) AS bits")
+            .where("bits != 0"),
+            farthest="coalesce(max(hops), 0)",
+        )
+        discovered.append(state.where(f"hops > {depth}"))
+        return state, found["farthest"] < depth + jumps.length
+
     seeds = origins.selectExpr("node", "node DIV 64 AS block", "0 AS hops", "shiftleft(1L, int(node % 64)) AS bits")
-    return traverse(seeds, graph.edges, _extend_reach)[0].where("hops > 0")
+    traverse(seeds, graph.edges, advance)
+    return union_all(discovered)
 
 
 def downstream_impact(links: DataFrame) -> DataFrame:
@@ -42,7 +48,7 @@ def downstream_impact(links: DataFrame) -> DataFrame:
     totals = {"direct_targets": "sum", "downstream_count": "sum", "max_hops": "max"}
     combined = [F.expr(f"{how}({column}) AS {column}") for column, how in totals.items()]
     impact = (
-        _reach(graph, graph.edges.frame.selectExpr("src AS node"))
+        _reach(graph, graph.nodes.frame)
         .selectExpr("block", "bits", "IF(hops = 1, 1L, 0L) AS direct_targets", "1L AS downstream_count", "hops AS max_hops")
         .groupBy("block", "bits")
         .agg(*combined)

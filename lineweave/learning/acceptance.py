@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +55,7 @@ def with_features(matches: DataFrame) -> DataFrame:
     )
 
 
-def _with_probability(model: LogisticRegressionModel, featured: DataFrame) -> DataFrame:
+def _with_probability(model: GeneralizedLinearRegressionModel, featured: DataFrame) -> DataFrame:
     terms = "".join(f" + {weight!r}D * features[{at}]" for at, weight in enumerate(model.coefficients.toArray().tolist()))
     return featured.selectExpr("*", f"1 / (1 + exp(-(double('{model.intercept!r}'){terms}))) AS probability")
 
@@ -83,12 +83,15 @@ def train_acceptance_model(reviews: DataFrame, output: str) -> Store:
         ),
         train_rate="avg(IF(split = 'train', label, NULL))",
     )
+    store = Store(spark, output)
     if found["train_rate"] is None:
-        raise ValueError("there are no verdicts to learn from")
-    learner = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4)
+        log.warning("there are no verdicts to learn from, so every match gets even odds")
+        with store.commit() as commit:
+            commit.replace("scores", examples.selectExpr("review_id", "split", "0.5D AS probability"))
+        return store
+    learner = GeneralizedLinearRegression(family="binomial", regParam=5e-3, maxIter=10, tol=1e-2)
     model = learner.fit(examples.where("split = 'train'").withColumn("features", array_to_vector(F.col("features"))))
     scored = _with_probability(model, examples)
-    store = Store(spark, output)
     with store.commit() as commit:
         evaluation, *_ = concurrently(
             spark,
@@ -102,5 +105,5 @@ def train_acceptance_model(reviews: DataFrame, output: str) -> Store:
 
 def score_matches(matches: DataFrame, store: Store) -> DataFrame:
     """Add the ``probability`` of acceptance to edges or reviews, with the model saved in ``store``."""
-    model = LogisticRegressionModel.load(store.location("model"))
+    model = GeneralizedLinearRegressionModel.load(store.location("model"))
     return _with_probability(model, with_features(matches)).select(*matches.columns, "probability")

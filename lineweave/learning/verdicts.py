@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from lineweave.functions.similarity import name_similarity
 from lineweave.functions.text import words
-from lineweave.runtime.parallel import spread
-from lineweave.runtime.skew import splittable
+from lineweave.runtime.parallel import splittable, spread
 
 
 def scored_reviews(reviews: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lineweave.functions.text import first_segment, slash_count
 from lineweave.model import ASSET, DATASET_CLASS, ELEMENT_CLASS, in_workspace, require_columns
 from lineweave.runtime.checkpoints import lookup
+from lineweave.runtime.parallel import distinct_rows
 
 ASSET_HIT_COLUMNS = ("external_id", "name", "location", "element_type", "types")
 RESOURCE_HIT_COLUMNS = ("hit_id", "name", "external_id", "origin", "resource_type")
@@ -60,7 +61,7 @@ def asset_sightings(asset_hits: DataFrame, names: DataFrame, keep: Sequence[str]
 
 def catalog_assets(asset_hits: DataFrame, resource_hits: DataFrame) -> DataFrame:
     """The distinct datasets and elements. Rescans change nothing, but a renamed id appears twice."""
-    return asset_sightings(asset_hits, resource_names(resource_hits)).distinct()
+    return distinct_rows(asset_sightings(asset_hits, resource_names(resource_hits)))
 
 
 def conform_assets(datasets: DataFrame, elements: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
@@ -77,7 +78,7 @@ def conform_assets(datasets: DataFrame, elements: DataFrame, columns: Mapping[st
         return in_workspace(checked).selectExpr("workspace", f"'{kind}' AS kind", *cells)
 
     assets = conform(datasets, "dataset").union(conform(elements, "element"))
-    return assets.where("reference_id IS NOT NULL AND path IS NOT NULL").distinct()
+    return distinct_rows(assets.where("reference_id IS NOT NULL AND path IS NOT NULL"))
 
 
 def with_scopes(frame: DataFrame) -> DataFrame:

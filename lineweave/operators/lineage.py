@@ -14,7 +14,7 @@ from lineweave.operators.matching import PARENT_BINDINGS, DatasetMatches, Matche
 from lineweave.operators.resources import reference_prefixes
 from lineweave.operators.rules import ETL_CELLS, score_warnings
 from lineweave.runtime.checkpoints import Sized, checkpoint, lookup
-from lineweave.runtime.parallel import concurrently
+from lineweave.runtime.parallel import concurrently, distinct_rows
 
 RUN = ("workspace", "run")
 # What the tokens of ETL templates stand for, in order. Above the elements, element tokens stay text.
@@ -136,7 +136,7 @@ class Lineage:
 
     def edges(self) -> DataFrame:
         """The distinct edges of each lineage. A hop that is reached with two scores appears twice."""
-        return self.hops().selectExpr(*RUN, "lineage_name", *EDGE).distinct()
+        return distinct_rows(self.hops().selectExpr(*RUN, "lineage_name", *EDGE))
 
     def quarantine(self) -> DataFrame:
         """Invalid rules and rejected pairs, with reasons."""

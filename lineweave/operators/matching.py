@@ -8,7 +8,6 @@ are matched together in one plan.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,11 +18,10 @@ from lineweave.functions.patterns import bind, pattern_error, prepared
 from lineweave.functions.similarity import PROFILE
 from lineweave.functions.text import render
 from lineweave.model import ENDS, problems
-from lineweave.operators.name_index import NameIndex
+from lineweave.operators.name_index import ScopeSearch, index_of
 from lineweave.operators.rules import compile_rules, invalid_rules
 from lineweave.runtime.checkpoints import Sized, checkpoint, sized
-from lineweave.runtime.parallel import concurrently, union_all
-from lineweave.runtime.skew import splittable
+from lineweave.runtime.parallel import concurrently, splittable, union_all
 
 DATASET_PAIR = ("rule_id", *ENDS, "match_score")
 PARENTS = ("src_dataset_id", "src_dataset_name", "tgt_dataset_id", "tgt_dataset_name")
@@ -32,9 +30,11 @@ ELEMENT_PAIR = ("rule_id", *PARENTS, *ENDS, "match_score")
 ELEMENT_TERMS = ("workspace", "src_element_pattern", "tgt_element_pattern", "tgt_element", "element_min_score")
 
 # The names that tokens stand for, in the order in which they are replaced.
-DATASET_BINDINGS = {"{name}": "src_name", "{s_dataset}": "src_name"}
 PARENT_BINDINGS = {"{s_dataset}": "src_dataset_name", "{t_dataset}": "tgt_dataset_name"}
-ELEMENT_BINDINGS = {"{name}": "src_name", **PARENT_BINDINGS, "{s_element}": "src_name"}
+_RAW_BINDINGS = {
+    "dataset": {"{name}": "src_name", "{s_dataset}": "src_name"},
+    "element": {"{name}": "src_name", **PARENT_BINDINGS, "{s_element}": "src_name"},
+}
 
 
 def dataset_blocks(rules: Sized) -> Sized:
@@ -76,10 +76,11 @@ def element_blocks(dataset_pairs: Sized, *keep: str) -> Sized:
 class BlockMatcher:
     """The steps of matching ``blocks`` against an index of datasets or elements."""
 
-    def __init__(self, blocks: Sized, index: NameIndex):
+    def __init__(self, blocks: Sized, index: DataFrame):
         self.blocks = blocks
-        sides = "stack(2, src_space, src_scope, tgt_space, tgt_scope) AS (space, scope)"
-        self.index = index.for_scopes(blocks.frame.selectExpr(sides))
+        self.index = index
+        sides = "stack(2, src_space, src_scope, true, tgt_space, tgt_scope, false) AS (space, scope, is_source)"
+        self._search = ScopeSearch.open(index, blocks.select(sides, copies=2))
 
     def sources(self) -> DataFrame:
         """Each block with each asset that lies under its source scope and fits its source pattern."""
@@ -89,7 +90,7 @@ class BlockMatcher:
             "src_scope AS scope",
             "src_pattern AS pattern",
         )
-        return self.index.select(probes).withColumnsRenamed({c: f"src_{c}" for c in ("id", "path", "name", *PROFILE)})
+        return self._search.select(probes).withColumnsRenamed({c: f"src_{c}" for c in ("id", "path", "name", *PROFILE)})
 
     def pairs(self, sources: DataFrame | None = None) -> DataFrame:
         """Each source with each target that fits the target pattern and reaches ``min_score``.
@@ -109,7 +110,7 @@ class BlockMatcher:
         askers = checkpoint(_target_probes(self.sources()).groupBy("rule_id", "space", "scope", "pattern").count())
         probes = askers.select("space", "scope", "pattern").distinct()
         labelled = probes.selectExpr("*", "struct(space, scope, pattern.regex AS regex) AS question")
-        answers = self.index.search(labelled, self._asked(), scored=False).selectExpr("question.*")
+        answers = self._search.search(labelled, self._asked(), scored=False).selectExpr("question.*")
         return (
             askers.selectExpr("*", "pattern.regex AS regex")
             .join(splittable(answers.groupBy(*question).agg(F.expr("count(*) AS fitting"))), question, "left")
@@ -117,14 +118,16 @@ class BlockMatcher:
             .agg(F.expr("sum(count) AS sources"), F.expr("coalesce(sum(count * fitting), 0) AS candidates"))
         )
 
-    def raw_token_pairs(self, bindings: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
-        """Like :meth:`pairs`, but names enter the target pattern unescaped.
+    def match(self, kind: str, raw_tokens: bool) -> tuple[DataFrame, list[DataFrame]]:
+        """The :meth:`pairs` of datasets or elements, and quarantine rows for the sources that were left out.
 
-        Also returns quarantine rows for the sources whose name makes the pattern malformed.
+        With ``raw_tokens`` names enter the target pattern unescaped, which can make it malformed.
         """
+        if not raw_tokens:
+            return self.pairs(), []
         probes = sized(
             self.sources()
-            .withColumn("pattern", prepared(F.expr(render("tgt_text", bindings)), {}))
+            .withColumn("pattern", prepared(F.expr(render("tgt_text", _RAW_BINDINGS[kind])), {}))
             .selectExpr("*", "tgt_space AS space", "tgt_scope AS scope", f"{pattern_error('pattern')} AS error")
         )
         usable = probes.where("error IS NULL")
@@ -135,13 +138,13 @@ class BlockMatcher:
             "concat('its name makes the target pattern malformed: ', error)",
             "to_json(struct(src_id, src_name))",
         )
-        return self._targets(usable.frame, usable.select("space", "scope", "pattern.exact AS exact")), malformed
+        return self._targets(usable.frame, usable.select("space", "scope", "pattern.exact AS exact")), [malformed]
 
     def _asked(self) -> Sized:
         return self.blocks.select("tgt_space AS space", "tgt_scope AS scope", "tgt_pattern.exact AS exact")
 
     def _targets(self, probes: DataFrame, asked: Sized) -> DataFrame:
-        found = self.index.search(probes.where("min_score <= 1"), asked, scored=True)
+        found = self._search.search(probes.where("min_score <= 1"), asked, scored=True)
         return found.withColumnsRenamed({column: f"tgt_{column}" for column in ("id", "path", "name")})
 
 
@@ -154,7 +157,7 @@ def _target_probes(sources: DataFrame) -> DataFrame:
 def dataset_matcher(rules: DataFrame, catalog: DataFrame, run_time: datetime) -> tuple[Sized, BlockMatcher]:
     """Compile ``rules`` and set them up against the datasets of ``catalog``."""
     compiled, datasets = concurrently(
-        rules.sparkSession, lambda: compile_rules(rules, run_time), lambda: NameIndex.of(catalog, "dataset")
+        rules.sparkSession, lambda: compile_rules(rules, run_time), lambda: index_of(catalog, "dataset")
     )
     return compiled, BlockMatcher(dataset_blocks(compiled), datasets)
 
@@ -172,7 +175,7 @@ class DatasetMatches:
     @classmethod
     def find(cls, rules: Sized, matcher: BlockMatcher, raw_tokens: bool = False) -> DatasetMatches:
         """Match datasets and save the pairs."""
-        pairs, *malformed = matcher.raw_token_pairs(DATASET_BINDINGS) if raw_tokens else (matcher.pairs(),)
+        pairs, malformed = matcher.match("dataset", raw_tokens)
         saved = sized(pairs.selectExpr(*DATASET_PAIR, *ELEMENT_TERMS))
         return cls(rules, matcher, saved, union_all([invalid_rules(rules), *malformed]), raw_tokens)
 
@@ -181,10 +184,9 @@ class DatasetMatches:
         parents = (f"{parent.replace('_dataset', '')} AS {parent}" for parent in PARENTS)
         return self.pairs.frame.selectExpr(*DATASET_PAIR, *parents, "'dataset' AS kind")
 
-    def with_elements(self, elements: NameIndex) -> Matches:
+    def with_elements(self, elements: DataFrame) -> Matches:
         """Go on to match the elements of every pair."""
-        matcher = BlockMatcher(element_blocks(self.pairs), elements)
-        pairs, *malformed = matcher.raw_token_pairs(ELEMENT_BINDINGS) if self.raw_tokens else (matcher.pairs(),)
+        pairs, malformed = BlockMatcher(element_blocks(self.pairs), elements).match("element", self.raw_tokens)
         return Matches(self, elements, pairs.selectExpr(*ELEMENT_PAIR), union_all([self.quarantine, *malformed]))
 
 
@@ -193,7 +195,7 @@ class Matches:
     """Dataset and element pairs. The latter are not saved, so each use computes only the columns it needs."""
 
     datasets: DatasetMatches
-    elements: NameIndex
+    elements: DataFrame
     element_pairs: DataFrame
     quarantine: DataFrame
 
@@ -215,7 +217,7 @@ class Matches:
         """The catalog that was matched, from its saved indexes."""
         indexes = {"dataset": self.datasets.matcher.index, "element": self.elements}
         return union_all(
-            index.assets.selectExpr("space AS workspace", f"'{kind}' AS kind", "id AS reference_id", "name", "path")
+            index.selectExpr("space AS workspace", f"'{kind}' AS kind", "id AS reference_id", "name", "path")
             for kind, index in indexes.items()
         )
 
@@ -241,6 +243,6 @@ def match(rules: DataFrame, catalog: DataFrame, run_time: datetime, raw_tokens:
     datasets, elements = concurrently(
         rules.sparkSession,
         lambda: match_datasets(rules, catalog, run_time, raw_tokens),
-        lambda: NameIndex.of(catalog, "element"),
+        lambda: index_of(catalog, "element"),
     )
     return datasets.with_elements(elements)

@@ -11,6 +11,8 @@ equi-joins only, and every access path is exact:
   that a match must contain: the needle, or one of the pieces that a strict threshold leaves
   whole. A loose threshold with an open pattern has no such key; its scope is checked against the
   score ceiling tile by tile, so no task sees more than a bounded part of it.
+
+Scopes travel as 64-bit keys, and each pair is checked against the real path before it counts.
 """
 
 from __future__ import annotations
@@ -22,72 +24,89 @@ from pyspark.sql import functions as F
 
 from lineweave.functions.patterns import fold, name_matches
 from lineweave.functions.similarity import PROFILE, name_similarity, piece_count, profile, score_ceiling
-from lineweave.functions.text import parent_path
+from lineweave.functions.text import slash_count
 from lineweave.model import in_workspace
-from lineweave.operators.catalog import with_scopes
-from lineweave.runtime.checkpoints import Sized, checkpoint, lookup, sized
-from lineweave.runtime.parallel import concurrently
-from lineweave.runtime.skew import tiled_join
+from lineweave.runtime.checkpoints import Sized, checkpoint, measured, observed
+from lineweave.runtime.parallel import concurrently, splittable
+from lineweave.runtime.skew import FEW_ROWS, tiled_join
 
 CROWDED_SCOPE = 4096
 LONGEST_KEY = 24
 SHORTEST_PIECE = 3
 
-SCOPE = ["space", "scope"]
-_NAME = ["name", "folded", *PROFILE]
-_PATTERN = ["regex", "needle", "exact"]
+_SCOPE_KEY = "xxhash64(xxhash64(scope), space)"
+_LIES_IN_SCOPE = "startswith(concat(asset_space, chr(0), path), scope_start)"
+_QUESTION = ["scope_key", "regex", "needle", "exact"]
 _LIKENESS = ["src_name", *(f"src_{column}" for column in PROFILE), "min_score"]
-# The hash comes first so that sorting rarely has to compare long paths.
-_ENTRY = ["entry_hash", *SCOPE, "exact", "entry"]
 _WHOLE_NAME = -1
 
 
-def describe_names(assets: DataFrame) -> DataFrame:
-    """Add the folded name and the character profile that searching compares."""
-    return assets.selectExpr("*", f"{fold('name')} AS folded", f"inline(array({profile('name')}))")
+def describe(assets: DataFrame) -> DataFrame:
+    """Add what searching compares: the folded name, its profile, and a hash of each scope above the path."""
+    depths = f"sequence(1, nullif({slash_count('path')}, 0))"
+    scopes = f"transform({depths}, depth -> xxhash64(substring_index(path, '/', depth))) AS scopes"
+    return assets.selectExpr("*", f"{fold('name')} AS folded", *profile("name"), scopes)
 
 
-@dataclass(frozen=True)
-class NameIndex:
-    """Distinct assets of one kind, and the scopes that hold very many of them.
+def index_of(catalog: DataFrame, kind: str) -> DataFrame:
+    """The datasets or the elements of a catalog, described and saved, with one ``space`` per workspace."""
+    assets = in_workspace(catalog).where(f"kind = '{kind}'")
+    return checkpoint(describe(assets.selectExpr("workspace AS space", "reference_id AS id", "path", "name")))
 
-    ``assets`` has ``space``, ``id``, ``path``, ``name`` and the columns of :func:`describe_names`.
-    A probe sees only the assets of its own ``space``.
-    """
 
-    assets: DataFrame
-    crowded: Sized
+def _by_scope(assets: DataFrame) -> DataFrame:
+    return assets.selectExpr("*", "explode(scopes) AS scope_hash").selectExpr(
+        "* EXCEPT (space, scopes, scope_hash)", "space AS asset_space", "xxhash64(scope_hash, space) AS scope_key"
+    )
 
-    @classmethod
-    def of(cls, catalog: DataFrame, kind: str) -> NameIndex:
-        """Index the datasets or the elements of a catalog, with one space per workspace."""
-        assets = in_workspace(catalog).where(f"kind = '{kind}'")
-        return cls.over(
-            checkpoint(describe_names(assets.selectExpr("workspace AS space", "reference_id AS id", "path", "name")))
-        )
+
+@dataclass(frozen=True)
+class ScopeSearch:
+    """An index opened for a set of scopes. A probe sees only the assets of its own ``space``."""
+
+    members: DataFrame
+    crowded_sources: Sized
+    crowded_targets: Sized
 
     @classmethod
-    def over(cls, assets: DataFrame) -> NameIndex:
-        """Index saved assets whose names are described already."""
-        folders = assets.groupBy("space", F.expr(f"concat({parent_path('path')}, '/') AS path")).count()
-        sizes = with_scopes(folders).groupBy(*SCOPE).agg(F.expr("sum(count) AS members"))
-        return cls(assets, sized(sizes.where(f"members > {CROWDED_SCOPE}").select(*SCOPE)))
-
-    def for_scopes(self, scopes: DataFrame) -> NameIndex:
-        """Forget the crowded scopes that no probe will ask for."""
-        if not self.crowded.rows:
-            return self
-        return replace(self, crowded=sized(scopes.join(self.crowded.joinable, SCOPE, "left_semi").distinct()))
-
-    def members(self) -> DataFrame:
-        """Each asset once for every scope that it lies under."""
-        return with_scopes(self.assets)
+    def open(cls, index: DataFrame, scopes: Sized) -> ScopeSearch:
+        """Find out which of the ``scopes`` (``space``, ``scope``, ``is_source``) are crowded.
+
+        If their keys are too many to broadcast, they are first joined to the distinct folders, so
+        that an asset is shuffled once and not once for every level above it.
+        """
+        keys = scopes.keys(f"{_SCOPE_KEY} AS scope_key")
+        if scopes.has_few_keys:
+            members = _by_scope(index)
+            wanted = members.join(keys, "scope_key", "left_semi")
+        else:
+            assets = index.selectExpr("*", "xxhash64(scopes, space) AS folder_key")
+            folders = _by_scope(assets.select("folder_key", "space", "scopes").distinct())
+            places = folders.join(keys, "scope_key", "left_semi").drop("asset_space")
+            placed = assets.withColumnRenamed("space", "asset_space").join(places, "folder_key")
+            members = wanted = checkpoint(placed.drop("folder_key", "scopes"))
+        crowded, found = measured(
+            wanted.selectExpr("scope_key", "boolean(NULL) AS is_source")
+            .union(scopes.frame.selectExpr(_SCOPE_KEY, "is_source"))
+            .groupBy("scope_key")
+            .agg(
+                F.expr("count_if(is_source IS NULL) AS assets"),
+                F.expr(f"count_if(is_source) > {FEW_ROWS} AS for_sources"),
+                F.expr("any(NOT is_source) AS for_targets"),
+            )
+            .where(f"assets > {CROWDED_SCOPE}"),
+            for_sources="count_if(for_sources)",
+            for_targets="count_if(for_targets)",
+        )
+        sides = (replace(crowded.where(side), rows=found[side]) for side in ("for_sources", "for_targets"))
+        return cls(members, *sides)
 
     def select(self, probes: Sized) -> DataFrame:
-        """Pair each probe with the assets that fit its pattern."""
-        ordinary = replace(probes, frame=_keyed(self._ordinary(_unpacked(probes.frame)), "needle"))
-        found = _accepted(ordinary.joinable.join(_keyed(self._entries(), "folded").hint("merge"), _ENTRY), False)
-        return self._with_crowded(found, probes.frame, scored=False)
+        """Pair the one probe of each source scope row with the assets that fit its pattern."""
+        crowded, keyed = self.crowded_sources, _keyed(probes.frame)
+        asking = replace(probes, frame=_outside(crowded, keyed)).joinable
+        met = asking.join(_outside(crowded, self.members).hint("merge"), "scope_key")
+        return self._complete(met, keyed, crowded, scored=False)
 
     def search(self, probes: DataFrame, asked: Sized, scored: bool) -> DataFrame:
         """Like :meth:`select`, for probes that are as many as the assets.
@@ -96,44 +115,49 @@ class NameIndex:
         dropped before the shuffle. If ``scored``, probes carry a ``src_name`` with its profile, and
         only assets whose ``match_score`` reaches the probe's ``min_score`` are returned.
         """
-        entries = _keyed(self._entries().join(asked.joinable, [*SCOPE, "exact"], "left_semi"), "folded")
-        ordinary = _keyed(self._ordinary(_unpacked(probes)), "needle")
-        return self._with_crowded(_accepted(ordinary.join(entries.hint("merge"), _ENTRY), scored), probes, scored)
-
-    def _entries(self) -> DataFrame:
-        named = self._ordinary(self.members().where("name IS NOT NULL"))
-        return named.selectExpr("*", "explode(array(true, false)) AS exact")
-
-    def _ordinary(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.crowded.joinable, SCOPE, "left_anti") if self.crowded.rows else rows
+        crowded, keyed = self.crowded_targets, _keyed(probes)
+        entries = (
+            _outside(crowded, self.members)
+            .selectExpr("*", "explode(array(true, false)) AS exact")
+            .join(asked.keys(f"{_SCOPE_KEY} ^ int(exact) AS request"), F.expr("scope_key ^ int(exact) = request"), "left_semi")
+            .selectExpr("* EXCEPT (scope_key, exact)", "IF(exact, xxhash64(scope_key, folded), scope_key) AS entry")
+        )
+        asking = _outside(crowded, keyed).selectExpr("*", "IF(exact, xxhash64(scope_key, needle), scope_key) AS entry")
+        return self._complete(asking.join(entries.hint("merge"), "entry"), keyed, crowded, scored)
 
-    def _with_crowded(self, found: DataFrame, probes: DataFrame, scored: bool) -> DataFrame:
-        payload = [column for column in probes.columns if column not in (*SCOPE, "pattern")]
+    def _complete(self, met: DataFrame, probes: DataFrame, crowded: Sized, scored: bool) -> DataFrame:
+        """Test the pairs that met in ordinary scopes, and add those of the crowded ones."""
+        payload = [column for column in probes.columns if column not in (*_QUESTION, "scope_start")]
         columns = [*payload, "id", "path", "name", *PROFILE, *(["match_score"] if scored else [])]
-        found = found.selectExpr(*columns)
-        if not self.crowded.rows:
+        found = _accepted(met, scored, _LIES_IN_SCOPE).selectExpr(*columns)
+        if not crowded.rows:
             return found
-        asking, members = concurrently(
+        probes, members = concurrently(
             probes.sparkSession,
-            lambda: checkpoint(_unpacked(probes.join(self.crowded.joinable, SCOPE, "left_semi"))),
-            lambda: checkpoint(self.members().where("name IS NOT NULL").join(self.crowded.joinable, SCOPE, "left_semi")),
+            lambda: checkpoint(probes.join(crowded.joinable, "scope_key", "left_semi")),
+            lambda: checkpoint(self.members.join(crowded.joinable, "scope_key", "left_semi")),
         )
-        return found.union(_search_crowded(asking, members, scored).selectExpr(*columns))
+        return found.union(_search_crowded(probes, members, scored).where(_LIES_IN_SCOPE).selectExpr(*columns))
 
 
-def _unpacked(probes: DataFrame) -> DataFrame:
-    needle = f"coalesce({fold('pattern.needle')}, '') AS needle"
-    return probes.selectExpr("* EXCEPT (pattern)", "pattern.regex AS regex", needle, "pattern.exact AS exact")
+def _outside(crowded: Sized, rows: DataFrame) -> DataFrame:
+    return rows.join(crowded.joinable, "scope_key", "left_anti") if crowded.rows else rows
 
 
-def _keyed(rows: DataFrame, name: str) -> DataFrame:
-    entry = f"coalesce(IF(exact, {name}, NULL), '')"
-    return rows.selectExpr("*", f"{entry} AS entry", f"xxhash64(space, scope, {entry}) AS entry_hash")
+def _keyed(probes: DataFrame) -> DataFrame:
+    return probes.selectExpr(
+        "* EXCEPT (space, scope, pattern)",
+        f"{_SCOPE_KEY} AS scope_key",
+        "concat(space, chr(0), scope, '/') AS scope_start",
+        "pattern.regex AS regex",
+        f"coalesce({fold('pattern.needle')}, '') AS needle",
+        "pattern.exact AS exact",
+    )
 
 
-def _accepted(pairs: DataFrame, scored: bool) -> DataFrame:
+def _accepted(pairs: DataFrame, scored: bool, further: str = "true") -> DataFrame:
     """Apply the tests from the cheapest to the dearest; all but the score run inside the join."""
-    fits = f"contains(folded, needle) AND {name_matches('name', 'regex')}"
+    fits = f"contains(folded, needle) AND {further} AND {name_matches('name', 'regex')}"
     if not scored:
         return pairs.where(fits)
     return (
@@ -152,28 +176,27 @@ def _search_keys(questions: DataFrame, scored: bool) -> DataFrame:
         key = f"left({fold(f'substr(src_name, {start} + 1, {end} - {start})')}, {LONGEST_KEY})"
         sharper = f"NOT exact AND src_size DIV {pieces} >= greatest({SHORTEST_PIECE}, length(needle))"
         keys = f"IF({sharper}, array_distinct(transform(sequence(1, {pieces}), piece -> {key})), {keys})"
-    return questions.selectExpr("*", f"{keys} AS keys", f"posexplode({keys}) AS (key_no, key)").selectExpr(
-        "* EXCEPT (keys, key_no)",
-        f"IF(exact, {_WHOLE_NAME}, length(key)) AS key_length",
-        "slice(keys, 1, key_no) AS earlier_keys",
-    )
+    keyed = questions.selectExpr("*", f"explode({keys}) AS key")
+    return keyed.selectExpr("*", f"IF(exact, {_WHOLE_NAME}, length(key)) AS key_length")
 
 
 def _search_crowded(probes: DataFrame, members: DataFrame, scored: bool) -> DataFrame:
     """Answer each distinct question over the distinct names, then expand to probes and assets."""
-    question = [*SCOPE, *_PATTERN, *(_LIKENESS if scored else [])]
-    questions = checkpoint(_search_keys(probes.select(*question).distinct(), scored))
+    question = [*_QUESTION, *(_LIKENESS if scored else [])]
+    (questions, asked), (names, held) = concurrently(
+        probes.sparkSession,
+        lambda: observed(_search_keys(probes.groupBy(*question).count(), scored), copies="coalesce(max(count), 0)"),
+        lambda: observed(members.groupBy("scope_key", "name", "folded", *PROFILE).count(), copies="max(count)"),
+    )
     substrings = f"""CASE key_length WHEN {_WHOLE_NAME} THEN array(folded) WHEN 0 THEN array('') ELSE array_distinct(
         transform(sequence(1, length(folded) - key_length + 1), at -> substr(folded, at, key_length))) END"""
-    names = (
-        checkpoint(members.select(*SCOPE, *_NAME).distinct())
-        .join(lookup(questions.select(*SCOPE, "key_length").distinct()), SCOPE)
+    keyed_names = (
+        names.join(splittable(questions.select("scope_key", "key_length").distinct()), "scope_key")
         .where("key_length <= length(folded)")
-        .selectExpr("*", f"explode({substrings}) AS key")
+        .selectExpr("* EXCEPT (count)", f"explode({substrings}) AS key")
     )
-    met = tiled_join(questions, names, [*SCOPE, "key_length", "key"])
-    if scored:
-        met = met.where("NOT exists(earlier_keys, earlier -> contains(folded, earlier))")
-    answers = checkpoint(_accepted(met, scored).select(*question, "name", *(["match_score"] if scored else [])))
-    answered = checkpoint(tiled_join(probes, answers, question))
-    return tiled_join(answered, members, [*SCOPE, "name"])
+    met = tiled_join(questions.drop("count"), keyed_names, ["scope_key", "key_length", "key"])
+    answers = checkpoint(_accepted(met, scored).drop("key", "key_length", "folded", *PROFILE).distinct())
+    if max(asked["copies"], held["copies"]) <= FEW_ROWS:
+        return probes.join(answers, question).join(members, ["scope_key", "name"])
+    return tiled_join(checkpoint(tiled_join(probes, answers, question)), members, ["scope_key", "name"])

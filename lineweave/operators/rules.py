@@ -75,7 +75,7 @@ def compile_rules(rules: DataFrame, run_time: datetime) -> Sized:
         extras="CAST(NULL AS array<struct<header: string, cell: string>>)",
         **dict.fromkeys(("workspace", "run", *ETL_CELLS), "''"),
     )
-    cells = complete.selectExpr(
+    cells = complete.hint("rebalance").selectExpr(
         "rule_id",
         "file_name",
         "workspace",

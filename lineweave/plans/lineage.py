@@ -143,9 +143,10 @@ def build_etl_resources(rules: DataFrame, catalog: Catalog, model: ImportModel,
     return store
 
 
-def write_review_report(rules: DataFrame, catalog: Catalog, output: str, options: Options) -> DataFrame:
-    """Write every match as a readable line to the file set ``report``; return the lines with their rule."""
-    lines = checkpoint(report_lines(catalog.lineage(rules, options).without_repeats().hops()))
-    with Store(rules.sparkSession, output).commit() as commit:
+def write_review_report(rules: DataFrame, catalog: Catalog, output: str, options: Options) -> Store:
+    """Write every match as a readable line: as text in ``report``, and with its rule in the table ``lines``."""
+    store = Store(rules.sparkSession, output)
+    with store.commit() as commit:
+        lines = commit.replace("lines", report_lines(catalog.lineage(rules, options).without_repeats().hops()))
         lines.select("line").write.text(commit.folder("report"))
-    return lines
+    return store

@@ -8,7 +8,7 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from lineweave.functions.naming import instant
-from lineweave.operators.catalog import catalog_assets
+from lineweave.operators.catalog import asset_sightings, catalog_assets, resource_names
 from lineweave.operators.lineage import Lineage
 from lineweave.operators.matching import Matches, match
 from lineweave.operators.metamodel import Metamodel
@@ -34,6 +34,10 @@ class Inputs(Tables):
         is_late = f"coalesce({time} >= {instant(SECOND_LOAD_FROM)}, false)"
         return self[table].where(f"NOT {is_late}"), self[table].where(is_late)
 
+    def sightings(self) -> DataFrame:
+        """The datasets and elements with their repeats, for queries that remove those anyway."""
+        return asset_sightings(self["asset_hits"], resource_names(self["resource_hits"]))
+
     def assets(self) -> DataFrame:
         """The distinct datasets and elements."""
         return catalog_assets(self["asset_hits"], self["resource_hits"])

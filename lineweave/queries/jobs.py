@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lineweave.model import EDGE, LINK
 from lineweave.plans import lineage, publishing, workspaces
 from lineweave.plans.refresh import LineageRefresher, merge_scans
-from lineweave.queries.inputs import OPTIONS, RUN_TIME, Inputs
+from lineweave.queries.inputs import OPTIONS, Inputs
 from lineweave.runtime.store import Store
 from lineweave.sources.search_pages import read_search_pages
 
@@ -98,13 +98,13 @@ def lineage_publish_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def lineage_review_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One readable line per edge before repeats are removed; also written as text files."""
     data = Inputs(spark, sf_dir)
-    return lineage.write_review_report(data["lineage_rules"], data.catalog(), data.output(), OPTIONS)
+    return lineage.write_review_report(data["lineage_rules"], data.catalog(), data.output(), OPTIONS).read("lines")
 
 
 def incremental_lineage_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Direct lineage built from the early hits and refreshed with the rest, marking what that added."""
     data = Inputs(spark, sf_dir)
-    refresher, output = LineageRefresher(data["lineage_rules"], data["resource_hits"], RUN_TIME), data.output()
+    refresher, output = LineageRefresher(data["lineage_rules"], data["resource_hits"], OPTIONS), data.output()
     first, refreshed = (refresher.refresh(hits, output) for hits in data.two_loads("asset_hits", "scanned_time"))
     return refreshed.read("edges").selectExpr("lineage_name", *EDGE, f"added_in > {first.version} AS is_new")
 

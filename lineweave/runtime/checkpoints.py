@@ -6,6 +6,7 @@ never loses a result.
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import threading
 import uuid
@@ -16,7 +17,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
+from lineweave.runtime.parallel import splittable
+
 BROADCAST_BYTES = 64 * 1024 * 1024
+KEY_ROW_BYTES = 24
 
 _folder_lock = threading.Lock()
 
@@ -84,13 +88,23 @@ class Sized:
         """
         return self.frame.hint("broadcast") if self.is_small else self.frame
 
+    @property
+    def has_few_keys(self) -> bool:
+        """Whether one 64-bit key for each row may be broadcast."""
+        return self.rows * KEY_ROW_BYTES <= BROADCAST_BYTES
+
+    def keys(self, key: str) -> DataFrame:
+        """A 64-bit ``key`` of each row as the right side of a semi join: broadcast if they are few."""
+        keys = self.frame.selectExpr(key)
+        return keys.hint("broadcast") if self.has_few_keys else splittable(keys.distinct())
+
     def where(self, condition: str) -> Sized:
         """Filter rows; the bounds still hold."""
         return replace(self, frame=self.frame.where(condition))
 
-    def select(self, *expressions: str) -> Sized:
-        """Pick and rename columns; the bounds still hold."""
-        return replace(self, frame=self.frame.selectExpr(*expressions))
+    def select(self, *expressions: str, copies: int = 1) -> Sized:
+        """Pick and rename columns. Name the number of ``copies`` if an expression makes several rows of one."""
+        return Sized(self.frame.selectExpr(*expressions), self.rows * copies, self.bytes * copies)
 
 
 def measured(frame: DataFrame, save=checkpoint, **metrics: str) -> tuple[Sized, dict[str, Any]]:
@@ -108,6 +122,11 @@ def sized(frame: DataFrame, save=checkpoint) -> Sized:
     return measured(frame, save)[0]
 
 
+def unmeasured(frame: DataFrame) -> Sized:
+    """Treat ``frame`` as being of any size, so that it is never broadcast."""
+    return Sized(frame, sys.maxsize, sys.maxsize)
+
+
 def lookup(frame: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join whose other side may have hot keys."""
     return sized(frame).joinable

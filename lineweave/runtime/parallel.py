@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -25,7 +26,21 @@ def task_count(spark: SparkSession) -> int:
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all cores before a step that costs far more than reading them."""
-    return frame.repartition(task_count(frame.sparkSession), *keys)
+    return frame.repartition(task_count(frame.sparkSession), F.xxhash64(*keys))
+
+
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an unsaved aggregate as the one-row-per-key side of a join with hot keys.
+
+    Left alone, the join would reuse the aggregate's partitioning, and adaptive execution splits a
+    hot key only if both sides arrive through exchanges of their own.
+    """
+    return aggregate.hint("rebalance")
+
+
+def distinct_rows(frame: DataFrame) -> DataFrame:
+    """``distinct`` for rows of long texts, which Spark hashes much faster as one struct than one by one."""
+    return frame.selectExpr("struct(*) AS whole").distinct().selectExpr("whole.*")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -15,21 +15,14 @@ from pyspark.sql import functions as F
 from lineweave.runtime.checkpoints import checkpoint, lookup, measured, sized
 from lineweave.runtime.parallel import task_count, union_all
 
+# A join side with at most this many rows per key cannot multiply the other side by much.
+FEW_ROWS = 64
 TILE_SIDE = 1024
 TILES_PER_TASK = 64
 MAX_TILE_TASKS = 100_000
 GROUP_ROWS = 1_000_000
 
 
-def splittable(aggregate: DataFrame) -> DataFrame:
-    """Prepare an unsaved aggregate as the one-row-per-key side of a join with hot keys.
-
-    Left alone, the join would reuse the aggregate's partitioning, and adaptive execution splits a
-    hot key only if both sides arrive through exchanges of their own.
-    """
-    return aggregate.hint("rebalance")
-
-
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner equi-join that cuts each heavy key into a grid of tiles of about ``TILE_SIDE``² pairs.
 

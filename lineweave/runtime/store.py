@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lineweave.runtime.checkpoints import Sized, sized
 from lineweave.runtime.files import Folder
-from lineweave.runtime.skew import splittable
+from lineweave.runtime.parallel import distinct_rows, splittable, union_all
 
 MAX_UPSERT_PARTS = 8
 
+_KEY = ["key_hash", "row_key"]
+
 
 def _commit_file(version: int) -> str:
     return f"_commits/{version:08d}.json"
@@ -32,24 +35,22 @@ def _commit_file(version: int) -> str:
 def _read(spark: SparkSession, root: str, table: dict) -> DataFrame:
     reader = spark.read.schema(StructType.fromJson(table["schema"]))
     paths = [f"{root}/{part}" for part in table["parts"]]
-    if not table["keys"]:
+    if not table["keys"] or len(paths) == 1:
         return reader.parquet(*paths)
-    rows = reader.parquet(paths[0])
-    for path in paths[1:]:
-        rows = _overlay(rows, reader.parquet(path), table["keys"])
-    return rows
+    return _overlay([reader.parquet(path) for path in paths], table["keys"])
 
 
-def _overlay(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _by_key(old, new, keys, "left_anti").unionByName(new)
+def _with_key(rows: DataFrame, keys: Sequence[str], *further: str) -> DataFrame:
+    """Add the key as a struct, in which nulls are equal, and its hash, which is quick to sort and to broadcast."""
+    return rows.selectExpr(*further, f"xxhash64({', '.join(keys)}) AS key_hash", f"struct({', '.join(keys)}) AS row_key")
 
 
-def _by_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Semi or anti join in which nulls are equal."""
-    key = f"struct({', '.join(keys)}) AS row_key"
-    wanted = splittable(others.selectExpr(f"xxhash64({', '.join(keys)}) AS key_hash", key).distinct())
-    keyed = rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS key_hash", key)
-    return keyed.join(wanted, ["key_hash", "row_key"], how).drop("key_hash", "row_key")
+def _overlay(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """For each key, the rows of the last part that has it."""
+    keyed = [_with_key(part, keys, "*", f"{number} AS part_no") for number, part in enumerate(parts)]
+    latest = union_all(keyed[1:]).groupBy(*_KEY).agg(F.expr("max(part_no) AS last_part"))
+    current = union_all(keyed).join(splittable(latest), _KEY, "left").where("part_no = coalesce(last_part, 0)")
+    return current.selectExpr(*parts[0].columns)
 
 
 class Store:
@@ -78,21 +79,35 @@ class Store:
         """The current rows of a table."""
         return _read(self.spark, self.root, self._state["tables"][table])
 
-    def touched(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that have the ``keys`` of one of ``rows``."""
-        return _by_key(self.read(table), rows, keys, "left_semi")
+    def touched(self, table: str, rows: Sized, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that have the ``keys`` of one of ``rows``. For a small change that is a mere scan."""
+        hashes = rows.keys(f"xxhash64({', '.join(keys)}) AS key_hash")
+        likely = _with_key(self.read(table), keys, "*").join(hashes, "key_hash", "left_semi")
+        return likely.join(splittable(_with_key(rows.frame, keys).distinct()), _KEY, "left_semi").drop(*_KEY)
 
     def unseen(self, table: str, rows: DataFrame) -> DataFrame:
         """The distinct ``rows`` that the table does not hold yet, judged on their own columns."""
         if not self.has(table):
-            return rows.distinct()
-        both = self.read(table).selectExpr(*rows.columns, "true AS is_stored").union(rows.selectExpr("*", "false"))
-        return both.groupBy(*rows.columns).agg(F.expr("any(is_stored) AS is_stored")).where("NOT is_stored").drop("is_stored")
+            return distinct_rows(rows)
+        arrived = sized(rows.selectExpr("struct(*) AS whole", "false AS is_stored"))
+        likely = (
+            self.read(table)
+            .selectExpr(f"struct({', '.join(rows.columns)}) AS whole", "true AS is_stored")
+            .join(arrived.keys("xxhash64(whole) AS key_hash"), F.expr("xxhash64(whole) = key_hash"), "left_semi")
+        )
+        merged = likely.union(arrived.frame).groupBy("whole").agg(F.expr("any(is_stored) AS is_stored"))
+        return merged.where("NOT is_stored").selectExpr("whole.*")
 
     def location(self, name: str) -> str:
         """The folder that holds the current version of a file set."""
         return f"{self.root}/{self._state['folders'][name]}"
 
+    def contents(self) -> dict[str, list[str]]:
+        """The folders that currently make up each table and file set."""
+        parts = {name: table["parts"] for name, table in self._state["tables"].items()}
+        parts |= {name: [folder] for name, folder in self._state["folders"].items()}
+        return {name: [f"{self.root}/{part}" for part in parts[name]] for name in sorted(parts)}
+
     def mark(self, name: str, default=None):
         """A value that was committed along with the data, such as the last batch of a stream."""
         return self._state["marks"].get(name, default)
@@ -139,7 +154,7 @@ class Commit:
         """
         parts = self._parts(table)
         if len(parts) >= MAX_UPSERT_PARTS:
-            rows, parts = _overlay(self.read(table), rows, keys), []
+            rows, parts = _overlay([self.read(table), rows], keys), []
         self._write(table, rows, parts, list(keys))
 
     def read(self, table: str) -> DataFrame:

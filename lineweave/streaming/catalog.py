@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lineweave.model import ASSET, DATASET_CLASS
 from lineweave.operators.catalog import asset_sightings, resource_names
 from lineweave.plans.reporting import report
-from lineweave.runtime.checkpoints import checkpoint, sized
+from lineweave.runtime.checkpoints import sized
 from lineweave.runtime.parallel import concurrently
 from lineweave.runtime.store import Commit, Store
 from lineweave.sources.workbooks import PRECEDENCE, ExportLayout, Exports
@@ -42,6 +42,10 @@ def _fused(spans: DataFrame, group: str) -> DataFrame:
     return fused.select("origin", *totals)
 
 
+def _slots(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    return _fused(spans, f"floor(unix_seconds(started_at) / {gap_minutes * 60})")
+
+
 def merge_sessions(spans: DataFrame, gap_minutes: int) -> DataFrame:
     """Join the time spans of each origin that are at most ``gap_minutes`` apart.
 
@@ -50,8 +54,7 @@ def merge_sessions(spans: DataFrame, gap_minutes: int) -> DataFrame:
     """
     ordered = "PARTITION BY origin ORDER BY started_at ROWS BETWEEN UNBOUNDED PRECEDING AND"
     reach = f"max(ended_at) OVER ({ordered} 1 PRECEDING) + INTERVAL {gap_minutes} MINUTES"
-    slots = _fused(spans, f"floor(unix_seconds(started_at) / {gap_minutes * 60})")
-    flagged = slots.selectExpr("*", f"started_at > {reach} AS opens")
+    flagged = _slots(spans, gap_minutes).selectExpr("*", f"started_at > {reach} AS opens")
     return _fused(flagged.selectExpr("*", f"count_if(opens) OVER ({ordered} CURRENT ROW) AS session"), "session")
 
 
@@ -75,8 +78,8 @@ def track_scan_sessions(
 
     def apply(commit: Commit, batch: DataFrame) -> None:
         if commit.store.has("sessions"):
-            batch = checkpoint(batch)
-            batch = commit.store.touched("sessions", batch, ["origin"]).unionByName(batch)
+            arrived = sized(_slots(batch, gap_minutes))
+            batch = commit.store.touched("sessions", arrived, ["origin"]).unionByName(arrived.frame)
         commit.upsert("sessions", merge_sessions(batch, gap_minutes), ["origin"])
 
     return run_stream(spans, output, apply, every)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from lineweave.runtime.checkpoints import scratch_folder
 from lineweave.runtime.parallel import task_count
 from lineweave.runtime.store import Commit, Store
+from lineweave.sources.tables import Tables
 
 
 def landing_stream(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
@@ -17,14 +19,18 @@ def landing_stream(spark: SparkSession, folder: str, schema: StructType | str, f
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(table: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
-    """Stream an existing table in several batches, cut by its ``arrival`` column, as for a backfill."""
-    spark = table.sparkSession
-    folder = scratch_folder(spark, "landing")
-    files_per_batch = max(task_count(spark) // 2, 1)
-    table.repartitionByRange(batches * files_per_batch, arrival).write.parquet(folder)
-    file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return landing_stream(spark, folder, table.schema, max(-(-file_count // batches), 1))
+def replay(tables: Tables, name: str, batches: int = 3) -> DataFrame:
+    """Stream an existing table in several batches, as for a backfill.
+
+    A table with enough files is read in place; a smaller one is first split by its first column.
+    """
+    spark, table, folder = tables.spark, tables[name], tables.path(name)
+    file_count = len(table.inputFiles())
+    if file_count < batches:
+        folder = scratch_folder(spark, "landing")
+        table.repartition(batches * max(task_count(spark) // 2, 1), table.columns[0]).write.parquet(folder)
+        file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    return landing_stream(spark, folder, table.schema, max(math.ceil(file_count / batches), 1))
 
 
 def run_stream(

@@ -64,6 +64,7 @@ class Inputs:
     """The tables of one folder, and what several queries derive from them."""
 
     def __init__(self, folder):
+        self.folder = str(folder)
         self.table = cache(lambda name: pq.read_table(f"{folder}/{name}.parquet").to_pylist())
         self.rules = self.table("lineage_rules")
         self.resources = sorted(self.table("resource_hits"), key=itemgetter("hit_id"))

@@ -28,3 +28,9 @@ def assert_rows(frame, expected) -> None:
     extra, missing = list((actual - wanted).elements()), list((wanted - actual).elements())
     if extra or missing:
         raise AssertionError(f"{len(extra)} unexpected, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}")
+
+
+def assert_query(spark, expected, name: str) -> None:
+    """Compare a query with brute force on the same tables, apart from columns whose value is free."""
+    free = {"etl_resource_bootstrap": ["origin"], "bundle_export_job": ["file_location"]}.get(name, [])
+    assert_rows(QUERIES[name](spark, expected.folder).drop(*free), getattr(expected, name)())

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from lineweave.runtime.files import Folder
 from lineweave.runtime.session import build_session
 
 
@@ -19,3 +20,44 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def large_scale(spark, monkeypatch):
+    """Shrink every size limit, so that a few rows take the routes meant for huge and skewed data."""
+    limits = {
+        "runtime.checkpoints.BROADCAST_BYTES": -1,
+        "runtime.skew.TILE_SIDE": 4,
+        "runtime.skew.GROUP_ROWS": 6,
+        "operators.name_index.CROWDED_SCOPE": 5,
+        "operators.name_index.FEW_ROWS": 1,
+        "operators.links.FEW_ROWS": 1,
+        "sinks.import_tables.CHUNK_BYTES": 100,
+        "graph.traversal.JUMP_GROWTH": 0,
+        "graph.traversal.JUMP_ALLOWANCE": 0,
+    }
+    for name, value in limits.items():
+        monkeypatch.setattr(f"lineweave.{name}", value)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Call with a commit number to make the job that reaches it stop, once, just before or after it."""
+
+    def arrange(version: int, after: bool = False) -> None:
+        create = Folder.create
+
+        def stopping(folder, name, text):
+            if int(Path(name).stem) != version:
+                return create(folder, name, text)
+            monkeypatch.setattr(Folder, "create", create)
+            if after:
+                create(folder, name, text)
+            raise RuntimeError("stopped by the test")
+
+        monkeypatch.setattr(Folder, "create", stopping)
+
+    return arrange
