@@ -41,8 +41,8 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument("--tables", required=True, help="folder with the input tables as <name>.parquet")
         else:
             job.add_argument("--catalog", required=True, help=f"folder with the {name}, one sub-folder per workspace")
-            job.add_argument("--rules", required=True, help="folder with the rule CSVs, laid out the same way")
-            job.add_argument("--templates", required=True, help="folder with metamodels and class templates")
+            job.add_argument("--rules", required=True, help="a rule CSV, or a folder of them laid out the same way")
+            job.add_argument("--templates", help="folder with metamodels and class templates, for ETL rules")
         job.add_argument("--output", required=True, help="folder to commit the results to")
         job.add_argument("--run-time", type=datetime.fromisoformat, help="time to stamp the run with (default: now)")
         job.add_argument("--raw-tokens", action="store_true", help="put names into target patterns unescaped")

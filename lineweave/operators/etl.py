@@ -6,6 +6,7 @@ A node's id is the slug of its path within the resource, so different names can
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lineweave.functions.text import last_per_key, render, slash_count, slug
 from lineweave.model import (
@@ -24,36 +25,44 @@ RESOURCE = (*RUN, "resource")
 NODE = ("class_name", "external_id", "name", "parent_id", "parent_class")
 
 
-def node_occurrences(routed: DataFrame) -> DataFrame:
-    """Each node as made by one pair of one rule, with the ``attributes`` that the rule gives it there.
+def placed_nodes(routed: DataFrame) -> DataFrame:
+    """Repeat each routed ETL pair for every node that it makes, adding ``role``, ``depth`` and ``NODE``.
 
-    A dataset pair makes its path nodes and a dataset node, an element pair an element node. An
-    attribute rule applies if its rendered template is the node's name; the last non-empty one wins.
+    A dataset pair makes its path nodes and a dataset node, an element pair an element node.
     """
-    segments = f"{slash_count('folders')} + 1"
-    rendered = f"""filter(
-        transform(
-            filter(attribute_rules, rule -> {render("rule.node_template", NODE_BINDINGS)} = name),
-            rule -> named_struct('key', rule.attribute, 'value', {render("rule.value_template", NODE_BINDINGS)})),
-        attribute -> attribute.value != '')"""
+    parent = "CASE WHEN depth > segments THEN node_parent WHEN depth > 1 THEN substring_index(folders, '/', depth - 1) END"
     return (
         routed.where("is_etl AND NOT rejected")
-        .selectExpr("*", f"{segments} AS segments")
+        .selectExpr("*", f"{slash_count('folders')} + 1 AS segments")
         .selectExpr("*", "explode(IF(kind = 'dataset', sequence(1, segments + 1), array(segments + 2))) AS depth")
         .selectExpr(
             "*",
             "IF(depth > segments, kind, 'path') AS role",
             "IF(depth > segments, node_class, split_part(etl_path_types, '/', depth)) AS class_name",
             "IF(depth > segments, node_name, split_part(folders, '/', depth)) AS name",
-            slug("CASE WHEN depth > segments THEN node_parent WHEN depth > 1 THEN substring_index(folders, '/', depth - 1) END")
-            + " AS parent_id",
+            f"{slug(parent)} AS parent_id",
             """CASE WHEN kind = 'element' THEN etl_dataset_type
                 WHEN depth > 1 THEN split_part(etl_path_types, '/', depth - 1) END AS parent_class""",
         )
-        .selectExpr("*", f"concat_ws('_', parent_id, {slug('name')}) AS external_id", f"{rendered} AS applying")
-        .selectExpr(
-            *RUN, "etl_resource AS resource", "role", "depth", *NODE, f"{last_per_key('applying', 'key')} AS attributes"
-        )
+        .selectExpr("*", f"concat_ws('_', parent_id, {slug('name')}) AS external_id")
+    )
+
+
+def node_occurrences(routed: DataFrame) -> DataFrame:
+    """Each node as made by one pair of one rule, with the ``attributes`` that the rule gives it there.
+
+    An attribute rule applies if its rendered template is the node's name; the last non-empty one wins.
+    """
+    applying = f"""filter(
+        transform(
+            filter(attribute_rules, rule -> {render("rule.node_template", NODE_BINDINGS)} = name),
+            rule -> named_struct('key', rule.attribute, 'value', {render("rule.value_template", NODE_BINDINGS)})),
+        attribute -> attribute.value != '')"""
+    attributes = f"{last_per_key('applying', 'key')} AS attributes"
+    return (
+        placed_nodes(routed)
+        .selectExpr("*", f"{applying} AS applying")
+        .selectExpr(*RUN, "etl_resource AS resource", "role", "depth", *NODE, attributes)
     )
 
 
@@ -130,3 +139,11 @@ def import_records(saved_occurrences: DataFrame, metamodel: Metamodel, templates
         .selectExpr(*RESOURCE, "member", f"sort_array({kept}) AS cells")
         .distinct()
     )
+
+
+def class_table(records: DataFrame, class_name: str) -> DataFrame:
+    """The import records of one class as a wide table, with a column for each attribute in use."""
+    own = records.where(F.col("member") == f"{class_name}.csv")
+    columns = own.selectExpr("explode(cells.key) AS key").selectExpr("sort_array(collect_set(key))").first()[0]
+    cells = F.map_from_entries("cells")
+    return own.select(*RESOURCE, *(cells[column].alias(column) for column in columns))

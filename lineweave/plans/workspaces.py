@@ -97,7 +97,7 @@ def run_extract_lineage(
 
 
 def run_workbook_folders(
-    spark: SparkSession, exports: str, rules: str, templates: str, output: str, options: Options
+    spark: SparkSession, exports: str, rules: str, templates: str | None, output: str, options: Options
 ) -> Store:
     """:func:`run_workbook_lineage` on folders; ``exports`` and ``rules`` have a sub-folder per workspace."""
     rule_files = workspace_files(spark, rules, "*.csv", text=True)
@@ -105,7 +105,7 @@ def run_workbook_folders(
 
 
 def run_extract_folders(
-    spark: SparkSession, extracts: str, rules: str, templates: str, output: str, options: Options
+    spark: SparkSession, extracts: str, rules: str, templates: str | None, output: str, options: Options
 ) -> Store:
     """:func:`run_extract_lineage` on folders; ``extracts`` and ``rules`` have a sub-folder per workspace."""
     extract_files = workspace_files(spark, extracts, "*.json", text=True)

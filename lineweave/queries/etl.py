@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lineweave.analysis import etl_checks
+from lineweave.analysis import etl_checks, rule_mistakes
 from lineweave.model import EDGE
 from lineweave.operators import etl
 from lineweave.operators.lineage import RUN, rejected_pairs, route, route_datasets
@@ -17,9 +17,17 @@ from lineweave.queries.inputs import OPTIONS, RUN_TIME, Inputs
 from lineweave.runtime.checkpoints import checkpoint
 
 
-def _occurrences(data: Inputs) -> DataFrame:
+def _routed(data: Inputs) -> DataFrame:
     matches = match(etl_rules(data["lineage_rules"]), data.assets(), RUN_TIME)
-    return etl.node_occurrences(route(matches.all_pairs(), matches.rules))
+    return route(matches.all_pairs(), matches.rules)
+
+
+def _routed_datasets(data: Inputs) -> DataFrame:
+    return route_datasets(match_datasets(etl_rules(data["lineage_rules"]), data.assets(), RUN_TIME))
+
+
+def _occurrences(data: Inputs) -> DataFrame:
+    return etl.node_occurrences(_routed(data))
 
 
 def etl_reference_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -31,7 +39,7 @@ def etl_reference_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def etl_path_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The folder and job nodes that ETL path templates expand to."""
     data = Inputs(spark, sf_dir)
-    routed = route_datasets(match_datasets(etl_rules(data["lineage_rules"]), data.assets(), RUN_TIME))
+    routed = _routed_datasets(data)
     quarantine(data.output(), rejected_pairs(routed))
     return etl.path_nodes(etl.node_occurrences(routed)).drop(*RUN)
 
@@ -85,3 +93,14 @@ def etl_model_conformance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unknown classes, missing templates and unlabelled links per ETL resource."""
     data = Inputs(spark, sf_dir)
     return etl_checks.model_conformance(_occurrences(data), Metamodel(data["metamodels"]), data["class_templates"])
+
+
+def rejected_etl_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The dataset pairs that get no lineage because their rendered ETL path has more segments than types."""
+    rejected = _routed_datasets(Inputs(spark, sf_dir)).where("rejected")
+    return rejected.selectExpr("rule_id", "src_id", "tgt_id", "folders AS etl_path", "etl_path_types").distinct()
+
+
+def idle_attribute_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Attribute columns that are filled in but fit none of the nodes that their rule makes."""
+    return rule_mistakes.idle_attribute_rules(_routed(Inputs(spark, sf_dir)))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lineweave.analysis import column_mapping, coverage, rule_tuning
+from lineweave.analysis import column_mapping, coverage, rule_mistakes, rule_tuning
 from lineweave.operators import rules
 from lineweave.operators.lineage import bundles_to_publish, route_datasets
 from lineweave.operators.links import change_set
-from lineweave.operators.matching import DATASET_PAIR, BlockMatcher, dataset_matcher, match_datasets
+from lineweave.operators.matching import DATASET_PAIR, BlockMatcher, dataset_matcher, match, match_datasets
 from lineweave.plans.reporting import quarantine
 from lineweave.queries.inputs import RUN_TIME, Inputs
 
@@ -35,6 +35,12 @@ def referenced_resources(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rules.referenced_resources(data["lineage_rules"], data["resource_hits"])
 
 
+def empty_rule_scopes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scopes in rules that hold no dataset, with hints at what was meant."""
+    data = Inputs(spark, sf_dir)
+    return rule_mistakes.empty_scopes(data["lineage_rules"], data.assets()).drop("workspace")
+
+
 def dataset_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Plain search keywords from the rules' dataset patterns."""
     return rules.dataset_keywords(Inputs(spark, sf_dir)["lineage_rules"])
@@ -58,6 +64,14 @@ def element_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Inputs(spark, sf_dir).matches().without_repeats().element_pairs
 
 
+def element_pairs_raw_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Element pairs in compatibility mode, where names enter the target patterns of both levels unescaped."""
+    data = Inputs(spark, sf_dir)
+    matches = match(data["lineage_rules"], data.assets(), RUN_TIME, raw_tokens=True)
+    quarantine(data.output(), matches.quarantine)
+    return matches.without_repeats().element_pairs
+
+
 def rule_match_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many assets survive each matching stage of each rule, and where it gets stuck."""
     return rule_tuning.match_funnel(Inputs(spark, sf_dir).matches())

@@ -86,7 +86,7 @@ class Sized:
         A saved frame enters a shuffle join through a plain exchange, which is what adaptive
         execution needs in order to split a hot key on the other side.
         """
-        return self.frame.hint("broadcast") if self.is_small else self.frame
+        return self.frame.hint("broadcast" if self.is_small else "merge")
 
     @property
     def has_few_keys(self) -> bool:

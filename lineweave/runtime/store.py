@@ -23,7 +23,9 @@ from lineweave.runtime.checkpoints import Sized, sized
 from lineweave.runtime.files import Folder
 from lineweave.runtime.parallel import distinct_rows, splittable, union_all
 
-MAX_UPSERT_PARTS = 8
+# A table with this many parts is folded into one before it takes the next change.
+MAX_UPSERT_PARTS = 16
+MAX_APPEND_PARTS = 1024
 
 _KEY = ["key_hash", "row_key"]
 
@@ -145,12 +147,14 @@ class Commit:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, creating it if it is missing."""
+        if len(self._parts(table)) >= MAX_APPEND_PARTS:
+            self.replace(table, self.read(table))
         return self._write(table, rows, self._parts(table), [])
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Let ``rows`` take the place of all stored rows with the same ``keys``; nulls are equal.
 
-        Only the change is written, until ``MAX_UPSERT_PARTS`` changes are folded into one part.
+        Only the change is written; reading lays it over the earlier parts.
         """
         parts = self._parts(table)
         if len(parts) >= MAX_UPSERT_PARTS:

@@ -11,11 +11,17 @@ from lineweave.runtime.files import Folder
 from lineweave.runtime.skew import numbered
 
 
-def file_tree(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``file_path`` (relative), ``modified_at`` and ``content`` of the files at any depth."""
+def file_tree(spark: SparkSession, folder: str | None, pattern: str = "*") -> DataFrame:
+    """``file_path`` (relative), ``modified_at`` and ``content`` of the files at any depth.
+
+    ``folder`` may also be a single file, or ``None`` for no files at all.
+    """
+    if folder is None:
+        return spark.createDataFrame([], "file_path string, modified_at timestamp, content binary")
     root = Folder(spark, folder).uri.rstrip("/")
     files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.selectExpr(f"substr(path, {len(root) + 2}) AS file_path", "modificationTime AS modified_at", "content")
+    relative = f"coalesce(nullif(substr(path, {len(root) + 2}), ''), {last_segment('path')})"
+    return files.selectExpr(f"{relative} AS file_path", "modificationTime AS modified_at", "content")
 
 
 def workspace_files(spark: SparkSession, folder: str, pattern: str = "*", text: bool = False) -> DataFrame:

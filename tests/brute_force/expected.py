@@ -5,7 +5,7 @@ from collections import Counter
 from datetime import datetime, timedelta, timezone
 from fractions import Fraction
 from functools import cache, cached_property
-from itertools import combinations, groupby, pairwise, permutations
+from itertools import combinations, groupby, pairwise, permutations, product
 from operator import itemgetter
 from string import ascii_lowercase, ascii_uppercase
 
@@ -25,9 +25,11 @@ from tests.brute_force.inference import (
     is_etl,
     lineage_name,
     prefix,
+    render,
     score,
     sightings,
     threshold,
+    tokens,
 )
 
 RUN_TIME = datetime(2025, 4, 1, tzinfo=timezone.utc)
@@ -77,6 +79,10 @@ class Inputs:
     def run(self):
         return Inference(self.rules, sightings(self.hits, self.resources), self.resources)
 
+    @cached_property
+    def raw_run(self):
+        return Inference(self.rules, self.run.assets, self.resources, raw_tokens=True)
+
     @cached_property
     def exports(self):
         found = [file for file in self.table("export_files") if file["file_name"].endswith((".xlsx", ".zip"))]
@@ -297,13 +303,26 @@ class RuleResults(Inputs):
         return [(pair.rule_id, *pair.src, *pair.tgt, pair.score) for pair in self.run.dataset_pairs]
 
     def dataset_pairs_raw_tokens(self):
-        run = Inference(self.rules, self.run.assets, self.resources, raw_tokens=True)
-        return [(pair.rule_id, *pair.src, *pair.tgt, pair.score) for pair in run.dataset_pairs]
+        return [(pair.rule_id, *pair.src, *pair.tgt, pair.score) for pair in self.raw_run.dataset_pairs]
 
     def element_pairs(self, run=None):
         for rule_id, src, tgt, value, parent in (run or self.run).element_pairs:
             yield rule_id, parent.src.id, parent.src.name, parent.tgt.id, parent.tgt.name, *src, *tgt, value
 
+    def element_pairs_raw_tokens(self):
+        return self.element_pairs(self.raw_run)
+
+    def empty_rule_scopes(self):
+        def spelling(scope):
+            return "".join(filter(str.isalnum, scope)).lower()
+
+        real = {scope: len(found) for (kind, scope), found in self.run.under.items() if kind == "dataset" and found}
+        alike = grouped(sorted(real, key=lambda scope: (-real[scope], scope)), spelling)
+        named = Counter(s for rule in self.run.rules.values() for s in {rule["src_resource"], rule["tgt_resource"]})
+        for scope in named.keys() - real.keys():
+            known = max((other for other in real if scope.startswith(f"{other}/")), key=len, default=None)
+            yield scope, named[scope], next(iter(alike[spelling(scope)]), None), known
+
     def rule_match_funnel(self):
         run, names = self.run, ("sources", "candidates", "dataset_score", "elements")
         stages = [Counter(map(itemgetter(0), rows)) for rows in (run.sources, run.candidates, run.dataset_pairs, run.element_pairs)]
@@ -390,6 +409,27 @@ class EtlResults(Inputs):
     def etl_two_hop_edges(self):
         return self.run.edges(is_etl)
 
+    def _etl_pairs(self):
+        pairs = ((pair, self.run.rules[pair.rule_id]) for pair in self.run.pairs)
+        return [(pair, rule, self.run.nodes_of(pair)) for pair, rule in pairs if is_etl(rule)]
+
+    def rejected_etl_pairs(self):
+        return {
+            (pair.rule_id, pair.src.id, pair.tgt.id, render(rule["etl_path"], **tokens(pair)), rule["etl_path_types"])
+            for pair, rule, nodes in self._etl_pairs()
+            if not nodes and not pair.parent
+        }
+
+    def idle_attribute_rules(self):
+        filled, used = set(), set()
+        for pair, rule, nodes in self._etl_pairs():
+            for extra, node in product(rule["extras"] or [], nodes):
+                if ":" in (extra["header"] or "") and extra["cell"]:
+                    filled.add(column := (pair.rule_id, *extra["header"].split(":")[:2]))
+                    if render(column[1], **tokens(pair)) == node.name:
+                        used.add(column)
+        return filled - used
+
     def class_hierarchy(self):
         return [(class_name, name) for class_name in self.model.supers for name in self.model.names(class_name)]
 

@@ -47,7 +47,7 @@ def csv_records(text):
 
 
 def rule_rows(file):
-    header, *records = csv_records(file["content"].removeprefix("﻿")) or [[]]
+    header, *records = csv_records(file["content"].removeprefix("\ufeff")) or [[]]
     if not set(list(RULE_HEADERS.values())[:8]) <= set(header):
         return
     places = sorted({name: at for at, name in enumerate(header)}.items(), key=lambda place: place[1])

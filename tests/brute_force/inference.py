@@ -53,6 +53,12 @@ def render(template, **names):
     return template
 
 
+def tokens(pair):
+    datasets = pair.parent or pair
+    names = {"name": pair.src.name, "s_dataset": datasets.src.name, "t_dataset": datasets.tgt.name}
+    return names | {"s_element": pair.src.name, "t_element": pair.tgt.name} if pair.parent else names
+
+
 def threshold(cell):
     text = cell.strip()
     try:
@@ -178,10 +184,8 @@ class Inference:
     def nodes_of(self, pair):
         """The nodes that one pair of an ETL rule makes, its own last; none if it is rejected."""
         rule = self.rules[pair.rule_id]
-        datasets = pair.parent or pair
-        names = {"name": pair.src.name, "s_dataset": datasets.src.name, "t_dataset": datasets.tgt.name}
+        names = tokens(pair)
         if pair.parent:
-            names |= {"s_element": pair.src.name, "t_element": pair.tgt.name}
             name = render(rule["etl_element_name"], **names)
             above = self.nodes_of(pair.parent)[-1:]
             return [self._node(rule, "element", rule["etl_element_type"], name, node, names) for node in above]

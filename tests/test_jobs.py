@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from lineweave import cli
+from lineweave.operators.etl import class_table
 from lineweave.plans import lineage, publishing, workspaces
 from lineweave.plans.refresh import LineageRefresher, merge_scans
 from lineweave.queries.inputs import Inputs
@@ -82,6 +83,8 @@ def test_lineage_job_writes_import_files_and_reports_problems(spark, tmp_path, s
     assert parsed(((name, member), local(place).read_bytes()) for name, member, place in manifest) == IMPORT_FILES
     assert_rows(store.read("quarantine").select("subject", "subject_id"), [("rule", "2"), ("ETL pair", "3")])
     assert_rows(store.read("warnings").select("subject_id"), [("3",)])
+    wide = class_table(store.read("etl_records"), "etl.Calc").select("`core.name`", "`etl.expression`")
+    assert_rows(wide, [("sync_EMAIL", "EMAIL = EMAIL"), ("Spare", None)])
 
 
 def test_bundles_made_of_many_chunks_hold_the_same_files(spark, tmp_path, monkeypatch):

@@ -9,7 +9,6 @@ from lineweave.operators.matching import match
 from lineweave.queries.inputs import Inputs
 from tests import tiny_catalog
 from tests.brute_force import Expected
-from tests.brute_force.inference import Inference
 from tests.builders import RUN_TIME, at, dataset, element, extras, frame, resource, rule, write_tables
 from tests.comparing import assert_query, assert_rows
 
@@ -66,7 +65,8 @@ def odd(spark, tmp_path_factory):
     hits += [hit | {"location": hit["location"] + "/nested"} for hit in hits if hit["external_id"] in ("d1", "d2", "d3")]
     hits = [hit | {"scanned_time": dice.choice([None, at(-1), at(0)])} for hit in hits + hits[:20]]
     etl = tiny_catalog.ETL_CELLS | {"etl_dataset_name": "to {t_dataset}{s_element}"}
-    attributes = extras(("sync_{name}:a:b", "x"), ("sync_{name}:a", "{t_element}"), ("Prod:core.name", "{name}"), (None, "x"))
+    attributes = extras(("sync_{name}:a:b", "x"), ("sync_{name}:a", "{t_element}"), ("Prod:core.name", "{name}"))
+    attributes += extras((None, "x"), ("Sync_{name}:b", "never set"))
     rules = [
         rule(".*", "{name}", "{s_element}"),
         rule(scores=("0.9", "0.88")),
@@ -76,6 +76,7 @@ def odd(spark, tmp_path_factory):
         rule("", "", "", src_element=""),
         rule("(", scores=("x", None)),
         rule("id", scores=("80", "")),
+        rule(src_resource="SRC/app/", tgt_resource="src/app/none"),
         rule(".*", "(stg_)?{name}", scores=("", "0.5"), extras=attributes, **etl),
         rule(".*", "{name}", "{name}", **etl | {"etl_path": "/{name}", "etl_resource": None, "etl_element_type": "links"}),
     ]
@@ -94,6 +95,9 @@ def odd(spark, tmp_path_factory):
         "unmapped_elements",
         "redundant_rules",
         "element_parents",
+        "rejected_etl_pairs",
+        "idle_attribute_rules",
+        "empty_rule_scopes",
         "incremental_lineage_refresh",
     ],
 )
@@ -109,7 +113,7 @@ def test_odd_catalog_with_every_scope_crowded(spark, odd, large_scale, name):
 def test_raw_tokens_reach_both_levels_and_quarantine_malformed_names(spark, odd):
     data = Inputs(spark, odd.folder)
     matches = match(data["lineage_rules"], data.assets(), RUN_TIME, raw_tokens=True)
-    assert_rows(matches.without_repeats().element_pairs, odd.element_pairs(Inference(odd.rules, odd.run.assets, [], True)))
+    assert_rows(matches.without_repeats().element_pairs, odd.element_pairs_raw_tokens())
     assert not matches.quarantine.where("subject = 'source' AND contains(detail, '(x')").isEmpty()
 
 
