@@ -30,7 +30,9 @@ def unmapped_elements(matches: Matches) -> DataFrame:
         "workspace AS space",
         "stack(2, 'source', src_path, 'target', tgt_path) AS (side, scope)",
     )
-    paths = matches.datasets.pairs.select("workspace AS space", "stack(2, src_path, tgt_path) AS scope", copies=2).joinable
+    paths = matches.datasets.pairs.select(
+        "workspace AS space", "stack(2, src_path, tgt_path) AS scope", copies=2
+    ).joinable
     members = with_scopes(matches.elements).select("space", "scope", "id")
     present = skew.tiled_join(sides, members.join(paths, ["space", "scope"], "left_semi"), ["space", "scope"])
     mapped = matches.element_pairs.selectExpr(*PAIR, "stack(2, 'source', src_id, 'target', tgt_id)", "true")

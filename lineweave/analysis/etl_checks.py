@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineweave.operators.etl import labelled
 from lineweave.operators.metamodel import Metamodel
-from lineweave.runtime.checkpoints import checkpoint
 
 
 def id_collisions(nodes: DataFrame) -> DataFrame:
@@ -27,12 +25,10 @@ def id_collisions(nodes: DataFrame) -> DataFrame:
     )
 
 
-def model_conformance(nodes: DataFrame, metamodel: Metamodel, templates: DataFrame) -> DataFrame:
+def model_conformance(labelled_nodes: DataFrame, metamodel: Metamodel, templates: DataFrame) -> DataFrame:
     """Per resource and class: is it declared, has it a template, and do all its parent links get a label?"""
-    saved = checkpoint(nodes.select("resource", "class_name", "external_id", "parent_id", "parent_class"))
     return (
-        labelled(saved, metamodel)
-        .groupBy("resource", "class_name", "external_id")
+        labelled_nodes.groupBy("resource", "class_name", "external_id")
         .agg(F.expr("any(association IS NULL) AS unlabelled"))
         .groupBy("resource", "class_name")
         .agg(F.expr("count(*) AS node_count"), F.expr("count_if(unlabelled) AS unlabelled_nodes"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lineweave.operators.matching import BlockMatcher, Matches
 from lineweave.runtime.checkpoints import checkpoint
-from lineweave.runtime.parallel import splittable, union_all
+from lineweave.runtime.parallel import distinct_rows, splittable, union_all
 from lineweave.runtime.skew import tiled_join
 
 _FUNNEL = {
@@ -50,7 +50,9 @@ def threshold_sweep(matcher: BlockMatcher) -> DataFrame:
     bands = (
         matcher.pairs(_without_threshold(matcher.sources()))
         .groupBy("rule_id", "src_id", F.expr("int(floor(match_score * 10 + 1e-9)) * 10 AS band"))
-        .agg(F.expr("count(*) AS pairs"), F.expr("min(xxhash64(tgt_id)) AS low"), F.expr("max(xxhash64(tgt_id)) AS high"))
+        .agg(
+            F.expr("count(*) AS pairs"), F.expr("min(xxhash64(tgt_id)) AS low"), F.expr("max(xxhash64(tgt_id)) AS high")
+        )
     )
     passing = "FILTER (WHERE band >= threshold_pct)"
     return (
@@ -107,7 +109,7 @@ def redundant_rules(matches: Matches) -> DataFrame:
     Findings made by exactly the same rules are counted together first, under a fingerprint of that
     set of rules. Copies of a rule therefore meet once, not once per finding.
     """
-    findings = checkpoint(matches.all_pairs().select("rule_id", "src_id", "tgt_id").distinct())
+    findings = checkpoint(distinct_rows(matches.all_pairs().select("rule_id", "src_id", "tgt_id")))
     makers = (
         findings.groupBy("src_id", "tgt_id")
         .agg(F.expr("count(*) AS makers"), F.expr("sum(CAST(xxhash64(rule_id) AS decimal(28))) AS fingerprint"))
@@ -123,7 +125,9 @@ def redundant_rules(matches: Matches) -> DataFrame:
         .groupBy("rule_id", "other_rule_id")
         .agg(F.expr("sum(count) AS shared_count"))
         .join(splittable(findings.groupBy("rule_id").agg(F.expr("count(*) AS finding_count"))), "rule_id")
-        .selectExpr("rule_id", "other_rule_id", "finding_count", "shared_count", "finding_count = shared_count AS covered")
+        .selectExpr(
+            "rule_id", "other_rule_id", "finding_count", "shared_count", "finding_count = shared_count AS covered"
+        )
     )
 
 
@@ -135,7 +139,10 @@ def score_quantiles(matches: Matches, percents: Sequence[int] = (5, 25, 50, 75,
         .all_pairs()
         .join(matches.rules.select("rule_id", "file_name").joinable, "rule_id")
         .groupBy("file_name", "kind")
-        .agg(F.expr("count(*) AS pair_count"), F.expr(f"approx_percentile(match_score, array({fractions}), 1000) AS scores"))
+        .agg(
+            F.expr("count(*) AS pair_count"),
+            F.expr(f"approx_percentile(match_score, array({fractions}), 1000) AS scores"),
+        )
         .selectExpr("*", f"posexplode(array({', '.join(map(str, percents))})) AS (at, pct)")
         .selectExpr("file_name", "kind", "pct", "pair_count", "scores[at] AS score")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lineweave.operators.search import IS_OBJECT
 from lineweave.runtime.checkpoints import checkpoint, lookup
+from lineweave.runtime.parallel import distinct_rows
 from lineweave.runtime.skew import numbered
 
 # 2**14 sketch buckets give a standard error under one percent.
@@ -23,7 +24,9 @@ def size_estimates(asset_hits: DataFrame) -> DataFrame:
         .groupBy("origin")
         .agg(F.expr("count(*) AS hit_rows"), *map(F.expr, sketches))
     )
-    total = origins.selectExpr("'total'", "''", "coalesce(sum(hit_rows), 0)", *(f"hll_union_agg({name})" for name in counted))
+    total = origins.selectExpr(
+        "'total'", "''", "coalesce(sum(hit_rows), 0)", *(f"hll_union_agg({name})" for name in counted)
+    )
     return (
         origins.selectExpr("'origin' AS level", "*")
         .union(total)
@@ -39,15 +42,19 @@ def _with_neighbour(rows: DataFrame, place: str, offset: int, value: str) -> Dat
 
 def rename_history(asset_hits: DataFrame) -> DataFrame:
     """The successive names of each asset that had more than one, with the time each was valid."""
-    hits = asset_hits.where(f"{IS_OBJECT} AND external_id IS NOT NULL AND name IS NOT NULL AND scanned_time IS NOT NULL")
-    renamed = hits.select("external_id", "name").distinct().groupBy("external_id").count().where("count > 1")
+    hits = asset_hits.where(
+        f"{IS_OBJECT} AND external_id IS NOT NULL AND name IS NOT NULL AND scanned_time IS NOT NULL"
+    )
+    renamed = distinct_rows(hits.select("external_id", "name")).groupBy("external_id").count().where("count > 1")
     sightings = checkpoint(
         hits.join(lookup(renamed), "external_id", "left_semi")
         .select("external_id", "scanned_time", "hit_id", "name")
         .distinct()
     )
     ordered = numbered(sightings, ["external_id"], ["scanned_time", "hit_id"], "place")
-    changes = checkpoint(_with_neighbour(ordered, "place", -1, "name AS previous").where("name IS DISTINCT FROM previous"))
+    changes = checkpoint(
+        _with_neighbour(ordered, "place", -1, "name AS previous").where("name IS DISTINCT FROM previous")
+    )
     versions = numbered(changes, ["external_id"], ["place"], "version")
     return _with_neighbour(versions, "version", 1, "scanned_time AS valid_to").selectExpr(
         "external_id", "int(version) AS version", "name", "scanned_time AS valid_from", "valid_to"

@@ -74,7 +74,8 @@ def profile(name: str) -> list[str]:
 
 def bigram_hashes(name: str) -> str:
     """The hashes of the distinct pairs of neighbouring characters, the name's two ends included."""
-    return f"array_distinct(transform(sequence(0, length({name})), at -> xxhash64(substr(concat(' ', {name}), at + 1, 2))))"
+    bigram = f"substr(concat(' ', {name}), at + 1, 2)"
+    return f"array_distinct(transform(sequence(0, length({name})), at -> xxhash64({bigram})))"
 
 
 def score_ceiling(a: str, b: str) -> str:

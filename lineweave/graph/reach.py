@@ -9,7 +9,7 @@ from lineweave.graph.traversal import Graph, Jumps, traverse
 from lineweave.runtime.checkpoints import observed
 from lineweave.runtime.parallel import union_all
 
-_ORIGINS = "explode(filter(sequence(block * 64, block * 64 + 63), origin -> bit_get(bits, int(origin % 64)) = 1)) AS origin"
+_ORIGINS = "explode(filter(sequence(block * 64, block * 64 + 63), one -> bit_get(bits, int(one % 64)) = 1)) AS origin"
 
 
 def _reach(graph: Graph, origins: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def _reach(graph: Graph, origins: DataFrame) -> DataFrame:
     frontier again are merged into one per node and block, with -1 for ``hops``.
     """
     discovered = []
-    nearer = "bit_or(bits) OVER (PARTITION BY node, block ORDER BY hops ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    nearer = """bit_or(bits) OVER (
+        PARTITION BY node, block ORDER BY hops ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
     def advance(state: DataFrame, jumps: Jumps, depth: int) -> tuple[DataFrame, bool]:
         frontier = state.where(f"hops > {depth - jumps.length}")
@@ -49,7 +50,9 @@ def downstream_impact(links: DataFrame) -> DataFrame:
     combined = [F.expr(f"{how}({column}) AS {column}") for column, how in totals.items()]
     impact = (
         _reach(graph, graph.nodes.frame)
-        .selectExpr("block", "bits", "IF(hops = 1, 1L, 0L) AS direct_targets", "1L AS downstream_count", "hops AS max_hops")
+        .selectExpr(
+            "block", "bits", "IF(hops = 1, 1L, 0L) AS direct_targets", "1L AS downstream_count", "hops AS max_hops"
+        )
         .groupBy("block", "bits")
         .agg(*combined)
         .selectExpr(_ORIGINS, *totals)
@@ -89,7 +92,9 @@ def strongest_paths(links: DataFrame) -> DataFrame:
     Along the way ``walked`` is the length of the shortest path that has the best strength so far.
     """
     graph = Graph.of(links)
-    seeds = graph.nodes.frame.selectExpr("node AS origin", "node", "double('inf') AS strength", "0 AS hops", "0 AS walked")
+    seeds = graph.nodes.frame.selectExpr(
+        "node AS origin", "node", "double('inf') AS strength", "0 AS hops", "0 AS walked"
+    )
     paths = traverse(seeds, graph.edges, _extend_paths)[0].where("origin != node")
     return graph.named(paths, src_id="origin", tgt_id="node").select("src_id", "tgt_id", "strength", "hops")
 

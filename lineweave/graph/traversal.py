@@ -32,7 +32,9 @@ class Graph:
         """Number distinct ``src_id``, ``tgt_id`` rows; further columns stay on the edges."""
         links = checkpoint(links)
         ids = links.selectExpr("explode(array(src_id, tgt_id)) AS id").distinct()
-        nodes = sized(ids.sortWithinPartitions(F.xxhash64("id")).selectExpr("monotonically_increasing_id() AS node", "id"))
+        nodes = sized(
+            ids.sortWithinPartitions(F.xxhash64("id")).selectExpr("monotonically_increasing_id() AS node", "id")
+        )
         for end in ("src", "tgt"):
             links = links.join(nodes.select(f"node AS {end}", f"id AS {end}_id").joinable, f"{end}_id")
         return cls(nodes, sized(links.drop("src_id", "tgt_id"), written))

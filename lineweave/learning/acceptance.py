@@ -56,7 +56,9 @@ def with_features(matches: DataFrame) -> DataFrame:
 
 
 def _with_probability(model: GeneralizedLinearRegressionModel, featured: DataFrame) -> DataFrame:
-    terms = "".join(f" + {weight!r}D * features[{at}]" for at, weight in enumerate(model.coefficients.toArray().tolist()))
+    terms = "".join(
+        f" + {weight!r}D * features[{at}]" for at, weight in enumerate(model.coefficients.toArray().tolist())
+    )
     return featured.selectExpr("*", f"1 / (1 + exp(-(double('{model.intercept!r}'){terms}))) AS probability")
 
 

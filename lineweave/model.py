@@ -51,6 +51,11 @@ def in_workspace(frame: DataFrame) -> DataFrame:
     return with_defaults(frame, workspace="''")
 
 
+def prefixed(frame: DataFrame, prefix: str, key: str) -> DataFrame:
+    """Put ``prefix`` before every column name but ``key``, for one side of a self-join."""
+    return frame.toDF(*(column if column == key else prefix + column for column in frame.columns))
+
+
 def problems(frame: DataFrame, subject: str, subject_id: str, reason: str, detail: str = "NULL") -> DataFrame:
     """Describe rows in the common layout of quarantine and warning tables.
 

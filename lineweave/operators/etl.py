@@ -18,8 +18,9 @@ from lineweave.model import (
     RESOURCE_ROOT,
 )
 from lineweave.operators.lineage import NODE_BINDINGS, RUN
-from lineweave.operators.metamodel import Metamodel, first_templates
+from lineweave.operators.metamodel import first_templates
 from lineweave.runtime.checkpoints import lookup
+from lineweave.runtime.parallel import distinct_rows
 
 RESOURCE = (*RUN, "resource")
 NODE = ("class_name", "external_id", "name", "parent_id", "parent_class")
@@ -30,7 +31,8 @@ def placed_nodes(routed: DataFrame) -> DataFrame:
 
     A dataset pair makes its path nodes and a dataset node, an element pair an element node.
     """
-    parent = "CASE WHEN depth > segments THEN node_parent WHEN depth > 1 THEN substring_index(folders, '/', depth - 1) END"
+    parent = """CASE WHEN depth > segments THEN node_parent
+        WHEN depth > 1 THEN substring_index(folders, '/', depth - 1) END"""
     return (
         routed.where("is_etl AND NOT rejected")
         .selectExpr("*", f"{slash_count('folders')} + 1 AS segments")
@@ -79,7 +81,7 @@ def only_template_attributes(occurrences: DataFrame, templates: DataFrame) -> Da
 
 def nodes(occurrences: DataFrame) -> DataFrame:
     """The distinct nodes of each resource."""
-    return occurrences.selectExpr(*RESOURCE, "role", *NODE).distinct()
+    return distinct_rows(occurrences.selectExpr(*RESOURCE, "role", *NODE))
 
 
 def path_nodes(occurrences: DataFrame) -> DataFrame:
@@ -96,25 +98,33 @@ def node_attributes(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def labelled(saved_nodes: DataFrame, metamodel: Metamodel) -> DataFrame:
-    """Add the ``association`` of each node's link to its parent; null where the model has none."""
-    labels = metamodel.containment(saved_nodes.selectExpr("parent_class", "class_name AS child_class"))
-    return saved_nodes.join(
-        lookup(labels.withColumnRenamed("child_class", "class_name")), ["parent_class", "class_name"], "left"
-    ).selectExpr("* EXCEPT (association)", f"IF(parent_id IS NULL, '{RESOURCE_PARENT_CHILD}', association) AS association")
+def labelled(occurrences: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the ``source`` and ``association`` of each node's link from its parent.
 
+    Top nodes hang from the resource itself. Other links take their association from the metamodel's
+    ``link_labels``, and stay unlabelled where it has none.
+    """
+    return occurrences.join(
+        labels.withColumnRenamed("child_class", "class_name"), ["parent_class", "class_name"], "left"
+    ).selectExpr(
+        "* EXCEPT (association)",
+        f"coalesce(parent_id, '{RESOURCE_ROOT}') AS source",
+        f"IF(parent_id IS NULL, '{RESOURCE_PARENT_CHILD}', association) AS association",
+    )
 
-def containment_links(saved_nodes: DataFrame, metamodel: Metamodel) -> DataFrame:
-    """The distinct parent-child links of each resource; the top nodes hang from the resource itself."""
-    source = f"coalesce(parent_id, '{RESOURCE_ROOT}') AS source"
-    return labelled(saved_nodes, metamodel).selectExpr(*RESOURCE, source, "external_id AS target", "association").distinct()
+
+def containment_links(occurrences: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct parent-child links of each resource."""
+    return distinct_rows(
+        labelled(occurrences, labels).selectExpr(*RESOURCE, "source", "external_id AS target", "association")
+    )
 
 
 def _cells(*pairs: tuple[str, str]) -> str:
     return "array({})".format(", ".join(f"named_struct('key', '{key}', 'value', {value})" for key, value in pairs))
 
 
-def import_records(saved_occurrences: DataFrame, metamodel: Metamodel, templates: DataFrame) -> DataFrame:
+def import_records(saved_occurrences: DataFrame, labels: DataFrame, templates: DataFrame) -> DataFrame:
     """The distinct records of each resource's import files, as sorted non-empty ``cells``.
 
     A class's ``member`` file holds its template's preset rows and its nodes, whose attributes may
@@ -122,14 +132,17 @@ def import_records(saved_occurrences: DataFrame, metamodel: Metamodel, templates
     """
     member = "concat(class_name, '.csv') AS member"
     own = _cells((NAME_ATTRIBUTE, "name"), (ID_ATTRIBUTE, "external_id"))
-    link = _cells(*zip(LINKS_HEADER, (f"coalesce(parent_id, '{RESOURCE_ROOT}')", "external_id", "association")))
+    link = _cells(*zip(LINKS_HEADER, ("source", "external_id", "association")))
     preset = "transform(preset, (value, at) -> named_struct('key', get(header, at), 'value', value))"
     node_records = saved_occurrences.selectExpr(*RESOURCE, member, f"concat({own}, attributes) AS cells")
-    link_records = labelled(saved_occurrences, metamodel).selectExpr(*RESOURCE, f"'{LINKS_MEMBER}'", link)
+    link_records = labelled(saved_occurrences, labels).selectExpr(*RESOURCE, f"'{LINKS_MEMBER}'", link)
     preset_records = (
         saved_occurrences.select(*RESOURCE, "class_name")
         .distinct()
-        .join(first_templates(templates).selectExpr("class_name", "header", "explode(preset_rows) AS preset"), "class_name")
+        .join(
+            first_templates(templates).selectExpr("class_name", "header", "explode(preset_rows) AS preset"),
+            "class_name",
+        )
         .selectExpr(*RESOURCE, member, f"coalesce(filter({preset}, cell -> cell.key IS NOT NULL), array())")
     )
     kept = f"filter({last_per_key('cells', 'key')}, cell -> cell.value != '' AND NOT startswith(cell.key, 'Unnamed'))"

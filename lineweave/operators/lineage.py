@@ -17,6 +17,8 @@ from lineweave.runtime.checkpoints import Sized, checkpoint, lookup
 from lineweave.runtime.parallel import concurrently, distinct_rows
 
 RUN = ("workspace", "run")
+# The label of an edge between two assets of one ``kind``.
+ASSOCIATION = f"IF(kind = 'dataset', '{DATASET_FLOW}', '{ELEMENT_FLOW}')"
 # What the tokens of ETL templates stand for, in order. Above the elements, element tokens stay text.
 NODE_BINDINGS = {
     "{name}": "src_name",
@@ -62,11 +64,6 @@ def rejected_pairs(routed: DataFrame) -> DataFrame:
     return problems(routed.where("rejected"), "ETL pair", "rule_id", "'fewer ETL path types than segments'", detail)
 
 
-def association(kind: str = "kind") -> str:
-    """The label of an edge between assets of that kind."""
-    return f"IF({kind} = 'dataset', '{DATASET_FLOW}', '{ELEMENT_FLOW}')"
-
-
 def hops(routed: DataFrame, prefixes: DataFrame) -> DataFrame:
     """The edges of each routed pair, before repeats are removed. Both hops carry the pair's score."""
     place = "concat(node_parent, '/', node_name)"
@@ -86,7 +83,7 @@ def hops(routed: DataFrame, prefixes: DataFrame) -> DataFrame:
             "lineage_name",
             *(f"IF(hop = 'out', via_{part}, src_{part}) AS src_{part}" for part in node),
             *(f"IF(hop = 'in', via_{part}, tgt_{part}) AS tgt_{part}" for part in node),
-            f"{association()} AS association",
+            f"{ASSOCIATION} AS association",
             "match_score",
         )
     )

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from lineweave.functions.patterns import bind, pattern_error, prepared
 from lineweave.functions.similarity import PROFILE
-from lineweave.functions.text import render
-from lineweave.model import ENDS, problems
+from lineweave.functions.text import first_segment, render
+from lineweave.model import ENDS, in_workspace, problems, require_columns
 from lineweave.operators.name_index import ScopeSearch, index_of
-from lineweave.operators.rules import compile_rules, invalid_rules
+from lineweave.operators.rules import MATCH_CELLS, compile_rules, invalid_rules
 from lineweave.runtime.checkpoints import Sized, checkpoint, sized
 from lineweave.runtime.parallel import concurrently, splittable, union_all
 
@@ -78,9 +78,7 @@ class BlockMatcher:
 
     def __init__(self, blocks: Sized, index: DataFrame):
         self.blocks = blocks
-        self.index = index
-        sides = "stack(2, src_space, src_scope, true, tgt_space, tgt_scope, false) AS (space, scope, is_source)"
-        self._search = ScopeSearch.open(index, blocks.select(sides, copies=2))
+        self._search = ScopeSearch.open(index, blocks)
 
     def sources(self) -> DataFrame:
         """Each block with each asset that lies under its source scope and fits its source pattern."""
@@ -154,14 +152,6 @@ def _target_probes(sources: DataFrame) -> DataFrame:
     return sources.selectExpr("*", "tgt_space AS space", "tgt_scope AS scope", f"{pattern} AS pattern")
 
 
-def dataset_matcher(rules: DataFrame, catalog: DataFrame, run_time: datetime) -> tuple[Sized, BlockMatcher]:
-    """Compile ``rules`` and set them up against the datasets of ``catalog``."""
-    compiled, datasets = concurrently(
-        rules.sparkSession, lambda: compile_rules(rules, run_time), lambda: index_of(catalog, "dataset")
-    )
-    return compiled, BlockMatcher(dataset_blocks(compiled), datasets)
-
-
 @dataclass(frozen=True)
 class DatasetMatches:
     """The dataset pairs of a set of compiled rules, and what had to be left out."""
@@ -213,14 +203,6 @@ class Matches:
         """Dataset and element pairs together, told apart by ``kind``."""
         return self.element_pairs.selectExpr("*", "'element' AS kind").unionByName(self.datasets.all_pairs())
 
-    def assets(self) -> DataFrame:
-        """The catalog that was matched, from its saved indexes."""
-        indexes = {"dataset": self.datasets.matcher.index, "element": self.elements}
-        return union_all(
-            index.selectExpr("space AS workspace", f"'{kind}' AS kind", "id AS reference_id", "name", "path")
-            for kind, index in indexes.items()
-        )
-
     def without_repeats(self) -> Matches:
         """Make element pairs distinct, for uses that count them.
 
@@ -233,16 +215,41 @@ class Matches:
         return Matches(self.datasets, self.elements, self.element_pairs.distinct(), self.quarantine)
 
 
-def match_datasets(rules: DataFrame, catalog: DataFrame, run_time: datetime, raw_tokens: bool = False) -> DatasetMatches:
+def _within_reach(rules: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The assets of the resources that rules name. Spark applies this before the catalog is shuffled."""
+    scopes = in_workspace(require_columns(rules, MATCH_CELLS, "rules")).selectExpr(
+        "workspace", "stack(2, src_resource, tgt_resource) AS path"
+    )
+    resource = f"xxhash64(workspace, {first_segment('path')})"
+    named = sized(scopes.selectExpr(f"{resource} AS named")).keys("named")
+    return in_workspace(catalog).join(named, F.expr(f"{resource} = named"), "left_semi")
+
+
+def _prepare(rules: DataFrame, assets: DataFrame, run_time: datetime) -> tuple[Sized, BlockMatcher]:
+    compiled, datasets = concurrently(
+        rules.sparkSession, lambda: compile_rules(rules, run_time), lambda: index_of(assets, "dataset")
+    )
+    return compiled, BlockMatcher(dataset_blocks(compiled), datasets)
+
+
+def dataset_matcher(rules: DataFrame, catalog: DataFrame, run_time: datetime) -> BlockMatcher:
+    """Compile ``rules`` and set them up against the datasets of ``catalog``."""
+    return _prepare(rules, _within_reach(rules, catalog), run_time)[1]
+
+
+def match_datasets(
+    rules: DataFrame, catalog: DataFrame, run_time: datetime, raw_tokens: bool = False
+) -> DatasetMatches:
     """Run the dataset part of all ``rules``, without reading any element."""
-    return DatasetMatches.find(*dataset_matcher(rules, catalog, run_time), raw_tokens)
+    return DatasetMatches.find(*_prepare(rules, _within_reach(rules, catalog), run_time), raw_tokens)
 
 
 def match(rules: DataFrame, catalog: DataFrame, run_time: datetime, raw_tokens: bool = False) -> Matches:
     """Run all ``rules`` against a catalog of distinct assets. Matching is many-to-many."""
+    assets = _within_reach(rules, catalog)
     datasets, elements = concurrently(
         rules.sparkSession,
-        lambda: match_datasets(rules, catalog, run_time, raw_tokens),
-        lambda: index_of(catalog, "element"),
+        lambda: DatasetMatches.find(*_prepare(rules, assets, run_time), raw_tokens),
+        lambda: index_of(assets, "element"),
     )
     return datasets.with_elements(elements)

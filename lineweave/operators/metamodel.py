@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lineweave.model import PARENT_CHILD, require_columns
 from lineweave.operators.rules import etl_rules
+from lineweave.runtime.checkpoints import lookup
 
 
 class Metamodel:
@@ -18,7 +19,9 @@ class Metamodel:
     def _entries(self, column: str) -> DataFrame:
         return (
             self._models.selectExpr("model_id", "package_name", f"posexplode({column}) AS (at, entry)")
-            .selectExpr("struct(model_id, at) AS load_order", "concat(package_name, '.', entry.name) AS full_name", "entry.*")
+            .selectExpr(
+                "struct(model_id, at) AS load_order", "concat(package_name, '.', entry.name) AS full_name", "entry.*"
+            )
             .where("full_name IS NOT NULL")
         )
 
@@ -56,6 +59,14 @@ class Metamodel:
             .agg(F.expr("min_by(full_name, load_order) AS association"))
         )
 
+    def link_labels(self, rules: DataFrame) -> DataFrame:
+        """:meth:`containment` for all that ``rules`` can nest, ready to join.
+
+        Spare types are ignored, so the dataset node may end up under any class of the path.
+        """
+        shortened = etl_rules(rules).selectExpr("explode(split(etl_path_types, '/'))", "coalesce(etl_dataset_type, '')")
+        return lookup(self.containment(rule_nestings(rules).union(shortened)))
+
 
 def rule_nestings(rules: DataFrame) -> DataFrame:
     """Every two neighbours in the chain of classes that an ETL rule lists."""

@@ -4,13 +4,13 @@ A *probe* is a row with a ``space``, a ``scope`` and a bound ``pattern``. Probes
 equi-joins only, and every access path is exact:
 
 * A pattern that spells one name joins on the scope and that name.
-* Any other pattern joins on the scope, if that holds at most ``CROWDED_SCOPE`` assets. The needle,
-  the score ceiling and the regular expression are the join's condition, so only plausible pairs
-  leave the join and reach the scorer.
-* In a crowded scope both sides shrink to their distinct names, which then join on a substring
-  that a match must contain: the needle, or one of the pieces that a strict threshold leaves
-  whole. A loose threshold with an open pattern has no such key; its scope is checked against the
-  score ceiling tile by tile, so no task sees more than a bounded part of it.
+* Any other pattern joins on the scope. The needle, the score ceiling and the regular expression are
+  the join's condition, so only plausible pairs leave the join and reach the scorer.
+* A scope is *crowded* if it has more than ``CROWDED_SCOPE`` assets, or if the square of that number
+  could not cover its comparisons. There both sides shrink to their distinct names, which then join
+  on a substring that a match must contain: the needle, or one of the pieces that a strict threshold
+  leaves whole. A loose threshold with an open pattern has no such key; its scope is checked against
+  the score ceiling tile by tile, so no task sees more than a bounded part of it.
 
 Scopes travel as 64-bit keys, and each pair is checked against the real path before it counts.
 """
@@ -26,15 +26,14 @@ from lineweave.functions.patterns import fold, name_matches
 from lineweave.functions.similarity import PROFILE, name_similarity, piece_count, profile, score_ceiling
 from lineweave.functions.text import slash_count
 from lineweave.model import in_workspace
-from lineweave.runtime.checkpoints import Sized, checkpoint, measured, observed
-from lineweave.runtime.parallel import concurrently, splittable
+from lineweave.runtime.checkpoints import Sized, checkpoint, lookup, measured, observed, sized
+from lineweave.runtime.parallel import concurrently, distinct_rows, splittable, spread
 from lineweave.runtime.skew import FEW_ROWS, tiled_join
 
 CROWDED_SCOPE = 4096
 LONGEST_KEY = 24
 SHORTEST_PIECE = 3
 
-_SCOPE_KEY = "xxhash64(xxhash64(scope), space)"
 _LIES_IN_SCOPE = "startswith(concat(asset_space, chr(0), path), scope_start)"
 _QUESTION = ["scope_key", "regex", "needle", "exact"]
 _LIKENESS = ["src_name", *(f"src_{column}" for column in PROFILE), "min_score"]
@@ -60,49 +59,68 @@ def _by_scope(assets: DataFrame) -> DataFrame:
     )
 
 
+def _scope_key(side: str = "") -> str:
+    return f"xxhash64(xxhash64({side}scope), {side}space)"
+
+
+def _members_of_many(index: DataFrame, scope_keys: DataFrame) -> DataFrame:
+    """Go through the distinct folders, so that an asset is shuffled once and not once per level above it."""
+    assets = index.selectExpr("*", "xxhash64(scopes, space) AS folder_key")
+    folders = _by_scope(assets.select("folder_key", "space", "scopes").distinct())
+    places = folders.join(scope_keys, "scope_key", "left_semi")
+    return checkpoint(assets.join(places, "folder_key").drop("folder_key", "space", "scopes"))
+
+
+def _crowded_scopes(members: DataFrame, blocks: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+    """The keys of the crowded source scopes and target scopes, ready to join; ``None`` where there are none."""
+    asks = f"stack(2, {_scope_key('src_')}, 'source', {_scope_key('tgt_')}, IF(tgt_pattern.exact, 'lookup', 'scan'))"
+    is_crowded_source = f"assets > {CROWDED_SCOPE} AND sources > {FEW_ROWS}"
+    sizes, found = observed(
+        members.selectExpr("scope_key", "'asset' AS role")
+        .union(blocks.selectExpr(asks))
+        .groupBy("scope_key")
+        .agg(*(F.expr(f"count_if(role = '{role}') AS {role}s") for role in ("asset", "source", "lookup", "scan"))),
+        crowded_sources=f"count_if({is_crowded_source})",
+        largest_source="coalesce(max(IF(sources > 0, assets, 0)), 0)",
+        largest_target="coalesce(max(IF(lookups + scans > 0, assets, 0)), 0)",
+        most_scanned="coalesce(max(double(assets) * (scans + least(lookups, 1))), 0)",
+    )
+    sources = lookup(sizes.where(is_crowded_source).select("scope_key")) if found["crowded_sources"] else None
+    if found["largest_target"] <= CROWDED_SCOPE and found["largest_source"] * found["most_scanned"] <= CROWDED_SCOPE**2:
+        return sources, None
+    targets = sized(
+        blocks.selectExpr(f"{_scope_key('src_')} AS scope_key", f"{_scope_key('tgt_')} AS target")
+        .join(sizes, "scope_key")
+        .groupBy(F.expr("target AS scope_key"))
+        .agg(F.expr("sum(double(assets)) AS probes"))
+        .join(sizes, "scope_key")
+        .where(f"assets > {CROWDED_SCOPE} OR assets * probes > {CROWDED_SCOPE**2}")
+        .select("scope_key")
+    )
+    return sources, targets.joinable if targets.rows else None
+
+
 @dataclass(frozen=True)
 class ScopeSearch:
     """An index opened for a set of scopes. A probe sees only the assets of its own ``space``."""
 
     members: DataFrame
-    crowded_sources: Sized
-    crowded_targets: Sized
+    crowded_sources: DataFrame | None
+    crowded_targets: DataFrame | None
 
     @classmethod
-    def open(cls, index: DataFrame, scopes: Sized) -> ScopeSearch:
-        """Find out which of the ``scopes`` (``space``, ``scope``, ``is_source``) are crowded.
-
-        If their keys are too many to broadcast, they are first joined to the distinct folders, so
-        that an asset is shuffled once and not once for every level above it.
-        """
-        keys = scopes.keys(f"{_SCOPE_KEY} AS scope_key")
-        if scopes.has_few_keys:
+    def open(cls, index: DataFrame, blocks: Sized) -> ScopeSearch:
+        """Open ``index`` for the source and target scopes of ``blocks``, and find the crowded ones."""
+        both_sides = blocks.select(f"stack(2, {_scope_key('src_')}, {_scope_key('tgt_')}) AS scope_key", copies=2)
+        if both_sides.has_few_keys:
             members = _by_scope(index)
-            wanted = members.join(keys, "scope_key", "left_semi")
+            wanted = members.join(both_sides.keys("scope_key"), "scope_key", "left_semi")
         else:
-            assets = index.selectExpr("*", "xxhash64(scopes, space) AS folder_key")
-            folders = _by_scope(assets.select("folder_key", "space", "scopes").distinct())
-            places = folders.join(keys, "scope_key", "left_semi").drop("asset_space")
-            placed = assets.withColumnRenamed("space", "asset_space").join(places, "folder_key")
-            members = wanted = checkpoint(placed.drop("folder_key", "scopes"))
-        crowded, found = measured(
-            wanted.selectExpr("scope_key", "boolean(NULL) AS is_source")
-            .union(scopes.frame.selectExpr(_SCOPE_KEY, "is_source"))
-            .groupBy("scope_key")
-            .agg(
-                F.expr("count_if(is_source IS NULL) AS assets"),
-                F.expr(f"count_if(is_source) > {FEW_ROWS} AS for_sources"),
-                F.expr("any(NOT is_source) AS for_targets"),
-            )
-            .where(f"assets > {CROWDED_SCOPE}"),
-            for_sources="count_if(for_sources)",
-            for_targets="count_if(for_targets)",
-        )
-        sides = (replace(crowded.where(side), rows=found[side]) for side in ("for_sources", "for_targets"))
-        return cls(members, *sides)
+            members = wanted = _members_of_many(index, both_sides.keys("scope_key"))
+        return cls(members, *_crowded_scopes(wanted, blocks.frame))
 
     def select(self, probes: Sized) -> DataFrame:
-        """Pair the one probe of each source scope row with the assets that fit its pattern."""
+        """Pair the source probe of each block with the assets that fit its pattern."""
         crowded, keyed = self.crowded_sources, _keyed(probes.frame)
         asking = replace(probes, frame=_outside(crowded, keyed)).joinable
         met = asking.join(_outside(crowded, self.members).hint("merge"), "scope_key")
@@ -119,35 +137,40 @@ class ScopeSearch:
         entries = (
             _outside(crowded, self.members)
             .selectExpr("*", "explode(array(true, false)) AS exact")
-            .join(asked.keys(f"{_SCOPE_KEY} ^ int(exact) AS request"), F.expr("scope_key ^ int(exact) = request"), "left_semi")
+            .join(
+                asked.keys(f"{_scope_key()} ^ int(exact) AS request"),
+                F.expr("scope_key ^ int(exact) = request"),
+                "left_semi",
+            )
             .selectExpr("* EXCEPT (scope_key, exact)", "IF(exact, xxhash64(scope_key, folded), scope_key) AS entry")
         )
         asking = _outside(crowded, keyed).selectExpr("*", "IF(exact, xxhash64(scope_key, needle), scope_key) AS entry")
         return self._complete(asking.join(entries.hint("merge"), "entry"), keyed, crowded, scored)
 
-    def _complete(self, met: DataFrame, probes: DataFrame, crowded: Sized, scored: bool) -> DataFrame:
+    def _complete(self, met: DataFrame, probes: DataFrame, crowded: DataFrame | None, scored: bool) -> DataFrame:
         """Test the pairs that met in ordinary scopes, and add those of the crowded ones."""
         payload = [column for column in probes.columns if column not in (*_QUESTION, "scope_start")]
         columns = [*payload, "id", "path", "name", *PROFILE, *(["match_score"] if scored else [])]
-        found = _accepted(met, scored, _LIES_IN_SCOPE).selectExpr(*columns)
-        if not crowded.rows:
+        plausible = met.where(_plausible(scored, _LIES_IN_SCOPE))
+        found = (_reaching_score(plausible) if scored else plausible).selectExpr(*columns)
+        if crowded is None:
             return found
         probes, members = concurrently(
             probes.sparkSession,
-            lambda: checkpoint(probes.join(crowded.joinable, "scope_key", "left_semi")),
-            lambda: checkpoint(self.members.join(crowded.joinable, "scope_key", "left_semi")),
+            lambda: checkpoint(probes.join(crowded, "scope_key", "left_semi")),
+            lambda: checkpoint(self.members.join(crowded, "scope_key", "left_semi")),
         )
         return found.union(_search_crowded(probes, members, scored).where(_LIES_IN_SCOPE).selectExpr(*columns))
 
 
-def _outside(crowded: Sized, rows: DataFrame) -> DataFrame:
-    return rows.join(crowded.joinable, "scope_key", "left_anti") if crowded.rows else rows
+def _outside(crowded: DataFrame | None, rows: DataFrame) -> DataFrame:
+    return rows if crowded is None else rows.join(crowded, "scope_key", "left_anti")
 
 
 def _keyed(probes: DataFrame) -> DataFrame:
     return probes.selectExpr(
         "* EXCEPT (space, scope, pattern)",
-        f"{_SCOPE_KEY} AS scope_key",
+        f"{_scope_key()} AS scope_key",
         "concat(space, chr(0), scope, '/') AS scope_start",
         "pattern.regex AS regex",
         f"coalesce({fold('pattern.needle')}, '') AS needle",
@@ -155,16 +178,14 @@ def _keyed(probes: DataFrame) -> DataFrame:
     )
 
 
-def _accepted(pairs: DataFrame, scored: bool, further: str = "true") -> DataFrame:
-    """Apply the tests from the cheapest to the dearest; all but the score run inside the join."""
-    fits = f"contains(folded, needle) AND {further} AND {name_matches('name', 'regex')}"
-    if not scored:
-        return pairs.where(fits)
-    return (
-        pairs.where(f"{score_ceiling('src_', '')} >= min_score AND {fits}")
-        .withColumn("match_score", name_similarity("src_name", "name"))
-        .where("match_score >= min_score")
-    )
+def _plausible(scored: bool, *further: str) -> str:
+    """The tests that run inside a join, from the cheapest to the dearest."""
+    ceiling = [f"{score_ceiling('src_', '')} >= min_score"] if scored else []
+    return " AND ".join([*ceiling, "contains(folded, needle)", *further, name_matches("name", "regex")])
+
+
+def _reaching_score(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("match_score", name_similarity("src_name", "name")).where("match_score >= min_score")
 
 
 def _search_keys(questions: DataFrame, scored: bool) -> DataFrame:
@@ -176,27 +197,40 @@ def _search_keys(questions: DataFrame, scored: bool) -> DataFrame:
         key = f"left({fold(f'substr(src_name, {start} + 1, {end} - {start})')}, {LONGEST_KEY})"
         sharper = f"NOT exact AND src_size DIV {pieces} >= greatest({SHORTEST_PIECE}, length(needle))"
         keys = f"IF({sharper}, array_distinct(transform(sequence(1, {pieces}), piece -> {key})), {keys})"
-    keyed = questions.selectExpr("*", f"explode({keys}) AS key")
-    return keyed.selectExpr("*", f"IF(exact, {_WHOLE_NAME}, length(key)) AS key_length")
+    return questions.selectExpr("*", f"explode({keys}) AS text").selectExpr(
+        "* EXCEPT (text)",
+        f"IF(exact, {_WHOLE_NAME}, length(text)) AS key_length",
+        "xxhash64(scope_key, exact, text) AS key",
+    )
+
+
+def _offered_keys(names: DataFrame, questions: Sized) -> DataFrame:
+    """Repeat each name for those of its substrings that a question in its scope is keyed by."""
+    lengths = splittable(questions.frame.select("scope_key", "key_length").distinct())
+    exact = f"key_length = {_WHOLE_NAME}"
+    key = f"xxhash64(scope_key, {exact}, IF({exact}, folded, substr(folded, at, key_length))) AS key"
+    return (
+        spread(names, "scope_key", "name")
+        .join(lengths, "scope_key")
+        .where("key_length <= length(folded)")
+        .selectExpr("*", "explode(sequence(1, IF(key_length > 0, length(folded) - key_length + 1, 1))) AS at")
+        .selectExpr("name", "folded", *PROFILE, key)
+        .join(questions.keys("key"), "key", "left_semi")
+    )
 
 
 def _search_crowded(probes: DataFrame, members: DataFrame, scored: bool) -> DataFrame:
     """Answer each distinct question over the distinct names, then expand to probes and assets."""
     question = [*_QUESTION, *(_LIKENESS if scored else [])]
+    most = "coalesce(max(count), 0)"
     (questions, asked), (names, held) = concurrently(
         probes.sparkSession,
-        lambda: observed(_search_keys(probes.groupBy(*question).count(), scored), copies="coalesce(max(count), 0)"),
-        lambda: observed(members.groupBy("scope_key", "name", "folded", *PROFILE).count(), copies="max(count)"),
-    )
-    substrings = f"""CASE key_length WHEN {_WHOLE_NAME} THEN array(folded) WHEN 0 THEN array('') ELSE array_distinct(
-        transform(sequence(1, length(folded) - key_length + 1), at -> substr(folded, at, key_length))) END"""
-    keyed_names = (
-        names.join(splittable(questions.select("scope_key", "key_length").distinct()), "scope_key")
-        .where("key_length <= length(folded)")
-        .selectExpr("* EXCEPT (count)", f"explode({substrings}) AS key")
+        lambda: measured(_search_keys(probes.groupBy(*question).count(), scored), copies=most),
+        lambda: observed(members.groupBy("scope_key", "name", "folded", *PROFILE).count(), copies=most),
     )
-    met = tiled_join(questions.drop("count"), keyed_names, ["scope_key", "key_length", "key"])
-    answers = checkpoint(_accepted(met, scored).drop("key", "key_length", "folded", *PROFILE).distinct())
+    met = tiled_join(questions.frame, checkpoint(_offered_keys(names, questions)), ["key"])
+    plausible = distinct_rows(met.where(_plausible(scored)).select(*question, "name"))
+    answers = checkpoint(_reaching_score(plausible) if scored else plausible)
     if max(asked["copies"], held["copies"]) <= FEW_ROWS:
         return probes.join(answers, question).join(members, ["scope_key", "name"])
     return tiled_join(checkpoint(tiled_join(probes, answers, question)), members, ["scope_key", "name"])

@@ -134,7 +134,9 @@ def score_warnings(compiled: Sized) -> DataFrame:
 def lineage_names(rules: DataFrame, run_time: datetime) -> DataFrame:
     """The lineage resource name of each rule file, with the file's number of rules."""
     files = rules.groupBy("file_name").count()
-    return files.selectExpr("file_name", f"{lineage_name('file_name', run_time)} AS lineage_name", "count AS rule_count")
+    return files.selectExpr(
+        "file_name", f"{lineage_name('file_name', run_time)} AS lineage_name", "count AS rule_count"
+    )
 
 
 def named_resources(rules: DataFrame) -> DataFrame:

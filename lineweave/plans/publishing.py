@@ -16,7 +16,7 @@ from lineweave.operators.resources import as_resource_hits, last_hit_id, missing
 from lineweave.operators.search import hits_in_rule_scopes
 from lineweave.plans.lineage import Catalog, ImportModel, Options, store_bundles, store_lineage
 from lineweave.plans.reporting import report
-from lineweave.runtime.parallel import concurrently
+from lineweave.runtime.parallel import concurrently, distinct_rows
 from lineweave.runtime.store import Commit, Store
 from lineweave.sinks.bundles import PUBLISH_STAGES
 from lineweave.sinks.search_pages import write_search_pages
@@ -50,7 +50,9 @@ def _register(commit: Commit, rules: DataFrame, resource_hits: DataFrame) -> Dat
     added = commit.append(
         "registrations", missing.selectExpr("resource", "rule_count", f"{new_origin('resource', last_hit)} AS origin")
     )
-    return commit.replace("resources", resource_hits.unionByName(as_resource_hits(added, last_hit), allowMissingColumns=True))
+    return commit.replace(
+        "resources", resource_hits.unionByName(as_resource_hits(added, last_hit), allowMissingColumns=True)
+    )
 
 
 def register_etl_resources(rules: DataFrame, resource_hits: DataFrame, output: str) -> Store:
@@ -81,11 +83,13 @@ def _adopt_links(commit: Commit, stored_links: DataFrame) -> None:
 
 
 def _replace_links(commit: Commit, edges: DataFrame, options: Options) -> None:
-    links = edges.selectExpr("lineage_name AS resource_name", *LINK).distinct()
+    links = distinct_rows(edges.selectExpr("lineage_name AS resource_name", *LINK))
     commit.upsert("links", links.selectExpr("*", f"{instant(options.run_time)} AS loaded_at"), ["resource_name"])
 
 
-def publish_lineage(rules: DataFrame, catalog: Catalog, stored_links: DataFrame, output: str, options: Options) -> Store:
+def publish_lineage(
+    rules: DataFrame, catalog: Catalog, stored_links: DataFrame, output: str, options: Options
+) -> Store:
     """Let each lineage that has edges replace its resource's rows in the table ``links``.
 
     The table starts as ``stored_links`` on the first run. All other resources keep their rows.

@@ -101,7 +101,9 @@ def run_workbook_folders(
 ) -> Store:
     """:func:`run_workbook_lineage` on folders; ``exports`` and ``rules`` have a sub-folder per workspace."""
     rule_files = workspace_files(spark, rules, "*.csv", text=True)
-    return run_workbook_lineage(workspace_files(spark, exports), rule_files, file_tree(spark, templates), output, options)
+    return run_workbook_lineage(
+        workspace_files(spark, exports), rule_files, file_tree(spark, templates), output, options
+    )
 
 
 def run_extract_folders(

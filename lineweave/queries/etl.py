@@ -14,7 +14,7 @@ from lineweave.operators.resources import reference_prefixes
 from lineweave.operators.rules import etl_rules
 from lineweave.plans.reporting import quarantine
 from lineweave.queries.inputs import OPTIONS, RUN_TIME, Inputs
-from lineweave.runtime.checkpoints import checkpoint
+from lineweave.runtime.parallel import concurrently
 
 
 def _routed(data: Inputs) -> DataFrame:
@@ -30,6 +30,11 @@ def _occurrences(data: Inputs) -> DataFrame:
     return etl.node_occurrences(_routed(data))
 
 
+def _occurrences_and_labels(data: Inputs) -> list[DataFrame]:
+    metamodel = Metamodel(data["metamodels"])
+    return concurrently(data.spark, lambda: _occurrences(data), lambda: metamodel.link_labels(data["lineage_rules"]))
+
+
 def etl_reference_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The id prefix under which each ETL resource's nodes are addressed."""
     data = Inputs(spark, sf_dir)
@@ -68,9 +73,7 @@ def containment_associations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def etl_containment_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The link from every ETL node's parent to it, labelled from the metamodel."""
-    data = Inputs(spark, sf_dir)
-    saved = checkpoint(_occurrences(data).drop("attributes"))
-    return etl.containment_links(saved, Metamodel(data["metamodels"])).drop(*RUN)
+    return etl.containment_links(*_occurrences_and_labels(Inputs(spark, sf_dir))).drop(*RUN)
 
 
 def etl_node_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,7 +95,8 @@ def etl_id_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def etl_model_conformance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unknown classes, missing templates and unlabelled links per ETL resource."""
     data = Inputs(spark, sf_dir)
-    return etl_checks.model_conformance(_occurrences(data), Metamodel(data["metamodels"]), data["class_templates"])
+    nodes = etl.labelled(*_occurrences_and_labels(data))
+    return etl_checks.model_conformance(nodes, Metamodel(data["metamodels"]), data["class_templates"])
 
 
 def rejected_etl_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:

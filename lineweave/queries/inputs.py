@@ -62,6 +62,8 @@ class Inputs(Tables):
 def sql_statements() -> dict[str, str]:
     """DuckDB SQL over the input tables for the queries that have it, by query name."""
     folder = resources.files(__package__)
-    statements = {file.name.removesuffix(".sql"): file.read_text() for file in folder.iterdir() if file.name.endswith(".sql")}
+    statements = {
+        file.name.removesuffix(".sql"): file.read_text() for file in folder.iterdir() if file.name.endswith(".sql")
+    }
     assets = statements["catalog_assets"]
     return {name: text.replace("{catalog_assets}", assets) for name, text in sorted(statements.items())}

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lineweave.model import EDGE, LINK
 from lineweave.plans import lineage, publishing, workspaces
-from lineweave.plans.refresh import LineageRefresher, merge_scans
+from lineweave.plans.refresh import LineageRefresher
+from lineweave.plans.snapshots import merge_scans
 from lineweave.queries.inputs import OPTIONS, Inputs
 from lineweave.runtime.store import Store
 from lineweave.sources.search_pages import read_search_pages
@@ -91,7 +92,9 @@ def resource_upsert_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def lineage_publish_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored link table after each lineage with edges has replaced its resource's links."""
     data = Inputs(spark, sf_dir)
-    store = publishing.publish_lineage(data["lineage_rules"], data.catalog(), data["catalog_links"], data.output(), OPTIONS)
+    store = publishing.publish_lineage(
+        data["lineage_rules"], data.catalog(), data["catalog_links"], data.output(), OPTIONS
+    )
     return store.read("links").select("resource_name", *LINK, "loaded_at")
 
 

@@ -15,7 +15,7 @@ from lineweave.queries.inputs import RUN_TIME, Inputs
 
 def _dataset_matcher(spark: SparkSession, sf_dir: str) -> BlockMatcher:
     data = Inputs(spark, sf_dir)
-    return dataset_matcher(data["lineage_rules"], data.assets(), RUN_TIME)[1]
+    return dataset_matcher(data["lineage_rules"], data.assets(), RUN_TIME)
 
 
 def rule_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,8 +114,8 @@ def one_to_one_element_mapping(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lineage_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The share of each resource's datasets and elements that the rules give lineage."""
-    lineage = Inputs(spark, sf_dir).lineage()
-    return coverage.lineage_coverage(lineage.matches.assets(), lineage.hops())
+    data = Inputs(spark, sf_dir)
+    return coverage.lineage_coverage(data.sightings(), data.lineage().hops())
 
 
 def resource_flow_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

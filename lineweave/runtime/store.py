@@ -44,7 +44,9 @@ def _read(spark: SparkSession, root: str, table: dict) -> DataFrame:
 
 def _with_key(rows: DataFrame, keys: Sequence[str], *further: str) -> DataFrame:
     """Add the key as a struct, in which nulls are equal, and its hash, which is quick to sort and to broadcast."""
-    return rows.selectExpr(*further, f"xxhash64({', '.join(keys)}) AS key_hash", f"struct({', '.join(keys)}) AS row_key")
+    return rows.selectExpr(
+        *further, f"xxhash64({', '.join(keys)}) AS key_hash", f"struct({', '.join(keys)}) AS row_key"
+    )
 
 
 def _overlay(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

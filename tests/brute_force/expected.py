@@ -44,7 +44,9 @@ def is_early(hit):
 
 
 def newest_first(hits):
-    return enumerate(sorted(hits, key=lambda hit: (RUN_TIME - (hit["scanned_time"] or LONG_AGO), hit["hit_id"]))[:10_000], 1)
+    return enumerate(
+        sorted(hits, key=lambda hit: (RUN_TIME - (hit["scanned_time"] or LONG_AGO), hit["hit_id"]))[:10_000], 1
+    )
 
 
 def precedence(file):
@@ -94,13 +96,21 @@ class Inputs:
 
     @cached_property
     def extract_hits(self):
-        return [hit for file in sorted(self.table("extract_files"), key=itemgetter("file_id")) for hit in files.search_hits(file)]
+        return [
+            hit
+            for file in sorted(self.table("extract_files"), key=itemgetter("file_id"))
+            for hit in files.search_hits(file)
+        ]
 
     def assets(self, kind):
         return [asset for own, asset in self.run.assets if own == kind]
 
     def flows(self, association, loops=False):
-        return {LINK(link)[:2] for link in self.links if link["association"] == association and (loops or link["src_id"] != link["tgt_id"])}
+        return {
+            LINK(link)[:2]
+            for link in self.links
+            if link["association"] == association and (loops or link["src_id"] != link["tgt_id"])
+        }
 
     def inferred_links(self):
         return {(edge[0], edge[1], edge[4], edge[7]) for edge in self.run.edges()}
@@ -111,10 +121,16 @@ class FileResults(Inputs):
         return map(itemgetter("file_id", "row_no", "workspace", "file_name", *files.RULE_HEADERS), self.file_rules)
 
     def rule_attributes_unpivot(self):
-        return [(*r["rule_id"], x["at"], *x["header"].split(":")[:2], x["cell"]) for r in self.file_rules for x in r["extras"]]
+        return [
+            (*r["rule_id"], x["at"], *x["header"].split(":")[:2], x["cell"])
+            for r in self.file_rules
+            for x in r["extras"]
+        ]
 
     def _hit(self, hit):
-        return *itemgetter("name", "external_id", "location", "origin", "resource_type")(hit), files.joined(hit["types"])
+        return *itemgetter(
+            "name", "external_id", "location", "origin", "resource_type"
+        )(hit), files.joined(hit["types"])
 
     def search_extracts_read(self):
         place = itemgetter("file_id", "page_no", "hit_no", "workspace", "file_name")
@@ -134,7 +150,12 @@ class FileResults(Inputs):
                     yield file["file_id"], page_no, file["workspace"], "truncated", total, len(hits)
 
     def _sheet_rows(self, extension):
-        return [(file["file_id"], *row) for file, _, rows in self.exports if file["file_name"].endswith(extension) for row in rows]
+        return [
+            (file["file_id"], *row)
+            for file, _, rows in self.exports
+            if file["file_name"].endswith(extension)
+            for row in rows
+        ]
 
     def workbooks_read(self):
         return [(row[0], *row[2:4], *row[5:]) for row in self._sheet_rows(".xlsx")]
@@ -146,11 +167,17 @@ class FileResults(Inputs):
         return [sum(row[1] == kind for row in rows) if status == "ok" else None for kind in files.SHEETS.values()]
 
     def export_conformance(self):
-        return [(file["file_id"], file["workspace"], status, *self._row_counts(status, rows)) for file, status, rows in self.exports]
+        return [
+            (file["file_id"], file["workspace"], status, *self._row_counts(status, rows))
+            for file, status, rows in self.exports
+        ]
 
     def _newest(self, exports):
         by_workspace = grouped(exports, lambda export: export[0]["workspace"])
-        return [(name, len(group), *max(group, key=lambda export: precedence(export[0]))) for name, group in by_workspace.items()]
+        return [
+            (name, len(group), *max(group, key=lambda export: precedence(export[0])))
+            for name, group in by_workspace.items()
+        ]
 
     def latest_export(self):
         winner = itemgetter("file_id", "file_name", "modified_at")
@@ -158,7 +185,9 @@ class FileResults(Inputs):
 
     def stream_export_landing(self):
         winners = self._newest(export for export in self.exports if export[1] == "ok")
-        return [(name, file["file_id"], file["modified_at"], *self._row_counts(*rest)) for name, _, file, *rest in winners]
+        return [
+            (name, file["file_id"], file["modified_at"], *self._row_counts(*rest)) for name, _, file, *rest in winners
+        ]
 
     def metamodel_files_read(self):
         return files.model_definitions(self.table("model_files"))
@@ -177,7 +206,9 @@ class FileResults(Inputs):
         for workspace, _, _, status, rows in self._newest(self.exports):
             cells = [(row[1], *row[4:7]) for row in sorted(rows, key=itemgetter(0, 2)) if status == "ok"]
             assets = [(kind, Asset(identity, path, name)) for kind, name, identity, path in cells if identity and path]
-            resources = [{"name": name, "external_id": identity} for kind, name, identity, _ in cells if kind == "resource"]
+            resources = [
+                {"name": name, "external_id": identity} for kind, name, identity, _ in cells if kind == "resource"
+            ]
             yield from self._workspace_edges(workspace, assets, resources)
 
     def extract_lineage_job(self):
@@ -192,13 +223,17 @@ class CatalogResults(Inputs):
         return [(kind, asset.id, asset.name, asset.path) for kind, asset in self.run.assets]
 
     def stream_catalog_upsert(self):
-        for (kind, asset), hits in grouped(sightings(self.hits, self.resources), itemgetter(0, 1), itemgetter(2)).items():
+        for (kind, asset), hits in grouped(
+            sightings(self.hits, self.resources), itemgetter(0, 1), itemgetter(2)
+        ).items():
             times = [hit["scanned_time"] for hit in hits if hit["scanned_time"]]
             yield kind, asset.id, asset.name, asset.path, len(hits), min(times, default=None), max(times, default=None)
 
     def catalog_term_search(self):
         found = itemgetter("hit_id", "external_id", "name", "origin")
-        origins = {resource["origin"] for resource in self.resources if resource["name"] == "Central Warehouse"} - {None}
+        origins = {
+            resource["origin"] for resource in self.resources if resource["name"] == "Central Warehouse"
+        } - {None}
         yield from (("resources", *found(hit)) for hit in self.hits if hit["class_type"] == "core.Resource")
         yield from (("assets", *found(hit)) for hit in self.objects if hit["origin"] in origins)
 
@@ -211,7 +246,11 @@ class CatalogResults(Inputs):
 
     def newest_hits_per_origin(self):
         shown = itemgetter("hit_id", "external_id", "scanned_time")
-        return [(origin, rank, *shown(hit)) for origin, hits in self._objects_by("origin") for rank, hit in newest_first(hits)]
+        return [
+            (origin, rank, *shown(hit))
+            for origin, hits in self._objects_by("origin")
+            for rank, hit in newest_first(hits)
+        ]
 
     def dataset_keywords(self):
         def keywords(rule):
@@ -225,7 +264,9 @@ class CatalogResults(Inputs):
         for _, hits in self._objects_by("origin"):
             narrowed = len(hits) >= size and bool(words)
             for hit in hits:
-                if not narrowed or any(word in (hit[column] or "") for column in ("name", "external_id") for word in words):
+                if not narrowed or any(
+                    word in (hit[column] or "") for column in ("name", "external_id") for word in words
+                ):
                     yield *itemgetter("hit_id", "origin", "external_id", "name")(hit), narrowed
 
     def catalog_snapshot_merge(self):
@@ -243,7 +284,9 @@ class CatalogResults(Inputs):
                     yield identity, number, *version, following[1]
 
     def stream_scan_sessions(self):
-        timed = sorted((h for h in self.hits if h["scanned_time"] and h["origin"] is not None), key=itemgetter("scanned_time"))
+        timed = sorted(
+            (h for h in self.hits if h["scanned_time"] and h["origin"] is not None), key=itemgetter("scanned_time")
+        )
         for origin, hits in grouped(timed, itemgetter("origin")).items():
             sessions = [[hits[0]]]
             for previous, hit in pairwise(hits):
@@ -262,14 +305,20 @@ class CatalogResults(Inputs):
             yield identity, path, *parent
 
     def dangling_links(self):
-        known = {DATASET_FLOW: {a.id for a in self.assets("dataset")}, ELEMENT_FLOW: {a.id for a in self.assets("element")}}
+        known = {
+            DATASET_FLOW: {a.id for a in self.assets("dataset")}, ELEMENT_FLOW: {a.id for a in self.assets("element")}
+        }
         links = {(link["resource_name"], *LINK(link)) for link in self.links if link["association"] in known}
         checked = [(*link, link[1] not in known[link[3]], link[2] not in known[link[3]]) for link in links]
         return [row for row in checked if any(row[4:])]
 
     def implied_dataset_links(self):
-        parents = grouped({(row[0], row[2]) for row in self.element_parents() if row[2] is not None}, itemgetter(0), itemgetter(1))
-        counts = Counter((a, b) for src, tgt in self.flows(ELEMENT_FLOW) for a in parents[src] for b in parents[tgt] if a != b)
+        parents = grouped(
+            {(row[0], row[2]) for row in self.element_parents() if row[2] is not None}, itemgetter(0), itemgetter(1)
+        )
+        counts = Counter(
+            (a, b) for src, tgt in self.flows(ELEMENT_FLOW) for a in parents[src] for b in parents[tgt] if a != b
+        )
         stored = self.flows(DATASET_FLOW)
         return [(*pair, count, pair in stored) for pair, count in counts.items()]
 
@@ -288,14 +337,20 @@ class CatalogResults(Inputs):
 class RuleResults(Inputs):
     def rule_checks(self):
         for rule_id, rule in self.run.rules.items():
-            scores, bad = [threshold(rule[cell]) for cell in ("dataset_score", "element_score")], self.run.bad_pattern(rule_id)
+            scores, bad = [
+                threshold(rule[cell]) for cell in ("dataset_score", "element_score")
+            ], self.run.bad_pattern(rule_id)
             yield rule_id, *(value or 0.0 for value in scores), None in scores, bad, bad is None
 
     def lineage_names(self):
-        return [(name, lineage_name(name), count) for name, count in Counter(r["file_name"] for r in self.rules).items()]
+        return [
+            (name, lineage_name(name), count) for name, count in Counter(r["file_name"] for r in self.rules).items()
+        ]
 
     def referenced_resources(self):
-        sources, targets = (Counter(head(rule[cell]) for rule in self.rules) for cell in ("src_resource", "tgt_resource"))
+        sources, targets = (
+            Counter(head(rule[cell]) for rule in self.rules) for cell in ("src_resource", "tgt_resource")
+        )
         origins = grouped(self.resources, itemgetter("name"), itemgetter("origin"))
         return [(name, sources[name], targets[name], len(set(origins[name]) - {None})) for name in sources | targets]
 
@@ -325,10 +380,14 @@ class RuleResults(Inputs):
 
     def rule_match_funnel(self):
         run, names = self.run, ("sources", "candidates", "dataset_score", "elements")
-        stages = [Counter(map(itemgetter(0), rows)) for rows in (run.sources, run.candidates, run.dataset_pairs, run.element_pairs)]
+        stages = [
+            Counter(map(itemgetter(0), rows))
+            for rows in (run.sources, run.candidates, run.dataset_pairs, run.element_pairs)
+        ]
         for rule_id in run.rules:
             counts = [stage[rule_id] for stage in stages]
-            yield rule_id, *counts, "invalid" if run.bad_pattern(rule_id) else names[counts.index(0)] if 0 in counts else None
+            stalled_at = names[counts.index(0)] if 0 in counts else None
+            yield rule_id, *counts, "invalid" if run.bad_pattern(rule_id) else stalled_at
 
     def threshold_sweep(self):
         for rule_id, pairs in grouped(self.run.candidates, itemgetter(0)).items():
@@ -338,7 +397,9 @@ class RuleResults(Inputs):
                 yield rule_id, percent, len(passing), len(targets), sum(len(set(ids)) > 1 for ids in targets.values())
 
     def ambiguous_matches(self):
-        return [(*key, len(best), *best[0], best[1][1]) for key, best in ranked_targets(self.run.dataset_pairs) if best[1:]]
+        return [
+            (*key, len(best), *best[0], best[1][1]) for key, best in ranked_targets(self.run.dataset_pairs) if best[1:]
+        ]
 
     def near_miss_targets(self):
         matched = {(pair.rule_id, pair.src.id) for pair in self.run.dataset_pairs}
@@ -352,7 +413,9 @@ class RuleResults(Inputs):
                 if pair.parent:
                     mapped.add((*pair_key(pair), side, end.id))
                 elif self.run.rules[pair.rule_id]["src_element"]:
-                    present.update((*pair_key(pair), side, element.id) for element in self.run.under["element", end.path])
+                    present.update(
+                        (*pair_key(pair), side, element.id) for element in self.run.under["element", end.path]
+                    )
         return present - mapped
 
     def redundant_rules(self):
@@ -373,7 +436,9 @@ class RuleResults(Inputs):
     def lineage_coverage(self):
         links = [link for link in self.inferred_links() if link[1] != link[2]]
         feeding, fed = ({link[end] for link in links} for end in (1, 2))
-        for key, ids in grouped(self.run.assets, lambda one: (head(one[1].path), one[0]), lambda one: one[1].id).items():
+        for key, ids in grouped(
+            self.run.assets, lambda one: (head(one[1].path), one[0]), lambda one: one[1].id
+        ).items():
             ids = set(ids)
             linked = len(ids & fed | ids & feeding)
             yield *key, len(ids), len(ids & fed), len(ids & feeding), len(ids) - linked, linked / len(ids)
@@ -393,12 +458,16 @@ class RuleResults(Inputs):
 
     def stream_rule_lineage(self):
         links = grouped(self.run.hops, lambda hop: (lineage_name(hop[0]["file_name"]), *itemgetter(0, 3, 6)(hop[1])))
-        return [(*key, max(e[7] for _, e in hops), min(rule["rule_id"] for rule, _ in hops)) for key, hops in links.items()]
+        return [
+            (*key, max(e[7] for _, e in hops), min(rule["rule_id"] for rule, _ in hops)) for key, hops in links.items()
+        ]
 
 
 class EtlResults(Inputs):
     def etl_reference_prefixes(self):
-        return [(name, *prefix(name, self.run.resources)) for name in {rule["etl_resource"] or "" for rule in self.rules}]
+        return [
+            (name, *prefix(name, self.run.resources)) for name in {rule["etl_resource"] or "" for rule in self.rules}
+        ]
 
     def etl_path_nodes(self):
         return {(node.resource, *node[2:8]) for node in self.run.nodes if node.role == "path"}
@@ -444,10 +513,14 @@ class EtlResults(Inputs):
         return {(node.resource, *self.model.link(node)) for node in self.run.nodes}
 
     def etl_node_attributes(self):
-        return {(node.resource, *node[3:6], *attribute) for node in self.run.nodes for attribute in node.attributes.items()}
+        return {
+            (node.resource, *node[3:6], *attribute) for node in self.run.nodes for attribute in node.attributes.items()
+        }
 
     def etl_template_attributes(self):
-        return [r for r in self.etl_node_attributes() if r[4] in ("core.name", "core.externalId", *self.model.header(r[1]))]
+        return [
+            r for r in self.etl_node_attributes() if r[4] in ("core.name", "core.externalId", *self.model.header(r[1]))
+        ]
 
     def etl_id_collisions(self):
         for key, nodes in grouped(self.run.nodes, lambda node: (node.resource, node.id)).items():
@@ -521,7 +594,9 @@ class JobResults(Inputs):
         inferred = self.inferred_links()
         names = {link[0] for link in inferred}
         stored = grouped(self.links, lambda link: (link["resource_name"], *LINK(link)), itemgetter("loaded_at"))
-        kept = [(*link, max(filter(None, times), default=None)) for link, times in stored.items() if link[0] not in names]
+        kept = [
+            (*link, max(filter(None, times), default=None)) for link, times in stored.items() if link[0] not in names
+        ]
         return kept + [(*link, RUN_TIME) for link in inferred]
 
 
@@ -536,7 +611,11 @@ class GraphResults(Inputs):
         return graphs.components(self.flows(DATASET_FLOW))
 
     def lineage_cycles(self):
-        return [(label, *row) for label in (DATASET_FLOW, ELEMENT_FLOW) for row in graphs.cycles(self.flows(label, loops=True))]
+        return [
+            (label, *row)
+            for label in (DATASET_FLOW, ELEMENT_FLOW)
+            for row in graphs.cycles(self.flows(label, loops=True))
+        ]
 
     def lineage_load_levels(self):
         return graphs.load_levels(self.flows(DATASET_FLOW))
@@ -554,13 +633,19 @@ class LearningResults(Inputs):
         return [(row["review_id"], score(row["src_name"], row["tgt_name"])) for row in self.table("match_reviews")]
 
     def _verdicts(self):
-        return [row for row in self.table("match_reviews") if None not in itemgetter("src_name", "tgt_name", "accepted")(row)]
+        return [
+            row
+            for row in self.table("match_reviews")
+            if None not in itemgetter("src_name", "tgt_name", "accepted")(row)
+        ]
 
     def threshold_calibration(self):
         for association, rows in grouped(self._verdicts(), itemgetter("association")).items():
             options = []
             for percent in range(101):
-                outcomes = Counter((row["accepted"], score(row["src_name"], row["tgt_name"]) >= percent / 100) for row in rows)
+                outcomes = Counter(
+                    (row["accepted"], score(row["src_name"], row["tgt_name"]) >= percent / 100) for row in rows
+                )
                 hits, false, missed = outcomes[True, True], outcomes[False, True], outcomes[True, False]
                 if hits + missed:
                     options.append((Fraction(2 * hits, 2 * hits + false + missed), percent, hits, false, missed))
@@ -586,7 +671,9 @@ class LearningResults(Inputs):
             for tgt_scope, target in rows[tgt_id]
         ]
         totals = Counter(example[:2] for example in examples)
-        return [(*one, count, count / totals[one[:2]]) for one, count in Counter(examples).items() if one[2] is not None]
+        return [
+            (*one, count, count / totals[one[:2]]) for one, count in Counter(examples).items() if one[2] is not None
+        ]
 
 
 class Expected(FileResults, CatalogResults, RuleResults, EtlResults, JobResults, GraphResults, LearningResults):

@@ -102,7 +102,9 @@ def workbook(content):
     def part(name):
         return ElementTree.fromstring(book.read(f"xl/{name}"))
 
-    strings = ["".join(item.itertext()) for item in part("sharedStrings.xml")] if "xl/sharedStrings.xml" in book.namelist() else []
+    strings = [
+        "".join(item.itertext()) for item in part("sharedStrings.xml")
+    ] if "xl/sharedStrings.xml" in book.namelist() else []
     targets = {relation.get("Id"): relation.get("Target") for relation in part("_rels/workbook.xml.rels")}
     sheets = {}
     for sheet in part("workbook.xml").findall(".//{*}sheet"):
@@ -114,7 +116,9 @@ def workbook(content):
                 text = "".join(cell.itertext())
                 grid.setdefault(int(number), {})[letters] = strings[int(text)] if cell.get("t") == "s" else text
             header = {text: letters for letters, text in reversed(grid.pop(1, {}).items())}
-            rows = [(number, [cells.get(header.get(name)) or None for name in COLUMNS]) for number, cells in grid.items()]
+            rows = [
+                (number, [cells.get(header.get(name)) or None for name in COLUMNS]) for number, cells in grid.items()
+            ]
             sheets[SHEETS[sheet.get("name")]] = header, [row for row in rows if any(row[1])]
     return sheets
 

@@ -30,7 +30,9 @@ def impact(edges):
 
 def root_sources(edges):
     fed = {target for _, target in edges}
-    return [(node, root, hops) for root, seen in distances(edges).items() if root not in fed for node, hops in seen.items()]
+    return [
+        (node, root, hops) for root, seen in distances(edges).items() if root not in fed for node, hops in seen.items()
+    ]
 
 
 def components(edges):

@@ -108,7 +108,9 @@ class Inference:
     """All rules against one catalog, given as (kind, asset) pairs."""
 
     def __init__(self, rules, assets, resources, raw_tokens=False):
-        self.rules = {rule["rule_id"]: {key: "" if cell is None else cell for key, cell in rule.items()} for rule in rules}
+        self.rules = {
+            rule["rule_id"]: {key: "" if cell is None else cell for key, cell in rule.items()} for rule in rules
+        }
         self.assets = {(kind, asset) for kind, asset, *_ in assets}
         self.resources = first_named(resources)
         self.raw_tokens = raw_tokens
@@ -139,7 +141,9 @@ class Inference:
         found = []
         for rule_id, src in self.sources:
             rule = self.rules[rule_id]
-            for tgt in self.fitting("dataset", rule["tgt_resource"], rule["tgt_dataset"], name=src.name, s_dataset=src.name):
+            for tgt in self.fitting(
+                "dataset", rule["tgt_resource"], rule["tgt_dataset"], name=src.name, s_dataset=src.name
+            ):
                 found.append(Pair(rule_id, src, tgt, score(src.name, tgt.name), None))
         return found
 
@@ -157,11 +161,15 @@ class Inference:
         for parent in self.dataset_pairs:
             rule = self.rules[parent.rule_id]
             for src in self.fitting("element", parent.src.path, rule["src_element"]):
-                names = {"name": src.name, "s_dataset": parent.src.name, "t_dataset": parent.tgt.name, "s_element": src.name}
+                names = {
+                    "name": src.name, "s_dataset": parent.src.name, "t_dataset": parent.tgt.name, "s_element": src.name
+                }
                 for tgt in self.fitting("element", parent.tgt.path, rule["tgt_element"], **names):
                     pair = Pair(parent.rule_id, src, tgt, score(src.name, tgt.name), parent)
                     if self.passes(pair, "element_score"):
-                        found[pair.rule_id, parent.src.id, parent.src.name, parent.tgt.id, parent.tgt.name, src, tgt] = pair
+                        found[
+                            pair.rule_id, parent.src.id, parent.src.name, parent.tgt.id, parent.tgt.name, src, tgt
+                        ] = pair
         return list(found.values())
 
     @property
@@ -244,7 +252,9 @@ class Model:
 
     def label(self, parent, child):
         parents, children = self.names(parent), self.names(child)
-        return next((name for source, target, name in self.associations if source in parents and target in children), None)
+        return next(
+            (name for source, target, name in self.associations if source in parents and target in children), None
+        )
 
     def link(self, node):
         if node.parent_id is None:
@@ -256,13 +266,19 @@ class Model:
 
     def records(self, nodes):
         """(resource, member, cells) of all import files."""
-        rows = [(node.resource, "links", dict(zip(("Source", "Target", "Association"), self.link(node)))) for node in nodes]
-        rows += [(n.resource, n.class_name, {"core.name": n.name, "core.externalId": n.id} | n.attributes) for n in nodes]
+        rows = [
+            (node.resource, "links", dict(zip(("Source", "Target", "Association"), self.link(node)))) for node in nodes
+        ]
+        rows += [
+            (n.resource, n.class_name, {"core.name": n.name, "core.externalId": n.id} | n.attributes) for n in nodes
+        ]
         for resource, class_name in {(node.resource, node.class_name) for node in nodes}:
             for preset in self.templates.get(class_name, {}).get("preset_rows") or []:
                 rows.append((resource, class_name, dict(zip(self.header(class_name), preset or []))))
 
         def filled(cells):
-            return tuple(sorted((k, v) for k, v in cells.items() if v and k is not None and not k.startswith("Unnamed")))
+            return tuple(
+                sorted((k, v) for k, v in cells.items() if v and k is not None and not k.startswith("Unnamed"))
+            )
 
         return {(resource, f"{table}.csv", filled(cells)) for resource, table, cells in rows}

@@ -27,7 +27,9 @@ def assert_rows(frame, expected) -> None:
     actual, wanted = _bag(rows(frame)), _bag(expected)
     extra, missing = list((actual - wanted).elements()), list((wanted - actual).elements())
     if extra or missing:
-        raise AssertionError(f"{len(extra)} unexpected, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}")
+        raise AssertionError(
+            f"{len(extra)} unexpected, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        )
 
 
 def assert_query(spark, expected, name: str) -> None:

@@ -64,6 +64,16 @@ def test_narrowing_keeps_the_hits_that_mention_a_keyword(spark, data_dir):
     assert_rows(narrowed, expected.large_resource_narrowing(size=300))
 
 
+@pytest.mark.parametrize(("ignore_case", "kept"), [(False, "ac"), (True, "abc")])
+def test_narrowing_with_short_keywords(spark, ignore_case, kept):
+    hits = [
+        dataset("a", "r/xORDx"), dataset("b", "r/word"), dataset("c", "r/Q"), dataset("d", "r/"), dataset(None, "r/x")
+    ]
+    keywords = frame(spark, "keyword string", [("ORD",), ("Q",)])
+    narrowed = narrow_large_resources(frame(spark, "asset_hits", hits), keywords, size=5, ignore_case=ignore_case)
+    assert_rows(narrowed.select("external_id"), zip(kept))
+
+
 def test_one_to_one_mapping_of_a_pair_too_large_for_one_task(spark, large_scale):
     dice = random.Random(7)
     matches = [(-dice.choice([0.5, 0.8, 1.0]), f"s{a}", f"t{b}") for a in range(6) for b in range(5)]
@@ -87,7 +97,9 @@ def hot(spark, tmp_path_factory):
         names = columns if number % 3 == 1 else dice.sample(columns, dice.randrange(7, 11))
         identity = "hot" if number % 3 == 0 else f"d{number}"
         hits.append(dataset(identity, f"r/s{number % 2}/t{number}", name=dice.choice(["Sale", "stg_sale", "x"])))
-        hits += [element(f"{identity}.{n}", f"r/s{number % 2}/t{number}/{n}", name=name) for n, name in enumerate(names)]
+        hits += [
+            element(f"{identity}.{n}", f"r/s{number % 2}/t{number}/{n}", name=name) for n, name in enumerate(names)
+        ]
     links = [
         ("scanner", *(dice.choice(["hot", "d1", "d2", "d4", "gone"]) + suffix for _ in range(2)), label, None)
         for label, suffix in [(DATASET_FLOW, ""), (ELEMENT_FLOW, ".0"), (ELEMENT_FLOW, ".1")] * 9

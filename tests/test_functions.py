@@ -81,7 +81,9 @@ def test_the_jvm_decides_like_python_and_needles_lose_nothing(spark):
     # A token is one unit only where nothing repeats it or runs into it.
     texts = [one for one in texts if not re.search(r"(\{name\}(\(\?#c\))*[*+?{]|\{\{name)", one)]
     sources = ["a", "", "a.b", "V$S", "Σς", "{name}", "2"]
-    targets = [*sources, "A", "aa", "AB", "aXb", "a\n", "a\nb", "σΣ", "ß", "SS", "i", "{t_element}", "]", "&", "b2", "a b"]
+    targets = [
+        *sources, "A", "aa", "AB", "aXb", "a\n", "a\nb", "σΣ", "ß", "SS", "i", "{t_element}", "]", "&", "b2", "a b"
+    ]
     prepared = (
         frame(spark, "text string", zip(texts))
         .withColumn("pattern", patterns.prepared("text", PATTERN_TOKENS["tgt_dataset"]))
@@ -128,11 +130,20 @@ def test_thresholds_and_malformed_patterns(spark):
         (naming.bundle_name("x", RUN_TIME), {"a/b:\tc": "a_b__c_20250401000000.zip"}),
         (
             naming.lineage_name("x", RUN_TIME),
-            {"a/config - Sales.csv": "Sales", "config.csv": "Lineage (20250401000000)", "..ab": "..ab", "v1.2.c": "v1.2"},
+            {
+                "a/config - Sales.csv": "Sales",
+                "config.csv": "Lineage (20250401000000)",
+                "..ab": "..ab",
+                "v1.2.c": "v1.2",
+            },
         ),
         (
             f"array_size({whole_json('x', 'array<string>')})",
-            {" [{}, 1]\n": 2, "[]": 0, **dict.fromkeys(["", "{}", "[{}", "[] x", "[]}", "[][]", "['a']", "[1,]", "null"])},
+            {
+                " [{}, 1]\n": 2,
+                "[]": 0,
+                **dict.fromkeys(["", "{}", "[{}", "[] x", "[]}", "[][]", "['a']", "[1,]", "null"]),
+            },
         ),
     ],
     ids=["slug", "parent", "lower", "words", "cell", "bundle", "lineage", "json"],
@@ -143,7 +154,9 @@ def test_text_expressions(spark, expression, cases):
 
 def test_report_scores_are_the_shortest_plain_decimals(spark):
     scores = {2 * matched / total for total in range(1, 400) for matched in range(total // 2 + 1)} | {2 / 4001, 0.0005}
-    edges = frame(spark, "rule_id int, src_path string, tgt_path string, match_score double", product([1], "a", "b", scores))
+    edges = frame(
+        spark, "rule_id int, src_path string, tgt_path string, match_score double", product([1], "a", "b", scores)
+    )
     assert_rows(report_lines(edges), [(1, f"a -> b ({score!r})") for score in scores])
 
 

@@ -12,7 +12,8 @@ import pytest
 from lineweave import cli
 from lineweave.operators.etl import class_table
 from lineweave.plans import lineage, publishing, workspaces
-from lineweave.plans.refresh import LineageRefresher, merge_scans
+from lineweave.plans.refresh import LineageRefresher
+from lineweave.plans.snapshots import merge_scans
 from lineweave.queries.inputs import Inputs
 from lineweave.runtime.store import Store
 from lineweave.sources.rule_files import HEADERS
@@ -71,7 +72,9 @@ def tiny(spark, folder, rules, **tables) -> Inputs:
 
 
 def test_lineage_job_writes_import_files_and_reports_problems(spark, tmp_path, stop_at_commit):
-    rules = [tiny_catalog.ETL_RULE, rule("("), tiny_catalog.ETL_RULE | {"etl_path_types": "a/b", "element_score": "high"}]
+    rules = [
+        tiny_catalog.ETL_RULE, rule("("), tiny_catalog.ETL_RULE | {"etl_path_types": "a/b", "element_score": "high"}
+    ]
     data, output = tiny(spark, tmp_path, rules), str(tmp_path / "out put%20")
     stop_at_commit(1)
     with pytest.raises(RuntimeError, match="stopped"):
@@ -91,7 +94,9 @@ def test_bundles_made_of_many_chunks_hold_the_same_files(spark, tmp_path, monkey
     monkeypatch.setattr("lineweave.sinks.import_tables.CHUNK_BYTES", 40)
     data = tiny(spark, tmp_path, [tiny_catalog.ETL_RULE, *(rule(file_name=name) for name in ("a:b.csv", "a?b.csv"))])
     store = lineage.export_bundles(data["lineage_rules"], data.catalog(), data.model(), str(tmp_path / "out"), OPTIONS)
-    places = {name: local(place) for name, place in rows(store.read("manifest").select("resource_name", "file_location"))}
+    places = {
+        name: local(place) for name, place in rows(store.read("manifest").select("resource_name", "file_location"))
+    }
     assert places["a:b"] != places["a?b"] and places["a:b"].name == places["a?b"].name == "a_b_20250401000000.zip"
     bundles = {name: zipfile.ZipFile(places[name]) for name in ("Sales", "Loader")}
     assert parsed(((name, m), one.read(m)) for name, one in bundles.items() for m in one.namelist()) == IMPORT_FILES
@@ -179,7 +184,9 @@ def test_extract_files_are_appended_once(spark, tmp_path):
 
 def lay_out(root: Path, files: dict) -> list[str]:
     rules = ",".join(list(HEADERS.values())[:8]) + "\nsrc,.*,.*,dw,{name},{name},,\n"
-    for age, (name, content) in enumerate((files | {"rules/a b/c.csv": rules.encode(), "templates/x.zip": b"junk"}).items()):
+    for age, (name, content) in enumerate(
+        (files | {"rules/a b/c.csv": rules.encode(), "templates/x.zip": b"junk"}).items()
+    ):
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(content)
         os.utime(root / name, (0, 1_700_000_000 - age))
@@ -192,7 +199,11 @@ def test_workbook_folders_use_the_newest_export_of_the_own_workspace(spark, tmp_
         tables = [header, ["T", f"{prefix}1", "src/T"], ["t", f"{prefix}2", "dw/t"]]
         return workbook({"Catalog Source": [], "Technical Data Set": tables, "Technical Data element": [header]})
 
-    files = {"catalog/other/x.xlsx": export("foreign"), "catalog/a b/2.xlsx": export("new"), "catalog/a b/1.xlsx": export("old")}
+    files = {
+        "catalog/other/x.xlsx": export("foreign"),
+        "catalog/a b/2.xlsx": export("new"),
+        "catalog/a b/1.xlsx": export("old"),
+    }
     store = workspaces.run_workbook_folders(spark, *lay_out(tmp_path, files), OPTIONS)
     assert_rows(store.read("edges").select("workspace", "src_id", "tgt_id"), [("a b", "new1", "new2")])
     assert_rows(store.read("quarantine").select("subject_id").distinct(), [("x.zip",)])
@@ -200,7 +211,9 @@ def test_workbook_folders_use_the_newest_export_of_the_own_workspace(spark, tmp_
 
 def test_a_written_extract_can_be_used_offline(spark, tmp_path):
     data = tiny(spark, tmp_path, [rule()])
-    extract = publishing.extract_catalog(data["lineage_rules"], data["asset_hits"], data["resource_hits"], data.output())
+    extract = publishing.extract_catalog(
+        data["lineage_rules"], data["asset_hits"], data["resource_hits"], data.output()
+    )
     files = {
         f"catalog/a b/{file.stem}/{kind}s.json": file.read_bytes()
         for kind in ("resource", "asset")

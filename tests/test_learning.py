@@ -24,9 +24,13 @@ def test_acceptance_model_beats_both_baselines_and_can_be_reloaded(spark, sample
     reviews = Inputs(spark, sample.folder)["match_reviews"]
     store = train_acceptance_model(reviews, str(tmp_path))
     probability = dict(rows(store.read("scores").drop("split")))
-    judged = grouped((r for r in sample.table("match_reviews") if r["accepted"] is not None), lambda r: r["review_id"] % 5 == 0)
+    judged = grouped(
+        (r for r in sample.table("match_reviews") if r["accepted"] is not None), lambda r: r["review_id"] % 5 == 0
+    )
     rate = mean(row["accepted"] for row in judged[False])
-    guesses = (lambda r: probability[r["review_id"]], lambda r: rate, lambda r: score(r["src_name"], r["tgt_name"]) or 0)
+    guesses = (
+        lambda r: probability[r["review_id"]], lambda r: rate, lambda r: score(r["src_name"], r["tgt_name"]) or 0
+    )
     errors = [mean((guess(row) - row["accepted"]) ** 2 for row in judged[True]) for guess in guesses]
     assert errors[0] < min(errors[1:]) / 2
     assert rows(store.read("evaluation"))[0] == pytest.approx((len(judged[True]), *errors))
@@ -36,7 +40,9 @@ def test_acceptance_model_beats_both_baselines_and_can_be_reloaded(spark, sample
 @pytest.mark.parametrize("verdicts", [[None, None], [True, True], [True, False, None]], ids=["none", "alike", "mixed"])
 def test_acceptance_model_copes_with_hardly_any_verdicts(spark, tmp_path, verdicts):
     reviews = frame(spark, "match_reviews", [{"association": DATASET_FLOW, "accepted": one} for one in verdicts])
-    ((probability,),) = rows(train_acceptance_model(reviews, str(tmp_path)).read("scores").select("probability").distinct())
+    ((probability,),) = rows(
+        train_acceptance_model(reviews, str(tmp_path)).read("scores").select("probability").distinct()
+    )
     assert 0 <= probability <= 1
 
 
@@ -44,7 +50,9 @@ def test_recommendations_find_hidden_sources(spark, sample):
     datasets = {asset.id for asset in sample.assets("dataset")}
     stored = (link for link in sample.links if link["association"] == DATASET_FLOW)
     loads = grouped(stored, lambda link: (link["src_id"], link["tgt_id"]), lambda link: link["loaded_at"])
-    links = {link: min(filter(None, times), default=None) for link, times in loads.items() if len(datasets & set(link)) == 2}
+    links = {
+        link: min(filter(None, times), default=None) for link, times in loads.items() if len(datasets & set(link)) == 2
+    }
     hidden = {link for link, first in links.items() if first and first >= HOLDOUT_FROM}
     fed = {target for _, target in links.keys() - hidden}
     suggested = grouped(sorted(rows(missing_link_recommendation(spark, sample.folder))), lambda row: row[0])

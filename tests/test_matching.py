@@ -5,7 +5,9 @@ import random
 import pytest
 
 from lineweave.operators.catalog import catalog_assets, conform_assets
-from lineweave.operators.matching import match
+from lineweave.operators.matching import dataset_blocks, match
+from lineweave.operators.name_index import ScopeSearch, index_of
+from lineweave.operators.rules import compile_rules
 from lineweave.queries.inputs import Inputs
 from tests import tiny_catalog
 from tests.brute_force import Expected
@@ -34,7 +36,14 @@ def test_known_answers(spark, tmp_path):
 def test_paths_start_with_the_first_real_resource_name(spark):
     resources = [resource("stand-in", "r1", "Cross-REFERENCE"), resource("untyped", "r1", None), resource("src", "r1")]
     resources += [resource("later", "r1"), resource(None, "r2")]
-    paths = {"r1://r1/app/T": "src/app/T", "x://r1/r1_x": "src/src_x", "x://r9/T": "r9/T", "x://r2/T": "/T", "a/b": "", None: ""}
+    paths = {
+        "r1://r1/app/T": "src/app/T",
+        "x://r1/r1_x": "src/src_x",
+        "x://r9/T": "r9/T",
+        "x://r2/T": "/T",
+        "a/b": "",
+        None: "",
+    }
     hits = [dataset(str(location), "r1/T", location=location) for location in paths]
     hits += [dataset("x~core.DataElement", "r1/T"), dataset(None, "r1/T"), dataset("y", "r1/T", types=None)]
     assets = catalog_assets(frame(spark, "asset_hits", hits * 2), frame(spark, "resource_hits", resources))
@@ -54,7 +63,9 @@ def odd(spark, tmp_path_factory):
     """A made-up catalog of awkward names, shared ids and paths, nested assets and repeats."""
     dice = random.Random(3)
     names = ["order_lines", "order_line", "ORDER_LINES", "stg_order_lines", "V$S", "a.b", "aXb", "(x", "a/b", "größe"]
-    names += ["GRÖSSE", "ΟΔΟΣ", "οδος", "", None, "id", "ID\n", "{t_dataset}", "🙂 x", "long_name_" * 21, "long_name_" * 22]
+    names += [
+        "GRÖSSE", "ΟΔΟΣ", "οδος", "", None, "id", "ID\n", "{t_dataset}", "🙂 x", "long_name_" * 21, "long_name_" * 22
+    ]
     hits = []
     for number in range(44):
         place = f"{dice.choice(['r1/app', 'r1/app/sub', 'r2'])}/t{number % 19}"
@@ -62,7 +73,9 @@ def odd(spark, tmp_path_factory):
         for column in range(dice.choice([1, 2, 7])):
             below = f"{place}/{dice.choice(['', 'nested/'])}c{column}"
             hits.append(element(f"e{number % 40}.{column}", below, name=dice.choice(names)))
-    hits += [hit | {"location": hit["location"] + "/nested"} for hit in hits if hit["external_id"] in ("d1", "d2", "d3")]
+    hits += [
+        hit | {"location": hit["location"] + "/nested"} for hit in hits if hit["external_id"] in ("d1", "d2", "d3")
+    ]
     hits = [hit | {"scanned_time": dice.choice([None, at(-1), at(0)])} for hit in hits + hits[:20]]
     etl = tiny_catalog.ETL_CELLS | {"etl_dataset_name": "to {t_dataset}{s_element}"}
     attributes = extras(("sync_{name}:a:b", "x"), ("sync_{name}:a", "{t_element}"), ("Prod:core.name", "{name}"))
@@ -78,7 +91,9 @@ def odd(spark, tmp_path_factory):
         rule("id", scores=("80", "")),
         rule(src_resource="SRC/app/", tgt_resource="src/app/none"),
         rule(".*", "(stg_)?{name}", scores=("", "0.5"), extras=attributes, **etl),
-        rule(".*", "{name}", "{name}", **etl | {"etl_path": "/{name}", "etl_resource": None, "etl_element_type": "links"}),
+        rule(
+            ".*", "{name}", "{name}", **etl | {"etl_path": "/{name}", "etl_resource": None, "etl_element_type": "links"}
+        ),
     ]
     tables = tiny_catalog.TABLES | {"asset_hits": hits, "lineage_rules": rules}
     return Expected(write_tables(tmp_path_factory.mktemp("odd"), **tables))
@@ -110,6 +125,17 @@ def test_odd_catalog_with_every_scope_crowded(spark, odd, large_scale, name):
     assert_query(spark, odd, name)
 
 
+def test_a_small_scope_that_very_many_sources_search_counts_as_crowded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lineweave.operators.name_index.CROWDED_SCOPE", 4)
+    hits = [dataset(f"s{n}", f"r1/app{n % 6}/T{n}") for n in range(18)] + [dataset("t", "r2/T1")]
+    rules = [rule(src_resource=f"src/app{n}", scores=("0.7", "")) for n in range(6)]
+    data = Inputs(spark, write_tables(tmp_path, **tiny_catalog.TABLES | {"asset_hits": hits, "lineage_rules": rules}))
+    blocks = dataset_blocks(compile_rules(data["lineage_rules"], RUN_TIME))
+    search = ScopeSearch.open(index_of(data.assets(), "dataset"), blocks)
+    assert search.crowded_sources is None and search.crowded_targets.count() == 1
+    assert_query(spark, Expected(tmp_path), "dataset_pairs")
+
+
 def test_raw_tokens_reach_both_levels_and_quarantine_malformed_names(spark, odd):
     data = Inputs(spark, odd.folder)
     matches = match(data["lineage_rules"], data.assets(), RUN_TIME, raw_tokens=True)

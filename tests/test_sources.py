@@ -39,7 +39,9 @@ def test_rule_files(spark):
 
 
 def test_search_extracts(spark):
-    hits = [{"sourceAsMap": {"core.name": "é\n", "type": ["a", None]}}, 7, {}, {"sourceAsMap": {"type": 1, "core.name": ""}}]
+    hits = [
+        {"sourceAsMap": {"core.name": "é\n", "type": ["a", None]}}, 7, {}, {"sourceAsMap": {"type": 1, "core.name": ""}}
+    ]
     pages = json.dumps([{"message": "failed"}, None, {"hits": {"totalHits": 9, "hits": hits}}, {"hits": {"hits": []}}])
     extracts = SearchExtracts(files(spark, "extract_files", pages, pages[:-1], '{"hits": {"hits": [{}]}}', "", "[]"))
     assert_rows(
@@ -59,12 +61,17 @@ def exports(spark, *named):
 
 
 def test_workbooks_and_archives(spark):
-    datasets = [["HierarchicalPath", "Name", "Name", "Reference ID"], ["a/b", " <b> ", "x", 12], [None, "", "only"], [None, "c"]]
+    datasets = [
+        ["HierarchicalPath", "Name", "Name", "Reference ID"], ["a/b", " <b> ", "x", 12], [None, "", "only"], [None, "c"]
+    ]
     first = {"Notes": [["Name"], ["n"]], "Catalog Source": [], "Technical Data Set": datasets}
     second = {"Technical Data element": [COLUMNS, ["e"]]}
     given = exports(
         spark,
-        ("split.zip", archive(("in/1.xlsx", workbook(first)), ("read.me", b""), ("2.xlsx", workbook(second, shared=True)))),
+        (
+            "split.zip",
+            archive(("in/1.xlsx", workbook(first)), ("read.me", b""), ("2.xlsx", workbook(second, shared=True))),
+        ),
         ("whole.xlsx", workbook(first | second, shared=True)),
         ("part.xlsx", workbook(second)),
         ("narrow.xlsx", workbook(first | {"Technical Data Set": [COLUMNS], "Technical Data element": [COLUMNS[:3]]})),
@@ -81,7 +88,9 @@ def test_workbooks_and_archives(spark):
         decoded.rows().select("file_id", "kind", "row_no", "name", "reference_id", "path"),
         [(file_id, *row) for file_id in (1, 2) for row in wanted] + [(3, *wanted[2])],
     )
-    assert_rows(decoded.rows().where("file_id = 1").select("member_no", "member").distinct(), [(1, "in/1.xlsx"), (2, "2.xlsx")])
+    assert_rows(
+        decoded.rows().where("file_id = 1").select("member_no", "member").distinct(), [(1, "in/1.xlsx"), (2, "2.xlsx")]
+    )
     assert_rows(latest_exports(given).select("file_id", "candidate_count"), [(2, 7)])
 
 
