@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineweave.operators.matching import BlockMatcher, Matches
-from lineweave.runtime.checkpoints import checkpoint
+from lineweave.runtime.checkpoints import checkpoint, lookup
 from lineweave.runtime.parallel import distinct_rows, splittable, union_all
 from lineweave.runtime.skew import tiled_join
 
+FALLBACK_THRESHOLDS = (0.65, 0.5)
+
 _FUNNEL = {
     "source_count": "sources",
     "candidate_count": "candidates",
@@ -37,8 +39,8 @@ def match_funnel(matches: Matches) -> DataFrame:
     )
 
 
-def _without_threshold(sources: DataFrame) -> DataFrame:
-    return sources.selectExpr("* EXCEPT (min_score)", "0D AS min_score")
+def _at_threshold(sources: DataFrame, min_score: float) -> DataFrame:
+    return sources.selectExpr("* EXCEPT (min_score)", f"{min_score}D AS min_score")
 
 
 def threshold_sweep(matcher: BlockMatcher) -> DataFrame:
@@ -48,7 +50,7 @@ def threshold_sweep(matcher: BlockMatcher) -> DataFrame:
     ambiguous where the least and the greatest of its targets differ.
     """
     bands = (
-        matcher.pairs(_without_threshold(matcher.sources()))
+        matcher.pairs(_at_threshold(matcher.sources(), 0))
         .groupBy("rule_id", "src_id", F.expr("int(floor(match_score * 10 + 1e-9)) * 10 AS band"))
         .agg(
             F.expr("count(*) AS pairs"), F.expr("min(xxhash64(tgt_id)) AS low"), F.expr("max(xxhash64(tgt_id)) AS high")
@@ -95,12 +97,22 @@ def ambiguous_matches(dataset_pairs: DataFrame) -> DataFrame:
 
 
 def near_misses(matcher: BlockMatcher, count: int = 3) -> DataFrame:
-    """For each source that has candidates but no match, the ``count`` candidates that score best."""
-    sources = checkpoint(matcher.sources())
-    matched = checkpoint(matcher.pairs(sources).select("rule_id", "src_id").distinct())
-    unmatched = sources.join(matched, ["rule_id", "src_id"], "left_anti")
-    closest = _leading(_best_per_target(matcher.pairs(_without_threshold(unmatched))), count)
-    return closest.selectExpr("rule_id", "src_id", "place AS miss_rank", "tgt_id", "match_score")
+    """For each source that has candidates but no match, the ``count`` candidates that score best.
+
+    Among crowded scopes the threshold is lowered in steps, each only for the sources that are still
+    short of candidates, so that few sources have to be scored against everything.
+    """
+    source = ["rule_id", "src_id"]
+    waiting = checkpoint(matcher.sources())
+    served, found = matcher.pairs(waiting).select(*source).distinct(), []
+    for floor in FALLBACK_THRESHOLDS if matcher.is_crowded else ():
+        waiting = checkpoint(waiting.join(lookup(served), source, "left_anti"))
+        leading = checkpoint(_leading(_best_per_target(matcher.pairs(_at_threshold(waiting, floor))), count))
+        served = leading.where(f"place = {count}").select(*source)
+        found.append(leading.join(served, source, "left_semi"))
+    rest = _at_threshold(waiting.join(lookup(served), source, "left_anti"), 0)
+    closest = union_all([*found, _leading(_best_per_target(matcher.pairs(rest)), count)])
+    return closest.selectExpr(*source, "place AS miss_rank", "tgt_id", "match_score")
 
 
 def redundant_rules(matches: Matches) -> DataFrame:

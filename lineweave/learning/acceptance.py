@@ -13,7 +13,7 @@ from lineweave.functions.similarity import name_similarity
 from lineweave.functions.text import last_segment, parent_path, plain_name, words
 from lineweave.model import DATASET_FLOW
 from lineweave.runtime.checkpoints import observed
-from lineweave.runtime.parallel import concurrently, spread
+from lineweave.runtime.parallel import concurrently, spread_if_few_files
 from lineweave.runtime.store import Store
 
 log = logging.getLogger("lineweave")
@@ -76,7 +76,7 @@ def train_acceptance_model(reviews: DataFrame, output: str) -> Store:
     """
     spark = reviews.sparkSession
     examples, found = observed(
-        with_features(spread(reviews, "review_id")).selectExpr(
+        with_features(spread_if_few_files(reviews, "review_id")).selectExpr(
             "review_id",
             f"{SPLIT} AS split",
             "double(accepted) AS label",

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from lineweave.functions.similarity import name_similarity
 from lineweave.functions.text import words
-from lineweave.runtime.parallel import splittable, spread
+from lineweave.runtime.parallel import splittable, spread_if_few_files
 
 
 def scored_reviews(reviews: DataFrame) -> DataFrame:
     """Add the name ``score`` of each proposed match; null if a name is."""
-    return spread(reviews, "review_id").withColumn("score", name_similarity("src_name", "tgt_name"))
+    return spread_if_few_files(reviews, "review_id").withColumn("score", name_similarity("src_name", "tgt_name"))
 
 
 def best_thresholds(reviews: DataFrame) -> DataFrame:

@@ -80,6 +80,11 @@ class BlockMatcher:
         self.blocks = blocks
         self._search = ScopeSearch.open(index, blocks)
 
+    @property
+    def is_crowded(self) -> bool:
+        """Whether some target scope is so large or so busy that scoring all its candidates is dear."""
+        return self._search.crowded_targets is not None
+
     def sources(self) -> DataFrame:
         """Each block with each asset that lies under its source scope and fits its source pattern."""
         probes = self.blocks.select(

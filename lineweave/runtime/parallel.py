@@ -21,7 +21,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a compute-heavy stage gets, however few bytes it reads."""
-    return spark.sparkContext.defaultParallelism
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
+    return max(spark.sparkContext.defaultParallelism, int(chosen) if chosen.isdigit() else 0)
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -29,6 +30,11 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), F.xxhash64(*keys))
 
 
+def spread_if_few_files(table: DataFrame, key: str) -> DataFrame:
+    """:func:`spread` a table only if its files alone would leave cores idle; a large one is never shuffled."""
+    return spread(table, key) if len(table.inputFiles()) < table.sparkSession.sparkContext.defaultParallelism else table
+
+
 def splittable(aggregate: DataFrame) -> DataFrame:
     """Prepare an unsaved aggregate as the one-row-per-key side of a join with hot keys.
 

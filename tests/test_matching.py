@@ -136,6 +136,15 @@ def test_a_small_scope_that_very_many_sources_search_counts_as_crowded(spark, tm
     assert_query(spark, Expected(tmp_path), "dataset_pairs")
 
 
+def test_near_misses_in_a_crowded_scope_are_found_in_steps(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lineweave.operators.name_index.CROWDED_SCOPE", 4)
+    monkeypatch.setattr("lineweave.analysis.rule_tuning.FALLBACK_THRESHOLDS", [0.6])
+    places = [f"r1/app/{name}" for name in ("order", "user", "zip", "users")]
+    places += [f"r2/{name}" for name in ("orders", "order_log", "reorder", "border", "users")]
+    tables = {"asset_hits": [dataset(place, place) for place in places], "lineage_rules": [rule(scores=("1", ""))]}
+    assert_query(spark, Expected(write_tables(tmp_path, **tiny_catalog.TABLES | tables)), "near_miss_targets")
+
+
 def test_raw_tokens_reach_both_levels_and_quarantine_malformed_names(spark, odd):
     data = Inputs(spark, odd.folder)
     matches = match(data["lineage_rules"], data.assets(), RUN_TIME, raw_tokens=True)
