@@ -18,7 +18,7 @@ def _described(graph: Graph, members: DataFrame) -> DataFrame:
     return named.join(splittable(groups), "leader")
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _star_steps(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step on edges that run from a ``high`` to a ``low`` number."""
     parents = edges.groupBy(F.expr("high AS low")).agg(F.expr("min(low) AS parent"))
     lifted = edges.join(splittable(parents), "low", "left").selectExpr(
@@ -34,13 +34,13 @@ def _contract(edges: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """The connected component of each node, ignoring direction, named after its least id.
 
-    Edges are contracted until every component is a star (Kiveris et al., "Connected Components in
+    Edges are rewired until every component is a star (Kiveris et al., "Connected Components in
     MapReduce and Beyond", 2014). Their number never grows, and no neighbourhood is ever collected.
     """
     graph = Graph.of(links)
     edges, moved = graph.edges.frame.selectExpr("greatest(src, tgt) AS high", "least(src, tgt) AS low"), True
     while moved:
-        edges, found = observed(_contract(edges), written, moved="any(moved)")
+        edges, found = observed(_star_steps(edges), written, moved="any(moved)")
         moved = found["moved"]
     members = edges.selectExpr("explode(array(high, low)) AS node", "low AS leader").distinct()
     return _described(graph, members).selectExpr("id AS dataset_id", "least AS component_id", "size AS component_size")

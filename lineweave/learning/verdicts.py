@@ -20,9 +20,9 @@ def best_thresholds(reviews: DataFrame) -> DataFrame:
 
     Verdicts are first reduced to a histogram of at most 101 score bands.
     """
-    judged = reviews.where("src_name IS NOT NULL AND tgt_name IS NOT NULL AND accepted IS NOT NULL")
+    decided = reviews.where("src_name IS NOT NULL AND tgt_name IS NOT NULL AND accepted IS NOT NULL")
     return (
-        scored_reviews(judged)
+        scored_reviews(decided)
         .groupBy("association", "accepted", F.expr("floor(score * 100 + 1e-9) AS band"))
         .count()
         .selectExpr("*", "explode(sequence(0, 100)) AS threshold_pct")

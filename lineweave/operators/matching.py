@@ -223,7 +223,7 @@ class Matches:
 def _within_reach(rules: DataFrame, catalog: DataFrame) -> DataFrame:
     """The assets of the resources that rules name. Spark applies this before the catalog is shuffled."""
     scopes = in_workspace(require_columns(rules, MATCH_CELLS, "rules")).selectExpr(
-        "workspace", "stack(2, src_resource, tgt_resource) AS path"
+        "workspace", "stack(2, coalesce(src_resource, ''), coalesce(tgt_resource, '')) AS path"
     )
     resource = f"xxhash64(workspace, {first_segment('path')})"
     named = sized(scopes.selectExpr(f"{resource} AS named")).keys("named")

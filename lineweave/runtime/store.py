@@ -90,7 +90,7 @@ class Store:
         return likely.join(splittable(_with_key(rows.frame, keys).distinct()), _KEY, "left_semi").drop(*_KEY)
 
     def unseen(self, table: str, rows: DataFrame) -> DataFrame:
-        """The distinct ``rows`` that the table does not hold yet, judged on their own columns."""
+        """The distinct ``rows`` that the table does not hold yet, compared on their own columns."""
         if not self.has(table):
             return distinct_rows(rows)
         arrived = sized(rows.selectExpr("struct(*) AS whole", "false AS is_stored"))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lineweave.functions.documents import utf8_text
 from lineweave.functions.text import first_segment, last_segment
-from lineweave.runtime.checkpoints import lookup
+from lineweave.runtime.checkpoints import checkpoint, lookup
 from lineweave.runtime.files import Folder
 from lineweave.runtime.skew import numbered
 
@@ -31,8 +32,9 @@ def workspace_files(spark: SparkSession, folder: str, pattern: str = "*", text:
     decoded, and is null where it isn't UTF-8.
     """
     files = file_tree(spark, folder, pattern)
-    arrivals = numbered(files.select("file_path", "modified_at"), [], ["modified_at", "file_path"], "file_id")
-    return files.join(lookup(arrivals.drop("modified_at")), "file_path").selectExpr(
+    listing = checkpoint(files.select("file_path", "modified_at", F.lit(folder).alias("folder")))
+    arrivals = numbered(listing, ["folder"], ["modified_at", "file_path"], "file_id")
+    return files.join(lookup(arrivals.select("file_path", "file_id")), "file_path").selectExpr(
         "file_id",
         f"IF(contains(file_path, '/'), {first_segment('file_path')}, '') AS workspace",
         f"{last_segment('file_path')} AS file_name",

@@ -133,7 +133,7 @@ class Exports:
         layout = layout or ExportLayout()
         workbooks = spread(loose_and_zipped(files, "file_id", "file_name", ".xlsx"), "file_id", "member_no")
         self._rows = checkpoint(map_rows(workbooks, lambda rows: _decode(rows, layout), _ROW_SCHEMA, batch_rows=4096))
-        self._verdicts = sized(_judge(files.where(IS_EXPORT), self._rows))
+        self._verdicts = sized(_conformance(files.where(IS_EXPORT), self._rows))
 
     @classmethod
     def latest(cls, files: DataFrame, layout: ExportLayout | None = None) -> Exports:
@@ -164,7 +164,7 @@ class Exports:
         return self._rows.where("row_no > 1").drop("error").join(files.joinable, "file_id")
 
 
-def _judge(files: DataFrame, rows: DataFrame) -> DataFrame:
+def _conformance(files: DataFrame, rows: DataFrame) -> DataFrame:
     def has(kind: str, *columns: str) -> str:
         return " AND ".join(f"any(kind = '{kind}' AND row_no = 1 AND {column} IS NOT NULL)" for column in columns)
 

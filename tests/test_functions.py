@@ -107,6 +107,19 @@ def test_the_jvm_decides_like_python_and_needles_lose_nothing(spark):
     assert_rows(tried.select("text", "source", "target"), wanted)
 
 
+def test_a_repeated_token_stays_well_formed_for_an_empty_name(spark):
+    cases = [
+        ("({name}*)", "", "", True),
+        ("x|{name}+", "", "y", True),
+        ("{name}?", "ab", "a", True),
+        ("{name}?", "ab", "", False),
+    ]
+    table = frame(spark, "text string, source string, target string, wanted boolean", cases)
+    prepared = table.withColumn("pattern", patterns.prepared("text", PATTERN_TOKENS["tgt_dataset"]))
+    regex = f"{patterns.bind('pattern', {'{name}': 'source'})}.regex"
+    assert_rows(prepared.selectExpr("text", "source", "target", patterns.name_matches("target", regex)), cases)
+
+
 def test_thresholds_and_malformed_patterns(spark):
     scores = {"": 0.0, " 0.7\t": 0.7, ".8": 0.8, "8E-1": 0.8, "+1.": 1.0, "-inf": float("-inf"), "NaN": float("nan")}
     unreadable = ["0,8", "80%", "1d", "0x1", "٣", "1_0"]

@@ -66,7 +66,7 @@ def odd(spark, tmp_path_factory):
     names += [
         "GRÖSSE", "ΟΔΟΣ", "οδος", "", None, "id", "ID\n", "{t_dataset}", "🙂 x", "long_name_" * 21, "long_name_" * 22
     ]
-    hits = []
+    hits = [dataset("no origin", "/t"), dataset("no place", "r1/t", location=None)]
     for number in range(44):
         place = f"{dice.choice(['r1/app', 'r1/app/sub', 'r2'])}/t{number % 19}"
         hits.append(dataset(f"d{number % 40}", place, name=dice.choice(names[:4] + names)))
@@ -89,6 +89,7 @@ def odd(spark, tmp_path_factory):
         rule("", "", "", src_element=""),
         rule("(", scores=("x", None)),
         rule("id", scores=("80", "")),
+        rule(src_resource=None, tgt_resource=None),
         rule(src_resource="SRC/app/", tgt_resource="src/app/none"),
         rule(".*", "(stg_)?{name}", scores=("", "0.5"), extras=attributes, **etl),
         rule(
