@@ -69,9 +69,9 @@ def _store_etl_records(commit: Commit, lineage: Lineage, model: ImportModel, opt
     if options.strict_attributes:
         occurrences = etl.only_template_attributes(occurrences, model.templates)
     saved, labels = concurrently(
-        commit.store.spark, lambda: checkpoint(occurrences), lambda: model.metamodel.link_labels(
-            lineage.matches.rules.frame
-        )
+        commit.store.spark,
+        lambda: checkpoint(occurrences),
+        lambda: model.metamodel.link_labels(lineage.matches.rules.frame),
     )
     records = etl.import_records(saved, labels, model.templates)
     return etl_chunks(commit.replace("etl_records", records), model.templates)

@@ -40,6 +40,7 @@ def merge_scans(asset_hits: DataFrame, output: str, load: str) -> Store:
     if store.has("objects"):
         arrived = sized(rivals)
         rivals = arrived.frame.unionByName(store.touched("objects", arrived, ["external_id"]).drop("last_load"))
+    # This aggregate sorts its input, and the leading hash spares it from comparing long ids.
     merged = (
         rivals.groupBy(F.xxhash64("external_id"), "external_id")
         .agg(

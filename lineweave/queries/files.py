@@ -63,9 +63,8 @@ def workbooks_read(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def workbook_archives_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sheet rows of the workbooks inside all export archives."""
-    return _sheet_rows(Inputs(spark, sf_dir), ".zip").select(
-        "file_id", "member_no", "kind", "row_no", "member", *HEADERS
-    )
+    rows = _sheet_rows(Inputs(spark, sf_dir), ".zip")
+    return rows.select("file_id", "member_no", "kind", "row_no", "member", *HEADERS)
 
 
 def export_conformance(spark: SparkSession, sf_dir: str) -> DataFrame:

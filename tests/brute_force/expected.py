@@ -223,9 +223,8 @@ class CatalogResults(Inputs):
         return [(kind, asset.id, asset.name, asset.path) for kind, asset in self.run.assets]
 
     def stream_catalog_upsert(self):
-        for (kind, asset), hits in grouped(
-            sightings(self.hits, self.resources), itemgetter(0, 1), itemgetter(2)
-        ).items():
+        seen = grouped(sightings(self.hits, self.resources), itemgetter(0, 1), itemgetter(2))
+        for (kind, asset), hits in seen.items():
             times = [hit["scanned_time"] for hit in hits if hit["scanned_time"]]
             yield kind, asset.id, asset.name, asset.path, len(hits), min(times, default=None), max(times, default=None)
 
@@ -264,9 +263,8 @@ class CatalogResults(Inputs):
         for _, hits in self._objects_by("origin"):
             narrowed = len(hits) >= size and bool(words)
             for hit in hits:
-                if not narrowed or any(
-                    word in (hit[column] or "") for column in ("name", "external_id") for word in words
-                ):
+                texts = hit["name"] or "", hit["external_id"] or ""
+                if not narrowed or any(word in text for text in texts for word in words):
                     yield *itemgetter("hit_id", "origin", "external_id", "name")(hit), narrowed
 
     def catalog_snapshot_merge(self):
@@ -337,9 +335,8 @@ class CatalogResults(Inputs):
 class RuleResults(Inputs):
     def rule_checks(self):
         for rule_id, rule in self.run.rules.items():
-            scores, bad = [
-                threshold(rule[cell]) for cell in ("dataset_score", "element_score")
-            ], self.run.bad_pattern(rule_id)
+            scores = [threshold(rule[cell]) for cell in ("dataset_score", "element_score")]
+            bad = self.run.bad_pattern(rule_id)
             yield rule_id, *(value or 0.0 for value in scores), None in scores, bad, bad is None
 
     def lineage_names(self):
@@ -436,9 +433,8 @@ class RuleResults(Inputs):
     def lineage_coverage(self):
         links = [link for link in self.inferred_links() if link[1] != link[2]]
         feeding, fed = ({link[end] for link in links} for end in (1, 2))
-        for key, ids in grouped(
-            self.run.assets, lambda one: (head(one[1].path), one[0]), lambda one: one[1].id
-        ).items():
+        assets = [(head(asset.path), kind, asset.id) for kind, asset in self.run.assets]
+        for key, ids in grouped(assets, itemgetter(0, 1), itemgetter(2)).items():
             ids = set(ids)
             linked = len(ids & fed | ids & feeding)
             yield *key, len(ids), len(ids & fed), len(ids & feeding), len(ids) - linked, linked / len(ids)

@@ -141,9 +141,8 @@ class Inference:
         found = []
         for rule_id, src in self.sources:
             rule = self.rules[rule_id]
-            for tgt in self.fitting(
-                "dataset", rule["tgt_resource"], rule["tgt_dataset"], name=src.name, s_dataset=src.name
-            ):
+            names = {"name": src.name, "s_dataset": src.name}
+            for tgt in self.fitting("dataset", rule["tgt_resource"], rule["tgt_dataset"], **names):
                 found.append(Pair(rule_id, src, tgt, score(src.name, tgt.name), None))
         return found
 

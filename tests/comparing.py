@@ -22,17 +22,25 @@ def _bag(items) -> Counter:
     return Counter(tuple(f"{cell + 0.0:.10g}" if isinstance(cell, float) else cell for cell in row) for row in items)
 
 
-def assert_rows(frame, expected) -> None:
-    """Fail unless ``frame`` holds exactly the ``expected`` rows, in any order."""
-    actual, wanted = _bag(rows(frame)), _bag(expected)
-    extra, missing = list((actual - wanted).elements()), list((wanted - actual).elements())
+def assert_same_rows(actual, expected) -> None:
+    """Fail unless both hold the same rows, in any order."""
+    actual, expected = _bag(actual), _bag(expected)
+    extra, missing = list((actual - expected).elements()), list((expected - actual).elements())
     if extra or missing:
-        raise AssertionError(
-            f"{len(extra)} unexpected, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
-        )
+        raise AssertionError(f"{len(extra)} unexpected, like {extra[:3]}; {len(missing)} missing, like {missing[:3]}")
 
 
-def assert_query(spark, expected, name: str) -> None:
-    """Compare a query with brute force on the same tables, apart from columns whose value is free."""
+def assert_rows(frame, expected) -> None:
+    """Fail unless a DataFrame holds exactly the ``expected`` rows."""
+    assert_same_rows(rows(frame), expected)
+
+
+def query_rows(spark, folder: str, name: str) -> list[tuple]:
+    """A query's rows, without the columns whose value is free."""
     free = {"etl_resource_bootstrap": ["origin"], "bundle_export_job": ["file_location"]}.get(name, [])
-    assert_rows(QUERIES[name](spark, expected.folder).drop(*free), getattr(expected, name)())
+    return rows(QUERIES[name](spark, folder).drop(*free))
+
+
+def assert_query(spark, expected, name: str) -> None:
+    """Compare a query with brute force on the same tables."""
+    assert_same_rows(query_rows(spark, expected.folder, name), getattr(expected, name)())

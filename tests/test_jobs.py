@@ -183,10 +183,10 @@ def test_extract_files_are_appended_once(spark, tmp_path):
 
 
 def lay_out(root: Path, files: dict) -> list[str]:
+    """Write ``files``, newest first, along with a rule file and a made-up damaged template archive."""
     rules = ",".join(list(HEADERS.values())[:8]) + "\nsrc,.*,.*,dw,{name},{name},,\n"
-    for age, (name, content) in enumerate(
-        (files | {"rules/a b/c.csv": rules.encode(), "templates/x.zip": b"junk"}).items()
-    ):
+    files = files | {"rules/a b/c.csv": rules.encode(), "templates/x.zip": b"junk"}
+    for age, (name, content) in enumerate(files.items()):
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(content)
         os.utime(root / name, (0, 1_700_000_000 - age))

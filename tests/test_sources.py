@@ -40,7 +40,9 @@ def test_rule_files(spark):
 
 def test_search_extracts(spark):
     hits = [
-        {"sourceAsMap": {"core.name": "é\n", "type": ["a", None]}}, 7, {}, {"sourceAsMap": {"type": 1, "core.name": ""}}
+        {"sourceAsMap": {"core.name": "é\n", "type": ["a", None]}}, 7, {}, {
+            "sourceAsMap": {"type": 1, "core.name": "", "scan.time": 17}
+        }
     ]
     pages = json.dumps([{"message": "failed"}, None, {"hits": {"totalHits": 9, "hits": hits}}, {"hits": {"hits": []}}])
     extracts = SearchExtracts(files(spark, "extract_files", pages, pages[:-1], '{"hits": {"hits": [{}]}}', "", "[]"))
@@ -52,6 +54,7 @@ def test_search_extracts(spark):
         extracts.faulty_pages().drop("workspace"),
         [(1, 1, "failed", None, None), (1, 2, "failed", None, None), (1, 3, "truncated", 9, 4)],
     )
+    assert_rows(extracts.hits(scanned="scan.time").where("scanned IS NOT NULL").select("scanned"), [("17",)])
     assert_rows(extracts.quarantine.select("subject_id"), zip("234"))
 
 
