@@ -18,7 +18,6 @@ from lineweave.runtime.parallel import task_count, union_all
 # A join side with at most this many rows per key cannot multiply the other side by much.
 FEW_ROWS = 64
 TILE_SIDE = 1024
-TILES_PER_TASK = 64
 MAX_TILE_TASKS = 100_000
 GROUP_ROWS = 1_000_000
 
@@ -41,7 +40,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     )
     if not grid.rows:
         return left.join(right.hint("merge"), keys)
-    tasks = max(task_count(left.sparkSession), min(totals["tiles"] // TILES_PER_TASK, MAX_TILE_TASKS))
+    tasks = max(task_count(left.sparkSession), min(totals["tiles"], MAX_TILE_TASKS))
     tile = [*keys, "tile_row", "tile_column"]
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:

@@ -28,6 +28,7 @@ def large_scale(spark, monkeypatch):
     limits = {
         "runtime.checkpoints.BROADCAST_BYTES": -1,
         "runtime.skew.TILE_SIDE": 4,
+        "runtime.skew.MAX_TILE_TASKS": 4,
         "runtime.skew.GROUP_ROWS": 6,
         "operators.name_index.CROWDED_SCOPE": 5,
         "operators.name_index.FEW_ROWS": 1,
