@@ -488,7 +488,7 @@ class EtlResults(Inputs):
     def idle_attribute_rules(self):
         filled, used = set(), set()
         for pair, rule, nodes in self._etl_pairs():
-            for extra, node in product(rule["extras"] or [], nodes):
+            for extra, node in product(filter(None, rule["extras"] or []), nodes):
                 if ":" in (extra["header"] or "") and extra["cell"]:
                     filled.add(column := (pair.rule_id, *extra["header"].split(":")[:2]))
                     if render(column[1], **tokens(pair)) == node.name:

@@ -79,7 +79,7 @@ def odd(spark, tmp_path_factory):
     hits = [hit | {"scanned_time": dice.choice([None, at(-1), at(0)])} for hit in hits + hits[:20]]
     etl = tiny_catalog.ETL_CELLS | {"etl_dataset_name": "to {t_dataset}{s_element}"}
     attributes = extras(("sync_{name}:a:b", "x"), ("sync_{name}:a", "{t_element}"), ("Prod:core.name", "{name}"))
-    attributes += extras((None, "x"), ("Sync_{name}:b", "never set"))
+    attributes += [None, *extras((None, "x"), ("Sync_{name}:b", "never set"))]
     rules = [
         rule(".*", "{name}", "{s_element}"),
         rule(scores=("0.9", "0.88")),
