@@ -31,17 +31,23 @@ def _star_steps(edges: DataFrame) -> DataFrame:
     )
 
 
-def components(links: DataFrame) -> DataFrame:
-    """The connected component of each node, ignoring direction, named after its least id.
+def stars(edges: DataFrame) -> DataFrame:
+    """Rewire edges from a ``high`` to a ``low`` number until every ``low`` is the least of its component.
 
-    Edges are rewired until every component is a star (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014). Their number never grows, and no neighbourhood is ever collected.
+    The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond", 2014.
+    The number of edges never grows, and no neighbourhood is ever collected.
     """
-    graph = Graph.of(links)
-    edges, moved = graph.edges.frame.selectExpr("greatest(src, tgt) AS high", "least(src, tgt) AS low"), True
+    moved = True
     while moved:
         edges, found = observed(_star_steps(edges), written, moved="any(moved)")
         moved = found["moved"]
+    return edges.select("high", "low")
+
+
+def components(links: DataFrame) -> DataFrame:
+    """The connected component of each node, ignoring direction, named after its least id."""
+    graph = Graph.of(links)
+    edges = stars(graph.edges.frame.selectExpr("greatest(src, tgt) AS high", "least(src, tgt) AS low"))
     members = edges.selectExpr("explode(array(high, low)) AS node", "low AS leader").distinct()
     return _described(graph, members).selectExpr("id AS dataset_id", "least AS component_id", "size AS component_size")
 

@@ -48,14 +48,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def written(frame: DataFrame) -> DataFrame:
+def written(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Cut lineage through a Parquet table.
 
     A checkpoint inherits the size estimate of its plan, and in a loop of self-joins that number
     grows until planning stalls. A written table starts again from its true size.
     """
     path = scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

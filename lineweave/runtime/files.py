@@ -48,13 +48,23 @@ class Folder:
             raise FileExistsError(f"{self.uri}/{name}")
 
 
+def _task_system(folder_uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder_uri), safe=":/@"))
+
+
+def task_input(folder_uri: str, name: str) -> pa.NativeFile:
+    """Open a file for random access from inside a task."""
+    system, root = _task_system(folder_uri)
+    return system.open_input_file(f"{root}/{name}")
+
+
 @contextmanager
 def task_output(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     """Open a file from inside a task. It takes its name only once it is complete.
 
     Each attempt writes its own hidden draft, so retried and speculative tasks cannot mix.
     """
-    system, root = FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder_uri), safe=":/@"))
+    system, root = _task_system(folder_uri)
     path = f"{root}/{name}"
     parent = posixpath.dirname(path)
     draft = f"{parent}/.{uuid.uuid4().hex}.draft"

@@ -11,6 +11,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The usual size of a row group: a larger file is read by several tasks anyway.
+SPLIT_BYTES = 128 * 1024 * 1024
+
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
@@ -31,8 +34,12 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread_if_few_files(table: DataFrame, key: str) -> DataFrame:
-    """:func:`spread` a table only if its files alone would leave cores idle; a large one is never shuffled."""
-    return spread(table, key) if len(table.inputFiles()) < table.sparkSession.sparkContext.defaultParallelism else table
+    """:func:`spread` a table only if its files are too few and too small to keep all cores busy."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if len(table.inputFiles()) >= cores:
+        return table
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return spread(table, key) if size < cores * SPLIT_BYTES else table
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 def map_rows(
     frame: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: StructType | str, batch_rows: int
 ) -> DataFrame:
-    """Stream each partition through ``function``, sending its rows back ``batch_rows`` at a time.
+    """Stream each partition through ``function``, converting ``batch_rows`` rows at a time in each direction.
 
     Rows are dictionaries; keys outside ``schema`` are ignored and absent ones are null.
     """
@@ -22,7 +22,8 @@ def map_rows(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(function(row for batch in batches for row in batch.to_pylist()))
+        parts = (batch.slice(start, batch_rows) for batch in batches for start in range(0, len(batch), batch_rows))
+        results = iter(function(row for part in parts for row in part.to_pylist()))
         while rows := list(islice(results, batch_rows)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
