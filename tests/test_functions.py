@@ -107,6 +107,48 @@ def test_the_jvm_decides_like_python_and_needles_lose_nothing(spark):
     assert_rows(tried.select("text", "source", "target"), wanted)
 
 
+# Perl-style patterns, each with names that it matches and names that it does not.
+PERL_SPELLINGS = {
+    r"\x{41}\x9\o{102}\N{U+1F642}": (["a\tB🙂"], ["x41"]),
+    r"\e\cA[\x{61}-\x{63}]": (["\x1b\x01B"], ["\x1b\x01d"]),
+    r"\pL+\PL": (["größe1"], ["größe", "1"]),
+    r"\p{Greek}+\p{^Greek}": (["οδοςx"], ["οδος", "odos"]),
+    r"a\hb[\h,]\N\R": (["a\tb x\r\n"], ["a\nb x\n", "a b \n\n"]),
+    r"(?<n>a|b)\k<n>(?'m'c)\k{m}": (["aacc"], ["abcc"]),
+    r"(a)(b)\g1\g{-1}\g{2}": (["ababb"], ["abbbb"]),
+    r"(a)?(?(1)b|c)": (["ab", "c"], ["ac", "b"]),
+    r"(a)*(?(1)x|ab)": (["aax", "ab"], ["x", "aab"]),
+    r"(a|b)?(?<q>')?(x)(?(<q>)')\3": (["a'x'x", "bxx"], ["'xx", "x'x"]),
+    r"(stg_|raw_)?(?(1).+|.+_hist)": (["stg_a", "a_hist"], ["stg_", "a"]),
+    r"(?a:\w+)": (["Id_1"], ["größe"]),
+    r"(?a:ék)é": (["éKÉ"], ["Éké", "é\u212aé"]),
+    r"(?a:a\b).": (["aé"], ["ab"]),
+    r"\QV$S.(\E\d\Q+": (["v$s.(1+"], ["v$sx(1+"]),
+    "a\\": (["a$b"], ["a", "a\\"]),
+    r"T[[:digit:]]+": (["T12"], ["Td]", "T:]"]),
+    r"[^[:space:][:punct:]][[:^word:]x]": (["a-", "ax"], [" -", "ab"]),
+}
+MALFORMED = [
+    r"\p{Nothing}", "[[:nothing:]]", r"\k<n>", r"(a)\g{-2}", "(?(1)a)", "(a)(?(1)b|c|d)", r"\x{110000}", r"\q", "[]"
+]
+
+
+def test_perl_spellings_give_the_known_answers(spark):
+    cases = [
+        (one, name, matches)
+        for one, lists in PERL_SPELLINGS.items()
+        for names, matches in zip(lists, (True, False))
+        for name in names
+    ]
+    cases += [(one, "a", None) for one in MALFORMED]
+    prepared = frame(
+        spark, "text string, name string, wanted boolean", cases
+    ).withColumn("pattern", patterns.prepared("text", {}))
+    has_needle = f"contains({patterns.fold('name')}, {patterns.fold('pattern.needle')})"
+    answer = f"IF({patterns.pattern_error('pattern')} IS NULL, {has_needle} AND regexp_like(name, pattern.regex), NULL)"
+    assert_rows(prepared.selectExpr("text", "name", answer), cases)
+
+
 def test_a_repeated_token_stays_well_formed_for_an_empty_name(spark):
     cases = [
         ("({name}*)", "", "", True),
