@@ -75,3 +75,14 @@ def csv_cell(text: str) -> str:
 def csv_line(cells: str) -> str:
     """An array of texts as one CSV record, without the line end."""
     return f"array_join(transform({cells}, cell_text -> {csv_cell('cell_text')}), ',')"
+
+
+def set_digest(member: str) -> str:
+    """An aggregate that names a set of distinct values of any size: 180 bits of the XOR of their SHA-256 hashes."""
+    parts = (f"bit_xor(bigint(conv(substr(sha2(string({member}), 256), {at}, 15), 16, 10)))" for at in (1, 16, 31))
+    return f"concat_ws(' ', {', '.join(parts)})"
+
+
+def cells_text(cells: str) -> str:
+    """An array of ``key``, ``value`` structs as ``key=value`` texts joined by ``|``."""
+    return f"array_join(transform({cells}, cell -> concat(cell.key, '=', cell.value)), '|')"

@@ -6,13 +6,14 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from lineweave.analysis.column_mapping import one_to_one
+from lineweave.analysis.lookalikes import similar_names
 from lineweave.functions.similarity import ratio
 from lineweave.operators.rules import dataset_keywords
 from lineweave.operators.search import narrow_large_resources
 from lineweave.queries.inputs import Inputs
 from tests.brute_force import Expected
 from tests.brute_force.inference import DATASET_FLOW, ELEMENT_FLOW, grouped
-from tests.builders import at, dataset, element, frame, write_tables
+from tests.builders import at, dataset, element, frame, resource, write_tables
 from tests.comparing import QUERIES, assert_query, assert_rows, rows
 
 
@@ -57,6 +58,22 @@ def test_similar_names_find_the_best_partner(spark, data_dir):
     assert sum(outcomes) >= 0.95 * len(outcomes) > 50
 
 
+def test_a_partner_is_found_among_hundreds_of_like_names(spark):
+    names = [f"customer_order_{n:03d}" for n in range(400)] + ["customer_order_123x"]
+    found = similar_names(frame(spark, "kind string, name string", [("dataset", name) for name in names * 2]))
+    assert_rows(found.where("match_rank = 1 AND score > 0.95").select("name"), zip([names[123], names[-1]]))
+    assert found.count() == 3 * len(names)
+
+
+@pytest.mark.parametrize("name", ["newest_resources", "newest_hits_per_origin"])
+def test_the_newest_are_cut_off_in_the_middle_of_a_tie(spark, tmp_path, name):
+    times = [{"scanned_time": at(n % 7) if n % 1000 else None} for n in range(10_100)]
+    hits = [dataset("d", "big/T", **time) for time in times] + [dataset("d", "small/T")]
+    folder = write_tables(tmp_path, asset_hits=hits, resource_hits=[resource("r", "o", **time) for time in times])
+    assert len(getattr(Expected(folder), name)()) in (10_000, 10_001)
+    assert_query(spark, Expected(folder), name)
+
+
 def test_narrowing_keeps_the_hits_that_mention_a_keyword(spark, data_dir):
     expected = Expected(data_dir / "sf0.01")
     data = Inputs(spark, expected.folder)
