@@ -63,14 +63,18 @@ def _keep_free_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def one_to_one(element_pairs: DataFrame) -> DataFrame:
     """Within each dataset pair, go from the best match down and keep those whose ends are both free.
 
-    A pair with too many matches for one task is worked off from the top: the choice among its
-    leading matches is final, and it removes every later match that shares an end with it.
+    A match that shares no end with another needs no choosing and never leaves the JVM. A pair with
+    too many matches for one task is worked off from the top: the choice among its leading matches
+    is final, and it removes every later match that shares an end with it.
     """
     order = [F.desc("match_score"), "src_id", "tgt_id"]
 
     def choose(rows: DataFrame) -> DataFrame:
-        ordered = rows.repartition(*PAIR).sortWithinPartitions(F.xxhash64(*PAIR), *PAIR, *order)
-        return ordered.mapInArrow(_keep_free_ends, rows.schema)
+        uses = " + ".join(f"count(*) OVER (PARTITION BY {', '.join(PAIR)}, {end})" for end in ("src_id", "tgt_id"))
+        marked = checkpoint(rows.repartition(*PAIR).selectExpr("*", f"{uses} > 2 AS contested"))
+        contested, settled = (marked.where(condition).drop("contested") for condition in ("contested", "NOT contested"))
+        ordered = contested.repartition(*PAIR).sortWithinPartitions(F.xxhash64(*PAIR), *PAIR, *order)
+        return ordered.mapInArrow(_keep_free_ends, rows.schema).union(settled)
 
     pending, chosen = checkpoint(element_pairs.select(*PAIR, "src_id", "tgt_id", "match_score")), []
     while skew.largest_group(pending, PAIR) > skew.GROUP_ROWS:

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineweave.operators.matching import BlockMatcher, Matches
+from lineweave.functions.text import set_digest
+from lineweave.operators.matching import SCORE_BANDS, BlockMatcher, Matches
+from lineweave.operators.name_index import Reduction
 from lineweave.runtime.checkpoints import checkpoint, lookup
 from lineweave.runtime.parallel import distinct_rows, splittable, union_all
-from lineweave.runtime.skew import tiled_join
+from lineweave.runtime.skew import largest_group, tiled_join
 
 FALLBACK_THRESHOLDS = (0.65, 0.5)
 
@@ -49,18 +51,15 @@ def threshold_sweep(matcher: BlockMatcher) -> DataFrame:
     Candidates are scored once and tallied by score band as they leave the join. A source is
     ambiguous where the least and the greatest of its targets differ.
     """
-    bands = (
-        matcher.pairs(_at_threshold(matcher.sources(), 0))
-        .groupBy("rule_id", "src_id", F.expr("int(floor(match_score * 10 + 1e-9)) * 10 AS band"))
-        .agg(
-            F.expr("count(*) AS pairs"), F.expr("min(xxhash64(tgt_id)) AS low"), F.expr("max(xxhash64(tgt_id)) AS high")
-        )
-    )
-    passing = "FILTER (WHERE band >= threshold_pct)"
+    bands = SCORE_BANDS.merge(matcher.pairs(_at_threshold(matcher.sources(), 0), SCORE_BANDS), ["rule_id", "src_id"])
+    passing = "FILTER (WHERE match_score >= threshold_pct / 100)"
     return (
         bands.selectExpr("*", "explode(sequence(0, 100, 10)) AS threshold_pct")
         .groupBy("rule_id", "threshold_pct", "src_id")
-        .agg(F.expr(f"sum(pairs) {passing} AS pairs"), F.expr(f"min(low) {passing} < max(high) {passing} AS several"))
+        .agg(
+            F.expr(f"sum(targets) {passing} AS pairs"),
+            F.expr(f"min(least_id) {passing} < max(greatest_id) {passing} AS several"),
+        )
         .groupBy("rule_id", "threshold_pct")
         .agg(
             F.expr("coalesce(sum(pairs), 0) AS pair_count"),
@@ -100,19 +99,29 @@ def near_misses(matcher: BlockMatcher, count: int = 3) -> DataFrame:
     """For each source that has candidates but no match, the ``count`` candidates that score best.
 
     Among crowded scopes the threshold is lowered in steps, each only for the sources that are still
-    short of candidates, so that few sources have to be scored against everything.
+    short of candidates, so that few sources have to be scored against everything. Only the best
+    candidates leave the task that scored them.
     """
     source = ["rule_id", "src_id"]
+    # An id scores once for each of its names, so this many rows hold the ``count`` best ids.
+    enough = count * largest_group(matcher.index.select("id", "name").distinct(), ["id"])
+
+    def best_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        rank = f"dense_rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY match_score DESC, tgt_id) AS place"
+        return rows.selectExpr("*", rank).where(f"place <= {enough}").drop("place")
+
+    def closest(sources: DataFrame) -> DataFrame:
+        return _leading(_best_per_target(matcher.pairs(sources, Reduction({"tgt_id": "id"}, best_rows))), count)
+
     waiting = checkpoint(matcher.sources())
-    served, found = matcher.pairs(waiting).select(*source).distinct(), []
+    served, found = matcher.pairs(waiting, SCORE_BANDS).select(*source).distinct(), []
     for floor in FALLBACK_THRESHOLDS if matcher.is_crowded else ():
         waiting = checkpoint(waiting.join(lookup(served), source, "left_anti"))
-        leading = checkpoint(_leading(_best_per_target(matcher.pairs(_at_threshold(waiting, floor))), count))
+        leading = checkpoint(closest(_at_threshold(waiting, floor)))
         served = leading.where(f"place = {count}").select(*source)
         found.append(leading.join(served, source, "left_semi"))
-    rest = _at_threshold(waiting.join(lookup(served), source, "left_anti"), 0)
-    closest = union_all([*found, _leading(_best_per_target(matcher.pairs(rest)), count)])
-    return closest.selectExpr(*source, "place AS miss_rank", "tgt_id", "match_score")
+    rest = closest(_at_threshold(waiting.join(lookup(served), source, "left_anti"), 0))
+    return union_all([*found, rest]).selectExpr(*source, "place AS miss_rank", "tgt_id", "match_score")
 
 
 def redundant_rules(matches: Matches) -> DataFrame:
@@ -124,7 +133,7 @@ def redundant_rules(matches: Matches) -> DataFrame:
     findings = checkpoint(distinct_rows(matches.all_pairs().select("rule_id", "src_id", "tgt_id")))
     makers = (
         findings.groupBy("src_id", "tgt_id")
-        .agg(F.expr("count(*) AS makers"), F.expr("sum(CAST(xxhash64(rule_id) AS decimal(28))) AS fingerprint"))
+        .agg(F.expr("count(*) AS makers"), F.expr(f"{set_digest('rule_id')} AS fingerprint"))
         .where("makers > 1")
     )
     shares = checkpoint(

@@ -8,6 +8,7 @@ are matched together in one plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,7 +19,7 @@ from lineweave.functions.patterns import bind, pattern_error, prepared
 from lineweave.functions.similarity import PROFILE
 from lineweave.functions.text import first_segment, render
 from lineweave.model import ENDS, in_workspace, problems, require_columns
-from lineweave.operators.name_index import ScopeSearch, index_of
+from lineweave.operators.name_index import Reduction, ScopeSearch, index_of
 from lineweave.operators.rules import MATCH_CELLS, compile_rules, invalid_rules
 from lineweave.runtime.checkpoints import Sized, checkpoint, sized
 from lineweave.runtime.parallel import concurrently, splittable, union_all
@@ -78,6 +79,7 @@ class BlockMatcher:
 
     def __init__(self, blocks: Sized, index: DataFrame):
         self.blocks = blocks
+        self.index = index
         self._search = ScopeSearch.open(index, blocks)
 
     @property
@@ -95,13 +97,18 @@ class BlockMatcher:
         )
         return self._search.select(probes).withColumnsRenamed({c: f"src_{c}" for c in ("id", "path", "name", *PROFILE)})
 
-    def pairs(self, sources: DataFrame | None = None) -> DataFrame:
+    def pairs(self, sources: DataFrame | None = None, reduction: Reduction | None = None) -> DataFrame:
         """Each source with each target that fits the target pattern and reaches ``min_score``.
 
         Names enter the pattern as plain text. Pass ``sources`` to match a subset of them, or to
-        match with other thresholds.
+        match with other thresholds, and a ``reduction`` to get its columns instead of the targets.
         """
-        return self._targets(_target_probes(self.sources() if sources is None else sources), self._asked())
+        return self._targets(_target_probes(self.sources() if sources is None else sources), self._asked(), reduction)
+
+    def pairs_among(self, links: DataFrame) -> DataFrame:
+        """The :meth:`pairs` whose ids are those of one of the distinct ``links``, without looking at any other."""
+        probes = _target_probes(self.sources()).where("min_score <= 1")
+        return _as_targets(self._search.confirm(probes, links.selectExpr("src_id", "tgt_id AS id")))
 
     def candidate_counts(self) -> DataFrame:
         """Per rule, its ``sources`` and their ``candidates``: the targets that fit before any score.
@@ -146,9 +153,24 @@ class BlockMatcher:
     def _asked(self) -> Sized:
         return self.blocks.select("tgt_space AS space", "tgt_scope AS scope", "tgt_pattern.exact AS exact")
 
-    def _targets(self, probes: DataFrame, asked: Sized) -> DataFrame:
-        found = self._search.search(probes.where("min_score <= 1"), asked, scored=True)
-        return found.withColumnsRenamed({column: f"tgt_{column}" for column in ("id", "path", "name")})
+    def _targets(self, probes: DataFrame, asked: Sized, reduction: Reduction | None = None) -> DataFrame:
+        return _as_targets(self._search.search(probes.where("min_score <= 1"), asked, scored=True, reduction=reduction))
+
+
+def _as_targets(found: DataFrame) -> DataFrame:
+    return found.withColumnsRenamed({column: f"tgt_{column}" for column in ("id", "path", "name")})
+
+
+def _merge_bands(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys, F.expr("floor(match_score * 10 + 1e-9) / 10D AS match_score")).agg(
+        F.expr("sum(targets) AS targets"),
+        F.expr("min(least_id) AS least_id"),
+        F.expr("max(greatest_id) AS greatest_id"),
+    )
+
+
+# Scores rounded down to tenths, each with its number of ``targets`` and the range of their ids.
+SCORE_BANDS = Reduction({"targets": "1L", "least_id": "id", "greatest_id": "id"}, _merge_bands)
 
 
 def _target_probes(sources: DataFrame) -> DataFrame:

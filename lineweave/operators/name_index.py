@@ -3,20 +3,21 @@
 A *probe* is a row with a ``space``, a ``scope`` and a bound ``pattern``. Probes meet assets in
 equi-joins only, and every access path is exact:
 
-* A pattern that spells one name joins on the scope and that name.
+* A pattern that spells one name joins on the scope and that name, however large the scope is.
 * Any other pattern joins on the scope. The needle, the score ceiling and the regular expression are
   the join's condition, so only plausible pairs leave the join and reach the scorer.
 * A scope is *crowded* if it has more than ``CROWDED_SCOPE`` assets, or if the square of that number
   could not cover its comparisons. There both sides shrink to their distinct names, which then join
   on a substring that a match must contain: the needle, or one of the pieces that a strict threshold
-  leaves whole. A loose threshold with an open pattern has no such key; its scope is checked against
-  the score ceiling tile by tile, so no task sees more than a bounded part of it.
+  leaves whole. A loose threshold with an open pattern has no such key. It joins on the lengths that
+  can still reach the threshold, tile by tile, so no task sees more than a bounded part of the scope.
 
 Scopes travel as 64-bit keys, and each pair is checked against the real path before it counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -27,17 +28,39 @@ from lineweave.functions.similarity import PROFILE, name_similarity, piece_count
 from lineweave.functions.text import slash_count
 from lineweave.model import in_workspace
 from lineweave.runtime.checkpoints import Sized, checkpoint, lookup, measured, observed, sized
-from lineweave.runtime.parallel import concurrently, distinct_rows, splittable, spread
+from lineweave.runtime.parallel import concurrently, splittable, spread
 from lineweave.runtime.skew import FEW_ROWS, tiled_join
 
 CROWDED_SCOPE = 4096
 LONGEST_KEY = 24
 SHORTEST_PIECE = 3
+# Name lengths are joined in bands, each this many times as long as the one before.
+LENGTH_STEP = 1.2
 
 _LIES_IN_SCOPE = "startswith(concat(asset_space, chr(0), path), scope_start)"
 _QUESTION = ["scope_key", "regex", "needle", "exact"]
 _LIKENESS = ["src_name", *(f"src_{column}" for column in PROFILE), "min_score"]
+# The ``key_length`` of the two keys that are no substring.
 _WHOLE_NAME = -1
+_LENGTH_BAND = -2
+_NAME = ["scope_key", "name", "folded", *PROFILE]
+_ASSET = ["id", "path", "name", *PROFILE]
+
+
+@dataclass(frozen=True)
+class Reduction:
+    """What a search keeps of each probe's scored assets, for callers that do not need them one by one.
+
+    ``columns`` says in SQL what is kept of one asset. ``merge(rows, keys)`` shrinks rows of ``keys``,
+    ``match_score`` and those columns to fewer of the same form, and may be applied any number of times.
+    """
+
+    columns: Mapping[str, str]
+    merge: Callable[[DataFrame, Sequence[str]], DataFrame]
+
+    def start(self, assets: DataFrame, *further: str) -> DataFrame:
+        """Turn asset rows into rows that can be merged."""
+        return assets.selectExpr(*further, *(f"{sql} AS {name}" for name, sql in self.columns.items()))
 
 
 def describe(assets: DataFrame) -> DataFrame:
@@ -79,17 +102,18 @@ def _crowded_scopes(members: DataFrame, blocks: DataFrame) -> tuple[DataFrame |
         members.selectExpr("scope_key", "'asset' AS role")
         .union(blocks.selectExpr(asks))
         .groupBy("scope_key")
-        .agg(*(F.expr(f"count_if(role = '{role}') AS {role}s") for role in ("asset", "source", "lookup", "scan"))),
+        .agg(*(F.expr(f"count_if(role = '{role}') AS {role}s") for role in ("asset", "source", "scan"))),
         crowded_sources=f"count_if({is_crowded_source})",
         largest_source="coalesce(max(IF(sources > 0, assets, 0)), 0)",
-        largest_target="coalesce(max(IF(lookups + scans > 0, assets, 0)), 0)",
-        most_scanned="coalesce(max(double(assets) * (scans + least(lookups, 1))), 0)",
+        largest_target="coalesce(max(IF(scans > 0, assets, 0)), 0)",
+        most_scanned="coalesce(max(double(assets) * scans), 0)",
     )
     sources = lookup(sizes.where(is_crowded_source).select("scope_key")) if found["crowded_sources"] else None
     if found["largest_target"] <= CROWDED_SCOPE and found["largest_source"] * found["most_scanned"] <= CROWDED_SCOPE**2:
         return sources, None
     targets = sized(
-        blocks.selectExpr(f"{_scope_key('src_')} AS scope_key", f"{_scope_key('tgt_')} AS target")
+        blocks.where("NOT tgt_pattern.exact")
+        .selectExpr(f"{_scope_key('src_')} AS scope_key", f"{_scope_key('tgt_')} AS target")
         .join(sizes, "scope_key")
         .groupBy(F.expr("target AS scope_key"))
         .agg(F.expr("sum(double(assets)) AS probes"))
@@ -113,11 +137,10 @@ class ScopeSearch:
         """Open ``index`` for the source and target scopes of ``blocks``, and find the crowded ones."""
         both_sides = blocks.select(f"stack(2, {_scope_key('src_')}, {_scope_key('tgt_')}) AS scope_key", copies=2)
         if both_sides.has_few_keys:
-            members = _by_scope(index)
-            wanted = members.join(both_sides.keys("scope_key"), "scope_key", "left_semi")
+            members = _by_scope(index).join(both_sides.keys("scope_key"), "scope_key", "left_semi")
         else:
-            members = wanted = _members_of_many(index, both_sides.keys("scope_key"))
-        return cls(members, *_crowded_scopes(wanted, blocks.frame))
+            members = _members_of_many(index, both_sides.keys("scope_key"))
+        return cls(members, *_crowded_scopes(members, blocks.frame))
 
     def select(self, probes: Sized) -> DataFrame:
         """Pair the source probe of each block with the assets that fit its pattern."""
@@ -126,17 +149,17 @@ class ScopeSearch:
         met = asking.join(_outside(crowded, self.members).hint("merge"), "scope_key")
         return self._complete(met, keyed, crowded, scored=False)
 
-    def search(self, probes: DataFrame, asked: Sized, scored: bool) -> DataFrame:
+    def search(self, probes: DataFrame, asked: Sized, scored: bool, reduction: Reduction | None = None) -> DataFrame:
         """Like :meth:`select`, for probes that are as many as the assets.
 
         ``asked`` lists their ``space``, ``scope`` and ``exact``, so that assets nobody asks for are
         dropped before the shuffle. If ``scored``, probes carry a ``src_name`` with its profile, and
-        only assets whose ``match_score`` reaches the probe's ``min_score`` are returned.
+        only assets whose ``match_score`` reaches the probe's ``min_score`` are returned. A ``reduction``
+        puts its columns in their place, and in crowded scopes merges them before any pair is saved.
         """
         crowded, keyed = self.crowded_targets, _keyed(probes)
         entries = (
-            _outside(crowded, self.members)
-            .selectExpr("*", "explode(array(true, false)) AS exact")
+            _outside(crowded, self.members.selectExpr("*", "explode(array(true, false)) AS exact"), "NOT exact")
             .join(
                 asked.keys(f"{_scope_key()} ^ int(exact) AS request"),
                 F.expr("scope_key ^ int(exact) = request"),
@@ -144,15 +167,26 @@ class ScopeSearch:
             )
             .selectExpr("* EXCEPT (scope_key, exact)", "IF(exact, xxhash64(scope_key, folded), scope_key) AS entry")
         )
-        asking = _outside(crowded, keyed).selectExpr("*", "IF(exact, xxhash64(scope_key, needle), scope_key) AS entry")
-        return self._complete(asking.join(entries.hint("merge"), "entry"), keyed, crowded, scored)
-
-    def _complete(self, met: DataFrame, probes: DataFrame, crowded: DataFrame | None, scored: bool) -> DataFrame:
+        asking = _outside(crowded, keyed, "NOT exact").selectExpr(
+            "*", "IF(exact, xxhash64(scope_key, needle), scope_key) AS entry"
+        )
+        met = asking.join(entries.hint("merge"), "entry")
+        return self._complete(met, keyed.where("NOT exact"), crowded, scored, reduction)
+
+    def _complete(
+        self,
+        met: DataFrame,
+        probes: DataFrame,
+        crowded: DataFrame | None,
+        scored: bool,
+        reduction: Reduction | None = None,
+    ) -> DataFrame:
         """Test the pairs that met in ordinary scopes, and add those of the crowded ones."""
-        payload = [column for column in probes.columns if column not in (*_QUESTION, "scope_start")]
-        columns = [*payload, "id", "path", "name", *PROFILE, *(["match_score"] if scored else [])]
+        columns = [column for column in probes.columns if column not in (*_QUESTION, "scope_start")]
         plausible = met.where(_plausible(scored, _LIES_IN_SCOPE))
-        found = (_reaching_score(plausible) if scored else plausible).selectExpr(*columns)
+        if scored:
+            plausible, columns = _reaching_score(plausible), [*columns, "match_score"]
+        found = reduction.start(plausible, *columns) if reduction else plausible.select(*columns, *_ASSET)
         if crowded is None:
             return found
         probes, members = concurrently(
@@ -160,11 +194,21 @@ class ScopeSearch:
             lambda: checkpoint(probes.join(crowded, "scope_key", "left_semi")),
             lambda: checkpoint(self.members.join(crowded, "scope_key", "left_semi")),
         )
-        return found.union(_search_crowded(probes, members, scored).where(_LIES_IN_SCOPE).selectExpr(*columns))
+        further = _reduce_crowded(probes, members, reduction) if reduction else _search_crowded(probes, members, scored)
+        return found.union(further.select(*found.columns))
 
+    def confirm(self, probes: DataFrame, links: DataFrame) -> DataFrame:
+        """A scored :meth:`search` among the given ``links`` only, from a probe's ``src_id`` to an asset's ``id``."""
+        linked = checkpoint(tiled_join(links, checkpoint(self.members), ["id"]))
+        met = tiled_join(checkpoint(_keyed(probes)), linked, ["scope_key", "src_id"])
+        return _reaching_score(met.where(_plausible(True, _LIES_IN_SCOPE)))
 
-def _outside(crowded: DataFrame | None, rows: DataFrame) -> DataFrame:
-    return rows if crowded is None else rows.join(crowded, "scope_key", "left_anti")
+
+def _outside(crowded: DataFrame | None, rows: DataFrame, applies: str = "true") -> DataFrame:
+    """The rows that are not left to the search of ``crowded`` scopes."""
+    if crowded is None:
+        return rows
+    return rows.join(crowded.toDF("crowded_key"), F.expr(f"scope_key = crowded_key AND {applies}"), "left_anti")
 
 
 def _keyed(probes: DataFrame) -> DataFrame:
@@ -188,37 +232,63 @@ def _reaching_score(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("match_score", name_similarity("src_name", "name")).where("match_score >= min_score")
 
 
+def _length_band(size: str) -> str:
+    return f"floor(log({LENGTH_STEP}D, greatest({size}, 1)))"
+
+
 def _search_keys(questions: DataFrame, scored: bool) -> DataFrame:
-    """Give each question its substrings, one of which every answer must contain."""
-    keys = f"array(IF(exact, needle, left(needle, {LONGEST_KEY})))"
+    """Give each question its keys: substrings, one of which every answer must contain, or else length bands.
+
+    ``earlier`` lists the substrings before a key's own, so that an answer is taken under one key only.
+    """
+    texts, bands = f"array(IF(exact, needle, left(needle, {LONGEST_KEY})))", "CAST(NULL AS array<bigint>)"
     if scored:
         pieces = piece_count("src_size", "min_score")
         start, end = (f"CAST(bigint(src_size) * {edge} DIV {pieces} AS int)" for edge in ("(piece - 1)", "piece"))
         key = f"left({fold(f'substr(src_name, {start} + 1, {end} - {start})')}, {LONGEST_KEY})"
         sharper = f"NOT exact AND src_size DIV {pieces} >= greatest({SHORTEST_PIECE}, length(needle))"
-        keys = f"IF({sharper}, array_distinct(transform(sequence(1, {pieces}), piece -> {key})), {keys})"
-    return questions.selectExpr("*", f"explode({keys}) AS text").selectExpr(
-        "* EXCEPT (text)",
-        f"IF(exact, {_WHOLE_NAME}, length(text)) AS key_length",
-        "xxhash64(scope_key, exact, text) AS key",
+        texts = f"IF({sharper}, array_distinct(transform(sequence(1, {pieces}), piece -> {key})), {texts})"
+        # A score is at most 2 * shorter / (shorter + longer), which bounds the ratio of the two lengths.
+        ratio = "least(2 / min_score - 1 + 1e-9, 4e9)"
+        reachable = f"sequence({_length_band(f'src_size / {ratio}')}, {_length_band(f'src_size * {ratio}')})"
+        bands = f"IF(texts = array('') AND NOT exact AND min_score > 0, {reachable}, NULL)"
+    return (
+        questions.selectExpr("*", f"{texts} AS texts")
+        .selectExpr("*", "posexplode(texts) AS (at, text)")
+        .selectExpr("*", f"explode_outer({bands}) AS band")
+        .selectExpr(
+            "* EXCEPT (texts, at)",
+            "slice(texts, 1, at) AS earlier",
+            f"IF(exact, {_WHOLE_NAME}, IF(band IS NULL, length(text), {_LENGTH_BAND})) AS key_length",
+        )
+        .selectExpr("* EXCEPT (text, band)", "xxhash64(scope_key, key_length, coalesce(string(band), text)) AS key")
     )
 
 
 def _offered_keys(names: DataFrame, questions: Sized) -> DataFrame:
-    """Repeat each name for those of its substrings that a question in its scope is keyed by."""
+    """Repeat each name for those of its distinct keys that a question in its scope has too."""
     lengths = splittable(questions.frame.select("scope_key", "key_length").distinct())
-    exact = f"key_length = {_WHOLE_NAME}"
-    key = f"xxhash64(scope_key, {exact}, IF({exact}, folded, substr(folded, at, key_length))) AS key"
+    substrings = "transform(sequence(1, length(folded) - key_length + 1), at -> substr(folded, at, key_length))"
+    texts = f"""CASE key_length WHEN {_WHOLE_NAME} THEN array(folded)
+        WHEN {_LENGTH_BAND} THEN array(string({_length_band("size")})) ELSE array_distinct({substrings}) END"""
     return (
         spread(names, "scope_key", "name")
         .join(lengths, "scope_key")
         .where("key_length <= length(folded)")
-        .selectExpr("*", "explode(sequence(1, IF(key_length > 0, length(folded) - key_length + 1, 1))) AS at")
-        .selectExpr("name", "folded", *PROFILE, key)
+        .selectExpr("*", f"explode({texts}) AS text")
+        .selectExpr("* EXCEPT (scope_key, key_length, text)", "xxhash64(scope_key, key_length, text) AS key")
         .join(questions.keys("key"), "key", "left_semi")
     )
 
 
+def _answers(questions: Sized, names: DataFrame, scored: bool) -> DataFrame:
+    """Each keyed question with each distinct name that answers it, once."""
+    met = tiled_join(questions.frame, checkpoint(_offered_keys(names, questions)), ["key"])
+    plausible = met.where(_plausible(scored))
+    answers = _reaching_score(plausible) if scored else plausible
+    return answers.where("NOT exists(earlier, text -> contains(folded, text))")
+
+
 def _search_crowded(probes: DataFrame, members: DataFrame, scored: bool) -> DataFrame:
     """Answer each distinct question over the distinct names, then expand to probes and assets."""
     question = [*_QUESTION, *(_LIKENESS if scored else [])]
@@ -226,11 +296,28 @@ def _search_crowded(probes: DataFrame, members: DataFrame, scored: bool) -> Data
     (questions, asked), (names, held) = concurrently(
         probes.sparkSession,
         lambda: measured(_search_keys(probes.groupBy(*question).count(), scored), copies=most),
-        lambda: observed(members.groupBy("scope_key", "name", "folded", *PROFILE).count(), copies=most),
+        lambda: observed(members.groupBy(*_NAME).count(), copies=most),
     )
-    met = tiled_join(questions.frame, checkpoint(_offered_keys(names, questions)), ["key"])
-    plausible = distinct_rows(met.where(_plausible(scored)).select(*question, "name"))
-    answers = checkpoint(_reaching_score(plausible) if scored else plausible)
+    answers = _answers(questions, names.drop("count"), scored)
+    answers = checkpoint(answers.select(*question, "name", *(["match_score"] if scored else [])))
     if max(asked["copies"], held["copies"]) <= FEW_ROWS:
-        return probes.join(answers, question).join(members, ["scope_key", "name"])
-    return tiled_join(checkpoint(tiled_join(probes, answers, question)), members, ["scope_key", "name"])
+        found = probes.join(answers, question).join(members, ["scope_key", "name"])
+    else:
+        found = tiled_join(checkpoint(tiled_join(probes, answers, question)), members, ["scope_key", "name"])
+    return found.where(_LIES_IN_SCOPE)
+
+
+def _reduce_crowded(probes: DataFrame, members: DataFrame, reduction: Reduction) -> DataFrame:
+    """Merge the assets of each name beforehand, and the answers to each question as they leave the scorer."""
+    question, name = [*_QUESTION, *_LIKENESS, "scope_start"], [*_NAME, "name_scope"]
+    scopes = lookup(probes.select("scope_key", "scope_start").distinct())
+    assets = members.join(scopes, "scope_key").where(_LIES_IN_SCOPE).withColumnRenamed("scope_start", "name_scope")
+    names = (
+        reduction.merge(reduction.start(assets, *name, "0D AS match_score"), name)
+        .groupBy(*name)
+        .agg(F.expr(f"sort_array(collect_set(struct({', '.join(reduction.columns)}))) AS kept"))
+    )
+    questions = sized(_search_keys(probes.select(*question).distinct(), scored=True))
+    answers = _answers(questions, names, scored=True).where("scope_start = name_scope")
+    merged = reduction.merge(answers.selectExpr(*question, "match_score", "inline(kept)"), question)
+    return probes.join(checkpoint(merged), question)

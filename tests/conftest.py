@@ -19,6 +19,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -62,3 +64,17 @@ def stop_at_commit(monkeypatch):
         monkeypatch.setattr(Folder, "create", stopping)
 
     return arrange
+
+
+@pytest.fixture
+def saved_rows(spark, monkeypatch):
+    """Call to get the number of rows in the largest intermediate result that was saved so far."""
+    frame_type, saved = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recording(frame):
+        saved.append(result := checkpoint(frame))
+        return result
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    return lambda: max(frame.count() for frame in saved)

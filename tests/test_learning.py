@@ -7,6 +7,7 @@ import pytest
 
 from lineweave.learning.acceptance import score_matches, train_acceptance_model
 from lineweave.learning.conventions import induce_rules, write_rule_file
+from lineweave.learning.recommendation import recommend_sources
 from lineweave.queries.inputs import Inputs
 from lineweave.queries.learning import HOLDOUT_FROM, missing_link_recommendation
 from tests.brute_force import Expected, files
@@ -65,11 +66,38 @@ def test_recommendations_find_hidden_sources(spark, sample):
     assert mean(any((row[2], target) in hidden for row in suggested[target]) for target in asked) > 0.75
 
 
+def test_a_source_is_found_among_hundreds_of_like_named_datasets(spark):
+    systems = [f"σύστημα{n}" for n in range(400)]
+    places = [place for system in systems for place in (f"{system}/raw/orders", f"dw/{system}/stage/stg_orders")]
+    assets = [("dataset", place, place.rpartition("/")[2], place) for place in places]
+    assets += [("dataset", places[-2], "zz_renamed", "zz/moved/zz_renamed")]
+    links = list(zip(places[::2], places[1::2]))
+    suggested = recommend_sources(
+        frame(spark, "src_id string, tgt_id string", links[:100]),
+        frame(spark, "kind string, reference_id string, name string, path string", assets),
+    )
+    firsts = suggested.where("suggestion_rank = 1 AND startswith(tgt_id, 'dw/')")
+    assert_rows(firsts.select("src_id", "tgt_id"), links[100:])
+
+
+def test_induction_counts_an_open_pattern_without_saving_its_pairs(spark, monkeypatch, saved_rows):
+    monkeypatch.setattr("lineweave.operators.name_index.CROWDED_SCOPE", 100)
+    links = [(f"app/sales_orders_{n}", f"dw/stg_sales_orders_{n}") for n in range(200)]
+    assets = [("dataset", place, place.partition("/")[2], place) for link in links for place in link]
+    rules = induce_rules(
+        frame(spark, "catalog_links", [("scanner", *link, DATASET_FLOW) for link in links]),
+        frame(spark, "kind string, reference_id string, name string, path string", assets),
+        RUN_TIME,
+    )
+    assert_rows(rules.select("tgt_dataset", "reproduced_links", "further_links"), [("stg_{name}", 200, 0)])
+    assert saved_rows() <= 11 * len(links)
+
+
 def test_induced_rule_file_reproduces_stored_lineage(spark, sample, tmp_path):
     data = Inputs(spark, sample.folder)
     store = write_rule_file(induce_rules(data["catalog_links"], data.assets(), RUN_TIME), str(tmp_path))
-    parts = Path(store.location("rule_file").removeprefix("file:")).glob("*.csv")
-    rules = [row for part in parts for row in files.rule_rows({"file_id": part.name, "content": part.read_text()})]
+    parts = Path(store.location("rule_file").removeprefix("file:")).glob("part-*/Induced.csv")
+    rules = [row for part in parts for row in files.rule_rows({"file_id": part, "content": part.read_text()})]
     run = Inference(rules, sample.run.assets, [])
     found, stored = {(pair.src.id, pair.tgt.id) for pair in run.dataset_pairs}, sample.flows(DATASET_FLOW)
     assert len(rules) < len(stored) / 5
