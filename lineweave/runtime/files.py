@@ -28,6 +28,10 @@ class Folder:
         """Whether the folder itself, or the named entry in it, is there."""
         return self._system.exists(self._path_type(self._path, name))
 
+    def size(self, name: str) -> int:
+        """The bytes in all files of the named entry."""
+        return self._system.getContentSummary(self._path_type(self._path, name)).getLength()
+
     def read(self, name: str) -> str:
         """The text of a small file."""
         stream = self._system.open(self._path_type(self._path, name))

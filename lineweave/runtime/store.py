@@ -12,20 +12,22 @@ import copy
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lineweave.runtime.checkpoints import Sized, sized
+from lineweave.runtime.checkpoints import Sized, observed, sized
 from lineweave.runtime.files import Folder
 from lineweave.runtime.parallel import distinct_rows, splittable, union_all
 
-# A table with this many parts is folded into one before it takes the next change.
+# A table, or a bucket of one, with this many parts has them folded when it takes the next change.
 MAX_UPSERT_PARTS = 16
 MAX_APPEND_PARTS = 1024
+FOLD_RATIO = 4
 
 _KEY = ["key_hash", "row_key"]
 
@@ -34,9 +36,13 @@ def _commit_file(version: int) -> str:
     return f"_commits/{version:08d}.json"
 
 
-def _read(spark: SparkSession, root: str, table: dict) -> DataFrame:
+def _bucket_of(part: str) -> int:
+    return int(part.rpartition("=")[2])
+
+
+def _read(spark: SparkSession, root: str, table: dict, buckets: Collection[int] | None = None) -> DataFrame:
     reader = spark.read.schema(StructType.fromJson(table["schema"]))
-    paths = [f"{root}/{part}" for part in table["parts"]]
+    paths = [f"{root}/{part}" for part in table["parts"] if buckets is None or _bucket_of(part) in buckets]
     if not table["keys"] or len(paths) == 1:
         return reader.parquet(*paths)
     return _overlay([reader.parquet(path) for path in paths], table["keys"])
@@ -79,9 +85,9 @@ class Store:
         """Whether a table of that name has been committed."""
         return table in self._state["tables"]
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table."""
-        return _read(self.spark, self.root, self._state["tables"][table])
+    def read(self, table: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows of a table, or of some ``buckets`` of one that is kept in buckets."""
+        return _read(self.spark, self.root, self._state["tables"][table], buckets)
 
     def touched(self, table: str, rows: Sized, keys: Sequence[str]) -> DataFrame:
         """The stored rows that have the ``keys`` of one of ``rows``. For a small change that is a mere scan."""
@@ -89,13 +95,13 @@ class Store:
         likely = _with_key(self.read(table), keys, "*").join(hashes, "key_hash", "left_semi")
         return likely.join(splittable(_with_key(rows.frame, keys).distinct()), _KEY, "left_semi").drop(*_KEY)
 
-    def unseen(self, table: str, rows: DataFrame) -> DataFrame:
-        """The distinct ``rows`` that the table does not hold yet, compared on their own columns."""
+    def unseen(self, table: str, rows: DataFrame, buckets: Collection[int]) -> DataFrame:
+        """The distinct ``rows`` that the given buckets of a table do not hold yet, compared on their own columns."""
         if not self.has(table):
             return distinct_rows(rows)
         arrived = sized(rows.selectExpr("struct(*) AS whole", "false AS is_stored"))
         likely = (
-            self.read(table)
+            self.read(table, buckets)
             .selectExpr(f"struct({', '.join(rows.columns)}) AS whole", "true AS is_stored")
             .join(arrived.keys("xxhash64(whole) AS key_hash"), F.expr("xxhash64(whole) = key_hash"), "left_semi")
         )
@@ -153,14 +159,30 @@ class Commit:
             self.replace(table, self.read(table))
         return self._write(table, rows, self._parts(table), [])
 
+    def append_to_buckets(self, table: str, rows: DataFrame, bucket: str) -> DataFrame:
+        """:meth:`append` for a table that is kept in numbered buckets, which can be read apart.
+
+        ``bucket`` is SQL for a row's number. There should be no more buckets than a folder can list.
+        """
+        parts = self._parts(table)
+        if full := {number for number, count in Counter(map(_bucket_of, parts)).items() if count >= MAX_APPEND_PARTS}:
+            others = [part for part in parts if _bucket_of(part) not in full]
+            self._write_buckets(table, self.store.read(table, full), others, bucket)
+        return self._write_buckets(table, rows, self._parts(table), bucket)
+
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Let ``rows`` take the place of all stored rows with the same ``keys``; nulls are equal.
 
-        Only the change is written; reading lays it over the earlier parts.
+        Only the change is written; reading lays it over the earlier parts. Folding spares the early
+        parts that are over ``FOLD_RATIO`` times as large as all later ones, so its cost follows the changes too.
         """
         parts = self._parts(table)
         if len(parts) >= MAX_UPSERT_PARTS:
-            rows, parts = _overlay([self.read(table), rows], keys), []
+            sizes = list(map(Folder(self.store.spark, self.store.root).size, parts))
+            worth_folding = (at for at, size in enumerate(sizes) if size <= FOLD_RATIO * sum(sizes[at + 1 :]))
+            spared = next(worth_folding, len(parts) - 1)
+            later = _read(self.store.spark, self.store.root, self._state["tables"][table] | {"parts": parts[spared:]})
+            rows, parts = _overlay([later, rows], keys), parts[:spared]
         self._write(table, rows, parts, list(keys))
 
     def read(self, table: str) -> DataFrame:
@@ -176,3 +198,14 @@ class Commit:
         rows.write.parquet(path)
         self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "parts": [*parts, part], "keys": keys}
         return self.store.spark.read.schema(rows.schema).parquet(path)
+
+    def _write_buckets(self, table: str, rows: DataFrame, parts: list[str], bucket: str) -> DataFrame:
+        folder = f"{self._run}/{table}-{len(parts)}"
+        _, found = observed(
+            rows.selectExpr("*", f"{bucket} AS bucket").hint("rebalance", "bucket"),
+            lambda frame: frame.write.parquet(f"{self.store.root}/{folder}", partitionBy="bucket"),
+            buckets="collect_set(bucket)",
+        )
+        added = [f"{folder}/bucket={number}" for number in found["buckets"]]
+        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "parts": parts + added, "keys": []}
+        return _read(self.store.spark, self.store.root, self._state["tables"][table] | {"parts": added})

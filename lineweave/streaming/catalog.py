@@ -1,7 +1,7 @@
 """Streams that maintain the catalog itself.
 
 Scanners redeliver hits and report them arbitrarily late, and every late hit must still count. So
-these streams set no watermark; run them with the RocksDB state store when the state is large.
+these streams set no watermark, and keep their state on disk.
 """
 
 from __future__ import annotations

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +15,17 @@ from lineweave.runtime.parallel import task_count
 from lineweave.runtime.store import Commit, Store
 from lineweave.sources.tables import Tables
 
+# State that never expires belongs in RocksDB, not on the executors' heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_settings_lock = threading.Lock()
+
 
 def landing_stream(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with a declared schema."""
@@ -33,6 +46,20 @@ def replay(tables: Tables, name: str, batches: int = 3) -> DataFrame:
     return landing_stream(spark, folder, table.schema, max(math.ceil(file_count / batches), 1))
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give streams that start in this block the ``STATE_SETTINGS`` that the session does not set itself."""
+    with _settings_lock:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def run_stream(
     stream: DataFrame, output: str, apply: Callable[[Commit, DataFrame], None], every: str | None = None
 ) -> Store:
@@ -53,5 +80,7 @@ def run_stream(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/_stream")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.foreachBatch(apply_once).start().awaitTermination()
+    with _state_on_disk(store.spark):
+        query = writer.foreachBatch(apply_once).start()
+    query.awaitTermination()
     return store
