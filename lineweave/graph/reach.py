@@ -1,16 +1,14 @@
-"""What lies upstream and downstream: impact, root sources, strongest paths and load order."""
+"""What lies upstream and downstream: root sources, distances, strongest paths and load order."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineweave.graph.traversal import Graph, Jumps, traverse
+from lineweave.graph.traversal import ORIGINS, Graph, Jumps, traverse
 from lineweave.runtime.checkpoints import observed
 from lineweave.runtime.parallel import union_all
 
-_ORIGINS = "explode(filter(sequence(block * 64, block * 64 + 63), one -> bit_get(bits, int(one % 64)) = 1)) AS origin"
-
 
 def _reach(graph: Graph, origins: DataFrame) -> DataFrame:
     """Breadth-first search from many origins at once.
@@ -43,34 +41,28 @@ def _reach(graph: Graph, origins: DataFrame) -> DataFrame:
     return union_all(discovered)
 
 
-def downstream_impact(links: DataFrame) -> DataFrame:
-    """For each node: its direct targets, all other nodes it reaches, and the distance to the farthest."""
-    graph = Graph.of(links)
-    totals = {"direct_targets": "sum", "downstream_count": "sum", "max_hops": "max"}
-    combined = [F.expr(f"{how}({column}) AS {column}") for column, how in totals.items()]
-    impact = (
-        _reach(graph, graph.nodes.frame)
-        .selectExpr(
-            "block", "bits", "IF(hops = 1, 1L, 0L) AS direct_targets", "1L AS downstream_count", "hops AS max_hops"
-        )
-        .groupBy("block", "bits")
-        .agg(*combined)
-        .selectExpr(_ORIGINS, *totals)
-        .groupBy(F.expr("origin AS node"))
-        .agg(*combined)
-    )
-    return graph.nodes.frame.join(impact, "node", "left").selectExpr("id AS dataset_id", *totals).fillna(0)
-
-
 def root_sources(links: DataFrame) -> DataFrame:
     """Each node with every root, a node without sources, that reaches it, and the shortest distance."""
     graph = Graph.of(links)
     ends = graph.edges.frame.selectExpr("stack(2, src, false, tgt, true) AS (node, fed)")
     roots = ends.groupBy("node").agg(F.expr("any(fed) AS fed")).where("NOT fed")
-    pairs = _reach(graph, roots).selectExpr("node", "hops", _ORIGINS)
+    pairs = _reach(graph, roots).selectExpr("node", "hops", ORIGINS)
     return graph.named(pairs, element_id="node", root_id="origin").select("element_id", "root_id", "hops")
 
 
+def _shorten(state: DataFrame, jumps: Jumps, depth: int) -> tuple[DataFrame, bool]:
+    moved = jumps.step(state.where(f"hops > {depth - jumps.length}")).selectExpr("tgt", f"hops + {jumps.length}")
+    state, found = observed(
+        state.union(moved).groupBy("node").agg(F.expr("min(hops) AS hops")), farthest="coalesce(max(hops), 0)"
+    )
+    return state, found["farthest"] < depth + jumps.length
+
+
+def distances(graph: Graph, is_start: str) -> DataFrame:
+    """The fewest ``hops`` to each ``node`` that can be reached from one whose ``id`` meets ``is_start``."""
+    return traverse(graph.nodes.frame.where(is_start).selectExpr("node", "0 AS hops"), graph.edges, _shorten)[0]
+
+
 def _extend_paths(state: DataFrame, jumps: Jumps, depth: int) -> tuple[DataFrame, bool]:
     frontier = state.where(f"walked > {depth - jumps.length}").withColumnRenamed("strength", "so_far")
     moved = jumps.step(frontier).selectExpr(

@@ -15,26 +15,28 @@ from lineweave.runtime.skew import tiled_join
 # A table of jumps may be this many times as large as the edges, plus a flat allowance.
 JUMP_GROWTH = 8
 JUMP_ALLOWANCE = 100_000
+# One row for each node that has its bit set in ``bits``, out of a ``block`` of 64 consecutive numbers.
+ORIGINS = "explode(filter(sequence(block * 64, block * 64 + 63), one -> bit_get(bits, int(one % 64)) = 1)) AS origin"
 
 
 @dataclass(frozen=True)
 class Graph:
     """``nodes`` (``node``, ``id``) and ``edges`` (``src``, ``tgt``), so that passes shuffle 8-byte keys.
 
-    Numbers follow the hash of the id, which gives label propagation the random order it needs.
+    Numbers follow the hash of the id, which gives label propagation the random order it needs. Numbered
+    ``by_id`` instead, the assets of one system are neighbours and mostly reach the same things.
     """
 
     nodes: Sized
     edges: Sized
 
     @classmethod
-    def of(cls, links: DataFrame) -> Graph:
+    def of(cls, links: DataFrame, by_id: bool = False) -> Graph:
         """Number distinct ``src_id``, ``tgt_id`` rows; further columns stay on the edges."""
         links = checkpoint(links)
         ids = links.selectExpr("explode(array(src_id, tgt_id)) AS id").distinct()
-        nodes = sized(
-            ids.sortWithinPartitions(F.xxhash64("id")).selectExpr("monotonically_increasing_id() AS node", "id")
-        )
+        ordered = ids.orderBy("id") if by_id else ids.sortWithinPartitions(F.xxhash64("id"))
+        nodes = sized(ordered.selectExpr("monotonically_increasing_id() AS node", "id"))
         for end in ("src", "tgt"):
             links = links.join(nodes.select(f"node AS {end}", f"id AS {end}_id").joinable, f"{end}_id")
         return cls(nodes, sized(links.drop("src_id", "tgt_id"), written))

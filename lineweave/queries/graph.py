@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineweave.graph import groups, rank, reach
+from lineweave.graph import groups, impact, rank, reach
 from lineweave.model import DATASET_FLOW, ELEMENT_FLOW
 from lineweave.operators.links import flows
 from lineweave.queries.inputs import Inputs
@@ -18,7 +18,7 @@ def _stored(spark: SparkSession, sf_dir: str, association: str) -> DataFrame:
 
 def downstream_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many datasets depend on each dataset, directly or through any chain of links."""
-    return reach.downstream_impact(_stored(spark, sf_dir, DATASET_FLOW))
+    return impact.downstream_impact(_stored(spark, sf_dir, DATASET_FLOW))
 
 
 def element_root_sources(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pytest
 
-from lineweave.graph import groups, rank, reach
+from lineweave.graph import groups, impact, rank, reach
 from lineweave.model import DATASET_FLOW
 from tests.brute_force import graphs
 from tests.builders import frame
@@ -22,7 +22,7 @@ DEEP = {
 }
 HUB = {*((f"in{n}", "hub") for n in range(70)), *(("hub", f"out{n}") for n in range(70)), ("out0", "in0")}
 ALGORITHMS = {
-    "impact": (reach.downstream_impact, graphs.impact),
+    "impact": (impact.downstream_impact, graphs.impact),
     "roots": (reach.root_sources, graphs.root_sources),
     "levels": (reach.load_levels, graphs.load_levels),
     "components": (groups.components, graphs.components),
@@ -47,6 +47,15 @@ def test_hub_too_dense_for_longer_strides(spark, large_scale, name):
     assert_rows(algorithm(frame(spark, "src_id string, tgt_id string", HUB)), brute_force(HUB))
 
 
+def test_impact_keeps_far_less_than_a_row_per_connected_pair(spark, saved_rows):
+    ring = frame(spark, "src_id string, tgt_id string", pairwise(str(step % 2000) for step in range(2001)))
+    assert_rows(impact.downstream_impact(ring), [(str(node), 1, 1999, 1999) for node in range(2000)])
+    spokes = [link for n in range(2000) for link in ((f"in{n}", "hub"), ("hub", f"out{n}"))]
+    found = impact.downstream_impact(frame(spark, "src_id string, tgt_id string", spokes)).drop("dataset_id")
+    assert_rows(found, [(2000, 2000, 1), *[(1, 2001, 2), (0, 0, 0)] * 2000])
+    assert saved_rows() < 2000**2 / 50
+
+
 def test_the_strongest_path_may_be_far_longer_than_the_shortest(spark):
     scores = {edge: dice.choice([0.5, 0.75, 1.0]) for edge in sorted(DEEP)} | {("chain3", "chain40"): 0.0}
     links = frame(spark, "src_id string, tgt_id string, strength double", [(*edge, s) for edge, s in scores.items()])
