@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineweave.operators.lineage import ASSOCIATION, Lineage, with_nodes
 from lineweave.operators.metamodel import Metamodel
 
 
@@ -44,3 +45,24 @@ def model_conformance(labelled_nodes: DataFrame, metamodel: Metamodel, templates
             "answers_to IS NOT NULL AND unlabelled_nodes = 0 AS importable",
         )
     )
+
+
+def false_flows(lineage: Lineage) -> DataFrame:
+    """ETL nodes through which the catalog would show flows that no rule routed there.
+
+    Every source of a node seems to feed every target of it. Those combinations are counted, never listed.
+    """
+    return (
+        with_nodes(lineage.routed().where("is_etl"), lineage.prefixes)
+        .groupBy(F.expr("via_id AS node_id"), F.expr(f"{ASSOCIATION} AS association"))
+        .agg(
+            F.expr("count(DISTINCT src_id) AS source_count"),
+            F.expr("count(DISTINCT tgt_id) AS target_count"),
+            F.expr("count(DISTINCT src_id, tgt_id) AS matched_flows"),
+            F.expr("min(rule_id) AS first_rule_id"),
+        )
+        .selectExpr(
+            "* EXCEPT (first_rule_id)", "source_count * target_count - matched_flows AS false_flows", "first_rule_id"
+        )
+        .where("false_flows > 0")
+    )

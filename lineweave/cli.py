@@ -10,11 +10,12 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from lineweave.operators.metamodel import Metamodel
-from lineweave.plans import lineage, publishing, workspaces
+from lineweave.plans import bundle_review, lineage, publishing, workspaces
 from lineweave.plans.lineage import Catalog, ImportModel, Options
 from lineweave.plans.refresh import LineageRefresher
 from lineweave.runtime.session import build_session
 from lineweave.runtime.store import Store
+from lineweave.sources.workbooks import ExportLayout
 
 TABLE_JOBS = {
     "lineage": "infer all lineage and write the import files as CSV",
@@ -30,6 +31,15 @@ FOLDER_JOBS = {
     "workbooks": "infer lineage from the newest export of each workspace",
     "extracts": "infer lineage from the saved searches of each workspace",
 }
+BUNDLE_JOBS = {
+    "diff": "compare each resource's newest bundle with that of the run before",
+    "import": "load the newest bundles into node and link tables",
+}
+
+
+def _renaming(text: str) -> tuple[str, str]:
+    key, name = text.split("=", 1)
+    return key, name
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -47,14 +57,28 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--run-time", type=datetime.fromisoformat, help="time to stamp the run with (default: now)")
         job.add_argument("--raw-tokens", action="store_true", help="put names into target patterns unescaped")
         job.add_argument("--strict-attributes", action="store_true", help="set only attributes that templates have")
+    workbooks = jobs.choices["workbooks"]
+    for flag, example in (("--sheet", "dataset=Tables"), ("--column", "path=Place or dataset.path=Place")):
+        workbooks.add_argument(flag, type=_renaming, action="append", default=[], help=f"another name, as in {example}")
+    workbooks.add_argument("--newest-sound", action="store_true", help="fall back to the newest export that fits")
+    for name, summary in BUNDLE_JOBS.items():
+        job = jobs.add_parser(name, help=summary, description=summary)
+        job.add_argument("--bundles", required=True, help="folder with <workspace>/links and <workspace>/resources")
+        job.add_argument("--output", required=True, help="folder to commit the results to")
     return parser
 
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> Store:
+    if given.job in BUNDLE_JOBS:
+        run = bundle_review.diff_bundle_folders if given.job == "diff" else bundle_review.import_bundle_folders
+        return run(spark, given.bundles, given.output)
     options = Options(given.run_time or datetime.now(timezone.utc), given.raw_tokens, given.strict_attributes)
     if given.job in FOLDER_JOBS:
-        run = workspaces.run_workbook_folders if given.job == "workbooks" else workspaces.run_extract_folders
-        return run(spark, given.catalog, given.rules, given.templates, given.output, options)
+        folders = (given.catalog, given.rules, given.templates, given.output)
+        if given.job == "extracts":
+            return workspaces.run_extract_folders(spark, *folders, options)
+        layout = ExportLayout(dict(given.sheet), dict(given.column))
+        return workspaces.run_workbook_folders(spark, *folders, options, layout, given.newest_sound)
 
     def table(name: str):
         return spark.read.parquet(f"{given.tables}/{name}.parquet")

@@ -64,8 +64,8 @@ def rejected_pairs(routed: DataFrame) -> DataFrame:
     return problems(routed.where("rejected"), "ETL pair", "rule_id", "'fewer ETL path types than segments'", detail)
 
 
-def hops(routed: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The edges of each routed pair, before repeats are removed. Both hops carry the pair's score."""
+def with_nodes(routed: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The routed pairs that are not rejected, with the ``via_id``, ``via_path`` and ``via_name`` of their ETL node."""
     place = "concat(node_parent, '/', node_name)"
     node = {
         "id": f"concat(prefix, '://', {slug(place)}, '~', node_class)",
@@ -76,13 +76,21 @@ def hops(routed: DataFrame, prefixes: DataFrame) -> DataFrame:
         routed.where("NOT rejected")
         .join(prefixes, ["workspace", "etl_resource"])
         .selectExpr("*", *(f"IF(is_etl, {value}, NULL) AS via_{part}" for part, value in node.items()))
+    )
+
+
+def hops(routed: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The edges of each routed pair, before repeats are removed. Both hops carry the pair's score."""
+    parts = ("id", "path", "name")
+    return (
+        with_nodes(routed, prefixes)
         .selectExpr("*", "explode(IF(is_etl, array('in', 'out'), array('direct'))) AS hop")
         .selectExpr(
             "rule_id",
             *RUN,
             "lineage_name",
-            *(f"IF(hop = 'out', via_{part}, src_{part}) AS src_{part}" for part in node),
-            *(f"IF(hop = 'in', via_{part}, tgt_{part}) AS tgt_{part}" for part in node),
+            *(f"IF(hop = 'out', via_{part}, src_{part}) AS src_{part}" for part in parts),
+            *(f"IF(hop = 'in', via_{part}, tgt_{part}) AS tgt_{part}" for part in parts),
             f"{ASSOCIATION} AS association",
             "match_score",
         )

@@ -6,10 +6,12 @@ Each rule file is a run of its own and sees only its workspace's catalog. All ru
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineweave.model import problems
 from lineweave.operators.catalog import conform_assets
 from lineweave.operators.resources import missing_etl_resources
 from lineweave.plans.lineage import Catalog, ImportModel, Options, store_bundles, store_lineage
@@ -17,12 +19,12 @@ from lineweave.plans.reporting import report
 from lineweave.runtime.checkpoints import checkpoint, lookup
 from lineweave.runtime.parallel import concurrently
 from lineweave.runtime.skew import numbered
-from lineweave.runtime.store import Store
+from lineweave.runtime.store import Commit, Store
 from lineweave.sources.folders import file_tree, workspace_files
 from lineweave.sources.model_files import ModelDocuments, TemplateFiles
 from lineweave.sources.rule_files import RuleFiles
 from lineweave.sources.search_pages import ASSETS_FILE, HIT_KEYS, RESOURCES_FILE, SearchExtracts
-from lineweave.sources.workbooks import ExportLayout, Exports
+from lineweave.sources.workbooks import ExportLayout, Exports, latest_exports
 
 
 def _import_model(model_files: DataFrame) -> tuple[ImportModel, DataFrame]:
@@ -35,14 +37,21 @@ def _rules(rule_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checkpoint(parsed.rules()), parsed.quarantine
 
 
-def _export_catalog(export_files: DataFrame, layout: ExportLayout | None) -> tuple[Catalog, DataFrame]:
-    exports = Exports.latest(export_files, layout)
-    rows = exports.sound_rows()
+def _export_catalog(
+    commit: Commit, export_files: DataFrame, layout: ExportLayout | None, newest_sound: bool
+) -> tuple[Catalog, DataFrame]:
+    exports = Exports(export_files, layout) if newest_sound else Exports.latest(export_files, layout)
+    rows, rejected = exports.sound_rows(), exports.quarantine
+    if newest_sound:
+        chosen = commit.replace("exports", latest_exports(exports.conformance.where("status = 'ok'")))
+        rows = rows.join(lookup(chosen.select("file_id")), "file_id", "left_semi")
+        unserved = export_files.select("workspace").distinct().join(chosen, "workspace", "left_anti")
+        rejected = rejected.union(problems(unserved, "workspace", "workspace", "'no export fits the layout'"))
     resources = rows.where("kind = 'resource'").selectExpr(
         "workspace", "struct(member_no, row_no) AS hit_id", "name", "reference_id AS external_id"
     )
     assets = conform_assets(rows.where("kind = 'dataset'"), rows.where("kind = 'element'"))
-    return Catalog(assets, resources), exports.quarantine
+    return Catalog(assets, resources), rejected
 
 
 def _extract_catalog(extract_files: DataFrame) -> tuple[Catalog, DataFrame]:
@@ -58,16 +67,18 @@ def _extract_catalog(extract_files: DataFrame) -> tuple[Catalog, DataFrame]:
 
 
 def _run(
-    load_catalog: Callable[[], tuple[Catalog, DataFrame]],
+    load_catalog: Callable[[Commit], tuple[Catalog, DataFrame]],
     rule_files: DataFrame,
     model_files: DataFrame,
     output: str,
     options: Options,
 ) -> Store:
     store = Store(rule_files.sparkSession, output)
-    loaded = concurrently(store.spark, load_catalog, lambda: _rules(rule_files), lambda: _import_model(model_files))
-    (catalog, rules, model), rejected_files = zip(*loaded)
     with store.commit() as commit:
+        loaded = concurrently(
+            store.spark, lambda: load_catalog(commit), lambda: _rules(rule_files), lambda: _import_model(model_files)
+        )
+        (catalog, rules, model), rejected_files = zip(*loaded)
         lineage, _ = concurrently(
             store.spark,
             lambda: catalog.lineage(rules, options),
@@ -84,25 +95,38 @@ def run_workbook_lineage(
     output: str,
     options: Options,
     layout: ExportLayout | None = None,
+    newest_sound: bool = False,
 ) -> Store:
-    """Infer lineage from each workspace's newest export. If that is unsound, no older one stands in."""
-    return _run(lambda: _export_catalog(export_files, layout), rule_files, model_files, output, options)
+    """Infer lineage from each workspace's newest export, whose sheets and columns are named as in ``layout``.
+
+    If that export is unsound, no older one stands in, unless ``newest_sound`` asks for the newest
+    that fits the layout. The table ``exports`` then tells which one each workspace got.
+    """
+    load = partial(_export_catalog, export_files=export_files, layout=layout, newest_sound=newest_sound)
+    return _run(load, rule_files, model_files, output, options)
 
 
 def run_extract_lineage(
     extract_files: DataFrame, rule_files: DataFrame, model_files: DataFrame, output: str, options: Options
 ) -> Store:
     """Infer lineage from all saved resource and asset searches of each workspace."""
-    return _run(lambda: _extract_catalog(extract_files), rule_files, model_files, output, options)
+    return _run(lambda _: _extract_catalog(extract_files), rule_files, model_files, output, options)
 
 
 def run_workbook_folders(
-    spark: SparkSession, exports: str, rules: str, templates: str | None, output: str, options: Options
+    spark: SparkSession,
+    exports: str,
+    rules: str,
+    templates: str | None,
+    output: str,
+    options: Options,
+    layout: ExportLayout | None = None,
+    newest_sound: bool = False,
 ) -> Store:
     """:func:`run_workbook_lineage` on folders; ``exports`` and ``rules`` have a sub-folder per workspace."""
     rule_files = workspace_files(spark, rules, "*.csv", text=True)
     return run_workbook_lineage(
-        workspace_files(spark, exports), rule_files, file_tree(spark, templates), output, options
+        workspace_files(spark, exports), rule_files, file_tree(spark, templates), output, options, layout, newest_sound
     )
 
 

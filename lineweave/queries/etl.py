@@ -108,3 +108,9 @@ def rejected_etl_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def idle_attribute_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attribute columns that are filled in but fit none of the nodes that their rule makes."""
     return rule_mistakes.idle_attribute_rules(_routed(Inputs(spark, sf_dir)))
+
+
+def etl_false_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """ETL nodes that several matches share, so that the catalog would show flows that no rule made."""
+    data = Inputs(spark, sf_dir)
+    return etl_checks.false_flows(data.catalog().lineage(etl_rules(data["lineage_rules"]), OPTIONS))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lineweave.functions.text import cells_text
 from lineweave.operators.metamodel import first_templates
 from lineweave.plans.reporting import quarantine
 from lineweave.plans.workspaces import append_extracts
 from lineweave.queries.inputs import Inputs
 from lineweave.sinks.link_files import append_links, read_links
+from lineweave.sources.bundle_files import KNOWN_CELLS, SERIES, BundleFiles
 from lineweave.sources.model_files import ModelDocuments, TemplateFiles, template_cells
 from lineweave.sources.rule_files import RuleFiles
 from lineweave.sources.search_pages import SearchExtracts
@@ -100,3 +102,12 @@ def links_csv_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     for links in data.two_loads("catalog_links", "loaded_at"):
         append_links(links, folder)
     return read_links(spark, folder)
+
+
+def bundles_read(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The links and ETL records in the import ZIPs of earlier runs."""
+    data = Inputs(spark, sf_dir)
+    bundles = BundleFiles(data["bundle_files"])
+    quarantine(data.output(), bundles.quarantine)
+    record = f"{cells_text('cells')} AS record"
+    return bundles.rows().selectExpr("file_id", "member", "row_no", *SERIES, "run_stamp", *KNOWN_CELLS, record)

@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lineweave.functions.text import cells_text
 from lineweave.model import EDGE, LINK
-from lineweave.plans import lineage, publishing, workspaces
+from lineweave.plans import bundle_review, lineage, publishing, workspaces
 from lineweave.plans.refresh import LineageRefresher
 from lineweave.plans.snapshots import merge_scans
 from lineweave.queries.inputs import OPTIONS, Inputs
+from lineweave.runtime.checkpoints import lookup
+from lineweave.runtime.parallel import concurrently, union_all
 from lineweave.runtime.store import Store
 from lineweave.sources.search_pages import read_search_pages
+from lineweave.sources.workbooks import ExportLayout
+
+# The usual export layout and three common departures from it.
+LAYOUTS = {
+    "default": ExportLayout(),
+    "capital": ExportLayout(sheets={"element": "Technical Data Element"}),
+    "spaced": ExportLayout(headers={"dataset.path": "Hierarchical Path"}),
+    "short": ExportLayout(headers={"element.parent_name": "Parent"}),
+}
 
 
 def catalog_sync_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,6 +60,20 @@ def workbook_lineage_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _edges_per_rule_file(workspaces.run_workbook_lineage(*files, data.output(), OPTIONS))
 
 
+def custom_layout_lineage_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each of ``LAYOUTS``, the edges in each workspace's newest export that fits it; also packs the bundles."""
+    data = Inputs(spark, sf_dir)
+    files = [data[name] for name in ("export_files", "rule_files", "model_files")]
+
+    def run(name: str) -> DataFrame:
+        store = workspaces.run_workbook_lineage(*files, data.output(), OPTIONS, LAYOUTS[name], newest_sound=True)
+        exports = store.read("exports").selectExpr(f"'{name}' AS layout", "workspace", "file_id AS export_file_id")
+        edges = _edges_per_rule_file(store).join(lookup(exports), "workspace")
+        return edges.select(*exports.columns, "rule_file_id", *EDGE)
+
+    return union_all(concurrently(spark, *(partial(run, name) for name in LAYOUTS)))
+
+
 def extract_lineage_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The edges that each rule file finds in its workspace's saved searches; also packs the bundles."""
     data = Inputs(spark, sf_dir)
@@ -57,8 +85,7 @@ def etl_resource_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record written for the ETL resources, as ``column=value`` cells joined by ``|``."""
     data = Inputs(spark, sf_dir)
     store = lineage.build_etl_resources(data["lineage_rules"], data.catalog(), data.model(), data.output(), OPTIONS)
-    record = "array_join(transform(cells, cell -> concat(cell.key, '=', cell.value)), '|') AS record"
-    return store.read("etl_records").selectExpr("resource", "member", record)
+    return store.read("etl_records").selectExpr("resource", "member", f"{cells_text('cells')} AS record")
 
 
 def catalog_extract_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,3 +148,15 @@ def catalog_snapshot_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     action = "CASE WHEN first_load = 'late' THEN 'inserted' WHEN last_load = 'late' THEN 'updated' ELSE 'untouched' END"
     objects = merge_scans(late, output, "late").read("objects")
     return objects.selectExpr("* EXCEPT (first_load, last_load)", f"{action} AS merge_action")
+
+
+def bundle_diff_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The links and ETL nodes that each resource's newest bundle adds, removes or changes."""
+    data = Inputs(spark, sf_dir)
+    return bundle_review.diff_bundles(data["bundle_files"], data.output()).read("changes")
+
+
+def bundle_import_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ETL nodes of the newest bundles, each with its place in its resource's tree and its lineage links."""
+    data = Inputs(spark, sf_dir)
+    return bundle_review.import_bundles(data["bundle_files"], data.output()).read("nodes").drop("attributes")

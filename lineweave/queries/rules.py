@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lineweave.analysis import column_mapping, coverage, rule_mistakes, rule_tuning
+from lineweave.analysis import column_mapping, coverage, rule_grades, rule_mistakes, rule_tuning
 from lineweave.operators import rules
 from lineweave.operators.lineage import bundles_to_publish, route_datasets
 from lineweave.operators.links import change_set
@@ -129,3 +129,9 @@ def lineage_change_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     lineage = data.lineage()
     lineages = bundles_to_publish(route_datasets(lineage.matches.datasets)).where("kind = 'lineage'")
     return change_set(lineage.hops(), lineages.selectExpr("resource_name AS lineage_name"), data["catalog_links"])
+
+
+def rule_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each rule's matches that stewards confirmed or refuted and those it missed, with precision and recall."""
+    data = Inputs(spark, sf_dir)
+    return rule_grades.grade_rules(data.matches(), data["match_reviews"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineweave.functions.documents import utf8_text
-from lineweave.functions.text import first_segment, last_segment
+from lineweave.functions.text import first_segment, last_segment, parent_path
 from lineweave.runtime.checkpoints import checkpoint, lookup
 from lineweave.runtime.files import Folder
 from lineweave.runtime.skew import numbered
@@ -37,6 +37,7 @@ def workspace_files(spark: SparkSession, folder: str, pattern: str = "*", text:
     return files.join(lookup(arrivals.select("file_path", "file_id")), "file_path").selectExpr(
         "file_id",
         f"IF(contains(file_path, '/'), {first_segment('file_path')}, '') AS workspace",
+        f"{last_segment(parent_path('file_path'))} AS folder",
         f"{last_segment('file_path')} AS file_name",
         "modified_at",
         f"{utf8_text('content') if text else 'content'} AS content",

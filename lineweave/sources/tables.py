@@ -26,6 +26,7 @@ SCHEMAS = {
     "extract_files": "file_id bigint, workspace string, file_name string, content string",
     "export_files": "file_id bigint, workspace string, file_name string, modified_at timestamp, content binary",
     "model_files": "file_path string, content binary",
+    "bundle_files": "file_id bigint, workspace string, file_name string, folder string, content binary",
 }
 
 

@@ -38,10 +38,28 @@ _ROW_SCHEMA = """file_id bigint, member_no int, kind string, row_no int, member
 
 @dataclass(frozen=True)
 class ExportLayout:
-    """What an export calls its sheets and columns."""
+    """What an export calls its sheets and columns, where that differs from ``SHEETS`` and ``HEADERS``.
 
-    sheets: Mapping[str, str] = field(default_factory=SHEETS.copy)
-    headers: Mapping[str, str] = field(default_factory=HEADERS.copy)
+    A key of ``headers`` is a column such as ``path``, or for one sheet only, ``dataset.path``.
+    """
+
+    sheets: Mapping[str, str] = field(default_factory=dict)
+    headers: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        columns = {*HEADERS, *(f"{kind}.{column}" for kind in SHEETS for column in HEADERS)}
+        if unknown := (self.sheets.keys() - SHEETS.keys()) | (self.headers.keys() - columns):
+            raise ValueError(f"an export has no such sheet or column: {', '.join(sorted(unknown))}")
+
+    def kinds(self, sheet: str) -> list[str]:
+        """What the sheet of that name lists."""
+        return [kind for kind, usual in SHEETS.items() if self.sheets.get(kind, usual) == sheet]
+
+    def columns(self, kind: str) -> dict[str, str]:
+        """The header of each column on the sheet of one ``kind``."""
+        return {
+            name: self.headers.get(f"{kind}.{name}", self.headers.get(name, usual)) for name, usual in HEADERS.items()
+        }
 
 
 def _nodes(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
@@ -81,19 +99,17 @@ def _workbook_rows(content: bytes, layout: ExportLayout) -> Iterator[dict]:
         parts[relation.attrib["Id"]] = part
         if relation.get("Type", "").endswith("/sharedStrings"):
             strings = [_text(item) for item in _nodes(book, part, "si")]
-    kinds = {sheet: kind for kind, sheet in layout.sheets.items()}
     for sheet in _nodes(book, "xl/workbook.xml", "sheet"):
         attributes = {key.rpartition("}")[2]: value for key, value in sheet.items()}
-        if not (kind := kinds.get(attributes["name"])):
-            continue
-        columns = {}
-        for row_no, cells in _sheet_rows(book, parts[attributes["id"]], strings):
-            if row_no == 1:
-                first = {text: column for column, text in sorted(cells.items(), reverse=True)}
-                columns = {name: first[header] for name, header in layout.headers.items() if header in first}
-            elif values := {name: cells[column] for name, column in columns.items() if cells.get(column)}:
-                yield {"kind": kind, "row_no": row_no, **values}
-        yield {"kind": kind, "row_no": 1, **{name: layout.headers[name] for name in columns}}
+        for kind in layout.kinds(attributes["name"]):
+            headers, columns = layout.columns(kind), {}
+            for row_no, cells in _sheet_rows(book, parts[attributes["id"]], strings):
+                if row_no == 1:
+                    first = {text: column for column, text in sorted(cells.items(), reverse=True)}
+                    columns = {name: first[header] for name, header in headers.items() if header in first}
+                elif values := {name: cells[column] for name, column in columns.items() if cells.get(column)}:
+                    yield {"kind": kind, "row_no": row_no, **values}
+            yield {"kind": kind, "row_no": 1, **{name: headers[name] for name in columns}}
 
 
 def _decode(workbooks: Iterator[dict], layout: ExportLayout) -> Iterator[dict]:

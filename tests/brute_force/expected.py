@@ -11,7 +11,8 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow.parquet as pq
 
-from tests.brute_force import files, graphs
+from lineweave.queries.catalog import TRIAL_PATTERNS
+from tests.brute_force import bundles, files, graphs
 from tests.brute_force.inference import (
     DATASET_FLOW,
     ELEMENT_FLOW,
@@ -24,6 +25,7 @@ from tests.brute_force.inference import (
     head,
     is_etl,
     lineage_name,
+    pattern,
     prefix,
     render,
     score,
@@ -202,8 +204,8 @@ class FileResults(Inputs):
         run = Inference([rule for rule in self.file_rules if rule["workspace"] == workspace], assets, resources)
         return {(workspace, rule["file_id"], *edge) for rule, edge in run.hops}
 
-    def workbook_lineage_job(self):
-        for workspace, _, _, status, rows in self._newest(self.exports):
+    def workbook_lineage_job(self, exports=None):
+        for workspace, _, _, status, rows in self._newest(self.exports if exports is None else exports):
             cells = [(row[1], *row[4:7]) for row in sorted(rows, key=itemgetter(0, 2)) if status == "ok"]
             assets = [(kind, Asset(identity, path, name)) for kind, name, identity, path in cells if identity and path]
             resources = [
@@ -211,6 +213,30 @@ class FileResults(Inputs):
             ]
             yield from self._workspace_edges(workspace, assets, resources)
 
+    def custom_layout_lineage_job(self):
+        layouts = {
+            "default": {},
+            "capital": {"sheet": ("Technical Data element", "Technical Data Element")},
+            "spaced": {"dataset": ("HierarchicalPath", "Hierarchical Path")},
+            "short": {"element": ("Parent: Technical Data Set", "Parent")},
+        }
+        for name, layout in layouts.items():
+            decoded = ((file, *files.export(file, **layout)) for file, *_ in self.exports)
+            sound = [export for export in decoded if export[1] == "ok"]
+            chosen = {workspace: file["file_id"] for workspace, _, file, *_ in self._newest(sound)}
+            yield from (
+                (name, workspace, chosen[workspace], *edge) for workspace, *edge in self.workbook_lineage_job(sound)
+            )
+
+    def bundles_read(self):
+        return bundles.read(self.table("bundle_files"))
+
+    def bundle_diff_job(self):
+        return bundles.changes(self.table("bundle_files"))
+
+    def bundle_import_job(self):
+        return bundles.imported_nodes(self.table("bundle_files"))
+
     def extract_lineage_job(self):
         hits = grouped(self.extract_hits, itemgetter("workspace", "file_name"))
         for workspace in {workspace for workspace, _ in hits}:
@@ -236,6 +262,14 @@ class CatalogResults(Inputs):
         yield from (("resources", *found(hit)) for hit in self.hits if hit["class_type"] == "core.Resource")
         yield from (("assets", *found(hit)) for hit in self.objects if hit["origin"] in origins)
 
+    def catalog_pattern_search(self):
+        return [
+            (number, *asset)
+            for number, regex in enumerate(map(pattern, TRIAL_PATTERNS), 1)
+            for asset in self.catalog_assets()
+            if regex and asset[2] is not None and regex.search(asset[2])
+        ]
+
     def newest_resources(self):
         shown = itemgetter("hit_id", "name", "external_id", "origin", "scanned_time")
         return [(rank, *shown(hit)) for rank, hit in newest_first(self.resources)]
@@ -364,6 +398,24 @@ class RuleResults(Inputs):
     def element_pairs_raw_tokens(self):
         return self.element_pairs(self.raw_run)
 
+    def rule_accuracy(self):
+        reviews = sorted(
+            self.table("match_reviews"), key=lambda row: (row["reviewed_at"] or LONG_AGO, row["review_id"])
+        )
+        decided = map(itemgetter("association", "src_path", "tgt_path", "accepted"), reviews)
+        verdicts = {row[:3]: row[3] for row in decided if None not in row}
+        accepted = grouped((match for match in verdicts if verdicts[match]), lambda match: (match[0], head(match[1])))
+        found = grouped(self.run.pairs, lambda pair: (pair.rule_id, ELEMENT_FLOW if pair.parent else DATASET_FLOW))
+        for (rule_id, rule), label in product(self.run.rules.items(), (DATASET_FLOW, ELEMENT_FLOW)):
+            if self.run.bad_pattern(rule_id):
+                continue
+            own = {(label, pair.src.path, pair.tgt.path) for pair in found[rule_id, label]}
+            counts, scopes = Counter(map(verdicts.get, own)), (f"{rule['src_resource']}/", f"{rule['tgt_resource']}/")
+            within = {one for one in accepted[label, head(scopes[0])] if all(map(str.startswith, one[1:], scopes))}
+            totals = counts[True] + counts[False], counts[True] + len(within - own)
+            shares = (counts[True] / total if total else None for total in totals)
+            yield rule_id, label, counts[True], counts[False], counts[None], len(within - own), *shares
+
     def empty_rule_scopes(self):
         def spelling(scope):
             return "".join(filter(str.isalnum, scope)).lower()
@@ -478,6 +530,15 @@ class EtlResults(Inputs):
         pairs = ((pair, self.run.rules[pair.rule_id]) for pair in self.run.pairs)
         return [(pair, rule, self.run.nodes_of(pair)) for pair, rule in pairs if is_etl(rule)]
 
+    def etl_false_flows(self):
+        hops = [(rule["rule_id"], *edge) for rule, edge in self.run.hops if is_etl(rule)]
+        routes = grouped(zip(hops[::2], hops[1::2]), lambda two: (two[0][4], two[0][7]))
+        for node, group in routes.items():
+            flows = {(into[1], out[4]) for into, out in group}
+            sources, targets = (len(set(ends)) for ends in zip(*flows))
+            if false := sources * targets - len(flows):
+                yield *node, sources, targets, len(flows), false, min(into[0] for into, _ in group)
+
     def rejected_etl_pairs(self):
         return {
             (pair.rule_id, pair.src.id, pair.tgt.id, render(rule["etl_path"], **tokens(pair)), rule["etl_path_types"])
@@ -536,6 +597,9 @@ class JobResults(Inputs):
     def catalog_lineage_job(self):
         return self.run.edges()
 
+    def lineage_review_report(self):
+        return [(rule["rule_id"], f"{edge[1]} -> {edge[4]} ({edge[7]!r})") for rule, edge in self.run.hops]
+
     def direct_lineage_job(self):
         return self.run.edges(lambda rule: not is_etl(rule))
 

@@ -16,9 +16,10 @@ from lineweave.plans.refresh import LineageRefresher
 from lineweave.plans.snapshots import merge_scans
 from lineweave.queries.inputs import Inputs
 from lineweave.runtime.store import Store
+from lineweave.sinks import import_tables
 from lineweave.sources.rule_files import HEADERS
 from tests import tiny_catalog
-from tests.builders import OPTIONS, RUN_TIME, at, dataset, frame, rule, workbook, write_tables
+from tests.builders import OPTIONS, RUN_TIME, at, dataset, frame, resource, rule, workbook, write_tables
 from tests.comparing import assert_rows, rows
 
 TASK = "prod_repl_copy_users"
@@ -90,6 +91,31 @@ def test_lineage_job_writes_import_files_and_reports_problems(spark, tmp_path, s
     assert_rows(wide, [("sync_EMAIL", "EMAIL = EMAIL"), ("Spare", None)])
 
 
+@pytest.mark.parametrize("job", [lineage.run_lineage, lineage.run_direct_lineage, lineage.build_etl_resources])
+def test_tables_keep_their_place_and_content_however_many_chunks_they_have(spark, tmp_path, monkeypatch, job):
+    data, written = tiny(spark, tmp_path, [tiny_catalog.ETL_RULE, rule(".*", "{name}", "{name}")]), []
+    inputs = [data["lineage_rules"], data.catalog(), *([] if job is lineage.run_direct_lineage else [data.model()])]
+    for chunk_bytes in (import_tables.CHUNK_BYTES, 20):
+        monkeypatch.setattr(import_tables, "CHUNK_BYTES", chunk_bytes)
+        folder = local(job(*inputs, str(tmp_path / "out"), OPTIONS).location("files"))
+        written.append(
+            [(file.parent.relative_to(folder), file.read_bytes()) for file in folder.glob("*/*/*.csv/part-*.csv")]
+        )
+    assert 0 < len(written[0]) < len(written[1]) and parsed(written[0]) == parsed(written[1])
+
+
+def test_the_review_report_keeps_repeats_in_its_text_files(spark, tmp_path):
+    data = tiny(spark, tmp_path, [rule("ORDERS", "{name}_HIST", "{name}")] * 2)
+    store = lineage.write_review_report(data["lineage_rules"], data.catalog(), str(tmp_path / "out"), OPTIONS)
+    lines = [
+        "src/app/ORDERS -> dw/ORDERS_HIST (0.7058823529411765)",
+        "src/app/ORDERS/ORDER_ID -> dw/ORDERS_HIST/ORDER_ID (1.0)",
+    ]
+    assert_rows(store.read("lines"), [(rule_id, line) for rule_id in (1, 2) for line in lines])
+    text = "".join(file.read_text(encoding="utf-8") for file in local(store.location("report")).glob("part-*"))
+    assert sorted(text.splitlines()) == sorted(lines * 2)
+
+
 def test_bundles_made_of_many_chunks_hold_the_same_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("lineweave.sinks.import_tables.CHUNK_BYTES", 40)
     data = tiny(spark, tmp_path, [tiny_catalog.ETL_RULE, *(rule(file_name=name) for name in ("a:b.csv", "a?b.csv"))])
@@ -106,7 +132,7 @@ def test_command_line_with_strict_attributes(spark, tmp_path, capsys):
     tiny(spark, tmp_path, [tiny_catalog.ETL_RULE])
     cli.main(["etl", "--tables", str(tmp_path), "--output", str(tmp_path / "out"), "--strict-attributes"])
     printed = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
-    (table,) = local(printed["files"]).glob("etl/Loader-*/etl.Calc.csv")
+    (table,) = local(printed["files"]).glob("etl/Loader-*/etl.Calc.csv/part-00000.csv")
     assert table.read_text().splitlines()[0] == "core.externalId,core.name,core.description"
 
 
@@ -161,6 +187,36 @@ def test_refreshing_again_adds_nothing_and_other_rules_are_refused(spark, tmp_pa
         LineageRefresher(frame(spark, "lineage_rules", [rule()]), data["resource_hits"], OPTIONS).refresh(hits, output)
 
 
+def test_a_refresh_reads_only_the_buckets_it_concerns_and_refuses_renamed_resources(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lineweave.runtime.store.MAX_APPEND_PARTS", 2)
+    resources = [resource(f"system{n}", f"r{n}") for n in range(12)]
+    rules = [rule(".*", "{name}", src_resource=f"system{n}", tgt_resource=f"system{n + 1}") for n in range(0, 12, 2)]
+
+    def refresh(places, known=resources) -> Store:
+        refresher = LineageRefresher(
+            frame(spark, "lineage_rules", rules), frame(spark, "resource_hits", known), OPTIONS
+        )
+        return refresher.refresh(frame(spark, "asset_hits", [dataset(place, place) for place in places]), str(tmp_path))
+
+    refresh([f"r{n}/T{n % 2}" for n in range(13)])
+    read, buckets_read = Store.read, {}
+
+    def recording(store, table, *buckets):
+        stored = read(store, table, *buckets)
+        buckets_read.setdefault(table, set()).update(Path(file).parent.name for file in stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(Store, "read", recording)
+    refresh(["r1/T0"], [*resources, resource("not scanned yet", "r20")])
+    assert [len(buckets_read[table]) for table in ("assets", "edges")] == [2, 0]
+    store = refresh(["r0/T1"])
+    assert_rows(store.read("edges").select("src_id", "tgt_id"), [("r0/T0", "r1/T0"), ("r0/T1", "r1/T1")])
+    assert store.read("assets").count() == 15
+    for change in (resource("renamed", "r3"), resource("listed at last", "r12")):
+        with pytest.raises(ValueError, match="renamed resources"):
+            refresh([], [change, *resources])
+
+
 def test_merging_a_load_again_changes_nothing_and_old_scans_lose(spark, tmp_path):
     early = frame(spark, "asset_hits", [dataset("a", "r/new", scanned_time=at(5)), dataset("b", "r/kept")])
     late = frame(spark, "asset_hits", [dataset("c", "r/added"), dataset("a", "r/old", scanned_time=at(1))])
@@ -209,6 +265,25 @@ def test_workbook_folders_use_the_newest_export_of_the_own_workspace(spark, tmp_
     assert_rows(store.read("quarantine").select("subject_id").distinct(), [("x.zip",)])
 
 
+def test_command_line_with_another_export_layout(spark, tmp_path):
+    def export(identity, path_header):
+        elements = [["Name", "Reference ID", "HierarchicalPath", "Parent: Technical Data Set"]]
+        tables = [["Name", "Reference ID", path_header], ["T", identity, "src/T"], ["t", "target", "dw/t"]]
+        return workbook({"Catalog Source": [], "Tables": tables, "Technical Data element": elements})
+
+    files = {
+        "catalog/other/x.xlsx": export("foreign", "Path"),
+        "catalog/a b/2.xlsx": export("newer", "HierarchicalPath"),
+        "catalog/a b/1.xlsx": export("fitting", "Place"),
+    }
+    *_, output = folders = lay_out(tmp_path, files)
+    flags = [word for pair in zip(("--catalog", "--rules", "--templates", "--output"), folders) for word in pair]
+    cli.main(["workbooks", *flags, "--sheet", "dataset=Tables", "--column", "dataset.path=Place", "--newest-sound"])
+    store = Store(spark, output)
+    assert_rows(store.read("edges").select("src_id"), [("fitting",)])
+    assert_rows(store.read("quarantine").where("subject = 'workspace'").select("subject_id"), [("other",)])
+
+
 def test_a_written_extract_can_be_used_offline(spark, tmp_path):
     data = tiny(spark, tmp_path, [rule()])
     extract = publishing.extract_catalog(

@@ -21,6 +21,7 @@ KNOWN_ANSWERS = [
     (rule("ORD.*", scores=("0.5", "1")), {"d2 d3": 0.5455, "d2 d5": 0.7059, "e3 e8": 1.0}),
     (rule("us.*", ".*", ".*{name}", ("0.6", "0.1")), {"d1 d3": 1.0, "e2 e5": 1.0, "e2 e6": 0.7143}),
     (rule("USE|XX", "XX|HIST", src_element=""), {"d1 d5": 0.375}),
+    (rule("(O)?(?(1)RDERS|x)", "{name}[[:punct:]](?a:\\w+)", "{name}"), {"d2 d5": 0.7059, "e3 e8": 1.0}),
     (rule(scores=("NaN", "0")), {}),
     (rule(src_resource="SRC/app"), {}),
 ]
@@ -115,13 +116,16 @@ def odd(spark, tmp_path_factory):
         "idle_attribute_rules",
         "empty_rule_scopes",
         "incremental_lineage_refresh",
+        "lineage_review_report",
+        "etl_false_flows",
+        "catalog_pattern_search",
     ],
 )
 def test_odd_catalog(spark, odd, name):
     assert_query(spark, odd, name)
 
 
-@pytest.mark.parametrize("name", ["element_pairs", "rule_match_funnel"])
+@pytest.mark.parametrize("name", ["element_pairs", "rule_match_funnel", "threshold_sweep", "near_miss_targets"])
 def test_odd_catalog_with_every_scope_crowded(spark, odd, large_scale, name):
     assert_query(spark, odd, name)
 
@@ -146,6 +150,17 @@ def test_near_misses_in_a_crowded_scope_are_found_in_steps(spark, tmp_path, monk
     assert_query(spark, Expected(write_tables(tmp_path, **tiny_catalog.TABLES | tables)), "near_miss_targets")
 
 
+@pytest.mark.parametrize("name", ["threshold_sweep", "near_miss_targets"])
+def test_what_tuning_saves_grows_with_the_sources_and_not_with_the_pairs(
+    spark, tmp_path, monkeypatch, saved_rows, name
+):
+    monkeypatch.setattr("lineweave.operators.name_index.CROWDED_SCOPE", 100)
+    places = [*(f"r1/app/orders_{n}" for n in range(60)), *(f"r2/order_{n}" for n in range(500))]
+    tables = {"asset_hits": [dataset(place, place) for place in places], "lineage_rules": [rule(scores=("1", ""))]}
+    assert_query(spark, Expected(write_tables(tmp_path, **tiny_catalog.TABLES | tables)), name)
+    assert saved_rows() <= 11 * 60
+
+
 def test_raw_tokens_reach_both_levels_and_quarantine_malformed_names(spark, odd):
     data = Inputs(spark, odd.folder)
     matches = match(data["lineage_rules"], data.assets(), RUN_TIME, raw_tokens=True)
