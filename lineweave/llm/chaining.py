@@ -161,7 +161,8 @@ def align(left: Sequence, right: Sequence, chain: list[Match], min_identity: flo
     spans = [(0, len(gaps))] if matches else []
     while spans:
         first, last = spans.pop()
-        whole = Alignment(matches[first].x, matches[last].x_end, matches[first].y, matches[last].y_end, sum(gaps[first:last]))
+        head, tail = matches[first], matches[last]
+        whole = Alignment(head.x, tail.x_end, head.y, tail.y_end, sum(gaps[first:last]))
         if whole.identity >= min_identity:
             yield whole
         else:

@@ -43,7 +43,7 @@ def _shingles(folded: bytes, length: int) -> set[tuple[bytes, ...]]:
 
 
 def _steps(ascending: np.ndarray) -> np.ndarray:
-    """The bits in which each hash differs from the one before. It is its bin's minimum if these reach the bin's width."""
+    """Each hash XOR the one before. A hash is the minimum of its bin if this reaches the bin's width."""
     return ascending ^ np.concatenate([~ascending[:1], ascending[:-1]])
 
 
@@ -65,7 +65,7 @@ def signature_bits(document_size: int, item_size: int, threshold: float, miss_ra
 
 @dataclass(frozen=True)
 class _Partition:
-    """The shingle hashes of all items of one size class, ascending. Bins nest, so this holds their signatures of every length."""
+    """The sorted shingle hashes of the items of one size class. Bins nest, so they hold signatures of every length."""
 
     least_size: int
     hashes: np.ndarray
@@ -171,7 +171,9 @@ def find_contamination(
     return hits.selectExpr("*", "shared_shingles / item_shingles AS containment")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """The documents in which :func:`find_contamination` finds no item. Repeated rows stay or go together."""
     hits = find_contamination(docs, benchmark, shingle_words, threshold).select(*ROW_KEY).distinct()
     return join_rows(docs, sized(hits, written), "left_anti").select("document.*")

@@ -38,7 +38,10 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = 64, report: Mapping[st
     rows = texts(docs).drop("text_key")
     outlines = written(
         rows.select("doc_id", reported, without_white_space("text").alias("content")).selectExpr(
-            "doc_id", "reported", "octet_length(content) AS length", f"xxhash64(left(content, {prefix_chars})) AS prefix"
+            "doc_id",
+            "reported",
+            "octet_length(content) AS length",
+            f"xxhash64(left(content, {prefix_chars})) AS prefix",
         )
     )
     survivors = Marks.of(_not_alone(_not_alone(outlines, "length"), "length", "prefix"), "doc_id")
@@ -52,5 +55,9 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = 64, report: Mapping[st
     )
     alone = survivors.select(outlines, marked=False).selectExpr("reported", "doc_id", "1L", "true")
     return grouped.union(alone).select(
-        "reported.doc_id", "keep_id", "group_size", "kept", *(F.col("reported")[name].alias(name) for name in report or {})
+        "reported.doc_id",
+        "keep_id",
+        "group_size",
+        "kept",
+        *(F.col("reported")[name].alias(name) for name in report or {}),
     )

@@ -40,7 +40,9 @@ def _features(batch: pa.RecordBatch, buckets: int) -> Iterator[Hashes]:
 
 def _feature_counts(docs: DataFrame, buckets: int) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        return sum(np.bincount(grams.values, minlength=buckets) for batch in batches for grams in _features(batch, buckets))
+        return sum(
+            np.bincount(grams.values, minlength=buckets) for batch in batches for grams in _features(batch, buckets)
+        )
 
     return sum_over_partitions(texts(docs).select("text"), tally, buckets).astype(np.float64)
 
@@ -73,7 +75,9 @@ def gumbel_top_k(weights: DataFrame, share: float, seed: int = 0) -> DataFrame:
     if not 0 <= share <= 1:
         raise ValueError("the share to keep must lie between 0 and 1")
     uniform = f"(shiftrightunsigned(xxhash64(doc_id, {seed}L), 12) + 0.5D) / {2**52}D"
-    keyed, found = observed(weights.selectExpr("*", f"log_weight - ln(-ln({uniform})) AS sample_key"), written, n="count(*)")
+    keyed, found = observed(
+        weights.selectExpr("*", f"log_weight - ln(-ln({uniform})) AS sample_key"), written, n="count(*)"
+    )
     count = math.ceil(round(share * found["n"], 6))
     if not count:
         return keyed.withColumn("kept", F.lit(False))
@@ -82,7 +86,9 @@ def gumbel_top_k(weights: DataFrame, share: float, seed: int = 0) -> DataFrame:
         keyed.repartitionByRange(descending)
         .sortWithinPartitions(descending)
         .selectExpr(
-            "sample_key", "spark_partition_id() AS slice", f"monotonically_increasing_id() % {2**_POSITION_BITS} AS place"
+            "sample_key",
+            "spark_partition_id() AS slice",
+            f"monotonically_increasing_id() % {2**_POSITION_BITS} AS place",
         )
     )
     last = with_earlier_total(slices, "slice", "1").where(f"earlier + place = {count - 1}").first()

@@ -33,7 +33,8 @@ def line_chunks(docs: DataFrame, window_lines: int = 2, average_lines: int = 3)
             (rolled, line) -> IF(pmod(xxhash64(rolled), {average_lines}) = 0 OR line + 1 = size(hashes), line + 1, 0)),
         line -> line > 0)"""
     chunks = """zip_with(slice(concat(array(0), ends), 1, size(ends)), ends, (first, last) -> struct(
-        first AS first_line, last - first AS n_lines, array_join(slice(lines, first + 1, last - first), '\n') AS chunk))"""
+        first AS first_line, last - first AS n_lines,
+        array_join(slice(lines, first + 1, last - first), '\n') AS chunk))"""
     # The optimizer would copy an expression that is used once into the lambda that uses it, and so
     # repeat it for every element. It cannot do that with the output of a generator.
     return (

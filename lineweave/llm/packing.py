@@ -91,7 +91,9 @@ def _best_fit(pieces: DataFrame, count: int, window: int) -> DataFrame:
         return pa.table({"piece_id": group["piece_id"], "sequence_id": sequences, "offset": offsets})
 
     return (
-        pieces.selectExpr("piece_id", "doc_id", "length", f"pmod(xxhash64(piece_id), {count // GROUP_PIECES + 1}) AS lot")
+        pieces.selectExpr(
+            "piece_id", "doc_id", "length", f"pmod(xxhash64(piece_id), {count // GROUP_PIECES + 1}) AS lot"
+        )
         .groupBy("lot")
         .applyInArrow(place, "piece_id bigint, sequence_id bigint, offset bigint")
     )
@@ -126,7 +128,10 @@ def sequences(pieces: DataFrame, pad_id: int, window: int = 1024) -> DataFrame:
     padding = f"unhex(repeat('{pad_id.to_bytes(4, 'little').hex()}', IF(bit_count(used) = 1, 0, {window} - used)))"
     return (
         pieces.groupBy("sequence_id")
-        .agg(F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS parts"), F.expr("sum(length) AS used"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS parts"),
+            F.expr("sum(length) AS used"),
+        )
         .selectExpr(
             "sequence_id",
             "parts.doc_id AS doc_ids",

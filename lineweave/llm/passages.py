@@ -138,7 +138,9 @@ def _excerpts(docs: DataFrame, chained: DataFrame, margin: int) -> DataFrame:
     )
     wanted = texts(docs).join(sized(requests, written).joinable, ROW_KEY)
     wanted = wanted.selectExpr("make_valid_utf8(text) AS text", "requests")
-    return map_rows(wanted, run, "chain_id bigint, is_source boolean, first_word int, first_char int, excerpt string", 256)
+    return map_rows(
+        wanted, run, "chain_id bigint, is_source boolean, first_word int, first_char int, excerpt string", 256
+    )
 
 
 def _alignments(docs: DataFrame, chained: DataFrame, options: PassageOptions) -> DataFrame:
@@ -161,7 +163,10 @@ def _alignments(docs: DataFrame, chained: DataFrame, options: PassageOptions) ->
     both = (
         _excerpts(docs, chained, options.min_words)
         .groupBy("chain_id")
-        .agg(F.expr(f"{excerpt} FILTER (WHERE NOT is_source) AS own"), F.expr(f"{excerpt} FILTER (WHERE is_source) AS source"))
+        .agg(
+            F.expr(f"{excerpt} FILTER (WHERE NOT is_source) AS own"),
+            F.expr(f"{excerpt} FILTER (WHERE is_source) AS source"),
+        )
         .where("own IS NOT NULL AND source IS NOT NULL")
     )
     spans = "start int, end int, first_word int, n_words int, source_start int, source_end int, identity double"
@@ -179,15 +184,17 @@ def repeated_passages(docs: DataFrame, options: PassageOptions = PassageOptions(
     together towards ``min_words``, and a span inside another is left out. Null, empty and short texts have
     no spans. Repeats within one document do not count, and repeated rows are one document.
     """
-    chained = written(_chains(written(_seeds(docs, options)), options).withColumn("chain_id", F.monotonically_increasing_id()))
+    seeds = written(_seeds(docs, options))
+    chained = written(_chains(seeds, options).withColumn("chain_id", F.monotonically_increasing_id()))
     document = "PARTITION BY doc_id, text_key"
     ordered = f"{document} ORDER BY first_word, n_words DESC, identity DESC, source_id, source_start, source_end"
+    before, stretch = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING", f"{document}, stretch"
     return (
         _alignments(docs, chained, options)
-        .selectExpr("*", f"max(first_word + n_words) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached")
+        .selectExpr("*", f"max(first_word + n_words) OVER ({before}) AS reached")
         .where("first_word + n_words > coalesce(reached, 0)")
         .selectExpr("*", f"count_if(first_word > reached) OVER ({ordered}) AS stretch")
-        .selectExpr("*", f"max(first_word + n_words) OVER ({document}, stretch) - min(first_word) OVER ({document}, stretch) AS total")
+        .selectExpr("*", f"max(first_word + n_words) OVER ({stretch}) - min(first_word) OVER ({stretch}) AS total")
         .where(f"total >= {options.min_words}")
         .select(*ROW_KEY, "start", "end", "n_words", "source_id", "source_start", "source_end", "identity")
     )

@@ -59,7 +59,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 byte-level BPE tokens, with a checksum and its ids."""
+    """The pieces of all documents in sequences of 1,024 byte-level BPE tokens: place, checksum and ids."""
     return pack(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, window=1024).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )

@@ -44,13 +44,14 @@ def sum_over_partitions(
 
     schema = "stripe int, sums binary"
     total = np.zeros(size, np.float32)
-    for number, stripe in map_batches(map_texts(frame, cut, schema, batch_bytes).repartition("stripe"), add, schema).collect():
+    stripes = map_texts(frame, cut, schema, batch_bytes).repartition("stripe")
+    for number, stripe in map_batches(stripes, add, schema).collect():
         total[number * STRIPE_VALUES :][:STRIPE_VALUES] = np.frombuffer(stripe, "<f4")
     return total
 
 
 def with_earlier_total(rows: DataFrame, part: str, amount: str) -> DataFrame:
-    """Add ``earlier``: the sum of ``amount`` over the rows of all lower parts, where a ``part`` is one task's output."""
+    """Add ``earlier``: the sum of ``amount`` over all lower parts, where a ``part`` is one task's output."""
     totals = rows.groupBy(part).agg(F.expr(f"sum({amount}) AS total"))
     return rows.join(lookup(totals.selectExpr(part, f"sum(total) OVER (ORDER BY {part}) - total AS earlier")), part)
 

@@ -65,7 +65,7 @@ class PieceAutomaton:
 
     @classmethod
     def from_rank_file(cls, path: str) -> PieceAutomaton:
-        """From a byte-level ``.tiktoken`` vocabulary. A word may begin with any byte or any entry that follows a space."""
+        """From a byte-level ``.tiktoken`` file. A word begins with any byte, or any entry that follows a space."""
         pieces = [base64.b64decode(line.split(b" ")[0]) for line in Path(path).read_bytes().splitlines()]
         return cls(
             (piece.removeprefix(b" ") for piece in pieces if piece.startswith(b" ") or len(piece) == 1),

@@ -33,7 +33,7 @@ _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Places that no token can span: a space or line feed after a visible character, and ``.`` or ``,`` after a letter."""
+    """Where tokens must start: at a space or line feed after a visible character, and at . or , after a letter."""
     previous, byte = data[:-1], data[1:]
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = ((byte == ord(" ")) | (byte == ord("\n"))) & (previous > ord(" "))
