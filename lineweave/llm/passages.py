@@ -149,11 +149,14 @@ def _alignments(docs: DataFrame, chained: DataFrame, options: PassageOptions) ->
             own, source = _Excerpt(**row["own"]), _Excerpt(**row["source"])
             chain = [Match(m["x"] - own.first_word, m["y"] - source.first_word, m["length"]) for m in row["matches"]]
             for found in align(own.words, source.words, chain, options.min_identity):
+                words = own.words[found.x : found.x_end]
+                if len(words) < options.min_words and 2 * len(set(words)) < options.seed_words:
+                    continue
                 yield row | {
                     "start": own.starts[found.x],
                     "end": own.ends[found.x_end - 1],
                     "first_word": own.first_word + found.x,
-                    "n_words": found.x_end - found.x,
+                    "n_words": len(words),
                     "source_start": source.starts[found.y],
                     "source_end": source.ends[found.y_end - 1],
                     "identity": found.identity,
@@ -181,8 +184,9 @@ def repeated_passages(docs: DataFrame, options: PassageOptions = PassageOptions(
     Words lie between ASCII white space and are compared with A-Z in lower case.
 
     Parts of one passage may first occur in different sources. Spans that touch or overlap therefore count
-    together towards ``min_words``, and a span inside another is left out. Null, empty and short texts have
-    no spans. Repeats within one document do not count, and repeated rows are one document.
+    together towards ``min_words``, except short ones that only stutter a few words, and a span inside another
+    is left out. Null, empty and short texts have no spans. Repeats within one document do not count, and
+    repeated rows are one document.
     """
     seeds = written(_seeds(docs, options))
     chained = written(_chains(seeds, options).withColumn("chain_id", F.monotonically_increasing_id()))

@@ -122,3 +122,8 @@ def test_a_passage_whose_halves_first_occur_apart_is_still_found(spark):
     first, second = writer.text(30), writer.text(30)
     found = repeated_passages(frame(spark, list(enumerate([first, second, f"{first} {second}", f"{first} {second}"]))))
     assert rows_of(found, "doc_id", "source_id", "n_words") == [(2, 0, 30), (2, 1, 30), (3, 2, 60)]
+
+
+def test_short_stutters_do_not_add_up_to_a_passage(spark):
+    texts = ["so " * 25, "no " * 25, "so " * 40 + "no " * 40, "on " * 60, "on " * 60]
+    assert set(rows_of(repeated_passages(frame(spark, list(enumerate(texts)))), "doc_id", "source_id")) == {(4, 3)}
