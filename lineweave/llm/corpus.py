@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,3 +65,18 @@ def map_texts(frame: DataFrame, function: BatchFunction, schema: str, batch_byte
 def row_keys(batch: pa.RecordBatch, rows: Iterable[int] | None = None) -> dict[str, pa.Array]:
     """The ``ROW_KEY`` columns of a batch, or of the given ``rows`` of it."""
     return {name: batch[name] if rows is None else batch[name].take(pa.array(rows, pa.int64())) for name in ROW_KEY}
+
+
+class _WithCode:
+    """Pickles as the value it was given, together with the code of that value's class."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package, of bounded size, to executors that may not have the package."""
+    return spark.sparkContext.broadcast(_WithCode(value))

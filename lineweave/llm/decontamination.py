@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lineweave.llm.corpus import ROW_KEY, join_rows, map_texts, row_keys, texts
+from lineweave.llm.corpus import ROW_KEY, broadcast_object, join_rows, map_texts, row_keys, texts
 from lineweave.llm.words import DROP_PUNCTUATION, hash_words
 from lineweave.runtime.checkpoints import sized, written
 from lineweave.runtime.parallel import union_all
@@ -140,7 +140,7 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
 
 
 def _search_block(docs: DataFrame, index: _ItemIndex) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = broadcast_object(docs.sparkSession, index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineweave.llm.corpus import map_texts, texts
+from lineweave.llm.corpus import broadcast_object, map_texts, texts
 from lineweave.llm.tokenizing import ENCODE_BATCH_BYTES, Encoder, id_strings
 from lineweave.llm.words import bounds_of
 from lineweave.runtime.checkpoints import observed, sized, written
@@ -55,7 +55,7 @@ class OpenWindows:
 
 
 def _cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int) -> DataFrame:
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
+    encoder = broadcast_object(docs.sparkSession, Encoder(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:

@@ -15,7 +15,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lineweave.llm.corpus import map_texts, texts
+from lineweave.llm.corpus import broadcast_object, map_texts, texts
 
 REMEMBERED_WORDS = 1 << 18
 
@@ -94,7 +94,7 @@ def count_tokens(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
     one unknown token. Null, empty and blank texts count zero. Only the automaton, whose size the
     vocabulary fixes, is broadcast, and nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    shared = broadcast_object(docs.sparkSession, automaton)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         count = lru_cache(REMEMBERED_WORDS)(shared.value.count)

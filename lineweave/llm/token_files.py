@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from lineweave.llm.corpus import map_batches, map_texts, texts
+from lineweave.llm.corpus import broadcast_object, map_batches, map_texts, texts
 from lineweave.llm.simple8b import PackedIds
 from lineweave.llm.summaries import with_earlier_total
 from lineweave.llm.tokenizing import ENCODE_BATCH_BYTES, Encoder, id_strings
@@ -58,7 +58,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     target = Folder(spark, folder)
     if target.exists():
         raise FileExistsError(target.uri)
-    uri, encoder = target.uri, spark.sparkContext.broadcast(Encoder(tokenizer_path))
+    uri, encoder = target.uri, broadcast_object(spark, Encoder(tokenizer_path))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         if (first := next(batches, None)) is None:

@@ -1,6 +1,8 @@
 """Token counts, token files and packing, against the ``tokenizers`` library and by round trip."""
 
 import random
+import subprocess
+import sys
 from collections import defaultdict
 from itertools import accumulate
 
@@ -11,6 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from lineweave.llm import simple8b
+from lineweave.llm.corpus import broadcast_object
 from lineweave.llm.packing import OpenWindows, pack, sequences
 from lineweave.llm.queries import tokenizer_file
 from lineweave.llm.token_counts import PieceAutomaton, count_tokens
@@ -80,6 +83,12 @@ def test_encoding_by_word_equals_encoding_whole_texts(monkeypatch, name):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_a_broadcast_encoder_works_where_the_package_is_not_installed(spark, tmp_path):
+    shared = broadcast_object(spark, Encoder(tokenizer_file("byte_bpe_50k.json")))
+    script = "import pickle, sys; print(*pickle.load(open(sys.argv[1], 'rb')).encode([b'! !'], 7)[0])"
+    assert subprocess.check_output([sys.executable, "-E", "-c", script, shared._path], cwd=tmp_path) == b"0 5145 7\n"
+
+
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts(tmp_path):
     tokenizer = Tokenizer(models.WordLevel({"?": 0, "new york": 1}, "?"))
     tokenizer.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(";")
