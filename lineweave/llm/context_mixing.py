@@ -1,35 +1,49 @@
 """Online logistic context mixing (Mahoney, "Adaptive Weighing of Context Models", 2005).
 
-Text is predicted one bit at a time. For each order, the preceding bytes and the bits of the byte so far
-are hashed to a slot that counts zeros and ones. A mixer adds up the slots' log odds, with a weight set
-that is gated by how well the contexts are known, and an adaptive map corrects what bias is left.
+Text is predicted one bit at a time, in a prefix code that spells common bytes with four bits. For each
+order, the preceding bytes and the bits of the code so far are hashed to a slot that counts zeros and ones.
+A mixer adds up the slots' log odds, with a weight set that is gated by how well the contexts are known,
+and an adaptive map corrects what bias is left.
 
 Learning is predict-then-update, so the mixer only ever sees counts of earlier text. Each partition
-learns by itself. Counts then add up exactly, and weights are averaged by how much they were used.
+learns by itself. Counts then add up, and weights are averaged by how much they were used.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from lineweave.llm.words import bounds_of, scramble
 
 END = b"\n"
-EVENTS_PER_STEP = 1024
 FIRST_LESSON_BYTES = 256
+BITS_PER_STEP = 8192
 LEARNING_RATE = 0.08
 MAP_MEMORY = 0.99
 
+_EVENTS_AT_ONCE = 6144
+_BYTES_AT_ONCE = 1 << 15
+_REGION_BITS = 6
 _PRIOR_COUNT = 0.25
 _PRIOR_CURVATURE = 4.0
 _LARGEST_LOGIT = 12
 _CONFIDENCE_LEVELS = 10
 _MAP_CELLS = 2 * _LARGEST_LOGIT + 1
-_BIT = np.arange(8)[:, None]
+_PERMUTE = 0x9E3779B97F4A7C15
+_UNPERMUTE = pow(_PERMUTE, -1, 1 << 64)
+
+# A code tree with 16 branches per node has this many branches. A *digit* is one of them and takes four bits.
+_DIGITS = 17 * 16
+# By bit and digit: the bit, the earlier bits of the digit below a leading one, and the middle of its row in the map.
+_BIT = np.arange(4)[:, None]
+_BITS = np.arange(_DIGITS) >> 3 - _BIT & 1
+_PARTIAL = (np.arange(_DIGITS) % 16 + 16) >> 4 - _BIT
+_MAP_CENTRES = ((np.arange(_DIGITS) // 16 * 16 + _PARTIAL + 0.5) * _MAP_CELLS).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -37,20 +51,22 @@ class MixerShape:
     """The context lengths in bytes, ascending and at most 7, and log2 of the slots that they share.
 
     A model takes 8 bytes per slot whatever the corpus, in every task and in the broadcast.
+    ``byte_counts`` shapes the prefix code: any values will do, and true ones make it short.
     """
 
     orders: tuple[int, ...] = (1, 2, 3, 4, 6)
     table_bits: int = 22
+    byte_counts: tuple[float, ...] = (0,) * 256
 
     def __post_init__(self):
-        if not self.orders or list(self.orders) != sorted(set(self.orders) & set(range(8))):
-            raise ValueError("orders must ascend from 0 or more to 7 or less")
+        if len(self.orders) < 2 or list(self.orders) != sorted(set(self.orders) & set(range(8))):
+            raise ValueError("mixing needs two or more ascending orders between 0 and 7")
 
     @property
     def tables(self) -> list[tuple[int, int]]:
         """The dimensions of the counts, the weight sets, their use and the adaptive map."""
-        gates = 8 * (len(self.orders) + _CONFIDENCE_LEVELS)
-        return [((1 << self.table_bits) + 16, 2), (len(self.orders), gates), (1, gates), (2, 256 * _MAP_CELLS)]
+        gates = 4 * (len(self.orders) + _CONFIDENCE_LEVELS)
+        return [((1 << self.table_bits) + 16, 2), (len(self.orders), gates), (1, gates), (2, _DIGITS * _MAP_CELLS)]
 
     @property
     def size(self) -> int:
@@ -58,11 +74,90 @@ class MixerShape:
         return sum(rows * columns for rows, columns in self.tables)
 
 
+class _Located(NamedTuple):
+    """The slots that some events use.
+
+    For each ``digit`` that spells the byte of a group, ``shorter`` has them by order and bit. For each digit of
+    each ``event``, ``longest`` has those of the longest order, and ``link`` is its place among the former.
+    """
+
+    digit: np.ndarray
+    shorter: np.ndarray
+    link: np.ndarray
+    event: np.ndarray
+    longest: np.ndarray
+
+
+class _Contexts:
+    """Turns text into *events*, each a byte with its longest context in one integer, and events into slots.
+
+    The *near* context, all that the shorter orders see, is permuted and comes first in an event, then the
+    byte, then the *far* rest. Sorted events thus form groups that agree for all the shorter orders.
+    """
+
+    def __init__(self, shape: MixerShape):
+        self._shape = shape
+        self._near, self._far = 8 * shape.orders[-2], 8 * (shape.orders[-1] - shape.orders[-2])
+        codes: list[list[int]] = [[] for _ in range(256)]
+        trees = sorted((count + 1, [byte]) for byte, count in enumerate(shape.byte_counts))
+        for node in range(0, _DIGITS, 16):
+            rarest = [heapq.heappop(trees) for _ in range(16)]
+            for digit, (_, members) in enumerate(rarest, node):
+                for byte in members:
+                    codes[byte].insert(0, digit)
+            heapq.heappush(
+                trees, (sum(count for count, _ in rarest), [byte for _, members in rarest for byte in members])
+            )
+        self._codes, self._code_bounds = np.concatenate(codes), bounds_of([len(code) for code in codes])
+
+    def events(self, streams: Sequence[bytes]) -> np.ndarray:
+        """One event per byte. A stream starts as if after end marks."""
+        windows = [np.ndarray(len(stream), ">u8", END * 7 + stream, strides=(1,)) for stream in streams]
+        events = np.concatenate(windows, dtype=np.uint64)
+        for part in _slices(len(events), _BYTES_AT_ONCE):
+            context, byte = events[part] >> 8, events[part] & 255
+            group = _low_bits(context * _PERMUTE, self._near) << 8 | byte
+            events[part] = group << self._far | _low_bits(context >> self._near, self._far)
+        return events
+
+    def grouping(self, events: np.ndarray) -> np.ndarray:
+        """An order that groups events almost as sorting does, from a plain sort of short keys with their position."""
+        place_bits, keys = len(events).bit_length(), np.arange(len(events), dtype=np.uint64)
+        for part in _slices(len(events), _BYTES_AT_ONCE):
+            group = events[part] >> self._far
+            short = (group << 56 - self._near) >> 46 << 46 | (group & 255) << 38 | events[part] * _PERMUTE >> 26
+            keys[part] |= short >> place_bits << place_bits
+        keys.sort()
+        keys &= (1 << place_bits) - 1
+        return keys.view(np.int64)
+
+    def locate(self, events: np.ndarray) -> _Located:
+        """The slots of sorted events. The four of one digit lie close together."""
+        firsts = np.flatnonzero(_opens_run(events >> self._far))
+        groups = events.take(firsts) >> self._far
+        byte, permuted = (groups & 255).view(np.int64), groups >> 8
+        lengths = np.diff(self._code_bounds).take(byte)
+        group_of, places = _ranges(self._code_bounds.take(byte), lengths)
+        digit = self._codes.take(places)
+        sizes = np.diff(firsts, append=len(events))
+        event_of, link = _ranges(np.repeat(bounds_of(lengths)[:-1], sizes), np.repeat(lengths, sizes))
+
+        masks = np.array([(1 << 8 * order) - 1 for order in self._shape.orders[:-1]], np.uint64)[:, None]
+        permuted, spare_bits = permuted.take(group_of), 64 - self._shape.table_bits
+        hashes = scramble((permuted * _UNPERMUTE & masks) + (masks + 1) + (digit >> 4).view(np.uint64) * _PERMUTE)
+        # The many longest contexts lie roughly in the order of the sorted events, which spares most cache misses.
+        region = (permuted << 64 - self._near).take(link)
+        scatter = (hashes[-1].take(link) + _low_bits(events, self._far).take(event_of)) * _PERMUTE >> _REGION_BITS
+        shorter = (hashes >> spare_bits).view(np.int64)[:, None] + _PARTIAL.take(digit, 1)
+        longest = (region + scatter >> spare_bits).view(np.int64) + _PARTIAL.take(digit.take(link), 1)
+        return _Located(digit, shorter, link, event_of, longest)
+
+
 class ContextMixer:
     """A model, either new or made from the sum of the :meth:`contribution` of each learner."""
 
     def __init__(self, shape: MixerShape, contributions: np.ndarray | None = None):
-        self._shape = shape
+        self._contexts = _Contexts(shape)
         self._values = np.zeros(shape.size, np.float32) if contributions is None else contributions
         parts = np.split(self._values, bounds_of([rows * columns for rows, columns in shape.tables])[1:-1])
         self._counts, self._used_weights, self._uses, self._map = map(np.reshape, parts, shape.tables)
@@ -74,89 +169,111 @@ class ContextMixer:
         self._used_weights[:] = self._weights * self._uses
         return self._values
 
-    def _events(self, streams: Sequence[bytes]) -> np.ndarray:
-        """Each byte with its longest context above it in one integer. A stream starts as if after end marks."""
-        lead = END * 7
-        windows = [np.ndarray(len(stream), ">u8", lead + stream, strides=(1,)) for stream in streams]
-        return np.concatenate(windows, dtype=np.uint64) & np.uint64((1 << 8 * self._shape.orders[-1] + 8) - 1)
-
-    def _slots(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """By bit and event: the slot of each order, the bits so far below a leading one, and the bit itself.
+    def _inputs(self, located: _Located) -> tuple[np.ndarray, np.ndarray]:
+        """For each bit of each event, the log odds of every order and the gate."""
+        pairs, link = self._counts.view(np.uint64), located.link
+        shorter, longest = (
+            pairs.take(slots)[..., None].view(np.float32) for slots in (located.shorter, located.longest)
+        )
+        # A longer context cannot have been seen more often than a shorter one: any excess is a hash collision.
+        for order in range(1, len(shorter)):
+            np.minimum(shorter[order], shorter[order - 1], out=shorter[order])
+        np.minimum(longest, shorter[-1].take(link, 1), out=longest)
+        inputs = np.concatenate([_log_odds(shorter).take(link, 2), _log_odds(longest)[None]])
+        known = 4 * (shorter.view(np.uint64)[..., 0] > 0).sum(0, np.uint8) + _BIT
+        confidence = np.minimum(np.frexp(longest[..., 0] + longest[..., 1])[1], _CONFIDENCE_LEVELS)
+        return inputs.reshape(len(inputs), -1), (known.take(link, 1) + 4 * confidence).ravel()
 
-        The slots of one half byte lie side by side, which saves hashing and cache misses.
-        """
-        marked = (events & 255).astype(np.int64) | 256
-        partial = marked >> 8 - _BIT
-        masks = np.array([(1 << 8 * order) - 1 for order in self._shape.orders], np.uint64)[:, None]
-        high = scramble((events >> 8 & masks) + masks + 1)
-        low = scramble(high + (events >> 4 & 15))
-        lines = (np.stack([high, low], 1) >> 64 - self._shape.table_bits).view(np.int64)
-        within = (partial & (1 << _BIT % 4) - 1) | 1 << _BIT % 4
-        return np.repeat(lines, 4, 1) + within, partial, marked >> 7 - _BIT & 1
-
-    def _predict(self, slots: np.ndarray, partial: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The mixer's inputs, gates and log odds of a one, and the cell of the adaptive map."""
-        counts = self._counts.view(np.uint64).take(slots)[..., None].view(np.float32)
-        for order in range(1, len(counts)):
-            # A longer context cannot have been seen more often than a shorter one: any excess is a hash collision.
-            np.minimum(counts[order], counts[order - 1], out=counts[order])
-        zeros, ones = counts[..., 0], counts[..., 1]
-        inputs = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
-        seen = zeros + ones
-        confidence = np.minimum(np.frexp(seen[-1])[1], _CONFIDENCE_LEVELS)
-        gates = 8 * ((seen[:-1] > 0).sum(0, np.uint8) + confidence) + _BIT
-        mixed = np.einsum("kbe,kbe->be", inputs, self._weights.take(gates, 1)).clip(-_LARGEST_LOGIT, _LARGEST_LOGIT)
-        return inputs, gates, mixed, partial * _MAP_CELLS + (mixed + _LARGEST_LOGIT + 0.5).astype(np.int64)
+    def _mix(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        return np.einsum("kb,kb->b", inputs, self._weights.take(gates, 1)).clip(-_LARGEST_LOGIT, _LARGEST_LOGIT)
 
     def _adapt(self, events: np.ndarray, times: np.ndarray) -> None:
-        """One AdaGrad step for the weights; the map collects the mixer's recent errors and their curvature."""
-        slots, partial, bits = self._slots(events)
-        inputs, gates, mixed, cells = self._predict(slots, partial)
-        chance = 1 / (1 + np.exp(-mixed))
-        errors = (bits - chance) * times
-        gate_count, cell_count = self._uses.shape[1], self._map.shape[1]
-        gradients = np.array([np.bincount(gates.ravel(), (errors * row).ravel(), gate_count) for row in inputs])
-        self._squared_gradients += gradients**2
-        self._weights += LEARNING_RATE * gradients / np.sqrt(self._squared_gradients)
-        self._uses += np.bincount(gates.ravel(), minlength=gate_count)
-        self._map *= MAP_MEMORY
-        self._map += [np.bincount(cells.ravel(), row.ravel(), cell_count) for row in (errors, chance * (1 - chance) * times)]
+        """AdaGrad steps for the weights; the map collects the mixer's recent errors and their curvature."""
+        located = self._contexts.locate(events)
+        inputs, gates = self._inputs(located)
+        bits, centres = _outcomes(located)
+        times, gate_count = np.tile(times.take(located.event), 4), self._uses.size
+        self._uses += np.bincount(gates, minlength=gate_count)
+        for step in _slices(len(gates), BITS_PER_STEP):
+            mixed = self._mix(inputs[:, step], gates[step])
+            chance = 1 / (1 + np.exp(-mixed))
+            errors = (bits[step] - chance) * times[step]
+            gradients = np.array([np.bincount(gates[step], row, gate_count) for row in inputs[:, step] * errors])
+            self._squared_gradients += gradients**2
+            self._weights += LEARNING_RATE * gradients / np.sqrt(self._squared_gradients)
+            self._map *= MAP_MEMORY
+            cells = (centres[step] + mixed).astype(np.int64)
+            np.add.at(self._map[0], cells, errors)
+            np.add.at(self._map[1], cells, chance * (1 - chance) * times[step])
 
     def _count(self, events: np.ndarray, times: np.ndarray) -> None:
-        slots, _, bits = self._slots(events)
-        np.add.at(self._counts.reshape(-1), (2 * slots + bits).ravel(), np.broadcast_to(times, slots.shape).ravel())
+        digit, shorter, link, event, longest = self._contexts.locate(events)
+        times = times.take(event)
+        for slots, digits, amounts in ((shorter, digit, np.bincount(link, times)), (longest, digit.take(link), times)):
+            places = (2 * slots + _BITS.take(digits, 1)).ravel()
+            np.add.at(
+                self._counts.reshape(-1), places, np.tile(amounts.astype(np.float32), len(places) // len(amounts))
+            )
 
     def learn(self, streams: Sequence[bytes]) -> None:
         """Learn from texts lesson by lesson: predict one, adapt to the errors, and only then count its bits.
 
         A new model starts with short lessons and doubles them. Equal events of a lesson are handled once.
         """
-        events = self._events(streams)
+        events = self._contexts.events(streams)
         start, stop = 0, len(events) if self._uses.any() else FIRST_LESSON_BYTES
-        while start < len(events):
-            distinct, times = np.unique(events[start:stop], return_counts=True)
-            times = times.astype(np.float32)
-            steps = -(-len(distinct) // EVENTS_PER_STEP)
-            for step in range(steps):
-                self._adapt(distinct[step::steps], times[step::steps])
-            for part in _steps(len(distinct)):
-                self._count(distinct[part], times[part])
+        while len(lesson := events[start:stop]):
+            lesson.sort()
+            firsts = np.flatnonzero(_opens_run(lesson))
+            distinct, times = lesson[firsts], np.diff(firsts, append=len(lesson)).astype(np.float32)
+            for update in (self._adapt, self._count):
+                for part in _slices(len(distinct), _EVENTS_AT_ONCE):
+                    update(distinct[part], times[part])
             start, stop = stop, 2 * stop
 
     def bits(self, streams: Sequence[bytes]) -> np.ndarray:
         """The code length in bits of each stream, none of which may be empty. The model does not change."""
-        events = pa.array(self._events(streams)).dictionary_encode()
-        distinct = events.dictionary.to_numpy()
+        events = self._contexts.events(streams)
+        order = self._contexts.grouping(events)
+        events = events.take(order)
+        firsts = np.flatnonzero(_opens_run(events))
         corrections = self._map[0] / (self._map[1] + _PRIOR_CURVATURE + np.abs(self._map[0]) / 2)
-        costs = np.empty(len(distinct), np.float32)
-        for part in _steps(len(distinct)):
-            slots, partial, bits = self._slots(distinct[part])
-            *_, mixed, cells = self._predict(slots, partial)
-            refined = mixed + corrections[cells]
-            costs[part] = np.log2(1 + np.exp(np.where(bits, -refined, refined))).sum(0)
-        starts = bounds_of([len(stream) for stream in streams])[:-1]
-        return np.add.reduceat(costs[events.indices.to_numpy()], starts, dtype=np.float64)
-
-
-def _steps(count: int) -> Iterator[slice]:
-    return (slice(start, start + EVENTS_PER_STEP) for start in range(0, count, EVENTS_PER_STEP))
+        costs = np.empty(len(firsts), np.float32)
+        for part in _slices(len(firsts), _EVENTS_AT_ONCE):
+            located = self._contexts.locate(events.take(firsts[part]))
+            mixed = self._mix(*self._inputs(located))
+            bits, centres = _outcomes(located)
+            against = (mixed + corrections.take((centres + mixed).astype(np.int64))) * (1 - 2 * bits)
+            costs[part] = np.bincount(located.event, np.log2(1 + np.exp(against)).reshape(4, -1).sum(0))
+        by_place = np.empty(len(events), np.float32)
+        by_place[order] = np.repeat(costs, np.diff(firsts, append=len(events)))
+        return np.add.reduceat(by_place, bounds_of([len(stream) for stream in streams])[:-1], dtype=np.float64)
+
+
+def _outcomes(located: _Located) -> list[np.ndarray]:
+    """For each bit of each event, its value and the middle of its row in the adaptive map."""
+    digit = located.digit.take(located.link)
+    return [table.take(digit, 1).ravel() for table in (_BITS.astype(np.float32), _MAP_CENTRES)]
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all members of the given ranges: the number of their range, and their value."""
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    return owners, np.arange(len(owners)) + (starts - bounds_of(lengths)[:-1]).take(owners)
+
+
+def _log_odds(counts: np.ndarray) -> np.ndarray:
+    logs = np.log(counts + _PRIOR_COUNT)
+    return logs[..., 1] - logs[..., 0]
+
+
+def _low_bits(values: np.ndarray, count: int) -> np.ndarray:
+    return values & (1 << count) - 1
+
+
+def _opens_run(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], values[1:] != values[:-1]])
+
+
+def _slices(count: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, count, size))

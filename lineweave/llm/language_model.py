@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +71,12 @@ class Vocabulary:
         totals = (sum(level[name] for level in levels) for name in ("tokens", "entries"))
         return cls(counts.where(is_frequent).toArrow().combine_chunks(), counts.where(~is_frequent), *totals)
 
+    def byte_counts(self) -> tuple[float, ...]:
+        """How often each byte value occurs in the frequent tokens and the space after them."""
+        spelled = [token + b" " for token in self.frequent["token"].to_pylist()]
+        weights = np.repeat(self.frequent["seen"].to_numpy(), [len(token) for token in spelled])
+        return tuple(np.bincount(np.frombuffer(b"".join(spelled), np.uint8), weights, 256).tolist())
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -87,6 +93,9 @@ class LanguageModel:
         The counts do not depend on how rows are partitioned or ordered. The weights, and so the
         scores, do a little.
         """
+        training = texts(docs).select("text")
+        vocabulary = Vocabulary.count(training)
+        shape = replace(shape, byte_counts=vocabulary.byte_counts())
 
         def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             mixer = ContextMixer(shape)
@@ -94,8 +103,7 @@ class LanguageModel:
                 mixer.learn(_streams(batch))
             return mixer.contribution()
 
-        training = texts(docs).select("text")
-        return cls(shape, sum_over_partitions(training, learn, shape.size, MODEL_BATCH_BYTES), Vocabulary.count(training))
+        return cls(shape, sum_over_partitions(training, learn, shape.size, MODEL_BATCH_BYTES), vocabulary)
 
     def _first_pass(self, docs: DataFrame) -> DataFrame:
         """All that the broadcast models can tell about each row, and its ``other_tokens`` that they lack."""
@@ -117,7 +125,9 @@ class LanguageModel:
                     "n_bytes": [len(stream) for stream in streams],
                     "bits": mixer.bits(streams),
                     "gain": np.add.reduceat(gains[entries], bounds[:-1]),
-                    "other_tokens": pa.ListArray.from_arrays(bounds_of(others)[bounds], tokens.flatten().filter(others)),
+                    "other_tokens": pa.ListArray.from_arrays(
+                        bounds_of(others)[bounds], tokens.flatten().filter(others)
+                    ),
                 }
 
         schema = "doc_id bigint, n_tokens bigint, n_bytes bigint, bits double, gain double, other_tokens array<binary>"
@@ -130,7 +140,9 @@ class LanguageModel:
         ``base_score`` of the unigram baseline and ``score`` of the mixer, and the mixer's ``bits_per_byte``.
         """
         rows = written(
-            self._first_pass(docs).selectExpr("*", "size(other_tokens) AS n_other", "monotonically_increasing_id() AS row")
+            self._first_pass(docs).selectExpr(
+                "*", "size(other_tokens) AS n_other", "monotonically_increasing_id() AS row"
+            )
         )
         rare = (
             rows.selectExpr("row", "explode(other_tokens) AS token")
