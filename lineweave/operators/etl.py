@@ -124,20 +124,22 @@ def _cells(*pairs: tuple[str, str]) -> str:
     return "array({})".format(", ".join(f"named_struct('key', '{key}', 'value', {value})" for key, value in pairs))
 
 
-def import_records(saved_occurrences: DataFrame, labels: DataFrame, templates: DataFrame) -> DataFrame:
+def import_records(occurrences: DataFrame, labels: DataFrame, templates: DataFrame) -> DataFrame:
     """The distinct records of each resource's import files, as sorted non-empty ``cells``.
 
     A class's ``member`` file holds its template's preset rows and its nodes, whose attributes may
     overwrite their name and id there. Columns that a spreadsheet left ``Unnamed`` are dropped.
+    The classes of ``occurrences`` are read a second time, so they should come from saved pairs.
     """
-    member = "concat(class_name, '.csv') AS member"
+    member = "concat(class_name, '.csv')"
     own = _cells((NAME_ATTRIBUTE, "name"), (ID_ATTRIBUTE, "external_id"))
     link = _cells(*zip(LINKS_HEADER, ("source", "external_id", "association")))
     preset = "transform(preset, (value, at) -> named_struct('key', get(header, at), 'value', value))"
-    node_records = saved_occurrences.selectExpr(*RESOURCE, member, f"concat({own}, attributes) AS cells")
-    link_records = labelled(saved_occurrences, labels).selectExpr(*RESOURCE, f"'{LINKS_MEMBER}'", link)
+    both = f"""inline(array(
+        struct({member} AS member, concat({own}, attributes) AS cells),
+        struct('{LINKS_MEMBER}' AS member, {link} AS cells)))"""
     preset_records = (
-        saved_occurrences.select(*RESOURCE, "class_name")
+        occurrences.select(*RESOURCE, "class_name")
         .distinct()
         .join(
             first_templates(templates).selectExpr("class_name", "header", "explode(preset_rows) AS preset"),
@@ -147,7 +149,8 @@ def import_records(saved_occurrences: DataFrame, labels: DataFrame, templates: D
     )
     kept = f"filter({last_per_key('cells', 'key')}, cell -> cell.value != '' AND NOT startswith(cell.key, 'Unnamed'))"
     return (
-        node_records.union(link_records)
+        labelled(occurrences, labels)
+        .selectExpr(*RESOURCE, both)
         .union(preset_records)
         .selectExpr(*RESOURCE, "member", f"sort_array({kept}) AS cells")
         .distinct()

@@ -64,16 +64,17 @@ def _store_edges(commit: Commit, lineage: Lineage) -> DataFrame:
     return lineage_chunks(commit.replace("edges", lineage.edges()))
 
 
-def _store_etl_records(commit: Commit, lineage: Lineage, model: ImportModel, options: Options) -> DataFrame:
-    occurrences = etl.node_occurrences(lineage.routed())
+def _saved_with_records(lineage: Lineage, model: ImportModel, options: Options) -> tuple[Lineage, DataFrame]:
+    """Save the pairs while the link labels are looked up, and derive the ETL records from both."""
+    rules = lineage.matches.rules.frame
+    saved, labels = concurrently(rules.sparkSession, lineage.saved, lambda: model.metamodel.link_labels(rules))
+    occurrences = etl.node_occurrences(saved.routed())
     if options.strict_attributes:
         occurrences = etl.only_template_attributes(occurrences, model.templates)
-    saved, labels = concurrently(
-        commit.store.spark,
-        lambda: checkpoint(occurrences),
-        lambda: model.metamodel.link_labels(lineage.matches.rules.frame),
-    )
-    records = etl.import_records(saved, labels, model.templates)
+    return saved, etl.import_records(occurrences, labels, model.templates)
+
+
+def _store_etl_records(commit: Commit, records: DataFrame, model: ImportModel) -> DataFrame:
     return etl_chunks(commit.replace("etl_records", records), model.templates)
 
 
@@ -86,11 +87,11 @@ def store_lineage(
     commit: Commit, lineage: Lineage, model: ImportModel, options: Options, rejected_files: Sequence[DataFrame] = ()
 ) -> DataFrame:
     """Write the tables ``edges``, ``etl_records``, ``quarantine`` and ``warnings``; return the CSV chunks."""
-    lineage = lineage.saved()
+    lineage, records = _saved_with_records(lineage, model, options)
     *chunks, _ = concurrently(
         commit.store.spark,
         lambda: _store_edges(commit, lineage),
-        lambda: _store_etl_records(commit, lineage, model, options),
+        lambda: _store_etl_records(commit, records, model),
         lambda: _store_problems(commit, lineage, rejected_files),
     )
     return union_all(chunks)
@@ -139,10 +140,10 @@ def build_etl_resources(rules: DataFrame, catalog: Catalog, model: ImportModel,
     """Run the ETL rules and write only the class and link CSVs of each ETL resource."""
     store = Store(rules.sparkSession, output)
     with store.commit() as commit:
-        lineage = catalog.lineage(etl_rules(rules), options)
+        lineage, records = _saved_with_records(catalog.lineage(etl_rules(rules), options), model, options)
         concurrently(
             store.spark,
-            lambda: store_csv_files(commit, _store_etl_records(commit, lineage, model, options)),
+            lambda: store_csv_files(commit, _store_etl_records(commit, records, model)),
             lambda: _store_problems(commit, lineage),
         )
     return store
