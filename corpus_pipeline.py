@@ -3,7 +3,7 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``documents``, ``labels``
 and ``benchmark`` tables, and works on all rows that the stage before it kept. All but the last return
 the columns they were given, whatever their names. Null texts count as empty, rows without a ``doc_id`` are
-left out, and an empty table stays empty.
+left out, texts of any length are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations

@@ -163,6 +163,7 @@ def find_contamination(
     the threshold is missed with a chance of about ``miss_rate`` at most. A null text, or one with fewer
     words than a shingle, matches nothing on either side. Repeated items count once, an item's id may
     be null, and a repeated document is reported each time.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the containment threshold must be above 0 and at most 1")

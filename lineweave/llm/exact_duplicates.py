@@ -33,6 +33,7 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = 64, report: Mapping[st
     the expressions over ``text`` that ``report`` names. The row that stays is the one with the most
     code points, then the smallest id. Null, empty and blank texts form one group. Repeated rows all
     count towards the size, and exactly one row of each group is ``kept``.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     reported = F.struct("doc_id", *(column.alias(name) for name, column in (report or {}).items())).alias("reported")
     rows = texts(docs).drop("text_key")

@@ -103,6 +103,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, share: float | None = N
     Unless given, the ``share`` to keep is that of good quality among the labelled documents, raised by
     one standard error because losing good text is the worse mistake. Without any good example there is
     nothing to select by, and all rows are kept.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     verdicts, found = measured(
         labels.groupBy("doc_id")

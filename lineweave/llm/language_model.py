@@ -138,6 +138,7 @@ class LanguageModel:
 
         Returns ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), the log10 probabilities
         ``base_score`` of the unigram baseline and ``score`` of the mixer, and the mixer's ``bits_per_byte``.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
         """
         rows = written(
             self._first_pass(docs).selectExpr(

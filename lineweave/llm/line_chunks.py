@@ -73,6 +73,7 @@ def remove_repeated_chunks(
 
     Other texts, null ones included, stay as they are, and a text that loses every line becomes empty.
     Repeated rows all get the same result. ``count_as`` names a column for the number of removed lines.
+    Texts of any length are read whole, other columns pass through, and an empty table stays empty.
     """
     cuts = (
         repeated_chunks(docs, window_lines, average_lines, min_lines)

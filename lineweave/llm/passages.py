@@ -187,6 +187,7 @@ def repeated_passages(docs: DataFrame, options: PassageOptions = PassageOptions(
     together towards ``min_words``, except short ones that only stutter a few words, and a span inside another
     is left out. Null, empty and short texts have no spans. Repeats within one document do not count, and
     repeated rows are one document.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     seeds = written(_seeds(docs, options))
     chained = written(_chains(seeds, options).withColumn("chain_id", F.monotonically_increasing_id()))

@@ -134,6 +134,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     """One row per input row, repeated ones too: ``doc_id``, ``text_key``, ``fingerprint`` and ``component_id``.
 
     Null, empty and blank texts share the fingerprint zero and link like any other.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return link_fingerprints(written(fingerprints(docs, shingle_words)), max_distance)
 

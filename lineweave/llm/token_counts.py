@@ -93,6 +93,7 @@ def count_tokens(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
     Words lie between ASCII white space and may have any length. One that the vocabulary cannot spell is
     one unknown token. Null, empty and blank texts count zero. Only the automaton, whose size the
     vocabulary fixes, is broadcast, and nothing is shuffled.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = broadcast_object(docs.sparkSession, automaton)
 

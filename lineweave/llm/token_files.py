@@ -53,6 +53,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     A null or empty text is the end id alone. Every row is written, and rows that share an id are
     ordered by their text. There is one file per shuffle partition that has rows.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no files.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)
