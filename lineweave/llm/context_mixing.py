@@ -41,8 +41,8 @@ _UNPERMUTE = pow(_PERMUTE, -1, 1 << 64)
 _DIGITS = 17 * 16
 # By bit and digit: the bit, the earlier bits of the digit below a leading one, and the middle of its row in the map.
 _BIT = np.arange(4)[:, None]
-_BITS = np.arange(_DIGITS) >> 3 - _BIT & 1
-_PARTIAL = (np.arange(_DIGITS) % 16 + 16) >> 4 - _BIT
+_BITS = (np.arange(_DIGITS) >> (3 - _BIT)) & 1
+_PARTIAL = (np.arange(_DIGITS) % 16 + 16) >> (4 - _BIT)
 _MAP_CENTRES = ((np.arange(_DIGITS) // 16 * 16 + _PARTIAL + 0.5) * _MAP_CELLS).astype(np.float32)
 
 
@@ -125,7 +125,8 @@ class _Contexts:
         place_bits, keys = len(events).bit_length(), np.arange(len(events), dtype=np.uint64)
         for part in _slices(len(events), _BYTES_AT_ONCE):
             group = events[part] >> self._far
-            short = (group << 56 - self._near) >> 46 << 46 | (group & 255) << 38 | events[part] * _PERMUTE >> 26
+            # From the top: 18 bits of the near context, the byte, and a hash of the whole event.
+            short = (group << (56 - self._near)) >> 46 << 46 | (group & 255) << 38 | (events[part] * _PERMUTE) >> 26
             keys[part] |= short >> place_bits << place_bits
         keys.sort()
         keys &= (1 << place_bits) - 1
@@ -142,14 +143,14 @@ class _Contexts:
         sizes = np.diff(firsts, append=len(events))
         event_of, link = _ranges(np.repeat(bounds_of(lengths)[:-1], sizes), np.repeat(lengths, sizes))
 
-        masks = np.array([(1 << 8 * order) - 1 for order in self._shape.orders[:-1]], np.uint64)[:, None]
+        masks = np.array([(1 << (8 * order)) - 1 for order in self._shape.orders[:-1]], np.uint64)[:, None]
         permuted, spare_bits = permuted.take(group_of), 64 - self._shape.table_bits
         hashes = scramble((permuted * _UNPERMUTE & masks) + (masks + 1) + (digit >> 4).view(np.uint64) * _PERMUTE)
         # The many longest contexts lie roughly in the order of the sorted events, which spares most cache misses.
-        region = (permuted << 64 - self._near).take(link)
+        region = (permuted << (64 - self._near)).take(link)
         scatter = (hashes[-1].take(link) + _low_bits(events, self._far).take(event_of)) * _PERMUTE >> _REGION_BITS
         shorter = (hashes >> spare_bits).view(np.int64)[:, None] + _PARTIAL.take(digit, 1)
-        longest = (region + scatter >> spare_bits).view(np.int64) + _PARTIAL.take(digit.take(link), 1)
+        longest = ((region + scatter) >> spare_bits).view(np.int64) + _PARTIAL.take(digit.take(link), 1)
         return _Located(digit, shorter, link, event_of, longest)
 
 
@@ -268,7 +269,7 @@ def _log_odds(counts: np.ndarray) -> np.ndarray:
 
 
 def _low_bits(values: np.ndarray, count: int) -> np.ndarray:
-    return values & (1 << count) - 1
+    return values & ((1 << count) - 1)
 
 
 def _opens_run(values: np.ndarray) -> np.ndarray:

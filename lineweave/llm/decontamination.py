@@ -92,14 +92,14 @@ class _ItemIndex:
         for item in range(len(items)):
             if len(hashes := np.unique(grams.of_text(item))):
                 entries = hashes, _steps(hashes), np.full(len(hashes), item, np.int32)
-                by_size.setdefault(1 << len(hashes).bit_length() - 1, []).append(entries)
+                by_size.setdefault(1 << (len(hashes).bit_length() - 1), []).append(entries)
         self.partitions = []
         for size, members in by_size.items():
             columns = [np.concatenate(column) for column in zip(*members)]
             order = np.argsort(columns[0])
             self.partitions.append(_Partition(size, *(column[order] for column in columns)))
         self.bin_widths = [
-            [1 << 64 - signature_bits(1 << size_class, size, threshold, miss_rate) for size in by_size]
+            [1 << (64 - signature_bits(1 << size_class, size, threshold, miss_rate)) for size in by_size]
             for size_class in range(32)
         ]
 

@@ -90,8 +90,8 @@ class LanguageModel:
     def train(cls, docs: DataFrame, shape: MixerShape = MixerShape()) -> LanguageModel:
         """Learn from all rows, repeated ones each time. With no rows, every bit gets a chance of one half.
 
-        The counts do not depend on how rows are partitioned or ordered. The weights, and so the
-        scores, do a little.
+        Rounding aside, the counts do not depend on how rows are partitioned or ordered. The weights,
+        and so the scores, do a little.
         """
         training = texts(docs).select("text")
         vocabulary = Vocabulary.count(training)
