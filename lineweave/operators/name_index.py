@@ -126,9 +126,14 @@ def _crowded_scopes(members: DataFrame, blocks: DataFrame) -> tuple[DataFrame |
 
 @dataclass(frozen=True)
 class ScopeSearch:
-    """An index opened for a set of scopes. A probe sees only the assets of its own ``space``."""
+    """An index opened for a set of scopes. A probe sees only the assets of its own ``space``.
+
+    ``members`` may list an asset under scopes that nobody asks for, and so is never shuffled as it is.
+    ``wanted`` has only the opened scopes.
+    """
 
     members: DataFrame
+    wanted: DataFrame
     crowded_sources: DataFrame | None
     crowded_targets: DataFrame | None
 
@@ -137,16 +142,18 @@ class ScopeSearch:
         """Open ``index`` for the source and target scopes of ``blocks``, and find the crowded ones."""
         both_sides = blocks.select(f"stack(2, {_scope_key('src_')}, {_scope_key('tgt_')}) AS scope_key", copies=2)
         if both_sides.has_few_keys:
-            members = _by_scope(index).join(both_sides.keys("scope_key"), "scope_key", "left_semi")
+            members = _by_scope(index)
+            wanted = members.join(both_sides.keys("scope_key"), "scope_key", "left_semi")
         else:
-            members = _members_of_many(index, both_sides.keys("scope_key"))
-        return cls(members, *_crowded_scopes(members, blocks.frame))
+            members = wanted = _members_of_many(index, both_sides.keys("scope_key"))
+        return cls(members, wanted, *_crowded_scopes(wanted, blocks.frame))
 
     def select(self, probes: Sized) -> DataFrame:
         """Pair the source probe of each block with the assets that fit its pattern."""
         crowded, keyed = self.crowded_sources, _keyed(probes.frame)
         asking = replace(probes, frame=_outside(crowded, keyed)).joinable
-        met = asking.join(_outside(crowded, self.members).hint("merge"), "scope_key")
+        assets = self.members if probes.is_small else self.wanted
+        met = asking.join(_outside(crowded, assets).hint("merge"), "scope_key")
         return self._complete(met, keyed, crowded, scored=False)
 
     def search(self, probes: DataFrame, asked: Sized, scored: bool, reduction: Reduction | None = None) -> DataFrame:
@@ -199,7 +206,7 @@ class ScopeSearch:
 
     def confirm(self, probes: DataFrame, links: DataFrame) -> DataFrame:
         """A scored :meth:`search` among the given ``links`` only, from a probe's ``src_id`` to an asset's ``id``."""
-        linked = checkpoint(tiled_join(links, checkpoint(self.members), ["id"]))
+        linked = checkpoint(tiled_join(links, checkpoint(self.wanted), ["id"]))
         met = tiled_join(checkpoint(_keyed(probes)), linked, ["scope_key", "src_id"])
         return _reaching_score(met.where(_plausible(True, _LIES_IN_SCOPE)))
 

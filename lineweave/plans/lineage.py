@@ -14,7 +14,6 @@ from lineweave.operators.lineage import Lineage, infer
 from lineweave.operators.metamodel import Metamodel
 from lineweave.operators.rules import direct_rules, etl_rules
 from lineweave.plans.reporting import report
-from lineweave.runtime.checkpoints import checkpoint
 from lineweave.runtime.parallel import concurrently, union_all
 from lineweave.runtime.store import Commit, Store
 from lineweave.sinks.bundles import write_bundles
