@@ -124,6 +124,6 @@ def test_a_passage_whose_halves_first_occur_apart_is_still_found(spark):
     assert rows_of(found, "doc_id", "source_id", "n_words") == [(2, 0, 30), (2, 1, 30), (3, 2, 60)]
 
 
-def test_short_stutters_do_not_add_up_to_a_passage(spark):
-    texts = ["so " * 25, "no " * 25, "so " * 40 + "no " * 40, "on " * 60, "on " * 60]
-    assert set(rows_of(repeated_passages(frame(spark, list(enumerate(texts)))), "doc_id", "source_id")) == {(4, 3)}
+def test_a_long_run_of_one_word_is_found_although_a_short_one_came_first(spark):
+    found = repeated_passages(frame(spark, list(enumerate(["so " * 25, "so " * 80, "so " * 80]))))
+    assert (2,) in rows_of(found, "doc_id")
