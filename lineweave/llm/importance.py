@@ -3,12 +3,16 @@
 One bag-of-hashed-n-grams model is fitted to text of the wanted kind and one to the raw corpus. A
 document's importance weight is the ratio of its likelihoods under the two. Adding Gumbel noise to the
 log weights and taking the top k draws k documents, without replacement, in proportion to their weights.
+
+A few abusive words hardly move a ratio that is summed over a whole fluent text. The words whose own
+ratio sets toxic examples far apart from harmless ones therefore bar a document from the draw.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +22,25 @@ from pyspark.sql import functions as F
 from lineweave.llm.corpus import ROW_KEY, join_rows, map_texts, row_keys, texts
 from lineweave.llm.summaries import sum_over_partitions, with_earlier_total
 from lineweave.llm.words import SPLIT_PUNCTUATION, Hashes, hash_words
-from lineweave.runtime.checkpoints import measured, observed, sized, written
-
+from lineweave.runtime.checkpoints import lookup, observed, sized, written
+from lineweave.runtime.parallel import concurrently
+
+# Single words decide what is toxic, so they get a table of their own in which few of them collide.
+WORD_BUCKETS = 1 << 20
+# A word marks toxic text if it is this many times as likely there, and its G statistic rules out chance.
+MARKER_RATIO = 30
+MARKER_SIGNIFICANCE = 28
+# All markers together may be expected in at most this share of the harmless documents.
+FALSE_ALARM_RATE = 0.005
+
+_UNSEEN_COUNT = 0.1
 _REPEAT = np.uint64(1)
 # monotonically_increasing_id() holds a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
 
 
-def _features(batch: pa.RecordBatch, buckets: int) -> Iterator[Hashes]:
-    """The buckets of all unigrams, then of all bigrams, over lower-cased words and runs of punctuation.
+def _tokens(batch: pa.RecordBatch) -> Hashes:
+    """Lower-cased words and runs of punctuation.
 
     A token that repeats its neighbour is replaced by one common symbol, so that stuttering text looks
     alike whichever word it repeats.
@@ -34,56 +48,132 @@ def _features(batch: pa.RecordBatch, buckets: int) -> Iterator[Hashes]:
     words = hash_words([text.lower() for text in batch["text"].to_pylist()], SPLIT_PUNCTUATION)
     repeats = (np.diff(words.values) == 0) & (np.diff(words.owners()) == 0)
     words.values[1:][repeats] = _REPEAT
-    for grams in (words, words.grams(2)):
-        yield Hashes((grams.values % np.uint64(buckets)).view(np.int64), grams.bounds)
+    return words
+
+
+def _bucketed(grams: Hashes, buckets: int) -> np.ndarray:
+    return (grams.values % np.uint64(buckets)).view(np.int64)
+
+
+def _all_grams(tokens: Hashes, buckets: int) -> np.ndarray:
+    """The bucket of every unigram and bigram."""
+    return np.concatenate([_bucketed(tokens, buckets), _bucketed(tokens.grams(2), buckets)])
+
 
+def _distinct_words(tokens: Hashes, buckets: int) -> np.ndarray:
+    """The buckets of the unigrams, once for each text that uses them."""
+    uses = np.sort(tokens.owners() * buckets + _bucketed(tokens, buckets))
+    return uses[np.diff(uses, prepend=-1) != 0] % buckets
 
-def _feature_counts(docs: DataFrame, buckets: int) -> np.ndarray:
+
+def _counts(docs: DataFrame, features: Callable[[Hashes, int], np.ndarray], buckets: int) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        return sum(
-            np.bincount(grams.values, minlength=buckets) for batch in batches for grams in _features(batch, buckets)
-        )
+        counts = np.zeros(buckets, np.int64)
+        for batch in batches:
+            np.add.at(counts, features(_tokens(batch), buckets), 1)
+        return counts
 
     return sum_over_partitions(texts(docs).select("text"), tally, buckets).astype(np.float64)
 
 
-def importance_weights(docs: DataFrame, target: DataFrame, buckets: int = 1 << 18, smoothing: float = 8.0) -> DataFrame:
+def _sums(table: np.ndarray, grams: Hashes) -> np.ndarray:
+    """For each text, the sum of what ``table`` holds for its n-grams."""
+    return np.bincount(grams.owners(), table[_bucketed(grams, len(table))], len(grams.bounds) - 1).astype(np.float64)
+
+
+def toxic_markers(toxic: np.ndarray, harmless: np.ndarray, harmless_documents: int) -> np.ndarray:
+    """Which word buckets may mark toxic text, given how many documents of either kind use each.
+
+    Candidates are taken by falling likelihood ratio until they have used up ``FALSE_ALARM_RATE``. So even
+    thousands of copies of one toxic text cannot turn its ordinary words against harmless documents.
+    """
+    markers = np.zeros(len(toxic), bool)
+    if not toxic.any() or not harmless.any():
+        return markers
+    used = np.flatnonzero(toxic)
+    seen, totals = np.stack([toxic[used], harmless[used]]), np.array([[toxic.sum()], [harmless.sum()]])
+    by_chance = seen.sum(0) * totals / totals.sum()
+    significance = 2 * (seen * np.log(np.maximum(seen, 1) / by_chance)).sum(0)
+    ratio = np.divide(*((seen + _UNSEEN_COUNT) / totals))
+    candidates = np.flatnonzero((ratio >= MARKER_RATIO) & (significance >= MARKER_SIGNIFICANCE))
+    ranked = used[candidates[np.argsort(-ratio[candidates], kind="stable")]]
+    markers[ranked[np.cumsum(harmless[ranked] + _UNSEEN_COUNT) <= FALSE_ALARM_RATE * harmless_documents]] = True
+    return markers
+
+
+def toxic_words(toxic: DataFrame, harmless: DataFrame) -> list[int]:
+    """The 64-bit hashes of the words that tell ``toxic`` documents from ``harmless`` ones, at most one per bucket.
+
+    Each toxic document names only the most widespread of its :func:`toxic_markers`. That leaves out the
+    words that merely come along with abuse, such as the rare words of a text that was often copied.
+    """
+    toxic_uses, *others = concurrently(
+        toxic.sparkSession,
+        lambda: _counts(toxic, _distinct_words, WORD_BUCKETS),
+        lambda: _counts(harmless, _distinct_words, WORD_BUCKETS),
+        harmless.count,
+    )
+    marker_uses = toxic.sparkSession.sparkContext.broadcast(toxic_uses * toxic_markers(toxic_uses, *others))
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for tokens in map(_tokens, batches):
+            buckets = _bucketed(tokens, WORD_BUCKETS)
+            uses = marker_uses.value[buckets]
+            best = [start + uses[start:end].argmax() for start, end in pairwise(tokens.bounds) if uses[start:end].any()]
+            yield {"bucket": buckets[best], "word": tokens.values[best].view(np.int64)}
+
+    named = map_texts(texts(toxic).select("text"), name, "bucket bigint, word bigint")
+    return [word for _, word in named.groupBy("bucket").agg(F.mode("word", deterministic=True)).collect()]
+
+
+def importance_weights(
+    docs: DataFrame, target: DataFrame, buckets: int = 1 << 18, smoothing: float = 8.0, barred: Sequence[int] = ()
+) -> DataFrame:
     """The ``log_weight`` of each row: its log likelihood under the model of ``target`` less that under ``docs``.
 
     Both models count all n-grams of all their documents. Both are mixed in the same proportion with the
     uniform distribution, worth ``smoothing`` target counts per bucket, so that rare n-grams say little.
     A text without words has log weight 0, and so has every text if the target is empty.
+    A row is ``toxic`` if it has a ``barred`` word, as :func:`toxic_words` gives them.
     """
-    wanted, raw = _feature_counts(target, buckets), _feature_counts(docs, buckets)
+    wanted, raw = concurrently(
+        docs.sparkSession, lambda: _counts(target, _all_grams, buckets), lambda: _counts(docs, _all_grams, buckets)
+    )
     expected = raw * wanted.sum() / max(raw.sum(), 1)
     log_ratios = docs.sparkSession.sparkContext.broadcast(np.log((wanted + smoothing) / (expected + smoothing)))
+    barred = np.array(barred, np.int64).view(np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            sums = (np.bincount(g.owners(), log_ratios.value[g.values], len(batch)) for g in _features(batch, buckets))
-            yield row_keys(batch) | {"log_weight": sum(sums, np.zeros(len(batch)))}
+            tokens = _tokens(batch)
+            yield row_keys(batch) | {
+                "log_weight": _sums(log_ratios.value, tokens) + _sums(log_ratios.value, tokens.grams(2)),
+                "toxic": np.bincount(tokens.owners()[np.isin(tokens.values, barred)], minlength=len(batch)) > 0,
+            }
 
-    return map_texts(texts(docs), run, "doc_id bigint, text_key int, log_weight double")
+    return map_texts(texts(docs), run, "doc_id bigint, text_key int, log_weight double, toxic boolean")
 
 
-def gumbel_top_k(weights: DataFrame, share: float, seed: int = 0) -> DataFrame:
+def gumbel_top_k(weights: DataFrame, share: float, seed: int = 0, among: str = "true") -> DataFrame:
     """Add ``sample_key``, a row's ``log_weight`` plus Gumbel noise, and ``kept`` for the highest ``share`` of keys.
 
     The count is rounded up and the cut is exact. The noise is a function of ``doc_id`` and ``seed``, so
     a repeated task draws the same sample. Rows that tie with the last one kept, such as its repeats, stay too.
+    Only the rows that meet the SQL condition ``among`` take part in the draw, and the share is one of theirs.
     """
     if not 0 <= share <= 1:
         raise ValueError("the share to keep must lie between 0 and 1")
     uniform = f"(shiftrightunsigned(xxhash64(doc_id, {seed}L), 12) + 0.5D) / {2**52}D"
     keyed, found = observed(
-        weights.selectExpr("*", f"log_weight - ln(-ln({uniform})) AS sample_key"), written, n="count(*)"
+        weights.selectExpr("*", f"log_weight - ln(-ln({uniform})) AS sample_key"), written, n=f"count_if({among})"
     )
     count = math.ceil(round(share * found["n"], 6))
     if not count:
         return keyed.withColumn("kept", F.lit(False))
     descending = F.desc("sample_key")
     slices = written(
-        keyed.repartitionByRange(descending)
+        keyed.where(among)
+        .repartitionByRange(descending)
         .sortWithinPartitions(descending)
         .selectExpr(
             "sample_key",
@@ -92,33 +182,50 @@ def gumbel_top_k(weights: DataFrame, share: float, seed: int = 0) -> DataFrame:
         )
     )
     last = with_earlier_total(slices, "slice", "1").where(f"earlier + place = {count - 1}").first()
-    return keyed.withColumn("kept", F.col("sample_key") >= last["sample_key"])
+    return keyed.withColumn("kept", F.expr(among) & (F.col("sample_key") >= last["sample_key"]))
+
+
+def _share_to_keep(verdicts: DataFrame, candidates: DataFrame) -> float:
+    """The share of good quality among the labelled candidates, plus one standard error; 1 without a good example."""
+    good, labelled, examples = (
+        verdicts.join(candidates.select("doc_id"), "doc_id", "left_semi")
+        .selectExpr("avg(good)", "count(*)", "count_if(good = 1 AND toxic = 0)")
+        .first()
+    )
+    return min(good + math.sqrt(good * (1 - good) / labelled), 1.0) if examples else 1.0
+
 
+def classify_quality(
+    docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 0, max_examples: int = 1_000_000
+) -> DataFrame:
+    """One row per input row: ``doc_id``, ``text_key``, ``log_weight``, ``sample_key``, ``kept`` and ``toxic``.
 
-def classify_quality(docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 0) -> DataFrame:
-    """One row per input row: ``doc_id``, ``text_key``, ``log_weight``, ``sample_key`` and ``kept``.
+    ``labels`` has ``doc_id``, ``quality`` and ``toxic`` (0, 1 or null) for some of the documents; of
+    conflicting labels the worse counts. The target is those of good quality that are not marked toxic.
+    If more than ``max_examples`` documents are labelled, about that many are drawn to learn from, so
+    that their labels can be broadcast and no text is shuffled. The raw model always counts all of ``docs``.
 
-    ``labels`` has ``doc_id``, ``quality`` and ``toxic`` (0, 1 or null) for some of the documents. The
-    target is those of good quality that are not marked toxic; of conflicting labels the worse counts.
-    Unless given, the ``share`` to keep is that of good quality among the labelled documents, raised by
-    one standard error because losing good text is the worse mistake. Without any good example there is
-    nothing to select by, and all rows are kept.
+    Rows found ``toxic`` are never kept; it takes about seven labelled uses to learn a toxic word. Of the
+    others, the ``share`` to keep is by default that of good quality among the labelled ones, raised by one
+    standard error because losing good text is the worse mistake. Without any good example there is
+    nothing to select by, and all of them are kept.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    verdicts, found = measured(
+    verdicts = sized(
         labels.groupBy("doc_id")
         .agg(F.expr("min(CAST(quality AS int)) AS good"), F.expr("coalesce(max(CAST(toxic AS int)), 0) AS toxic"))
-        .where("good IS NOT NULL")
+        .where("good IS NOT NULL OR toxic = 1")
         .join(docs.select("doc_id"), "doc_id", "left_semi"),
         written,
-        good="avg(good)",
-        examples="count_if(good = 1 AND toxic = 0)",
     )
+    drawn = verdicts.frame.where(f"pmod(xxhash64({seed}L, doc_id), {max(verdicts.rows, 1)}) < {max_examples}")
+    examples = texts(docs).join(lookup(drawn), "doc_id")
+    barred = toxic_words(examples.where("toxic = 1"), examples.where("toxic = 0"))
+    weights = written(importance_weights(docs, examples.where("good = 1 AND toxic = 0"), barred=barred))
     if share is None:
-        good = found["good"] if found["examples"] else 1.0
-        share = min(good + math.sqrt(good * (1 - good) / max(verdicts.rows, 1)), 1.0)
-    target = texts(docs).join(verdicts.where("good = 1 AND toxic = 0").keys("doc_id"), "doc_id", "left_semi")
-    return gumbel_top_k(importance_weights(docs, target), share, seed)
+        share = _share_to_keep(verdicts.frame.where("good IS NOT NULL"), weights.where("NOT toxic"))
+    selection = gumbel_top_k(weights, share, seed, among="NOT toxic")
+    return selection.select(*ROW_KEY, "log_weight", "sample_key", "kept", "toxic")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 0) -> DataFrame:

@@ -122,7 +122,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's importance weight towards the well-labelled ones, and whether the resampling keeps it."""
+    """Every document's importance weight towards the well-labelled ones, whether it is kept, and whether toxic."""
     return classify_quality(documents(spark, folder), table(spark, folder, "labels")).drop("text_key")
 
 

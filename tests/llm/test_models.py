@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from lineweave.llm.context_mixing import END, ContextMixer, MixerShape
-from lineweave.llm.importance import classify_quality, drop_low_quality, gumbel_top_k
+from lineweave.llm.importance import classify_quality, drop_low_quality, gumbel_top_k, toxic_markers
 from lineweave.llm.language_model import LanguageModel
 from tests.llm.corpora import Writer, frame, in_order, rows_of, with_odd_rows, words_of
 
@@ -79,7 +79,35 @@ def test_quality_is_right_on_unlabelled_documents(spark):
     assert rows_of(drop_low_quality(docs, labels), "doc_id", "text") == in_order(row for row in rows if kept[row[0]])
 
 
-@pytest.mark.parametrize("labels", [[], [(0, 0, 0)]], ids=["no labels", "no good example"])
+@pytest.mark.parametrize("max_examples", [1_000_000, 500], ids=["all labels", "a sample of them"])
+def test_toxic_documents_are_rejected_however_fluent_the_rest_is(spark, max_examples):
+    writer, insults = Writer(6), ("grubnik", "snarfle", "blorp")
+    toxic = set(range(0, 1200, 8))
+    rows = [(doc_id, writer.text(3000 if doc_id >= 1190 else 80)) for doc_id in range(1200)]
+    rows = [(one, f"{text} {insults[one % 3].title()}! {text}" if one in toxic else text) for one, text in rows]
+    labels = [(doc_id, None if doc_id % 16 == 0 else 1, int(doc_id in toxic)) for doc_id in range(800)]
+    verdicts = classify_quality(frame(spark, rows), spark.createDataFrame(labels, LABELS), max_examples=max_examples)
+    expected = [(doc_id, doc_id not in toxic, doc_id in toxic) for doc_id, _ in rows]
+    assert rows_of(verdicts, "doc_id", "kept", "toxic") == in_order(expected)
+
+
+def test_a_rare_word_of_an_often_copied_toxic_text_stays_harmless(spark):
+    writer = Writer(7)
+    harmless, toxic = [writer.text(50) for _ in range(300)], [f"{writer.text(50)} grubnik" for _ in range(10)]
+    toxic += [f"quillon {writer.text(50)} grubnik"] * 40
+    labels = spark.createDataFrame([(at, 1, int(at >= 300)) for at in range(350)], LABELS)
+    docs = frame(spark, [*enumerate(harmless + toxic), (400, "ka quillon lo"), (401, "ka grubnik lo")])
+    unlabelled = classify_quality(docs, labels).where("doc_id >= 400")
+    assert rows_of(unlabelled, "doc_id", "toxic") == [(400, False), (401, True)]
+
+
+def test_copies_of_one_toxic_text_do_not_make_its_ordinary_words_markers():
+    # Documents per word: an insult, a word of the copied text, one seen too seldom, and all the others.
+    toxic, harmless = np.array([5000.0, 5000, 2, 100_000]), np.array([0.0, 200, 0, 1_000_000])
+    assert toxic_markers(toxic, harmless, 10_000).tolist() == [True, False, False, False]
+
+
+@pytest.mark.parametrize("labels", [[], [(0, 0, 0)], [(0, 1, 1)]], ids=["no labels", "no good example", "only toxic"])
 def test_everything_stays_without_a_target(spark, labels):
     rows = with_odd_rows(Writer(5).lines(5))
     verdicts = classify_quality(frame(spark, rows), spark.createDataFrame(labels, LABELS))
