@@ -2,7 +2,7 @@
 
 Two fingerprints that differ in at most ``d`` bits agree in at least ``8 - d`` of their 8 bytes. The
 index lists fingerprints by the byte they have at a position. One such list holds a 256th of the corpus,
-so the lists are intersected ``LIST_DEPTH`` at a time before anything is paired. Within the resulting
+so the lists are intersected :func:`list_depth` at a time before anything is paired. Within the resulting
 short lists, the shared bytes of each pair are tallied, pairs below the guaranteed minimum are dropped,
 and the rest are verified bit by bit. No link is missed, and pairs never leave a task: it passes on only
 a forest that connects the same fingerprints.
@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from lineweave.graph.groups import stars
 from lineweave.llm.corpus import ROW_KEY, join_rows, map_batches, map_texts, row_keys, texts
-from lineweave.runtime.checkpoints import lookup, measured, written
+from lineweave.runtime.checkpoints import lookup, measured, sized, written
 
 HASH_SEED = 42
-LIST_DEPTH = 3
+LEAST_DEPTH = 3
+# Lists are intersected further while they would hold more than this many fingerprints on average.
+LIST_ROWS = 64
 # A longer list is cut into blocks of about this many fingerprints, and each two blocks meet in a tile.
 BLOCK_ROWS = 512
 VOTES_AT_ONCE = 65535
@@ -55,9 +57,19 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return map_texts(texts(docs), run, "doc_id bigint, text_key int, fingerprint bigint")
 
 
-def _tiles(distinct: DataFrame, min_shared: int) -> DataFrame:
+def list_depth(count: int, min_shared: int) -> int:
+    """How many bytes name a list in an index of ``count`` fingerprints. Every depth finds the same links.
+
+    A further byte takes more entries per fingerprint, but leaves a 256th of the pairs in each list.
+    """
+    depth = min(LEAST_DEPTH, min_shared)
+    while depth < min_shared and count > LIST_ROWS * 256**depth:
+        depth += 1
+    return depth
+
+
+def _tiles(distinct: DataFrame, min_shared: int, depth: int) -> DataFrame:
     """The index, sorted by ``tile``: a whole list, or two blocks of a long one."""
-    depth = min(LIST_DEPTH, min_shared)
     # The first shared bytes of a pair must leave room for the rest of the minimum after them.
     masks = [sum(255 << 8 * at for at in places) for places in combinations(range(8 - min_shared + depth), depth)]
     lists = ", ".join(f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in np.array(masks, np.uint64).view(np.int64))
@@ -123,8 +135,10 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 4) -> DataFrame:
         for tile, fingerprint, doc_id in _whole_tiles(batches):
             yield _forest(doc_id, _close_pairs(tile, fingerprint.view(np.uint64), max_distance))
 
-    distinct = written(prints.groupBy("fingerprint").agg(F.expr("min(doc_id) AS doc_id")))
-    edges = written(map_batches(_tiles(distinct, 8 - max_distance), link, "high bigint, low bigint").distinct())
+    indexed = sized(prints.groupBy("fingerprint").agg(F.expr("min(doc_id) AS doc_id")), written)
+    distinct, min_shared = indexed.frame, 8 - max_distance
+    tiles = _tiles(distinct, min_shared, list_depth(indexed.rows, min_shared))
+    edges = written(map_batches(tiles, link, "high bigint, low bigint").distinct())
     leaders = stars(edges).withColumnRenamed("high", "doc_id")
     components = distinct.join(leaders, "doc_id", "left").selectExpr("fingerprint", "nvl(low, doc_id) AS component_id")
     return prints.join(lookup(components), "fingerprint").select(*prints.columns, "component_id")

@@ -8,7 +8,7 @@ import xxhash
 
 from lineweave.llm.exact_duplicates import exact_duplicates
 from lineweave.llm.line_chunks import line_chunks, remove_repeated_chunks
-from lineweave.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates
+from lineweave.llm.simhash import drop_near_duplicates, link_fingerprints, list_depth, near_duplicates
 from tests.llm.corpora import Writer, frame, in_order, rows_of, with_odd_rows, words_of
 
 MASK = (1 << 64) - 1
@@ -73,8 +73,16 @@ def test_near_duplicates_equal_brute_force_and_one_of_each_group_stays(spark):
     )
 
 
-@pytest.mark.parametrize(("distance", "block_rows"), [(4, 512), (4, 3), (7, 8), (0, 512)])
-def test_index_finds_every_link_wherever_the_bits_differ(spark, monkeypatch, distance, block_rows):
+def test_lists_stay_short_as_the_corpus_grows():
+    assert [list_depth(10**power, 4) for power in (0, 9, 10, 14)] == [3, 3, 4, 4]
+    assert list_depth(10**12, 5) == 5 and list_depth(10**12, 1) == 1
+
+
+@pytest.mark.parametrize(
+    ("distance", "block_rows", "list_rows"), [(4, 512, 64), (4, 3, 64), (7, 8, 64), (0, 512, 64), (4, 512, 0)]
+)
+def test_index_finds_every_link_wherever_the_bits_differ(spark, monkeypatch, distance, block_rows, list_rows):
+    monkeypatch.setattr("lineweave.llm.simhash.LIST_ROWS", list_rows)
     monkeypatch.setattr("lineweave.llm.simhash.BLOCK_ROWS", block_rows)
     draw, values = random.Random(3), []
 
