@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 
 from lineweave.llm.chaining import Match, align, chains, merge_seeds
 from lineweave.llm.corpus import ROW_KEY, join_rows, map_texts, row_keys, texts
+from lineweave.llm.summaries import Marks
 from lineweave.llm.words import JOIN_PUNCTUATION, hash_words
-from lineweave.runtime.checkpoints import sized, written
-from lineweave.runtime.parallel import splittable
+from lineweave.runtime.checkpoints import lookup, sized, written
 from lineweave.runtime.tasks import map_rows
 
 # A text that very many chains point at is excerpted for this many at a time.
 CHAINS_PER_REQUEST = 512
+# A seed counts as frequent if it turns up FREQUENT_SIGHTINGS times among one in PROBE_RATE of all occurrences.
+PROBE_RATE = 128
+FREQUENT_SIGHTINGS = 8
 
 _PAIR = "doc_id bigint, text_key int, source_id bigint, source_key int"
 _MATCHES = "matches array<struct<x: int, y: int, length: int>>"
@@ -91,6 +94,21 @@ def _seeds(docs: DataFrame, options: PassageOptions) -> DataFrame:
     return map_texts(texts(docs), run, "doc_id bigint, text_key int, position int, seed bigint")
 
 
+def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
+    """Each occurrence of a seed that an earlier document has too, with the first one as its ``source``.
+
+    Nearly all seeds are rare, and one shuffle brings their occurrences together. Frequent ones would
+    overload a task that way, so they are aggregated and joined back. Both routes give the same rows.
+    """
+    probed = seeds.where(f"pmod(xxhash64(doc_id, position, monotonically_increasing_id()), {PROBE_RATE}) = 0")
+    frequent = Marks.of(probed.groupBy("seed").count().where(f"count >= {FREQUENT_SIGHTINGS}"), "seed")
+    first = "min(struct(doc_id, text_key, position))"
+    rare = frequent.select(seeds, marked=False).selectExpr("*", f"{first} OVER (PARTITION BY seed) AS source")
+    common = frequent.select(seeds)
+    firsts = common.groupBy("seed").agg(F.expr(f"{first} AS source"))
+    return rare.unionByName(common.join(lookup(firsts), "seed")).where("source.doc_id < doc_id")
+
+
 def _chains(seeds: DataFrame, options: PassageOptions) -> DataFrame:
     """One row per chain of ``matches`` between a document and an earlier source."""
 
@@ -99,15 +117,8 @@ def _chains(seeds: DataFrame, options: PassageOptions) -> DataFrame:
             matches = merge_seeds((divmod(both, 1 << 32) for both in pair["positions"]), options.seed_words)
             yield from (pair | {"matches": chain} for chain in chains(matches, options.max_gap))
 
-    firsts = (
-        seeds.groupBy("seed")
-        .agg(F.expr("min(struct(doc_id, text_key, position)) AS source"), F.expr("max(doc_id) AS last_id"))
-        .where("source.doc_id < last_id")
-        .select("seed", "source")
-    )
     pairs = (
-        seeds.join(splittable(firsts), "seed")
-        .where("source.doc_id < doc_id")
+        _with_first_occurrence(seeds)
         .groupBy(*ROW_KEY, F.expr("source.doc_id AS source_id"), F.expr("source.text_key AS source_key"))
         .agg(F.expr("collect_set(shiftleft(CAST(position AS bigint), 32) + source.position) AS positions"))
     )

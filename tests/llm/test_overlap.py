@@ -80,7 +80,10 @@ def test_a_weak_alignment_is_split_and_a_false_seed_ignored():
     assert list(align(left, right, chain, 0.5)) == [(0, 40, 0, 40, 15)]
 
 
-def test_planted_passages_are_found_with_their_spans_and_removed(spark, monkeypatch):
+@pytest.mark.parametrize("sightings", [10**9, 8, 1], ids=["no frequent seeds", "some frequent", "all frequent"])
+def test_planted_passages_are_found_with_their_spans_and_removed(spark, monkeypatch, sightings):
+    monkeypatch.setattr("lineweave.llm.passages.PROBE_RATE", 1)
+    monkeypatch.setattr("lineweave.llm.passages.FREQUENT_SIGHTINGS", sightings)
     monkeypatch.setattr("lineweave.llm.passages.CHAINS_PER_REQUEST", 4)
     writer, rows, expected = Writer(2), [], []
 
