@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lineweave.model import ASSET
 from lineweave.operators.catalog import catalog_assets
 from lineweave.operators.search import IS_OBJECT
-from lineweave.runtime.checkpoints import sized
 from lineweave.runtime.parallel import concurrently
 from lineweave.runtime.store import Store
 
@@ -36,10 +35,7 @@ def merge_scans(asset_hits: DataFrame, output: str, load: str) -> Store:
     """
     store = Store(asset_hits.sparkSession, output)
     hits = asset_hits.where(f"{IS_OBJECT} AND external_id IS NOT NULL").select("external_id", *_SIGHTING)
-    rivals = hits.selectExpr("*", "CAST(NULL AS string) AS first_load")
-    if store.has("objects"):
-        arrived = sized(rivals)
-        rivals = arrived.frame.unionByName(store.touched("objects", arrived, ["external_id"]).drop("last_load"))
+    rivals = store.with_stored("objects", hits.selectExpr("*", "CAST(NULL AS string) AS first_load"))
     # This aggregate sorts its input, and the leading hash spares it from comparing long ids.
     merged = (
         rivals.groupBy(F.xxhash64("external_id"), "external_id")

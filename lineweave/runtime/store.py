@@ -13,14 +13,14 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lineweave.runtime.checkpoints import Sized, observed, sized
+from lineweave.runtime.checkpoints import measured, observed, sized
 from lineweave.runtime.files import Folder
 from lineweave.runtime.parallel import distinct_rows, splittable, union_all
 
@@ -40,12 +40,19 @@ def _bucket_of(part: str) -> int:
     return int(part.rpartition("=")[2])
 
 
-def _read(spark: SparkSession, root: str, table: dict, buckets: Collection[int] | None = None) -> DataFrame:
+def _read(
+    spark: SparkSession,
+    root: str,
+    table: dict,
+    buckets: Collection[int] | None = None,
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The current rows. ``narrow`` may filter them by key, and does so before parts are laid over each other."""
     reader = spark.read.schema(StructType.fromJson(table["schema"]))
     paths = [f"{root}/{part}" for part in table["parts"] if buckets is None or _bucket_of(part) in buckets]
     if not table["keys"] or len(paths) == 1:
-        return reader.parquet(*paths)
-    return _overlay([reader.parquet(path) for path in paths], table["keys"])
+        return narrow(reader.parquet(*paths))
+    return _overlay([narrow(reader.parquet(path)) for path in paths], table["keys"])
 
 
 def _with_key(rows: DataFrame, keys: Sequence[str], *further: str) -> DataFrame:
@@ -89,11 +96,28 @@ class Store:
         """The current rows of a table, or of some ``buckets`` of one that is kept in buckets."""
         return _read(self.spark, self.root, self._state["tables"][table], buckets)
 
-    def touched(self, table: str, rows: Sized, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that have the ``keys`` of one of ``rows``. For a small change that is a mere scan."""
-        hashes = rows.keys(f"xxhash64({', '.join(keys)}) AS key_hash")
-        likely = _with_key(self.read(table), keys, "*").join(hashes, "key_hash", "left_semi")
-        return likely.join(splittable(_with_key(rows.frame, keys).distinct()), _KEY, "left_semi").drop(*_KEY)
+    def with_stored(self, table: str, rows: DataFrame) -> DataFrame:
+        """``rows``, followed by the same columns of the rows that an upserted table holds under their keys.
+
+        Files are sorted by the leading key, so Parquet skips the pages outside the range that ``rows`` span.
+        Within it, the hashes of a small change filter each part before anything is shuffled.
+        """
+        if not self.has(table):
+            return rows
+        stored = self._state["tables"][table]
+        keys, lead = stored["keys"], stored["keys"][0]
+        arrived, span = measured(rows, low=f"min({lead})", high=f"max({lead})")
+        in_range = F.col(lead).between(span["low"], span["high"]) | F.col(lead).isNull()
+        hashes = arrived.keys(f"xxhash64({', '.join(keys)}) AS key_hash")
+
+        def narrow(part: DataFrame) -> DataFrame:
+            if not arrived.has_few_keys:
+                return part.where(in_range)
+            return _with_key(part.where(in_range), keys, "*").join(hashes, "key_hash", "left_semi").drop(*_KEY)
+
+        likely = _with_key(_read(self.spark, self.root, stored, narrow=narrow), keys, "*")
+        rivals = likely.join(splittable(_with_key(arrived.frame, keys).distinct()), _KEY, "left_semi")
+        return arrived.frame.union(rivals.select(*rows.columns))
 
     def unseen(self, table: str, rows: DataFrame, buckets: Collection[int]) -> DataFrame:
         """The distinct ``rows`` that the given buckets of a table do not hold yet, compared on their own columns."""
@@ -183,7 +207,7 @@ class Commit:
             spared = next(worth_folding, len(parts) - 1)
             later = _read(self.store.spark, self.store.root, self._state["tables"][table] | {"parts": parts[spared:]})
             rows, parts = _overlay([later, rows], keys), parts[:spared]
-        self._write(table, rows, parts, list(keys))
+        self._write(table, rows.sortWithinPartitions(keys[0]), parts, list(keys))
 
     def read(self, table: str) -> DataFrame:
         """A table as it will be once this commit is published."""

@@ -78,8 +78,7 @@ def track_scan_sessions(
 
     def apply(commit: Commit, batch: DataFrame) -> None:
         if commit.store.has("sessions"):
-            arrived = sized(_slots(batch, gap_minutes))
-            batch = commit.store.touched("sessions", arrived, ["origin"]).unionByName(arrived.frame)
+            batch = commit.store.with_stored("sessions", _slots(batch, gap_minutes))
         commit.upsert("sessions", merge_sessions(batch, gap_minutes), ["origin"])
 
     return run_stream(spans, output, apply, every)
