@@ -16,9 +16,12 @@ from pyspark.sql.types import StructType
 from lineweave.runtime.checkpoints import Sized
 
 BATCH_BYTES = 1 << 20
+# The JVM and the Python worker each hold several copies of a transferred batch, all outside the heap.
+TRANSFER_BYTES = 8 << 20
 # A hash of the text tells apart different rows that share an id.
 ROW_KEY = ["doc_id", "text_key"]
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ID = "CAST(doc_id AS bigint) AS doc_id"
 _TEXT = "coalesce(CAST(text AS string), '')"
 _TEXT_KEY = f"hash({_TEXT}) AS text_key"
@@ -49,7 +52,13 @@ def map_batches(frame: DataFrame, function: BatchFunction, schema: str) -> DataF
 
 
 def map_texts(frame: DataFrame, function: BatchFunction, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """:func:`map_batches` with ``text`` as UTF-8 bytes, in batches of at most ``batch_bytes`` plus one text."""
+    """:func:`map_batches` with ``text`` as UTF-8 bytes, in batches of at most ``batch_bytes`` plus one text.
+
+    A session that has not chosen a size for its Arrow batches is set to ``TRANSFER_BYTES``.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_TRANSFER_SETTING, None) is None:
+        settings.set(_TRANSFER_SETTING, TRANSFER_BYTES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

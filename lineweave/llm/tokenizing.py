@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from pathlib import Path
 
 import numpy as np
@@ -78,6 +79,8 @@ class Encoder:
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         if self._tokenizer is None:
+            # A task has one core, and each further thread would only bring a heap of its own.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
@@ -98,6 +101,8 @@ class Encoder:
         places[places < 0] = len(self._words) + np.arange(len(new))
         learned = [self._tokenize(new[start : start + WORDS_AT_ONCE]) for start in range(0, len(new), WORDS_AT_ONCE)]
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *learned])
+        # Arrow's allocator would otherwise keep the outgrown copies of both arrays.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lineweave.llm import queries
+from lineweave.llm.corpus import TRANSFER_BYTES, map_texts
 from lineweave.runtime.checkpoints import written
 from tests.llm.corpora import Writer, frame, in_order, rows_of, with_odd_rows
 
@@ -43,6 +44,15 @@ def test_empty_tables_give_no_rows(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []
 
 
+def test_texts_reach_python_in_bounded_batches(spark):
+    def sizes(batches):
+        return ({"size": [batch.nbytes]} for batch in batches)
+
+    docs = spark.range(0, 300, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS text")
+    found = [size for (size,) in map_texts(docs, sizes, "size bigint", batch_bytes=1 << 30).collect()]
+    assert sum(found) >= 30_000_000 and max(found) < 1.1 * TRANSFER_BYTES
+
+
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, large_scale):
     writer = Writer(1)
     footer, item, original = "\n".join(writer.lines(30)), writer.text(30), writer.text(3000)
