@@ -15,7 +15,7 @@ from lineweave.llm.decontamination import drop_contaminated
 from lineweave.llm.importance import drop_low_quality
 from lineweave.llm.line_chunks import remove_repeated_chunks
 from lineweave.llm.queries import SIMHASH_MAX_DISTANCE, SIMHASH_SHINGLE_WORDS, documents, packed_pieces, table
-from lineweave.llm.simhash import drop_near_duplicates
+from lineweave.llm.simhash import drop_former_copies, drop_near_duplicates
 from lineweave.runtime.checkpoints import written
 
 
@@ -33,7 +33,11 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, the one with the smallest id. All empty texts are one group."""
+    """Keep one row of each group of near copies, the one with the smallest id. All empty texts are one group.
+
+    Rows are compared as they stand in ``documents``, before any lines were cut, and then as they are now.
+    """
+    docs = drop_former_copies(docs, documents(spark, sf_dir), SIMHASH_SHINGLE_WORDS, SIMHASH_MAX_DISTANCE)
     return drop_near_duplicates(docs, SIMHASH_SHINGLE_WORDS, SIMHASH_MAX_DISTANCE)
 
 

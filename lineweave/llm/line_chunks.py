@@ -1,7 +1,7 @@
 """Removal of repeated runs of lines by content-defined chunking, in DataFrame operations alone.
 
-A chunk ends wherever a rolling hash of the last few line hashes is divisible by the wanted average
-length. Boundaries thus depend on nearby lines only, and a passage is cut the same way wherever it stands.
+A chunk that is long enough ends where a rolling hash of the last few line hashes is divisible by
+``average_lines``. From their first common boundary on, all occurrences of a passage are thus cut the same way.
 """
 
 from __future__ import annotations
@@ -26,12 +26,26 @@ def _rolling_hashes(hashes: str, window_lines: int) -> str:
     return rolled
 
 
-def line_chunks(docs: DataFrame, window_lines: int = 2, average_lines: int = 3) -> DataFrame:
-    """Cut each text at line feeds into chunks: ``first_line`` (from 0), ``n_lines`` and the ``chunk`` itself."""
-    ends = f"""filter(
-        transform({_rolling_hashes("hashes", window_lines)},
-            (rolled, line) -> IF(pmod(xxhash64(rolled), {average_lines}) = 0 OR line + 1 = size(hashes), line + 1, 0)),
-        line -> line > 0)"""
+def _chunk_pattern(min_lines: int) -> str:
+    """A pattern for the next chunk in a string of line kinds: ``_`` blank, ``e`` may end a chunk, ``x`` any other."""
+    line = "(?:_*+[xe])"
+    short_rest = f"{line}{{0,{min_lines - 1}}}+_*+$"
+    return rf"\G{line}{{{min_lines - 1}}}[_x]*{line}(?:{short_rest})?"
+
+
+def line_chunks(docs: DataFrame, window_lines: int = 2, average_lines: int = 3, min_lines: int = 2) -> DataFrame:
+    """Cut each text at line feeds into chunks: ``first_line`` (from 0), ``n_lines`` and the ``chunk`` itself.
+
+    No chunk ends before it has ``min_lines`` lines that are not blank, and a shorter rest joins the last
+    chunk. Every line thus lies in one chunk, unless the whole text is shorter than that and has none.
+    """
+    if min_lines < 1:
+        raise ValueError("a chunk needs at least one line")
+    kinds = rf"""array_join(zip_with(lines, {_rolling_hashes("hashes", window_lines)}, (line, rolled) ->
+        IF(line RLIKE r'\S', IF(pmod(xxhash64(rolled), {average_lines}) = 0, 'e', 'x'), '_')), '')"""
+    marked = f"split(regexp_replace({kinds}, r'{_chunk_pattern(min_lines)}', '$0|'), '')"
+    ends = f"""transform(filter(transform({marked}, (kind, place) -> IF(kind = '|', place, 0)), place -> place > 0),
+        (place, earlier_marks) -> place - earlier_marks)"""
     chunks = """zip_with(slice(concat(array(0), ends), 1, size(ends)), ends, (first, last) -> struct(
         first AS first_line, last - first AS n_lines,
         array_join(slice(lines, first + 1, last - first), '\n') AS chunk))"""
@@ -49,17 +63,14 @@ def line_chunks(docs: DataFrame, window_lines: int = 2, average_lines: int = 3)
 def repeated_chunks(docs: DataFrame, window_lines: int = 2, average_lines: int = 3, min_lines: int = 2) -> DataFrame:
     """The places of all chunks that have the same bytes as a chunk in an earlier place.
 
-    Places are ordered by ``doc_id`` and then by line, so repeats within one text count. Chunks with
-    fewer than ``min_lines`` lines that are not blank never do. Repeated rows are one document.
+    Places are ordered by ``doc_id`` and then by line, so repeats within one text count. Texts with
+    fewer than ``min_lines`` lines that are not blank have no chunks. Repeated rows are one document.
 
     Hashes are counted first, and only chunks whose hash repeats are shuffled to compare their bytes.
     Both steps are aggregates, so a chunk that is everywhere costs one row per task.
     """
-    chunks = (
-        line_chunks(docs, window_lines, average_lines)
-        .where(rf"n_lines >= {min_lines} AND size(filter(split(chunk, '\n'), line -> line RLIKE r'\S')) >= {min_lines}")
-        .selectExpr("*", "xxhash64(chunk) AS chunk_hash")
-    )
+    chunks = line_chunks(docs, window_lines, average_lines, min_lines)
+    chunks = chunks.selectExpr("*", "xxhash64(chunk) AS chunk_hash")
     places = written(chunks.drop("chunk"))
     suspects = Marks.of(places.groupBy("chunk_hash").count().where("count > 1"), "chunk_hash")
     originals = suspects.select(chunks).groupBy("chunk_hash", "chunk").agg(F.min(F.struct(*_PLACE)).alias("place"))

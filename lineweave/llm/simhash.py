@@ -167,3 +167,21 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     if found["repeats"]:
         kept = kept.union(join_rows(docs, firsts.where("repeats"), "left_semi").dropDuplicates(ROW_KEY))
     return kept.select("document.*")
+
+
+def drop_former_copies(docs: DataFrame, uncut: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """``docs`` without those whose text in ``uncut`` is a near copy of that of an earlier one of them.
+
+    Cutting out repeats leaves of a near copy just the parts that differ, which no longer resemble the original.
+    A document stays if ``uncut`` has no fingerprint for its id, or several different ones.
+    """
+    prints = (
+        fingerprints(uncut, shingle_words)
+        .groupBy("doc_id")
+        .agg(F.expr("min(fingerprint) AS fingerprint"), F.expr("max(fingerprint) AS highest"))
+        .where("fingerprint = highest")
+        .join(texts(docs).select("doc_id"), "doc_id", "left_semi")
+    )
+    linked = link_fingerprints(written(prints.drop("highest")), max_distance)
+    copies = sized(linked.where("component_id < doc_id").select("doc_id"), written).joinable
+    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti").where("doc_id IS NOT NULL")

@@ -8,7 +8,13 @@ import xxhash
 
 from lineweave.llm.exact_duplicates import exact_duplicates
 from lineweave.llm.line_chunks import line_chunks, remove_repeated_chunks
-from lineweave.llm.simhash import drop_near_duplicates, link_fingerprints, list_depth, near_duplicates
+from lineweave.llm.simhash import (
+    drop_former_copies,
+    drop_near_duplicates,
+    link_fingerprints,
+    list_depth,
+    near_duplicates,
+)
 from tests.llm.corpora import Writer, frame, in_order, rows_of, with_odd_rows, words_of
 
 MASK = (1 << 64) - 1
@@ -100,15 +106,22 @@ def test_index_finds_every_link_wherever_the_bits_differ(spark, monkeypatch, dis
     assert dict(found) == components(dict(enumerate(values)), distance)
 
 
+def filled(lines: list[str]) -> int:
+    return sum(bool(words_of(line)) for line in lines)
+
+
 def chunks_of(text: str) -> list[list[str]]:
     chunks, previous = [[]], 0
     for line in text.split("\n"):
         value = xxhash.xxh64_intdigest(line.encode(), 42)
         rolled, previous = value ^ (previous << 1 & MASK | previous >> 63), value
         chunks[-1].append(line)
-        if signed(xxhash.xxh64_intdigest(rolled.to_bytes(8, "little"), 42)) % 3 == 0:
+        may_end = signed(xxhash.xxh64_intdigest(rolled.to_bytes(8, "little"), 42)) % 3 == 0
+        if may_end and words_of(line) and filled(chunks[-1]) >= 2:
             chunks.append([])
-    return [chunk for chunk in chunks if chunk]
+    if len(chunks) > 1 and filled(chunks[-1]) < 2:
+        chunks[-2:] = [chunks[-2] + chunks[-1]]
+    return chunks
 
 
 @pytest.mark.parametrize("mark_words", [1 << 20, 1], ids=["sparse marks", "full marks"])
@@ -132,6 +145,21 @@ def test_repeated_chunks_go_and_their_first_occurrence_stays(spark, monkeypatch,
     assert expected[rows[0][0]][2] == 0 and all(expected[doc_id][2] >= 18 for doc_id, _ in rows[1:25])
 
 
+def test_a_copy_of_several_lines_is_removed_whole(spark):
+    writer, layouts = Writer(5), (("\n", ""), ("\n\n", "\n "))
+    originals = [gap.join(writer.lines(size)) + end for size in range(2, 20) for gap, end in layouts]
+    cleaned = remove_repeated_chunks(frame(spark, list(enumerate(originals * 2))))
+    assert rows_of(cleaned, "doc_id", "text") == in_order(enumerate(originals + [""] * len(originals)))
+
+
+def test_a_former_copy_goes_only_if_its_original_is_still_there(spark):
+    first, second, third = (Writer(seed).text(100) for seed in range(3))
+    uncut = frame(spark, [(1, first), (2, first), (3, second), (4, second), (5, first), (5, third)])
+    docs = frame(spark, [(1, first), (2, "rest"), (4, second), (5, third), (6, "new")])
+    kept = drop_former_copies(docs, uncut)
+    assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id") == [(1,), (4,), (5,), (6,)]
+
+
 def test_chunks_and_exact_duplicates_need_no_python_workers(spark):
     docs = spark.range(3).selectExpr("id AS doc_id", "'a' AS text")
     for result in (line_chunks(docs), remove_repeated_chunks(docs), exact_duplicates(docs)):

@@ -84,6 +84,14 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, large_scale
     assert rows_of(pieces.where("start = 0"), "doc_id") == in_order((doc_id,) for doc_id in texts[-1])
 
 
+def test_one_document_of_each_group_of_multi_line_copies_reaches_packing(spark, tmp_path):
+    writer = Writer(2)
+    originals = ["\n".join(writer.text(6000 // lines) for _ in range(lines)) for lines in (2, 3, 5, 8, 13, 40)]
+    rows = list(enumerate([*originals, *originals, *(writer.edited(text, 1) for text in originals)]))
+    pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, frame(spark, rows), [], []))
+    assert rows_of(pieces.where("start = 0"), "doc_id") == [(doc_id,) for doc_id in range(len(originals))]
+
+
 @pytest.fixture(scope="module")
 def sample(spark, data_dir):
     folder = str(data_dir / "sf0.001")
