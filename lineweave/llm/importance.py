@@ -4,36 +4,27 @@ One bag-of-hashed-n-grams model is fitted to text of the wanted kind and one to
 document's importance weight is the ratio of its likelihoods under the two. Adding Gumbel noise to the
 log weights and taking the top k draws k documents, without replacement, in proportion to their weights.
 
-A few abusive words hardly move a ratio that is summed over a whole fluent text. The words whose own
-ratio sets toxic examples far apart from harmless ones therefore bar a document from the draw.
+A few abusive words hardly move a ratio that is summed over a whole fluent text. Toxic documents are
+therefore found by a model of their own, in :mod:`lineweave.llm.toxicity`, and barred from the draw.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineweave.llm.corpus import ROW_KEY, join_rows, map_texts, row_keys, texts
+from lineweave.llm.corpus import ROW_KEY, broadcast_object, join_rows, map_texts, row_keys, texts
 from lineweave.llm.summaries import sum_over_partitions, with_earlier_total
+from lineweave.llm.toxicity import ToxicityModel, learn_toxicity
 from lineweave.llm.words import SPLIT_PUNCTUATION, Hashes, hash_words
 from lineweave.runtime.checkpoints import lookup, observed, sized, written
 from lineweave.runtime.parallel import concurrently
 
-# Single words decide what is toxic, so they get a table of their own in which few of them collide.
-WORD_BUCKETS = 1 << 20
-# A word marks toxic text if it is this many times as likely there, and its G statistic rules out chance.
-MARKER_RATIO = 30
-MARKER_SIGNIFICANCE = 28
-# All markers together may be expected in at most this share of the harmless documents.
-FALSE_ALARM_RATE = 0.005
-
-_UNSEEN_COUNT = 0.1
 _REPEAT = np.uint64(1)
 # monotonically_increasing_id() holds a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
@@ -60,17 +51,11 @@ def _all_grams(tokens: Hashes, buckets: int) -> np.ndarray:
     return np.concatenate([_bucketed(tokens, buckets), _bucketed(tokens.grams(2), buckets)])
 
 
-def _distinct_words(tokens: Hashes, buckets: int) -> np.ndarray:
-    """The buckets of the unigrams, once for each text that uses them."""
-    uses = np.sort(tokens.owners() * buckets + _bucketed(tokens, buckets))
-    return uses[np.diff(uses, prepend=-1) != 0] % buckets
-
-
-def _counts(docs: DataFrame, features: Callable[[Hashes, int], np.ndarray], buckets: int) -> np.ndarray:
+def _counts(docs: DataFrame, buckets: int) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(buckets, np.int64)
         for batch in batches:
-            np.add.at(counts, features(_tokens(batch), buckets), 1)
+            np.add.at(counts, _all_grams(_tokens(batch), buckets), 1)
         return counts
 
     return sum_over_partitions(texts(docs).select("text"), tally, buckets).astype(np.float64)
@@ -81,74 +66,31 @@ def _sums(table: np.ndarray, grams: Hashes) -> np.ndarray:
     return np.bincount(grams.owners(), table[_bucketed(grams, len(table))], len(grams.bounds) - 1).astype(np.float64)
 
 
-def toxic_markers(toxic: np.ndarray, harmless: np.ndarray, harmless_documents: int) -> np.ndarray:
-    """Which word buckets may mark toxic text, given how many documents of either kind use each.
-
-    Candidates are taken by falling likelihood ratio until they have used up ``FALSE_ALARM_RATE``. So even
-    thousands of copies of one toxic text cannot turn its ordinary words against harmless documents.
-    """
-    markers = np.zeros(len(toxic), bool)
-    if not toxic.any() or not harmless.any():
-        return markers
-    used = np.flatnonzero(toxic)
-    seen, totals = np.stack([toxic[used], harmless[used]]), np.array([[toxic.sum()], [harmless.sum()]])
-    by_chance = seen.sum(0) * totals / totals.sum()
-    significance = 2 * (seen * np.log(np.maximum(seen, 1) / by_chance)).sum(0)
-    ratio = np.divide(*((seen + _UNSEEN_COUNT) / totals))
-    candidates = np.flatnonzero((ratio >= MARKER_RATIO) & (significance >= MARKER_SIGNIFICANCE))
-    ranked = used[candidates[np.argsort(-ratio[candidates], kind="stable")]]
-    markers[ranked[np.cumsum(harmless[ranked] + _UNSEEN_COUNT) <= FALSE_ALARM_RATE * harmless_documents]] = True
-    return markers
-
-
-def toxic_words(toxic: DataFrame, harmless: DataFrame) -> list[int]:
-    """The 64-bit hashes of the words that tell ``toxic`` documents from ``harmless`` ones, at most one per bucket.
-
-    Each toxic document names only the most widespread of its :func:`toxic_markers`. That leaves out the
-    words that merely come along with abuse, such as the rare words of a text that was often copied.
-    """
-    toxic_uses, *others = concurrently(
-        toxic.sparkSession,
-        lambda: _counts(toxic, _distinct_words, WORD_BUCKETS),
-        lambda: _counts(harmless, _distinct_words, WORD_BUCKETS),
-        harmless.count,
-    )
-    marker_uses = toxic.sparkSession.sparkContext.broadcast(toxic_uses * toxic_markers(toxic_uses, *others))
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for tokens in map(_tokens, batches):
-            buckets = _bucketed(tokens, WORD_BUCKETS)
-            uses = marker_uses.value[buckets]
-            best = [start + uses[start:end].argmax() for start, end in pairwise(tokens.bounds) if uses[start:end].any()]
-            yield {"bucket": buckets[best], "word": tokens.values[best].view(np.int64)}
-
-    named = map_texts(texts(toxic).select("text"), name, "bucket bigint, word bigint")
-    return [word for _, word in named.groupBy("bucket").agg(F.mode("word", deterministic=True)).collect()]
-
-
 def importance_weights(
-    docs: DataFrame, target: DataFrame, buckets: int = 1 << 18, smoothing: float = 8.0, barred: Sequence[int] = ()
+    docs: DataFrame,
+    target: DataFrame,
+    buckets: int = 1 << 18,
+    smoothing: float = 8.0,
+    toxicity: ToxicityModel | None = None,
 ) -> DataFrame:
     """The ``log_weight`` of each row: its log likelihood under the model of ``target`` less that under ``docs``.
 
     Both models count all n-grams of all their documents. Both are mixed in the same proportion with the
     uniform distribution, worth ``smoothing`` target counts per bucket, so that rare n-grams say little.
     A text without words has log weight 0, and so has every text if the target is empty.
-    A row is ``toxic`` if it has a ``barred`` word, as :func:`toxic_words` gives them.
+    A row is ``toxic`` if there is a ``toxicity`` model and that flags it.
     """
-    wanted, raw = concurrently(
-        docs.sparkSession, lambda: _counts(target, _all_grams, buckets), lambda: _counts(docs, _all_grams, buckets)
-    )
+    wanted, raw = concurrently(docs.sparkSession, lambda: _counts(target, buckets), lambda: _counts(docs, buckets))
     expected = raw * wanted.sum() / max(raw.sum(), 1)
     log_ratios = docs.sparkSession.sparkContext.broadcast(np.log((wanted + smoothing) / (expected + smoothing)))
-    barred = np.array(barred, np.int64).view(np.uint64)
+    model = broadcast_object(docs.sparkSession, toxicity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             tokens = _tokens(batch)
             yield row_keys(batch) | {
                 "log_weight": _sums(log_ratios.value, tokens) + _sums(log_ratios.value, tokens.grams(2)),
-                "toxic": np.bincount(tokens.owners()[np.isin(tokens.values, barred)], minlength=len(batch)) > 0,
+                "toxic": model.value.flags(batch) if model.value else np.zeros(len(batch), bool),
             }
 
     return map_texts(texts(docs), run, "doc_id bigint, text_key int, log_weight double, toxic boolean")
@@ -205,7 +147,7 @@ def classify_quality(
     If more than ``max_examples`` documents are labelled, about that many are drawn to learn from, so
     that their labels can be broadcast and no text is shuffled. The raw model always counts all of ``docs``.
 
-    Rows found ``toxic`` are never kept; it takes about seven labelled uses to learn a toxic word. Of the
+    Rows that are labelled toxic, or that the learned model flags, are ``toxic`` and never kept. Of the
     others, the ``share`` to keep is by default that of good quality among the labelled ones, raised by one
     standard error because losing good text is the worse mistake. Without any good example there is
     nothing to select by, and all of them are kept.
@@ -220,8 +162,12 @@ def classify_quality(
     )
     drawn = verdicts.frame.where(f"pmod(xxhash64({seed}L, doc_id), {max(verdicts.rows, 1)}) < {max_examples}")
     examples = texts(docs).join(lookup(drawn), "doc_id")
-    barred = toxic_words(examples.where("toxic = 1"), examples.where("toxic = 0"))
-    weights = written(importance_weights(docs, examples.where("good = 1 AND toxic = 0"), barred=barred))
+    reported = verdicts.where("toxic = 1").select("doc_id", "true AS reported")
+    weights = written(
+        importance_weights(docs, examples.where("good = 1 AND toxic = 0"), toxicity=learn_toxicity(examples))
+        .join(reported.joinable, "doc_id", "left")
+        .selectExpr(*ROW_KEY, "log_weight", "toxic OR reported IS NOT NULL AS toxic")
+    )
     if share is None:
         share = _share_to_keep(verdicts.frame.where("good IS NOT NULL"), weights.where("NOT toxic"))
     selection = gumbel_top_k(weights, share, seed, among="NOT toxic")

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from lineweave.llm.context_mixing import END, ContextMixer, MixerShape
-from lineweave.llm.importance import classify_quality, drop_low_quality, gumbel_top_k, toxic_markers
+from lineweave.llm.importance import classify_quality, drop_low_quality, gumbel_top_k
 from lineweave.llm.language_model import LanguageModel
+from lineweave.llm.toxicity import toxic_markers
 from tests.llm.corpora import Writer, frame, in_order, rows_of, with_odd_rows, words_of
 
 SMALL = MixerShape(table_bits=18)
@@ -101,6 +102,25 @@ def test_a_rare_word_of_an_often_copied_toxic_text_stays_harmless(spark):
     assert rows_of(unlabelled, "doc_id", "toxic") == [(400, False), (401, True)]
 
 
+def test_every_insult_counts_and_so_do_its_unseen_forms(spark):
+    # The insults are made up for the test. The most widespread one is in every toxic example.
+    writer, rarer = Writer(8), ("snarfle", "blorp", "zidwax")
+    toxic = [f"{writer.text(50)} grubnik {rarer[at % 3]} dwerg{at}" for at in range(45)]
+    unlabelled = [f"{writer.text(50)} {words}" for words in (" ".join(rarer), "dwergy dwergs dwergish", "ka")]
+    docs = frame(spark, list(enumerate([*toxic, *(writer.text(50) for _ in range(355)), *unlabelled])))
+    labels = spark.createDataFrame([(at, 1, int(at < 45)) for at in range(400)], LABELS)
+    verdicts = classify_quality(docs, labels).where("doc_id >= 400")
+    assert rows_of(verdicts, "doc_id", "toxic") == [(400, True), (401, True), (402, False)]
+
+
+def test_a_row_labelled_toxic_goes_even_if_nothing_is_learned_from_it(spark):
+    writer = Writer(9)
+    docs = frame(spark, [(at, writer.text(30)) for at in range(100)])
+    labels = spark.createDataFrame([(at, 1, int(at < 5)) for at in range(100)], LABELS)
+    verdicts = classify_quality(docs, labels, max_examples=20)
+    assert rows_of(verdicts, "doc_id", "kept", "toxic") == in_order((at, at >= 5, at < 5) for at in range(100))
+
+
 def test_copies_of_one_toxic_text_do_not_make_its_ordinary_words_markers():
     # Documents per word: an insult, a word of the copied text, one seen too seldom, and all the others.
     toxic, harmless = np.array([5000.0, 5000, 2, 100_000]), np.array([0.0, 200, 0, 1_000_000])
@@ -108,10 +128,12 @@ def test_copies_of_one_toxic_text_do_not_make_its_ordinary_words_markers():
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0, 0)], [(0, 1, 1)]], ids=["no labels", "no good example", "only toxic"])
-def test_everything_stays_without_a_target(spark, labels):
+def test_everything_not_labelled_toxic_stays_without_a_target(spark, labels):
     rows = with_odd_rows(Writer(5).lines(5))
     verdicts = classify_quality(frame(spark, rows), spark.createDataFrame(labels, LABELS))
-    assert rows_of(verdicts, "log_weight", "kept") == [(0.0, True)] * len(rows)
+    toxic = {doc_id for doc_id, _, is_toxic in labels if is_toxic}
+    expected = [(doc_id, 0.0, doc_id not in toxic) for doc_id, _ in rows]
+    assert rows_of(verdicts, "doc_id", "log_weight", "kept") == in_order(expected)
 
 
 def test_gumbel_top_k_takes_exactly_k_in_proportion_to_weight(spark):
