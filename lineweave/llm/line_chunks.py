@@ -26,24 +26,26 @@ def _rolling_hashes(hashes: str, window_lines: int) -> str:
     return rolled
 
 
-def _chunk_pattern(min_lines: int) -> str:
+def _chunk_pattern(min_lines: int, max_lines: int) -> str:
     """A pattern for the next chunk in a string of line kinds: ``_`` blank, ``e`` may end a chunk, ``x`` any other."""
     line = "(?:_*+[xe])"
     short_rest = f"{line}{{0,{min_lines - 1}}}+_*+$"
-    return rf"\G{line}{{{min_lines - 1}}}[_x]*{line}(?:{short_rest})?"
+    return rf"\G{line}{{{min_lines - 1}}}(?:_*+x){{0,{max_lines - min_lines}}}{line}(?:{short_rest})?"
 
 
-def line_chunks(docs: DataFrame, window_lines: int = 2, average_lines: int = 3, min_lines: int = 2) -> DataFrame:
+def line_chunks(
+    docs: DataFrame, window_lines: int = 2, average_lines: int = 3, min_lines: int = 2, max_lines: int = 6
+) -> DataFrame:
     """Cut each text at line feeds into chunks: ``first_line`` (from 0), ``n_lines`` and the ``chunk`` itself.
 
-    No chunk ends before it has ``min_lines`` lines that are not blank, and a shorter rest joins the last
-    chunk. Every line thus lies in one chunk, unless the whole text is shorter than that and has none.
+    A chunk has ``min_lines`` to ``max_lines`` lines that are not blank, and a shorter rest joins the last
+    chunk. Every line thus lies in one chunk, unless the whole text is too short to have any.
     """
-    if min_lines < 1:
-        raise ValueError("a chunk needs at least one line")
+    if not 1 <= min_lines <= max_lines:
+        raise ValueError("min_lines must lie between 1 and max_lines")
     kinds = rf"""array_join(zip_with(lines, {_rolling_hashes("hashes", window_lines)}, (line, rolled) ->
         IF(line RLIKE r'\S', IF(pmod(xxhash64(rolled), {average_lines}) = 0, 'e', 'x'), '_')), '')"""
-    marked = f"split(regexp_replace({kinds}, r'{_chunk_pattern(min_lines)}', '$0|'), '')"
+    marked = f"split(regexp_replace({kinds}, r'{_chunk_pattern(min_lines, max_lines)}', '$0|'), '')"
     ends = f"""transform(filter(transform({marked}, (kind, place) -> IF(kind = '|', place, 0)), place -> place > 0),
         (place, earlier_marks) -> place - earlier_marks)"""
     chunks = """zip_with(slice(concat(array(0), ends), 1, size(ends)), ends, (first, last) -> struct(
@@ -60,7 +62,9 @@ def line_chunks(docs: DataFrame, window_lines: int = 2, average_lines: int = 3,
     )
 
 
-def repeated_chunks(docs: DataFrame, window_lines: int = 2, average_lines: int = 3, min_lines: int = 2) -> DataFrame:
+def repeated_chunks(
+    docs: DataFrame, window_lines: int = 2, average_lines: int = 3, min_lines: int = 2, max_lines: int = 6
+) -> DataFrame:
     """The places of all chunks that have the same bytes as a chunk in an earlier place.
 
     Places are ordered by ``doc_id`` and then by line, so repeats within one text count. Texts with
@@ -69,7 +73,7 @@ def repeated_chunks(docs: DataFrame, window_lines: int = 2, average_lines: int =
     Hashes are counted first, and only chunks whose hash repeats are shuffled to compare their bytes.
     Both steps are aggregates, so a chunk that is everywhere costs one row per task.
     """
-    chunks = line_chunks(docs, window_lines, average_lines, min_lines)
+    chunks = line_chunks(docs, window_lines, average_lines, min_lines, max_lines)
     chunks = chunks.selectExpr("*", "xxhash64(chunk) AS chunk_hash")
     places = written(chunks.drop("chunk"))
     suspects = Marks.of(places.groupBy("chunk_hash").count().where("count > 1"), "chunk_hash")
@@ -78,7 +82,12 @@ def repeated_chunks(docs: DataFrame, window_lines: int = 2, average_lines: int =
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window_lines: int = 2, average_lines: int = 3, min_lines: int = 2, count_as: str | None = None
+    docs: DataFrame,
+    window_lines: int = 2,
+    average_lines: int = 3,
+    min_lines: int = 2,
+    count_as: str | None = None,
+    max_lines: int = 6,
 ) -> DataFrame:
     """All documents, with the lines of their :func:`repeated_chunks` taken out of ``text``.
 
@@ -87,7 +96,7 @@ def remove_repeated_chunks(
     Texts of any length are read whole, other columns pass through, and an empty table stays empty.
     """
     cuts = (
-        repeated_chunks(docs, window_lines, average_lines, min_lines)
+        repeated_chunks(docs, window_lines, average_lines, min_lines, max_lines)
         .groupBy(*ROW_KEY)
         .agg(F.expr("sort_array(collect_list(struct(first_line AS first, first_line + n_lines AS last))) AS cuts"))
     )

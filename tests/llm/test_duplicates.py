@@ -117,7 +117,7 @@ def chunks_of(text: str) -> list[list[str]]:
         rolled, previous = value ^ (previous << 1 & MASK | previous >> 63), value
         chunks[-1].append(line)
         may_end = signed(xxhash.xxh64_intdigest(rolled.to_bytes(8, "little"), 42)) % 3 == 0
-        if may_end and words_of(line) and filled(chunks[-1]) >= 2:
+        if words_of(line) and filled(chunks[-1]) >= (2 if may_end else 6):
             chunks.append([])
     if len(chunks) > 1 and filled(chunks[-1]) < 2:
         chunks[-2:] = [chunks[-2] + chunks[-1]]
@@ -152,6 +152,13 @@ def test_a_copy_of_several_lines_is_removed_whole(spark):
     assert rows_of(cleaned, "doc_id", "text") == in_order(enumerate(originals + [""] * len(originals)))
 
 
+def test_a_run_of_one_line_shrinks_to_its_first_and_last_chunks(spark):
+    lines = Writer(6).lines(20)
+    cleaned = remove_repeated_chunks(frame(spark, [(at, "\n".join([line] * 180)) for at, line in enumerate(lines)]))
+    left = [text.split("\n") for _, text in sorted(rows_of(cleaned, "doc_id", "text"))]
+    assert [set(rest) for rest in left] == [{line} for line in lines] and max(map(len, left)) <= 13
+
+
 def test_a_former_copy_goes_only_if_its_original_is_still_there(spark):
     first, second, third = (Writer(seed).text(100) for seed in range(3))
     uncut = frame(spark, [(1, first), (2, first), (3, second), (4, second), (5, first), (5, third)])
