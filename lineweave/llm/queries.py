@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from lineweave.llm.decontamination import find_contamination
 from lineweave.llm.exact_duplicates import exact_duplicates, without_white_space
 from lineweave.llm.importance import classify_quality
+from lineweave.llm.jaccard_join import JaccardJoin
 from lineweave.llm.language_model import LanguageModel
+from lineweave.llm.lexical_search import Bm25, rank_documents
 from lineweave.llm.line_chunks import remove_repeated_chunks
 from lineweave.llm.packing import pack
 from lineweave.llm.passages import repeated_passages
@@ -42,6 +44,61 @@ SELECT doc_id,
 FROM contents
 """
 
+JACCARD_COMPONENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), places AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER along, lead(word, 2) OVER along) AS shingle
+    FROM places
+    WINDOW along AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 2, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT one, other
+    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+        FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+    JOIN sizes a ON a.doc_id = one
+    JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 90 * (a.n_shingles + b.n_shingles - shared)
+), reachable AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION
+    SELECT doc_id, other FROM reachable JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
+"""
+
+BENCHMARK_SEARCH_SQL = r"""
+WITH terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+), corpus AS (
+    SELECT count(DISTINCT id) AS documents, count(*) AS all_terms FROM terms WHERE NOT is_item
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf,
+        sum(count(*)) OVER (PARTITION BY id) AS own_terms, count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), scores AS (
+    SELECT item_id, doc_id, CAST(sum(
+        CAST(floor(1000 * ln((2 * documents + 2) / (2 * df + 1))) AS bigint)
+        * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * own_terms * documents // all_terms)))
+    ) AS bigint) AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item) JOIN postings USING (term), corpus
+    GROUP BY ALL
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS int) AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables in ``folder``."""
@@ -129,3 +186,13 @@ def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 or more words that repeats an earlier document, exactly or nearly, with its source."""
     return repeated_passages(documents(spark, folder)).drop("text_key")
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of distinct 3-word shingles, and its group under a Jaccard similarity of 0.9."""
+    return JaccardJoin(documents(spark, folder), shingle_words=3, threshold=0.9).components()
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, the 50 documents with the highest BM25 score."""
+    return rank_documents(documents(spark, folder), table(spark, folder, "benchmark"), 50, Bm25(k1=200, b=50))

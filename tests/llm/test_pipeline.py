@@ -21,9 +21,15 @@ ONE_ROW_PER_DOCUMENT = [
     queries.exact_duplicate_groups,
     queries.language_model_scores,
     queries.quality_selection,
+    queries.jaccard_components,
 ]
 ALL = [
-    *ONE_ROW_PER_DOCUMENT, queries.benchmark_leaks, queries.packing_layout, queries.shared_passages, corpus_pipeline.run
+    *ONE_ROW_PER_DOCUMENT,
+    queries.benchmark_leaks,
+    queries.benchmark_search,
+    queries.packing_layout,
+    queries.shared_passages,
+    corpus_pipeline.run,
 ]
 
 
