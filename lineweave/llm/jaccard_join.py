@@ -9,7 +9,7 @@ are spent, so they go to the shortest lists.
 1. Equal texts become one set. A set with over d segments that no other set has is done.
 2. The rest are indexed by their segments and those segments' one-deletion neighbours, and spend their units.
 3. Sets that still probe a list gather around a *pivot*, the most typical set that they see, in blocks of
-   bounded size. Two blocks meet in a *tile* if one probes a list that the other is on.
+   bounded size. The sets of two blocks that probe each other's lists meet in a *tile*.
 4. A tile compares its candidates by their words. Pairs exist only inside that task.
 """
 
@@ -71,7 +71,7 @@ class JaccardJoin:
             .withColumn("set_id", F.monotonically_increasing_id())
         )
         suspects = written(_suspects(self._sets, docs))
-        self._searchers = _searchers(self._index(suspects), suspects)
+        self._searchers = _gathered(_searchers(self._index(suspects), suspects))
         self._texts = suspects.select("set_id", "text")
 
     def members(self) -> DataFrame:
@@ -231,6 +231,17 @@ def _searchers(index: DataFrame, suspects: DataFrame) -> DataFrame:
     return written(searchers.join(entries.groupBy("set_id").agg(F.expr("collect_list(list) AS entries")), "set_id"))
 
 
+def _gathered(searchers: DataFrame) -> DataFrame:
+    """Follow pivots to one that is its own, by pointer jumping, so that one family makes one team."""
+    pivots, moved = searchers.select("set_id", "pivot"), True
+    while moved:
+        above = pivots.join(pivots.toDF("pivot", "above").hint("merge"), "pivot", "left")
+        further = above.selectExpr("set_id", "coalesce(above, pivot) AS further", "above != pivot AS moved")
+        pivots, found = observed(further, written, moved="any(moved)")
+        pivots, moved = pivots.selectExpr("set_id", "further AS pivot"), found["moved"]
+    return written(searchers.drop("pivot").join(pivots, "set_id"))
+
+
 def _in_blocks(searchers: DataFrame) -> DataFrame:
     """Deal each ``team``, the settled or the other sets of a pivot, into ``parts`` that each fill a block."""
     teams = searchers.selectExpr("*", "struct(pivot, settled) AS team")
@@ -248,24 +259,23 @@ def _pivot_tiles(placed: DataFrame) -> DataFrame:
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
-    """The sets of each two blocks that a list joins. Either set of a link finds the other, so one block probes."""
-
-    def on_lists(role: str, prefix: str) -> DataFrame:
-        lists = placed.selectExpr(f"explode({role}) AS list", f"team AS {prefix}team", "part")
-        return written(lists.groupBy("list", f"{prefix}team").agg(F.expr(f"collect_set(part) AS {prefix}parts")))
-
-    tiles = (
-        tiled_join(on_lists("probes", ""), on_lists("entries", "other_"), ["list"])
-        .where("team > other_team OR team = other_team AND NOT team.settled")
-        .selectExpr("team", "explode(parts) AS part", "other_team", "other_parts")
-        .selectExpr("team", "part", "other_team", "explode(other_parts) AS other_part")
-        .where("team > other_team OR part >= other_part")
+    """Send each set to one tile for each block that is on a list it probes.
+
+    Either set of a link finds the other. So both arrive in the tile of their two blocks, only those of one
+    block need to probe there, and a tile that one of its blocks never visits holds no link.
+    """
+    entries = placed.selectExpr("explode(entries) AS list", "team AS other_team", "part")
+    listed = written(entries.groupBy("list", "other_team").agg(F.expr("collect_set(part) AS other_parts")))
+    visits = (
+        tiled_join(placed.selectExpr("set_id", "team", "part", "explode(probes) AS list"), listed, ["list"])
+        .where("team != other_team OR NOT team.settled")
+        .selectExpr("set_id", "struct(team, part) AS own", "other_team AS team", "explode(other_parts) AS part")
+        .selectExpr("set_id", "own", "struct(team, part) AS other")
         .distinct()
-        .selectExpr("*", "struct(*) AS tile", "team = other_team AND part = other_part AS alone")
+        .selectExpr("set_id", "sort_array(array(own, other)) AS tile", "own >= other AS probing", "own <= other AS indexed")
+        .selectExpr("*", "any(probing) OVER (PARTITION BY tile) AND any(indexed) OVER (PARTITION BY tile) AS mutual")
     )
-    sides = "stack(2, team, part, true, alone, other_team, other_part, false, true) AS (team, part, probing, indexed)"
-    blocks = sized(tiles.selectExpr("tile", "alone", sides).where("probing OR NOT alone"), written)
-    return _one_sided(placed.join(blocks.joinable, ["team", "part"]))
+    return _one_sided(visits.where("mutual").join(placed.select("set_id", "probes", "entries").hint("merge"), "set_id"))
 
 
 def _one_sided(tiles: DataFrame) -> DataFrame:
