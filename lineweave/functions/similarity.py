@@ -18,6 +18,8 @@ from pyspark.sql.types import DoubleType
 # From this target length on, frequent characters may not start a common block.
 LONG_NAME = 200
 PROFILE = ("size", "once", "twice")
+# Name lengths are joined in bands, each this many times as long as the one before.
+LENGTH_STEP = 1.2
 
 
 def _matched_characters(source: str, target: str) -> int:
@@ -91,6 +93,28 @@ def score_ceiling(a: str, b: str) -> str:
     return f"IF({a}size + {b}size = 0, 1D, 2D * least({matchable(a, b)}, {matchable(b, a)}) / ({a}size + {b}size))"
 
 
+def in_order(a: str, b: str, min_score: str) -> str:
+    """False only if the names with the prefixes ``a`` and ``b`` share too little *in order* to reach ``min_score``.
+
+    Deleting the unmatched characters of one name and inserting those of the other turns one into the other,
+    so their edit distance is at most the number that the threshold allows to stay unmatched.
+    """
+    unmatched = f"int((1 - least({min_score}, 1)) * ({a}size + {b}size) + 1e-6)"
+    return f"""CASE WHEN {min_score} <= 0 OR {a}name = {b}name THEN true
+        ELSE {unmatched} >= greatest({a}size, {b}size) OR levenshtein({a}name, {b}name, {unmatched}) >= 0 END"""
+
+
+def length_band(size: str) -> str:
+    """The number of the band that a length lies in."""
+    return f"floor(log({LENGTH_STEP}D, greatest({size}, 1)))"
+
+
+def reachable_bands(size: str, min_score: str) -> str:
+    """The bands of the lengths that can reach a positive ``min_score``, a score being at most 2 * shorter / sum."""
+    ratio = f"least(2 / {min_score} - 1 + 1e-9, 4e9)"
+    return f"sequence({length_band(f'{size} / {ratio}')}, {length_band(f'{size} * {ratio}')})"
+
+
 def piece_count(size: str, min_score: str) -> str:
     """Into how many pieces to cut a name so that any name reaching ``min_score`` holds one whole.
 

@@ -8,8 +8,9 @@ are matched together in one plan.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,16 +20,21 @@ from lineweave.functions.patterns import bind, pattern_error, prepared
 from lineweave.functions.similarity import PROFILE
 from lineweave.functions.text import first_segment, render
 from lineweave.model import ENDS, in_workspace, problems, require_columns
-from lineweave.operators.name_index import Reduction, ScopeSearch, index_of
+from lineweave.operators.name_index import Reduction, SavedEntries, ScopeSearch, described, index_of
 from lineweave.operators.rules import MATCH_CELLS, compile_rules, invalid_rules
+from lineweave.operators.saved_index import NameIndex
+from lineweave.operators.scopes import scope_key
 from lineweave.runtime.checkpoints import Sized, checkpoint, sized
 from lineweave.runtime.parallel import concurrently, splittable, union_all
+from lineweave.runtime.skew import tiled_join
 
 DATASET_PAIR = ("rule_id", *ENDS, "match_score")
 PARENTS = ("src_dataset_id", "src_dataset_name", "tgt_dataset_id", "tgt_dataset_name")
 ELEMENT_PAIR = ("rule_id", *PARENTS, *ENDS, "match_score")
 # What a dataset pair keeps of its rule in order to match its elements.
 ELEMENT_TERMS = ("workspace", "src_element_pattern", "tgt_element_pattern", "tgt_element", "element_min_score")
+# From this many blocks with the same names, patterns and threshold on, one is matched for all.
+LIKE_BLOCKS = 4
 
 # The names that tokens stand for, in the order in which they are replaced.
 PARENT_BINDINGS = {"{s_dataset}": "src_dataset_name", "{t_dataset}": "tgt_dataset_name"}
@@ -77,15 +83,15 @@ def element_blocks(dataset_pairs: Sized, *keep: str) -> Sized:
 class BlockMatcher:
     """The steps of matching ``blocks`` against an index of datasets or elements."""
 
-    def __init__(self, blocks: Sized, index: DataFrame):
+    def __init__(self, blocks: Sized, index: DataFrame, saved: SavedEntries | None = None):
         self.blocks = blocks
         self.index = index
-        self._search = ScopeSearch.open(index, blocks)
+        self._search = ScopeSearch.open(index, blocks, saved)
 
     @property
     def is_crowded(self) -> bool:
         """Whether some target scope is so large or so busy that scoring all its candidates is dear."""
-        return self._search.crowded_targets is not None
+        return self._search.census.crowded_targets is not None
 
     def sources(self) -> DataFrame:
         """Each block with each asset that lies under its source scope and fits its source pattern."""
@@ -105,6 +111,36 @@ class BlockMatcher:
         """
         return self._targets(_target_probes(self.sources() if sources is None else sources), self._asked(), reduction)
 
+    def pairs_by_layout(self) -> DataFrame:
+        """The :meth:`pairs`, where blocks that are alike in all but their scopes' paths are matched once.
+
+        Tenants, stages and dated copies repeat the same columns under many tables. One block of each *likeness*
+        yields a table of matched names, and the others only look those names up in their own scopes.
+        """
+        layouts, blocks = self._search.census.layouts, self.blocks.frame
+        if layouts is None:
+            return self.pairs()
+        for side in ("src_", "tgt_"):
+            blocks = blocks.join(layouts.toDF("key", f"{side}layout"), F.expr(f"key = {scope_key(side)}"), "left").drop("key")
+        terms = "to_json(struct(src_layout, tgt_layout, src_pattern, tgt_pattern, min_score))"
+        likeness = f"IF(src_layout IS NULL OR tgt_layout IS NULL, NULL, sha2({terms}, 256)) AS likeness"
+        blocks = sized(blocks.selectExpr(*self.blocks.frame.columns, likeness))
+        models = sized(
+            blocks.frame.groupBy("likeness")
+            .agg(F.expr("count(*) AS copies"), F.expr("first(struct(*)) AS model"))
+            .where(f"likeness IS NOT NULL AND copies >= {LIKE_BLOCKS}")
+            .select("model.*")
+        )
+        if not models.rows:
+            return self.pairs()
+        matched = self._only(models).pairs().select("likeness", "src_name", "tgt_name", "match_score").distinct()
+        shared = tiled_join(blocks.frame, checkpoint(matched), ["likeness"])
+        shared = self._search.named(self._search.named(shared, "src_"), "tgt_")
+        rest = blocks.frame.join(models.select("likeness").joinable, "likeness", "left_anti")
+        single = self._only(replace(blocks, frame=rest)).pairs().drop("likeness")
+        columns = [column for column in single.columns if column in shared.columns]
+        return single.select(*columns).union(shared.select(*columns))
+
     def pairs_among(self, links: DataFrame) -> DataFrame:
         """The :meth:`pairs` whose ids are those of one of the distinct ``links``, without looking at any other."""
         probes = _target_probes(self.sources()).where("min_score <= 1")
@@ -134,7 +170,7 @@ class BlockMatcher:
         With ``raw_tokens`` names enter the target pattern unescaped, which can make it malformed.
         """
         if not raw_tokens:
-            return self.pairs(), []
+            return self.pairs_by_layout() if kind == "element" else self.pairs(), []
         probes = sized(
             self.sources()
             .withColumn("pattern", prepared(F.expr(render("tgt_text", _RAW_BINDINGS[kind])), {}))
@@ -150,6 +186,12 @@ class BlockMatcher:
         )
         return self._targets(usable.frame, usable.select("space", "scope", "pattern.exact AS exact")), [malformed]
 
+    def _only(self, blocks: Sized) -> BlockMatcher:
+        """A matcher for some of the blocks, which shares the opened index."""
+        narrower = copy.copy(self)
+        narrower.blocks = blocks
+        return narrower
+
     def _asked(self) -> Sized:
         return self.blocks.select("tgt_space AS space", "tgt_scope AS scope", "tgt_pattern.exact AS exact")
 
@@ -201,9 +243,9 @@ class DatasetMatches:
         parents = (f"{parent.replace('_dataset', '')} AS {parent}" for parent in PARENTS)
         return self.pairs.frame.selectExpr(*DATASET_PAIR, *parents, "'dataset' AS kind")
 
-    def with_elements(self, elements: DataFrame) -> Matches:
+    def with_elements(self, elements: DataFrame, saved: SavedEntries | None = None) -> Matches:
         """Go on to match the elements of every pair."""
-        pairs, malformed = BlockMatcher(element_blocks(self.pairs), elements).match("element", self.raw_tokens)
+        pairs, malformed = BlockMatcher(element_blocks(self.pairs), elements, saved).match("element", self.raw_tokens)
         return Matches(self, elements, pairs.selectExpr(*ELEMENT_PAIR), union_all([self.quarantine, *malformed]))
 
 
@@ -280,3 +322,16 @@ def match(rules: DataFrame, catalog: DataFrame, run_time: datetime, raw_tokens:
         lambda: index_of(assets, "element"),
     )
     return datasets.with_elements(elements)
+
+
+def match_indexed(rules: DataFrame, index: NameIndex, run_time: datetime, raw_tokens: bool = False) -> Matches:
+    """:func:`match` against a saved index, which is neither prepared nor shuffled again.
+
+    With ``raw_tokens`` any lookup may turn into a scan of its scope, so only the index's assets are of use.
+    """
+    if raw_tokens:
+        return match(rules, index.assets, run_time, raw_tokens)
+    compiled = compile_rules(rules, run_time)
+    matcher = BlockMatcher(dataset_blocks(compiled), described(index.assets, "dataset"), index.datasets)
+    datasets = DatasetMatches.find(compiled, matcher, raw_tokens)
+    return datasets.with_elements(described(index.assets, "element"), index.elements)

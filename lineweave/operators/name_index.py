@@ -3,14 +3,14 @@
 A *probe* is a row with a ``space``, a ``scope`` and a bound ``pattern``. Probes meet assets in
 equi-joins only, and every access path is exact:
 
-* A pattern that spells one name joins on the scope and that name, however large the scope is.
-* Any other pattern joins on the scope. The needle, the score ceiling and the regular expression are
-  the join's condition, so only plausible pairs leave the join and reach the scorer.
-* A scope is *crowded* if it has more than ``CROWDED_SCOPE`` assets, or if the square of that number
-  could not cover its comparisons. There both sides shrink to their distinct names, which then join
-  on a substring that a match must contain: the needle, or one of the pieces that a strict threshold
-  leaves whole. A loose threshold with an open pattern has no such key. It joins on the lengths that
-  can still reach the threshold, tile by tile, so no task sees more than a bounded part of the scope.
+* A pattern that spells one name joins on the scope and that name, however large the scope is. A name
+  that many probes and many assets share is joined in tiles.
+* Any other pattern joins on the scope. The needle, the bounds on the score and the regular expression
+  are the join's condition, so only plausible pairs leave the join and reach the scorer.
+* In a crowded scope both sides shrink to their distinct names, which then join on a substring that a
+  match must contain: the needle, or one of the pieces that a strict threshold leaves whole. A loose
+  threshold leaves none, and goes through :mod:`lineweave.operators.prefix_index`. One too loose even for
+  that joins on the lengths that can still reach it, tile by tile.
 
 Scopes travel as 64-bit keys, and each pair is checked against the real path before it counts.
 """
@@ -24,18 +24,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineweave.functions.patterns import fold, name_matches
-from lineweave.functions.similarity import PROFILE, name_similarity, piece_count, profile, score_ceiling
+from lineweave.functions.similarity import (
+    PROFILE,
+    in_order,
+    length_band,
+    name_similarity,
+    piece_count,
+    profile,
+    reachable_bands,
+    score_ceiling,
+)
 from lineweave.functions.text import slash_count
 from lineweave.model import in_workspace
-from lineweave.runtime.checkpoints import Sized, checkpoint, lookup, measured, observed, sized
-from lineweave.runtime.parallel import concurrently, splittable, spread
+from lineweave.operators.prefix_index import LOOSEST_SCORE, PrefixIndex
+from lineweave.operators.scopes import NAME_ENTRY, Census, by_scope, common_names, members_of_many, scope_key, tallies
+from lineweave.runtime.checkpoints import Sized, checkpoint, lookup, measured, observed
+from lineweave.runtime.parallel import concurrently, splittable, spread, union_all
 from lineweave.runtime.skew import FEW_ROWS, tiled_join
 
-CROWDED_SCOPE = 4096
 LONGEST_KEY = 24
 SHORTEST_PIECE = 3
-# Name lengths are joined in bands, each this many times as long as the one before.
-LENGTH_STEP = 1.2
+# Indexing a name by its prefixes costs about as much as testing it against this many questions.
+FEW_LOOSE_QUESTIONS = 2048
 
 _LIES_IN_SCOPE = "startswith(concat(asset_space, chr(0), path), scope_start)"
 _QUESTION = ["scope_key", "regex", "needle", "exact"]
@@ -45,6 +55,8 @@ _WHOLE_NAME = -1
 _LENGTH_BAND = -2
 _NAME = ["scope_key", "name", "folded", *PROFILE]
 _ASSET = ["id", "path", "name", *PROFILE]
+_PIECE_LENGTH = f"src_size DIV {piece_count('src_size', 'min_score')}"
+_IS_LOOSE = f"NOT exact AND min_score >= {LOOSEST_SCORE} AND greatest({_PIECE_LENGTH}, length(needle)) < {SHORTEST_PIECE}"
 
 
 @dataclass(frozen=True)
@@ -70,58 +82,33 @@ def describe(assets: DataFrame) -> DataFrame:
     return assets.selectExpr("*", f"{fold('name')} AS folded", *profile("name"), scopes)
 
 
-def index_of(catalog: DataFrame, kind: str) -> DataFrame:
-    """The datasets or the elements of a catalog, described and saved, with one ``space`` per workspace."""
+def described(catalog: DataFrame, kind: str) -> DataFrame:
+    """The datasets or the elements of a catalog, described, with one ``space`` per workspace."""
     assets = in_workspace(catalog).where(f"kind = '{kind}'")
-    return checkpoint(describe(assets.selectExpr("workspace AS space", "reference_id AS id", "path", "name")))
-
+    return describe(assets.selectExpr("workspace AS space", "reference_id AS id", "path", "name"))
 
-def _by_scope(assets: DataFrame) -> DataFrame:
-    return assets.selectExpr("*", "explode(scopes) AS scope_hash").selectExpr(
-        "* EXCEPT (space, scopes, scope_hash)", "space AS asset_space", "xxhash64(scope_hash, space) AS scope_key"
-    )
 
+def index_of(catalog: DataFrame, kind: str) -> DataFrame:
+    """The :func:`described` assets, saved for the searches of one run."""
+    return checkpoint(described(catalog, kind))
 
-def _scope_key(side: str = "") -> str:
-    return f"xxhash64(xxhash64({side}scope), {side}space)"
 
+@dataclass(frozen=True)
+class SavedEntries:
+    """The members of all scopes in a table that is bucketed by ``entry``, and what a census needs of them.
 
-def _members_of_many(index: DataFrame, scope_keys: DataFrame) -> DataFrame:
-    """Go through the distinct folders, so that an asset is shuffled once and not once per level above it."""
-    assets = index.selectExpr("*", "xxhash64(scopes, space) AS folder_key")
-    folders = _by_scope(assets.select("folder_key", "space", "scopes").distinct())
-    places = folders.join(scope_keys, "scope_key", "left_semi")
-    return checkpoint(assets.join(places, "folder_key").drop("folder_key", "space", "scopes"))
+    Each member is there twice. Its ``access`` tells whether the entry is the key of its ``name``, that
+    of its ``scope``, or ``scattered`` because the scope is too large for one bucket.
+    """
 
+    entries: DataFrame
+    tallies: DataFrame
+    common_names: DataFrame
 
-def _crowded_scopes(members: DataFrame, blocks: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
-    """The keys of the crowded source scopes and target scopes, ready to join; ``None`` where there are none."""
-    asks = f"stack(2, {_scope_key('src_')}, 'source', {_scope_key('tgt_')}, IF(tgt_pattern.exact, 'lookup', 'scan'))"
-    is_crowded_source = f"assets > {CROWDED_SCOPE} AND sources > {FEW_ROWS}"
-    sizes, found = observed(
-        members.selectExpr("scope_key", "'asset' AS role")
-        .union(blocks.selectExpr(asks))
-        .groupBy("scope_key")
-        .agg(*(F.expr(f"count_if(role = '{role}') AS {role}s") for role in ("asset", "source", "scan"))),
-        crowded_sources=f"count_if({is_crowded_source})",
-        largest_source="coalesce(max(IF(sources > 0, assets, 0)), 0)",
-        largest_target="coalesce(max(IF(scans > 0, assets, 0)), 0)",
-        most_scanned="coalesce(max(double(assets) * scans), 0)",
-    )
-    sources = lookup(sizes.where(is_crowded_source).select("scope_key")) if found["crowded_sources"] else None
-    if found["largest_target"] <= CROWDED_SCOPE and found["largest_source"] * found["most_scanned"] <= CROWDED_SCOPE**2:
-        return sources, None
-    targets = sized(
-        blocks.where("NOT tgt_pattern.exact")
-        .selectExpr(f"{_scope_key('src_')} AS scope_key", f"{_scope_key('tgt_')} AS target")
-        .join(sizes, "scope_key")
-        .groupBy(F.expr("target AS scope_key"))
-        .agg(F.expr("sum(double(assets)) AS probes"))
-        .join(sizes, "scope_key")
-        .where(f"assets > {CROWDED_SCOPE} OR assets * probes > {CROWDED_SCOPE**2}")
-        .select("scope_key")
-    )
-    return sources, targets.joinable if targets.rows else None
+    def members(self, *access: str, key: str = "scope_key") -> DataFrame:
+        """The members that are listed in the given ways, with the column ``key`` as their ``scope_key``."""
+        listed = self.entries.where(F.col("access").isin(*access))
+        return listed.selectExpr("* EXCEPT (entry, access, scope_key)", f"{key} AS scope_key")
 
 
 @dataclass(frozen=True)
@@ -129,31 +116,42 @@ class ScopeSearch:
     """An index opened for a set of scopes. A probe sees only the assets of its own ``space``.
 
     ``members`` may list an asset under scopes that nobody asks for, and so is never shuffled as it is.
-    ``wanted`` has only the opened scopes.
+    ``wanted`` has only the opened scopes. With ``saved`` entries, only the probes are shuffled.
     """
 
     members: DataFrame
     wanted: DataFrame
-    crowded_sources: DataFrame | None
-    crowded_targets: DataFrame | None
+    census: Census
+    saved: SavedEntries | None
 
     @classmethod
-    def open(cls, index: DataFrame, blocks: Sized) -> ScopeSearch:
-        """Open ``index`` for the source and target scopes of ``blocks``, and find the crowded ones."""
-        both_sides = blocks.select(f"stack(2, {_scope_key('src_')}, {_scope_key('tgt_')}) AS scope_key", copies=2)
-        if both_sides.has_few_keys:
-            members = _by_scope(index)
-            wanted = members.join(both_sides.keys("scope_key"), "scope_key", "left_semi")
+    def open(cls, index: DataFrame, blocks: Sized, saved: SavedEntries | None = None) -> ScopeSearch:
+        """Open ``index`` for the source and target scopes of ``blocks``, and take their census."""
+        both_sides = blocks.select(f"stack(2, {scope_key('src_')}, {scope_key('tgt_')}) AS scope_key", copies=2)
+        keys = both_sides.keys("scope_key")
+        if saved or both_sides.has_few_keys:
+            members = saved.members("scope", "scattered") if saved else by_scope(index)
+            wanted = members.join(keys, "scope_key", "left_semi")
+        else:
+            members = wanted = members_of_many(index, keys)
+        if saved:
+            counted = saved.tallies.join(keys, "scope_key", "left_semi"), saved.common_names
         else:
-            members = wanted = _members_of_many(index, both_sides.keys("scope_key"))
-        return cls(members, wanted, *_crowded_scopes(wanted, blocks.frame))
+            counted = tallies(wanted), common_names(wanted)
+        return cls(members, wanted, Census.take(blocks.frame, *counted), saved)
 
     def select(self, probes: Sized) -> DataFrame:
         """Pair the source probe of each block with the assets that fit its pattern."""
-        crowded, keyed = self.crowded_sources, _keyed(probes.frame)
-        asking = replace(probes, frame=_outside(crowded, keyed)).joinable
-        assets = self.members if probes.is_small else self.wanted
-        met = asking.join(_outside(crowded, assets).hint("merge"), "scope_key")
+        crowded, keyed = self.census.crowded_sources, _keyed(probes.frame)
+        asking = replace(probes, frame=_outside(crowded, keyed))
+        if self.saved:
+            assets = self.saved.members("scope", key="entry")
+        else:
+            assets = _outside(crowded, self.members if probes.is_small else self.wanted)
+        met = asking.joinable.join(assets.hint("merge"), "scope_key")
+        if self.saved and self.census.large_sources is not None:
+            few = lookup(asking.frame.join(self.census.large_sources, "scope_key", "left_semi"))
+            met = met.unionByName(few.join(self.saved.members("scattered"), "scope_key"))
         return self._complete(met, keyed, crowded, scored=False)
 
     def search(self, probes: DataFrame, asked: Sized, scored: bool, reduction: Reduction | None = None) -> DataFrame:
@@ -164,21 +162,47 @@ class ScopeSearch:
         only assets whose ``match_score`` reaches the probe's ``min_score`` are returned. A ``reduction``
         puts its columns in their place, and in crowded scopes merges them before any pair is saved.
         """
-        crowded, keyed = self.crowded_targets, _keyed(probes)
-        entries = (
-            _outside(crowded, self.members.selectExpr("*", "explode(array(true, false)) AS exact"), "NOT exact")
+        crowded, hot, keyed = self.census.crowded_targets, self.census.hot_names, _keyed(probes)
+        entries = self._entries(asked)
+        asking = _outside(crowded, keyed, "NOT exact").selectExpr(
+            "*", "IF(exact, xxhash64(scope_key, needle), scope_key) AS entry"
+        )
+        if hot is None:
+            met = asking.join(entries.hint("merge"), "entry")
+        else:
+            tiled = tiled_join(*(checkpoint(side.join(hot, "entry", "left_semi")) for side in (asking, entries)), ["entry"])
+            met = asking.join(hot, "entry", "left_anti").join(entries.hint("merge"), "entry").unionByName(tiled)
+        return self._complete(met, keyed.where("NOT exact"), crowded, scored, reduction)
+
+    def _entries(self, asked: Sized) -> DataFrame:
+        """The members under the ``entry`` of their name and, outside crowded scopes, under that of their scope."""
+        if self.saved:
+            return self.saved.members("name", "scope", key="entry").withColumnRenamed("scope_key", "entry")
+        both_ways = self.members.selectExpr("*", "explode(array(true, false)) AS exact")
+        return (
+            _outside(self.census.crowded_targets, both_ways, "NOT exact")
             .join(
-                asked.keys(f"{_scope_key()} ^ int(exact) AS request"),
+                asked.keys(f"{scope_key()} ^ int(exact) AS request"),
                 F.expr("scope_key ^ int(exact) = request"),
                 "left_semi",
             )
-            .selectExpr("* EXCEPT (scope_key, exact)", "IF(exact, xxhash64(scope_key, folded), scope_key) AS entry")
+            .selectExpr("* EXCEPT (scope_key, exact)", f"IF(exact, {NAME_ENTRY}, scope_key) AS entry")
         )
-        asking = _outside(crowded, keyed, "NOT exact").selectExpr(
-            "*", "IF(exact, xxhash64(scope_key, needle), scope_key) AS entry"
+
+    def named(self, rows: DataFrame, side: str) -> DataFrame:
+        """Add the id and path of each asset that has a row's name in its scope; all three have the prefix ``side``."""
+        if self.saved:
+            entries = self.saved.entries.where("access = 'name'")
+        else:
+            entries = self.wanted.selectExpr("*", f"{NAME_ENTRY} AS entry")
+        entries = entries.select("entry", "asset_space", "id", "path", "name")
+        # Written as an equality, the name would become a second join key, and saved buckets would go unused.
+        return (
+            rows.selectExpr("*", f"xxhash64({scope_key(side)}, {fold(f'{side}name')}) AS entry", _scope_start(side))
+            .join(entries.hint("merge"), "entry")
+            .where(f"startswith(name, {side}name) AND startswith({side}name, name) AND {_LIES_IN_SCOPE}")
+            .selectExpr(*rows.columns, f"id AS {side}id", f"path AS {side}path")
         )
-        met = asking.join(entries.hint("merge"), "entry")
-        return self._complete(met, keyed.where("NOT exact"), crowded, scored, reduction)
 
     def _complete(
         self,
@@ -218,11 +242,15 @@ def _outside(crowded: DataFrame | None, rows: DataFrame, applies: str = "true")
     return rows.join(crowded.toDF("crowded_key"), F.expr(f"scope_key = crowded_key AND {applies}"), "left_anti")
 
 
+def _scope_start(side: str = "") -> str:
+    return f"concat({side}space, chr(0), {side}scope, '/') AS scope_start"
+
+
 def _keyed(probes: DataFrame) -> DataFrame:
     return probes.selectExpr(
         "* EXCEPT (space, scope, pattern)",
-        f"{_scope_key()} AS scope_key",
-        "concat(space, chr(0), scope, '/') AS scope_start",
+        f"{scope_key()} AS scope_key",
+        _scope_start(),
         "pattern.regex AS regex",
         f"coalesce({fold('pattern.needle')}, '') AS needle",
         "pattern.exact AS exact",
@@ -231,18 +259,16 @@ def _keyed(probes: DataFrame) -> DataFrame:
 
 def _plausible(scored: bool, *further: str) -> str:
     """The tests that run inside a join, from the cheapest to the dearest."""
-    ceiling = [f"{score_ceiling('src_', '')} >= min_score"] if scored else []
-    return " AND ".join([*ceiling, "contains(folded, needle)", *further, name_matches("name", "regex")])
+    tests = ["contains(folded, needle)", *further, name_matches("name", "regex")]
+    if scored:
+        tests = [f"{score_ceiling('src_', '')} >= min_score", *tests, in_order("src_", "", "min_score")]
+    return " AND ".join(tests)
 
 
 def _reaching_score(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("match_score", name_similarity("src_name", "name")).where("match_score >= min_score")
 
 
-def _length_band(size: str) -> str:
-    return f"floor(log({LENGTH_STEP}D, greatest({size}, 1)))"
-
-
 def _search_keys(questions: DataFrame, scored: bool) -> DataFrame:
     """Give each question its keys: substrings, one of which every answer must contain, or else length bands.
 
@@ -253,11 +279,9 @@ def _search_keys(questions: DataFrame, scored: bool) -> DataFrame:
         pieces = piece_count("src_size", "min_score")
         start, end = (f"CAST(bigint(src_size) * {edge} DIV {pieces} AS int)" for edge in ("(piece - 1)", "piece"))
         key = f"left({fold(f'substr(src_name, {start} + 1, {end} - {start})')}, {LONGEST_KEY})"
-        sharper = f"NOT exact AND src_size DIV {pieces} >= greatest({SHORTEST_PIECE}, length(needle))"
+        sharper = f"NOT exact AND {_PIECE_LENGTH} >= greatest({SHORTEST_PIECE}, length(needle))"
         texts = f"IF({sharper}, array_distinct(transform(sequence(1, {pieces}), piece -> {key})), {texts})"
-        # A score is at most 2 * shorter / (shorter + longer), which bounds the ratio of the two lengths.
-        ratio = "least(2 / min_score - 1 + 1e-9, 4e9)"
-        reachable = f"sequence({_length_band(f'src_size / {ratio}')}, {_length_band(f'src_size * {ratio}')})"
+        reachable = reachable_bands("src_size", "min_score")
         bands = f"IF(texts = array('') AND NOT exact AND min_score > 0, {reachable}, NULL)"
     return (
         questions.selectExpr("*", f"{texts} AS texts")
@@ -277,7 +301,7 @@ def _offered_keys(names: DataFrame, questions: Sized) -> DataFrame:
     lengths = splittable(questions.frame.select("scope_key", "key_length").distinct())
     substrings = "transform(sequence(1, length(folded) - key_length + 1), at -> substr(folded, at, key_length))"
     texts = f"""CASE key_length WHEN {_WHOLE_NAME} THEN array(folded)
-        WHEN {_LENGTH_BAND} THEN array(string({_length_band("size")})) ELSE array_distinct({substrings}) END"""
+        WHEN {_LENGTH_BAND} THEN array(string({length_band("size")})) ELSE array_distinct({substrings}) END"""
     return (
         spread(names, "scope_key", "name")
         .join(lengths, "scope_key")
@@ -288,10 +312,34 @@ def _offered_keys(names: DataFrame, questions: Sized) -> DataFrame:
     )
 
 
-def _answers(questions: Sized, names: DataFrame, scored: bool) -> DataFrame:
-    """Each keyed question with each distinct name that answers it, once."""
+def _by_substrings(questions: Sized, names: DataFrame, scored: bool) -> DataFrame:
+    """Each keyed question with each plausible name that has its key."""
     met = tiled_join(questions.frame, checkpoint(_offered_keys(names, questions)), ["key"])
-    plausible = met.where(_plausible(scored))
+    return met.where(_plausible(scored))
+
+
+def _by_prefixes(questions: Sized, names: DataFrame) -> DataFrame:
+    """The same for loose questions, whose keys are replaced by those of the prefix index."""
+    return PrefixIndex.of(questions.frame.drop("key", "key_length").distinct(), names).candidates().where(_plausible(True))
+
+
+def _saved_questions(questions: DataFrame, scored: bool, **metrics: str) -> tuple[Sized, dict]:
+    """Save the questions with their keys, and count the ``loose`` ones."""
+    keyed = _search_keys(questions.selectExpr("*", f"{_IS_LOOSE if scored else 'false'} AS loose"), scored)
+    identity = "xxhash64(scope_key, regex, src_name, min_score)" if scored else "0"
+    counts = {"loose": f"approx_count_distinct(IF(loose, {identity}, NULL), 0.1)", "others": "count_if(NOT loose)"}
+    return measured(keyed, **counts, **metrics)
+
+
+def _answers(questions: Sized, counts: Mapping[str, int], names: DataFrame, scored: bool) -> DataFrame:
+    """Each saved question with each distinct name that answers it, once."""
+    if counts["loose"] <= FEW_LOOSE_QUESTIONS:
+        plausible = _by_substrings(questions, names, scored)
+    else:
+        routes = [lambda: _by_prefixes(questions.where("loose"), names)]
+        routes += [lambda: _by_substrings(questions.where("NOT loose"), names, scored)] if counts["others"] else []
+        columns = dict.fromkeys(questions.frame.drop("key", "key_length").columns + names.columns)
+        plausible = union_all(found.select(*columns) for found in concurrently(names.sparkSession, *routes))
     answers = _reaching_score(plausible) if scored else plausible
     return answers.where("NOT exists(earlier, text -> contains(folded, text))")
 
@@ -302,10 +350,10 @@ def _search_crowded(probes: DataFrame, members: DataFrame, scored: bool) -> Data
     most = "coalesce(max(count), 0)"
     (questions, asked), (names, held) = concurrently(
         probes.sparkSession,
-        lambda: measured(_search_keys(probes.groupBy(*question).count(), scored), copies=most),
+        lambda: _saved_questions(probes.groupBy(*question).count(), scored, copies=most),
         lambda: observed(members.groupBy(*_NAME).count(), copies=most),
     )
-    answers = _answers(questions, names.drop("count"), scored)
+    answers = _answers(questions, asked, names.drop("count"), scored)
     answers = checkpoint(answers.select(*question, "name", *(["match_score"] if scored else [])))
     if max(asked["copies"], held["copies"]) <= FEW_ROWS:
         found = probes.join(answers, question).join(members, ["scope_key", "name"])
@@ -324,7 +372,7 @@ def _reduce_crowded(probes: DataFrame, members: DataFrame, reduction: Reduction)
         .groupBy(*name)
         .agg(F.expr(f"sort_array(collect_set(struct({', '.join(reduction.columns)}))) AS kept"))
     )
-    questions = sized(_search_keys(probes.select(*question).distinct(), scored=True))
-    answers = _answers(questions, names, scored=True).where("scope_start = name_scope")
+    questions, asked = _saved_questions(probes.select(*question).distinct(), scored=True)
+    answers = _answers(questions, asked, names, scored=True).where("scope_start = name_scope")
     merged = reduction.merge(answers.selectExpr(*question, "match_score", "inline(kept)"), question)
     return probes.join(checkpoint(merged), question)

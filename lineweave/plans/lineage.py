@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from lineweave.operators import etl
 from lineweave.operators.catalog import catalog_assets
 from lineweave.operators.lineage import Lineage, infer
+from lineweave.operators.matching import match_indexed
 from lineweave.operators.metamodel import Metamodel
 from lineweave.operators.rules import direct_rules, etl_rules
+from lineweave.operators.saved_index import NameIndex
 from lineweave.plans.reporting import report
 from lineweave.runtime.parallel import concurrently, union_all
 from lineweave.runtime.store import Commit, Store
@@ -40,15 +42,25 @@ class Catalog:
 
     assets: DataFrame
     resource_hits: DataFrame
+    index: NameIndex | None = None
 
     @classmethod
     def from_hits(cls, asset_hits: DataFrame, resource_hits: DataFrame) -> Catalog:
         """Prepare the catalog from raw search hits."""
         return cls(catalog_assets(asset_hits, resource_hits), resource_hits)
 
+    @classmethod
+    def from_index(cls, folder: str, resource_hits: DataFrame) -> Catalog:
+        """The catalog whose name index was saved to ``folder``, for rules that run more often than scans do."""
+        index = NameIndex.open(resource_hits.sparkSession, folder)
+        return cls(index.assets, resource_hits, index)
+
     def lineage(self, rules: DataFrame, options: Options) -> Lineage:
         """Run ``rules`` against this catalog."""
-        return infer(rules, self.assets, self.resource_hits, options.run_time, options.raw_tokens)
+        how = options.run_time, options.raw_tokens
+        if self.index:
+            return Lineage.of(lambda: match_indexed(rules, self.index, *how), rules, self.resource_hits)
+        return infer(rules, self.assets, self.resource_hits, *how)
 
 
 @dataclass(frozen=True)

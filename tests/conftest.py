@@ -32,7 +32,9 @@ def large_scale(spark, monkeypatch):
         "runtime.skew.TILE_SIDE": 4,
         "runtime.skew.MAX_TILE_TASKS": 4,
         "runtime.skew.GROUP_ROWS": 6,
-        "operators.name_index.CROWDED_SCOPE": 5,
+        "operators.scopes.CROWDED_SCOPE": 5,
+        "operators.scopes.FEW_ROWS": 1,
+        "operators.name_index.FEW_LOOSE_QUESTIONS": 0,
         "operators.name_index.FEW_ROWS": 1,
         "operators.links.FEW_ROWS": 1,
         "sinks.import_tables.CHUNK_BYTES": 100,

@@ -81,7 +81,7 @@ def test_a_source_is_found_among_hundreds_of_like_named_datasets(spark):
 
 
 def test_induction_counts_an_open_pattern_without_saving_its_pairs(spark, monkeypatch, saved_rows):
-    monkeypatch.setattr("lineweave.operators.name_index.CROWDED_SCOPE", 100)
+    monkeypatch.setattr("lineweave.operators.scopes.CROWDED_SCOPE", 100)
     links = [(f"app/sales_orders_{n}", f"dw/stg_sales_orders_{n}") for n in range(200)]
     assets = [("dataset", place, place.partition("/")[2], place) for link in links for place in link]
     rules = induce_rules(
