@@ -9,7 +9,7 @@ from lineweave.graph.trees import shortest_path_tree
 from lineweave.model import LINKS_MEMBER, RESOURCE_ROOT, problems
 from lineweave.plans.reporting import report
 from lineweave.runtime.checkpoints import Sized, checkpoint
-from lineweave.runtime.parallel import concurrently, splittable
+from lineweave.runtime.parallel import concurrently, distinct_rows, splittable
 from lineweave.runtime.store import Commit, Store
 from lineweave.sources.bundle_files import SERIES, BundleFiles
 from lineweave.sources.folders import workspace_files
@@ -57,6 +57,7 @@ def diff_bundles(bundle_files: DataFrame, output: str) -> Store:
     """
     store, bundles = Store(bundle_files.sparkSession, output), BundleFiles(bundle_files)
     compared = bundles.newest(runs=2)
+    tables = bundles.read(compared)
     series = compared.frame.groupBy(*SERIES).agg(
         F.expr("max(file_id) FILTER (WHERE age = 0) AS file_id"),
         F.expr("max(file_id) FILTER (WHERE age = 1) AS previous_file_id"),
@@ -64,8 +65,8 @@ def diff_bundles(bundle_files: DataFrame, output: str) -> Store:
     with store.commit() as commit:
         changes, _ = concurrently(
             store.spark,
-            lambda: commit.replace("changes", splittable(series).join(_changes(bundles.rows(compared)), SERIES)),
-            lambda: report(commit, "quarantine", bundles.quarantine),
+            lambda: commit.replace("changes", splittable(series).join(_changes(tables.rows()), SERIES)),
+            lambda: report(commit, "quarantine", bundles.quarantine, tables.misfits),
         )
         counts = changes.groupBy(*SERIES).agg(*(F.expr(f"count_if(change = '{one}') AS {one}") for one in CHANGES))
         commit.replace("summary", series.join(counts, SERIES, "left").fillna(0, CHANGES))
@@ -156,8 +157,10 @@ def import_bundles(bundle_files: DataFrame, output: str) -> Store:
     store, bundles = Store(bundle_files.sparkSession, output), BundleFiles(bundle_files)
     newest = bundles.newest(runs=1)
     etl, lineages = (newest.where(f"kind = '{kind}'") for kind in ("etl", "lineage"))
-    links, flows = (bundles.rows(own).where(_IS_LINK).select(*_RESOURCE, *_LINK).distinct() for own in (etl, lineages))
-    nodes = checkpoint(_nodes(bundles.rows(etl)))
+    tables = bundles.read(newest)
+    etl_rows, lineage_rows = (tables.rows().where(f"kind = '{kind}'") for kind in ("etl", "lineage"))
+    links, flows = (distinct_rows(rows.where(_IS_LINK).select(*_RESOURCE, *_LINK)) for rows in (etl_rows, lineage_rows))
+    nodes = checkpoint(_nodes(etl_rows))
     containment = checkpoint(_with_known_ends(links, nodes))
     with store.commit() as commit:
         placed, lineage, *_ = concurrently(
@@ -165,7 +168,7 @@ def import_bundles(bundle_files: DataFrame, output: str) -> Store:
             lambda: _placed(nodes, containment),
             lambda: commit.replace("lineage_links", _with_other_resources(commit, "lineage_links", flows, lineages)),
             lambda: commit.replace("containment_links", _with_other_resources(commit, "containment_links", links, etl)),
-            lambda: report(commit, "quarantine", bundles.quarantine),
+            lambda: report(commit, "quarantine", bundles.quarantine, tables.misfits),
         )
         commit.replace("nodes", _with_link_counts(_with_other_resources(commit, "nodes", placed, etl), lineage))
         report(commit, "warnings", *_loose_ends(containment, placed))
@@ -174,9 +177,9 @@ def import_bundles(bundle_files: DataFrame, output: str) -> Store:
 
 def diff_bundle_folders(spark: SparkSession, bundles: str, output: str) -> Store:
     """:func:`diff_bundles` on a folder of ``<workspace>/links`` and ``<workspace>/resources`` folders."""
-    return diff_bundles(workspace_files(spark, bundles, "*.zip"), output)
+    return diff_bundles(workspace_files(spark, bundles, "*.zip", in_place=True), output)
 
 
 def import_bundle_folders(spark: SparkSession, bundles: str, output: str) -> Store:
     """:func:`import_bundles` on a folder of ``<workspace>/links`` and ``<workspace>/resources`` folders."""
-    return import_bundles(workspace_files(spark, bundles, "*.zip"), output)
+    return import_bundles(workspace_files(spark, bundles, "*.zip", in_place=True), output)

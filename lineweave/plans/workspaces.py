@@ -125,8 +125,9 @@ def run_workbook_folders(
 ) -> Store:
     """:func:`run_workbook_lineage` on folders; ``exports`` and ``rules`` have a sub-folder per workspace."""
     rule_files = workspace_files(spark, rules, "*.csv", text=True)
+    export_files = workspace_files(spark, exports, in_place=True)
     return run_workbook_lineage(
-        workspace_files(spark, exports), rule_files, file_tree(spark, templates), output, options, layout, newest_sound
+        export_files, rule_files, file_tree(spark, templates), output, options, layout, newest_sound
     )
 
 
@@ -134,7 +135,7 @@ def run_extract_folders(
     spark: SparkSession, extracts: str, rules: str, templates: str | None, output: str, options: Options
 ) -> Store:
     """:func:`run_extract_lineage` on folders; ``extracts`` and ``rules`` have a sub-folder per workspace."""
-    extract_files = workspace_files(spark, extracts, "*.json", text=True)
+    extract_files = workspace_files(spark, extracts, "*.json", text=True, in_place=True)
     rule_files = workspace_files(spark, rules, "*.csv", text=True)
     return run_extract_lineage(extract_files, rule_files, file_tree(spark, templates), output, options)
 

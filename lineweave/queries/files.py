@@ -108,6 +108,7 @@ def bundles_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The links and ETL records in the import ZIPs of earlier runs."""
     data = Inputs(spark, sf_dir)
     bundles = BundleFiles(data["bundle_files"])
-    quarantine(data.output(), bundles.quarantine)
+    tables = bundles.read()
+    quarantine(data.output(), bundles.quarantine, tables.misfits)
     record = f"{cells_text('cells')} AS record"
-    return bundles.rows().selectExpr("file_id", "member", "row_no", *SERIES, "run_stamp", *KNOWN_CELLS, record)
+    return tables.rows().selectExpr("file_id", "member", "int(row_no)", *SERIES, "run_stamp", *KNOWN_CELLS, record)

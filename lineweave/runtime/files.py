@@ -1,12 +1,14 @@
-"""Small files on the cluster's file system, written so that readers never see half of one."""
+"""Files on the cluster's file system: read in ranges, and written so that readers never see half of one."""
 
 from __future__ import annotations
 
+import io
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -62,6 +64,51 @@ def task_input(folder_uri: str, name: str) -> pa.NativeFile:
     return system.open_input_file(f"{root}/{name}")
 
 
+class StorageFailure(Exception):
+    """The file system failed. Unlike an ``OSError``, no reader takes this for a damaged file, so the task is retried."""
+
+
+@contextmanager
+def _failing_as_storage(location: str) -> Iterator[None]:
+    try:
+        yield
+    except FileNotFoundError:
+        raise
+    except OSError as error:
+        raise StorageFailure(location) from error
+
+
+class _Ranges(io.RawIOBase):
+    def __init__(self, location: str):
+        with _failing_as_storage(location):
+            self._file = task_input(*posixpath.split(location))
+            self._location, self._size, self._at = location, self._file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if (target := (0, self._at, self._size)[whence] + offset) < 0:
+            raise OSError("an offset lies before the start of the file")
+        self._at = target
+        return target
+
+    def readinto(self, buffer: memoryview) -> int:
+        with _failing_as_storage(self._location):
+            data = self._file.read_at(len(buffer), min(self._at, self._size))
+        buffer[: len(data)] = data
+        self._at += len(data)
+        return len(data)
+
+
+def ranged_input(location: str, buffer_bytes: int = 1 << 18) -> BinaryIO:
+    """Open a file from inside a task as a seekable stream, which fetches only the ranges that are read."""
+    return io.BufferedReader(_Ranges(location), buffer_bytes)
+
+
 @contextmanager
 def task_output(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     """Open a file from inside a task. It takes its name only once it is complete.

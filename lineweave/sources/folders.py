@@ -11,34 +11,49 @@ from lineweave.runtime.checkpoints import checkpoint, lookup
 from lineweave.runtime.files import Folder
 from lineweave.runtime.skew import numbered
 
+# A larger file is not loaded into a row for the readers that can take it where it lies.
+LOADED_BYTES = 4 << 20
+
 
 def file_tree(spark: SparkSession, folder: str | None, pattern: str = "*") -> DataFrame:
-    """``file_path`` (relative), ``modified_at`` and ``content`` of the files at any depth.
+    """``file_path`` (relative), ``modified_at``, ``location``, ``size`` and ``content`` of the files at any depth.
 
     ``folder`` may also be a single file, or ``None`` for no files at all.
     """
     if folder is None:
-        return spark.createDataFrame([], "file_path string, modified_at timestamp, content binary")
+        schema = "file_path string, modified_at timestamp, location string, size bigint, content binary"
+        return spark.createDataFrame([], schema)
     root = Folder(spark, folder).uri.rstrip("/")
     files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     relative = f"coalesce(nullif(substr(path, {len(root) + 2}), ''), {last_segment('path')})"
-    return files.selectExpr(f"{relative} AS file_path", "modificationTime AS modified_at", "content")
+    return files.selectExpr(
+        f"{relative} AS file_path", "modificationTime AS modified_at", "path AS location", "length AS size", "content"
+    )
 
 
-def workspace_files(spark: SparkSession, folder: str, pattern: str = "*", text: bool = False) -> DataFrame:
+def workspace_files(
+    spark: SparkSession, folder: str, pattern: str = "*", text: bool = False, in_place: bool = False
+) -> DataFrame:
     """The files of a folder with one sub-folder per workspace, numbered in order of arrival.
 
     Files directly in ``folder`` belong to the unnamed workspace. With ``text`` the content is
-    decoded, and is null where it isn't UTF-8.
+    decoded, and is null where it isn't UTF-8. Read ``in_place``, a file of more than ``LOADED_BYTES``
+    is not opened here and has a ``location`` instead of ``content``.
     """
-    files = file_tree(spark, folder, pattern)
-    listing = checkpoint(files.select("file_path", "modified_at", F.lit(folder).alias("folder")))
+    tree = file_tree(spark, folder, pattern)
+    listing = checkpoint(tree.drop("content").withColumn("folder", F.lit(folder)))
     arrivals = numbered(listing, ["folder"], ["modified_at", "file_path"], "file_id")
+    files = tree.withColumn("location", F.lit(None).cast("string"))
+    if in_place:
+        large = listing.where(f"size > {LOADED_BYTES}").drop("folder")
+        files = files.where(f"size <= {LOADED_BYTES}").unionByName(large, allowMissingColumns=True)
     return files.join(lookup(arrivals.select("file_path", "file_id")), "file_path").selectExpr(
         "file_id",
         f"IF(contains(file_path, '/'), {first_segment('file_path')}, '') AS workspace",
         f"{last_segment(parent_path('file_path'))} AS folder",
         f"{last_segment('file_path')} AS file_name",
         "modified_at",
+        "location",
+        "size",
         f"{utf8_text('content') if text else 'content'} AS content",
     )

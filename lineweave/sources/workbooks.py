@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import io
 import posixpath
 import zipfile
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from lineweave.model import problems, require_columns
 from lineweave.runtime.checkpoints import checkpoint, lookup, sized
-from lineweave.runtime.parallel import spread
-from lineweave.runtime.tasks import map_rows
-from lineweave.sources.archives import ARCHIVE_ERRORS, loose_and_zipped
+from lineweave.sources.archives import loose_and_zipped, read_members
 
 # The sheet names and column headers of a catalog export.
 SHEETS = {"resource": "Catalog Source", "dataset": "Technical Data Set", "element": "Technical Data element"}
@@ -32,8 +30,7 @@ IS_EXPORT = "endswith(file_name, '.xlsx') OR endswith(file_name, '.zip')"
 # The greatest value wins: the newest file, then a workbook over an archive, then the lowest id.
 PRECEDENCE = "struct(modified_at, endswith(file_name, '.xlsx') AS loose, ~file_id AS earlier)"
 
-_ROW_SCHEMA = """file_id bigint, member_no int, kind string, row_no int, member string,
-    name string, reference_id string, path string, parent_name string, error string"""
+_ROW = "kind string, row_no int, name string, reference_id string, path string, parent_name string"
 
 
 @dataclass(frozen=True)
@@ -90,9 +87,9 @@ def _sheet_rows(book: zipfile.ZipFile, part: str, strings: list[str]) -> Iterato
         yield row_no, cells
 
 
-def _workbook_rows(content: bytes, layout: ExportLayout) -> Iterator[dict]:
+def _workbook_rows(stream: BinaryIO, layout: ExportLayout) -> Iterator[dict]:
     """The data rows of the known sheets, and for each sheet a row 1 with the headers that it has."""
-    book = zipfile.ZipFile(io.BytesIO(content))
+    book = zipfile.ZipFile(stream)
     parts, strings = {}, []
     for relation in _nodes(book, "xl/_rels/workbook.xml.rels", "Relationship"):
         part = posixpath.normpath(posixpath.join("/xl", relation.attrib["Target"])).lstrip("/")
@@ -112,17 +109,11 @@ def _workbook_rows(content: bytes, layout: ExportLayout) -> Iterator[dict]:
             yield {"kind": kind, "row_no": 1, **{name: headers[name] for name in columns}}
 
 
-def _decode(workbooks: Iterator[dict], layout: ExportLayout) -> Iterator[dict]:
-    for workbook in workbooks:
-        content = workbook.pop("content")
-        if workbook["error"]:
-            yield workbook
-            continue
-        try:
-            for row in _workbook_rows(content, layout):
-                yield workbook | row
-        except (*ARCHIVE_ERRORS, LookupError, ElementTree.ParseError) as error:
-            yield workbook | {"error": f"unreadable workbook: {error}"}
+def _decode(stream: BinaryIO, layout: ExportLayout) -> Iterator[dict]:
+    try:
+        yield from _workbook_rows(stream, layout)
+    except (LookupError, ElementTree.ParseError) as error:
+        raise ValueError(error) from error
 
 
 def latest_exports(files: DataFrame) -> DataFrame:
@@ -141,14 +132,15 @@ def latest_exports(files: DataFrame) -> DataFrame:
 class Exports:
     """Export files (``file_id``, ``workspace``, ``file_name``, ``modified_at``, ``content``), decoded once.
 
-    Archives are unpacked first, so the workbooks of one large archive spread over many tasks.
+    A large file may have a ``location`` in place of its content. Archives are listed first, so the workbooks
+    of one large archive spread over many tasks, and each is streamed.
     """
 
     def __init__(self, files: DataFrame, layout: ExportLayout | None = None):
         require_columns(files, ("file_id", "workspace", "file_name", "modified_at", "content"), "export files")
         layout = layout or ExportLayout()
-        workbooks = spread(loose_and_zipped(files, "file_id", "file_name", ".xlsx"), "file_id", "member_no")
-        self._rows = checkpoint(map_rows(workbooks, lambda rows: _decode(rows, layout), _ROW_SCHEMA, batch_rows=4096))
+        workbooks = loose_and_zipped(files, "file_id", "file_name", ".xlsx", streamed=True)
+        self._rows = checkpoint(read_members(workbooks, partial(_decode, layout=layout), _ROW, "workbook", 4096))
         self._verdicts = sized(_conformance(files.where(IS_EXPORT), self._rows))
 
     @classmethod
