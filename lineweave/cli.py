@@ -10,7 +10,8 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from lineweave.operators.metamodel import Metamodel
-from lineweave.plans import bundle_review, lineage, publishing, workspaces
+from lineweave.operators.saved_index import save_name_index
+from lineweave.plans import bundle_review, discovery, drift, lineage, publishing, verification, workspaces
 from lineweave.plans.lineage import Catalog, ImportModel, Options
 from lineweave.plans.refresh import LineageRefresher
 from lineweave.runtime.session import build_session
@@ -26,7 +27,12 @@ TABLE_JOBS = {
     "refresh": "add the direct lineage that new asset hits cause to an earlier output",
     "publish": "replace each lineage's links in the stored link table",
     "sync": "extract, register, infer, pack and publish",
+    "verify": "pack all lineage, read the ZIPs back and resolve both ends of every link",
+    "drift": "list the links that catalog changes broke or created between two extracts",
+    "discover": "find the likely sources of one resource without rules, and draft the rules",
+    "index": "save the catalog's name index, for later runs with --index",
 }
+INDEXED_JOBS = ("lineage", "bundles", "direct", "etl", "report", "publish", "verify")
 FOLDER_JOBS = {
     "workbooks": "infer lineage from the newest export of each workspace",
     "extracts": "infer lineage from the saved searches of each workspace",
@@ -54,10 +60,19 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument("--rules", required=True, help="a rule CSV, or a folder of them laid out the same way")
             job.add_argument("--templates", help="folder with metamodels and class templates, for ETL rules")
         job.add_argument("--output", required=True, help="folder to commit the results to")
+        if name in ("discover", "index"):
+            continue
         job.add_argument("--run-time", type=datetime.fromisoformat, help="time to stamp the run with (default: now)")
         job.add_argument("--raw-tokens", action="store_true", help="put names into target patterns unescaped")
         job.add_argument("--strict-attributes", action="store_true", help="set only attributes that templates have")
-    workbooks = jobs.choices["workbooks"]
+    for name in INDEXED_JOBS:
+        jobs.choices[name].add_argument("--index", help="folder of a saved name index to use instead of asset_hits")
+    for age in ("old", "new"):
+        jobs.choices["drift"].add_argument(f"--{age}", required=True, help=f"the {age} extract, one JSON file")
+    discover, workbooks = jobs.choices["discover"], jobs.choices["workbooks"]
+    discover.add_argument("--resource", required=True, help="the resource, or folder of one, whose sources are wanted")
+    for kind, usual in (("dataset", 0.7), ("element", 0.8)):
+        discover.add_argument(f"--{kind}-score", type=float, default=usual, help=f"lowest {kind} name score ({usual})")
     for flag, example in (("--sheet", "dataset=Tables"), ("--column", "path=Place or dataset.path=Place")):
         workbooks.add_argument(flag, type=_renaming, action="append", default=[], help=f"another name, as in {example}")
     workbooks.add_argument("--newest-sound", action="store_true", help="fall back to the newest export that fits")
@@ -68,42 +83,65 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(spark: SparkSession, given: argparse.Namespace) -> Store:
+def _options(given: argparse.Namespace) -> Options:
+    return Options(given.run_time or datetime.now(timezone.utc), given.raw_tokens, given.strict_attributes)
+
+
+def _run_on_folders(spark: SparkSession, given: argparse.Namespace) -> Store:
     if given.job in BUNDLE_JOBS:
         run = bundle_review.diff_bundle_folders if given.job == "diff" else bundle_review.import_bundle_folders
         return run(spark, given.bundles, given.output)
-    options = Options(given.run_time or datetime.now(timezone.utc), given.raw_tokens, given.strict_attributes)
-    if given.job in FOLDER_JOBS:
-        folders = (given.catalog, given.rules, given.templates, given.output)
-        if given.job == "extracts":
-            return workspaces.run_extract_folders(spark, *folders, options)
-        layout = ExportLayout(dict(given.sheet), dict(given.column))
-        return workspaces.run_workbook_folders(spark, *folders, options, layout, given.newest_sound)
+    folders = (given.catalog, given.rules, given.templates, given.output)
+    if given.job == "extracts":
+        return workspaces.run_extract_folders(spark, *folders, _options(given))
+    layout = ExportLayout(dict(given.sheet), dict(given.column))
+    return workspaces.run_workbook_folders(spark, *folders, _options(given), layout, given.newest_sound)
+
 
+def _run_on_tables(spark: SparkSession, given: argparse.Namespace) -> Store:
     def table(name: str):
         return spark.read.parquet(f"{given.tables}/{name}.parquet")
 
     def model() -> ImportModel:
         return ImportModel(Metamodel(table("metamodels")), table("class_templates"))
 
-    rules, hits, resources = table("lineage_rules"), table("asset_hits"), table("resource_hits")
+    def catalog() -> Catalog:
+        if given.job in INDEXED_JOBS and given.index:
+            return Catalog.from_index(given.index, resources)
+        return Catalog.from_hits(table("asset_hits"), resources)
+
+    resources, output = table("resource_hits"), given.output
+    if given.job == "index":
+        return save_name_index(catalog().assets, output)
+    if given.job == "discover":
+        scores = given.dataset_score, given.element_score
+        return discovery.discover_lineage(catalog().assets, given.resource, *scores, output)
+    rules, options = table("lineage_rules"), _options(given)
+    if given.job == "drift":
+        return drift.lineage_drift(given.old, given.new, resources, rules, output, options)
     if given.job == "refresh":
-        return LineageRefresher(rules, resources, options).refresh(hits, given.output)
+        return LineageRefresher(rules, resources, options).refresh(table("asset_hits"), output)
     if given.job == "sync":
-        return publishing.sync_catalog(rules, hits, resources, table("catalog_links"), model(), given.output, options)
-    catalog = Catalog.from_hits(hits, resources)
+        tables = table("asset_hits"), resources, table("catalog_links")
+        return publishing.sync_catalog(rules, *tables, model(), output, options)
     if given.job == "publish":
-        return publishing.publish_lineage(rules, catalog, table("catalog_links"), given.output, options)
+        return publishing.publish_lineage(rules, catalog(), table("catalog_links"), output, options)
     if given.job in ("direct", "report"):
         run = lineage.run_direct_lineage if given.job == "direct" else lineage.write_review_report
-        return run(rules, catalog, given.output, options)
-    run = {"lineage": lineage.run_lineage, "bundles": lineage.export_bundles, "etl": lineage.build_etl_resources}
-    return run[given.job](rules, catalog, model(), given.output, options)
+        return run(rules, catalog(), output, options)
+    run = {
+        "lineage": lineage.run_lineage,
+        "bundles": lineage.export_bundles,
+        "etl": lineage.build_etl_resources,
+        "verify": verification.verify_bundles,
+    }
+    return run[given.job](rules, catalog(), model(), output, options)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print where each of its tables and file sets is."""
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    for name, locations in _run(build_session(), given).contents().items():
+    run = _run_on_tables if given.job in TABLE_JOBS else _run_on_folders
+    for name, locations in run(build_session(), given).contents().items():
         print(name, *locations, sep="\t")

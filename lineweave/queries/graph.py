@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineweave.analysis.personal_data import labelled_elements, trace_labels
 from lineweave.graph import groups, impact, rank, reach
 from lineweave.model import DATASET_FLOW, ELEMENT_FLOW
 from lineweave.operators.links import flows
 from lineweave.queries.inputs import Inputs
 from lineweave.queries.rules import dataset_pairs
 
+# Kinds of personal data, and the column names that give them away.
+PERSONAL_DATA = {"email": ".*e-?mail.*", "phone": ".*phone.*", "address": ".*(street|postcode).*"}
+
 
 def _stored(spark: SparkSession, sf_dir: str, association: str) -> DataFrame:
     return flows(Inputs(spark, sf_dir)["catalog_links"], association)
@@ -50,3 +54,10 @@ def strongest_lineage_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rules' dataset matches chained end to end, each rated by the weakest match on its best path."""
     matched = dataset_pairs(spark, sf_dir).where("src_id != tgt_id")
     return reach.strongest_paths(matched.groupBy("src_id", "tgt_id").agg(F.expr("max(match_score) AS strength")))
+
+
+def personal_data_trace(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every column that personal data reaches, and whether only the rules' inferred lineage shows that."""
+    data = Inputs(spark, sf_dir)
+    seeds = labelled_elements(data.sightings(), PERSONAL_DATA)
+    return trace_labels(seeds, _stored(spark, sf_dir, ELEMENT_FLOW), data.matches().element_pairs)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lineweave.functions.text import cells_text
 from lineweave.model import EDGE, LINK
-from lineweave.plans import bundle_review, lineage, publishing, workspaces
+from lineweave.operators.saved_index import save_name_index
+from lineweave.plans import bundle_review, discovery, lineage, publishing, verification, workspaces
 from lineweave.plans.refresh import LineageRefresher
 from lineweave.plans.snapshots import merge_scans
 from lineweave.queries.inputs import OPTIONS, Inputs
@@ -160,3 +161,24 @@ def bundle_import_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ETL nodes of the newest bundles, each with its place in its resource's tree and its lineage links."""
     data = Inputs(spark, sf_dir)
     return bundle_review.import_bundles(data["bundle_files"], data.output()).read("nodes").drop("attributes")
+
+
+def lineage_discovery_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each schema of the central warehouse its three likeliest sources, by names alone; also drafts their rules."""
+    data = Inputs(spark, sf_dir)
+    return discovery.discover_lineage(data.assets(), "Central Warehouse", 0.7, 0.8, data.output()).read("ranking")
+
+
+def bundle_verification_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every link in the packed ZIPs, as read back from them, with what each of its ends points at."""
+    data = Inputs(spark, sf_dir)
+    store = verification.verify_bundles(data["lineage_rules"], data.catalog(), data.model(), data.output(), OPTIONS)
+    return store.read("checked_links").drop("workspace")
+
+
+def indexed_lineage_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The edges of :func:`direct_lineage_job`, found through a name index that is saved first and can be used again."""
+    data = Inputs(spark, sf_dir)
+    catalog = lineage.Catalog.from_index(save_name_index(data.assets(), data.output()).root, data["resource_hits"])
+    store = lineage.run_direct_lineage(data["lineage_rules"], catalog, data.output(), OPTIONS)
+    return store.read("edges").select("lineage_name", *EDGE)

@@ -12,6 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 import pyarrow.parquet as pq
 
 from lineweave.queries.catalog import TRIAL_PATTERNS
+from lineweave.queries.graph import PERSONAL_DATA
 from tests.brute_force import bundles, files, graphs
 from tests.brute_force.inference import (
     DATASET_FLOW,
@@ -638,6 +639,53 @@ class JobResults(Inputs):
         for kind, name, *counts, _, _ in self._bundles(self.run):
             yield kind, name, re.sub(r'[<>:"/\\|?*\x00-\x1f]', "_", name) + f"_{STAMP}.zip", *counts
 
+    def bundle_verification_job(self):
+        records = [(name, member, dict(cells)) for name, member, cells in self.model.records(self.run.nodes)]
+        links = [("lineage", "Lineage", *edge[::3]) for edge in {edge for _, edge in self.run.hops}]
+        known = {("lineage", "Lineage", asset.id): {"asset"} for _, asset in self.run.assets}
+        for name, member, cells in records:
+            known.setdefault(("etl", name, "$resource"), set()).add("root")
+            if member == "links.csv":
+                links.append(("etl", name, *map(cells.get, ("Source", "Target", "Association"))))
+            elif identity := cells.get("core.externalId"):
+                start, is_placeholder = prefix(name, self.run.resources)
+                known.setdefault(("etl", name, identity), set()).add("node")
+                full = "lineage", "Lineage", f"{start}://{identity}~{member.removesuffix('.csv')}"
+                known.setdefault(full, set()).add("unregistered" if is_placeholder else "node")
+
+        def status(*end):
+            return next((one for one in ("root", "asset", "node", "unregistered") if one in known.get(end, ())), "unknown")
+
+        for (kind, name, *cells), copies in Counter(links).items():
+            source, target, association = (cell or None for cell in cells)
+            yield kind, name, source, target, association, copies, status(kind, name, source), status(kind, name, target)
+
+    def indexed_lineage_job(self):
+        return self.direct_lineage_job()
+
+    def discovered_links(self):
+        """The dataset links and the element links between each target folder and source folder."""
+        resources = {head(one.path) for one in self.assets("dataset")}
+        datasets = [one for resource in resources for one in self.run.fitting("dataset", resource, ".*")]
+        targets = {one for one in datasets if one.path.startswith("Central Warehouse/")}
+        groups = {}
+        for source, target in product(set(datasets) - targets, targets):
+            if score(source.name, target.name) >= 0.7:
+                links = groups.setdefault(tuple(end.path.rpartition("/")[0] for end in (target, source)), (set(), set()))
+                below = product(*(self.run.fitting("element", end.path, ".*") for end in (source, target)))
+                links[0].add((source.id, target.id))
+                links[1].update((a.id, b.id) for a, b in below if score(a.name, b.name) >= 0.8)
+        return groups
+
+    def lineage_discovery_job(self):
+        rows = [
+            (*scopes, *map(len, links), *(len({target for _, target in own}) for own in links))
+            for scopes, links in self.discovered_links().items()
+        ]
+        for scope, sources in grouped(rows, itemgetter(0)).items():
+            for rank, row in enumerate(sorted(sources, key=lambda row: (-row[5], -row[4], row[1]))[:3], 1):
+                yield scope, rank, *row[1:]
+
     def resource_upsert_plan(self):
         return map(itemgetter(0, 1, 5, 6), self._bundles(self.run))
 
@@ -661,6 +709,24 @@ class JobResults(Inputs):
 
 
 class GraphResults(Inputs):
+    def personal_data_trace(self):
+        def nearest_seeds(seeds, flows):
+            targets, found = grouped(flows, itemgetter(0), itemgetter(1)), {}
+            front = [(seed, (0, seed)) for seed in seeds]
+            while fresh := {node: min(ways) for node, ways in grouped(front, *map(itemgetter, (0, 1))).items()}:
+                found |= fresh
+                onward = ((end, (hops + 1, seed)) for node, (hops, seed) in fresh.items() for end in targets[node])
+                front = [way for way in onward if way[0] not in found]
+            return found
+
+        stored = self.flows(ELEMENT_FLOW)
+        flows = stored | {(pair.src.id, pair.tgt.id) for pair in self.run.element_pairs}
+        for label, text in PERSONAL_DATA.items():
+            seeds = {one.id for one in self.assets("element") if one.name and pattern(text).search(one.name)}
+            known = nearest_seeds(seeds, stored)
+            for node, way in nearest_seeds(seeds, flows).items():
+                yield label, node, *way, node not in known
+
     def downstream_impact(self):
         return graphs.impact(self.flows(DATASET_FLOW))
 

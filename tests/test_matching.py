@@ -119,30 +119,33 @@ def odd(spark, tmp_path_factory):
         "lineage_review_report",
         "etl_false_flows",
         "catalog_pattern_search",
+        "bundle_verification_job",
     ],
 )
 def test_odd_catalog(spark, odd, name):
     assert_query(spark, odd, name)
 
 
-@pytest.mark.parametrize("name", ["element_pairs", "rule_match_funnel", "threshold_sweep", "near_miss_targets"])
+@pytest.mark.parametrize(
+    "name", ["element_pairs", "rule_match_funnel", "threshold_sweep", "near_miss_targets", "indexed_lineage_job"]
+)
 def test_odd_catalog_with_every_scope_crowded(spark, odd, large_scale, name):
     assert_query(spark, odd, name)
 
 
 def test_a_small_scope_that_very_many_sources_search_counts_as_crowded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("lineweave.operators.name_index.CROWDED_SCOPE", 4)
+    monkeypatch.setattr("lineweave.operators.scopes.CROWDED_SCOPE", 4)
     hits = [dataset(f"s{n}", f"r1/app{n % 6}/T{n}") for n in range(18)] + [dataset("t", "r2/T1")]
     rules = [rule(src_resource=f"src/app{n}", scores=("0.7", "")) for n in range(6)]
     data = Inputs(spark, write_tables(tmp_path, **tiny_catalog.TABLES | {"asset_hits": hits, "lineage_rules": rules}))
     blocks = dataset_blocks(compile_rules(data["lineage_rules"], RUN_TIME))
-    search = ScopeSearch.open(index_of(data.assets(), "dataset"), blocks)
-    assert search.crowded_sources is None and search.crowded_targets.count() == 1
+    census = ScopeSearch.open(index_of(data.assets(), "dataset"), blocks).census
+    assert census.crowded_sources is None and census.crowded_targets.count() == 1
     assert_query(spark, Expected(tmp_path), "dataset_pairs")
 
 
 def test_near_misses_in_a_crowded_scope_are_found_in_steps(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("lineweave.operators.name_index.CROWDED_SCOPE", 4)
+    monkeypatch.setattr("lineweave.operators.scopes.CROWDED_SCOPE", 4)
     monkeypatch.setattr("lineweave.analysis.rule_tuning.FALLBACK_THRESHOLDS", [0.6])
     places = [f"r1/app/{name}" for name in ("order", "user", "zip", "users")]
     places += [f"r2/{name}" for name in ("orders", "order_log", "reorder", "border", "users")]
@@ -154,7 +157,7 @@ def test_near_misses_in_a_crowded_scope_are_found_in_steps(spark, tmp_path, monk
 def test_what_tuning_saves_grows_with_the_sources_and_not_with_the_pairs(
     spark, tmp_path, monkeypatch, saved_rows, name
 ):
-    monkeypatch.setattr("lineweave.operators.name_index.CROWDED_SCOPE", 100)
+    monkeypatch.setattr("lineweave.operators.scopes.CROWDED_SCOPE", 100)
     places = [*(f"r1/app/orders_{n}" for n in range(60)), *(f"r2/order_{n}" for n in range(500))]
     tables = {"asset_hits": [dataset(place, place) for place in places], "lineage_rules": [rule(scores=("1", ""))]}
     assert_query(spark, Expected(write_tables(tmp_path, **tiny_catalog.TABLES | tables)), name)
