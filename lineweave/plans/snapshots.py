@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineweave.functions.text import first_segment
 from lineweave.model import ASSET
 from lineweave.operators.catalog import catalog_assets
 from lineweave.operators.search import IS_OBJECT
@@ -47,5 +48,5 @@ def merge_scans(asset_hits: DataFrame, output: str, load: str) -> Store:
     )
     with store.commit() as commit:
         loads = {"first_load": F.coalesce("first_load", F.lit(load)), "last_load": F.lit(load)}
-        commit.upsert("objects", merged.withColumns(loads), ["external_id"])
+        commit.upsert("objects", merged.withColumns(loads), ["external_id"], together=first_segment("external_id"))
     return store

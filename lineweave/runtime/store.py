@@ -12,24 +12,18 @@ import copy
 import json
 import uuid
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lineweave.runtime.checkpoints import measured, observed, sized
+from lineweave.runtime.checkpoints import measured, observed
 from lineweave.runtime.files import Folder
-from lineweave.runtime.parallel import distinct_rows, splittable, union_all
+from lineweave.runtime.parallel import splittable
 
-# A table, or a bucket of one, with this many parts has them folded when it takes the next change.
-MAX_UPSERT_PARTS = 16
-MAX_APPEND_PARTS = 1024
-FOLD_RATIO = 4
-
-_KEY = ["key_hash", "row_key"]
+MOST_BUCKETS = 1024
 
 
 def _commit_file(version: int) -> str:
@@ -40,34 +34,25 @@ def _bucket_of(part: str) -> int:
     return int(part.rpartition("=")[2])
 
 
-def _read(
-    spark: SparkSession,
-    root: str,
-    table: dict,
-    buckets: Collection[int] | None = None,
-    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """The current rows. ``narrow`` may filter them by key, and does so before parts are laid over each other."""
-    reader = spark.read.schema(StructType.fromJson(table["schema"]))
-    paths = [f"{root}/{part}" for part in table["parts"] if buckets is None or _bucket_of(part) in buckets]
-    if not table["keys"] or len(paths) == 1:
-        return narrow(reader.parquet(*paths))
-    return _overlay([narrow(reader.parquet(path)) for path in paths], table["keys"])
+def _read(store: Store, table: dict, buckets: Collection[int] | None = None) -> DataFrame:
+    paths = [f"{store.root}/{part}" for part in table["parts"] if buckets is None or _bucket_of(part) in buckets]
+    return store.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*paths)
 
 
-def _with_key(rows: DataFrame, keys: Sequence[str], *further: str) -> DataFrame:
-    """Add the key as a struct, in which nulls are equal, and its hash, which is quick to sort and to broadcast."""
-    return rows.selectExpr(
-        *further, f"xxhash64({', '.join(keys)}) AS key_hash", f"struct({', '.join(keys)}) AS row_key"
-    )
+class _Change:
+    """Saved ``rows`` for a table with ``keys``, and the ``buckets`` that they fall in."""
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str], bucket: str):
+        saved, found = measured(rows, buckets=f"collect_set({bucket})")
+        self.rows, self.buckets = saved.frame, set(found["buckets"])
+        # Within a struct, nulls are equal.
+        self._key = F.struct(*keys)
+        changed = self.rows.select(self._key.alias("changed_key"))
+        self._changed = changed.hint("broadcast") if saved.is_small else splittable(changed.distinct())
 
-def _overlay(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """For each key, the rows of the last part that has it."""
-    keyed = [_with_key(part, keys, "*", f"{number} AS part_no") for number, part in enumerate(parts)]
-    latest = union_all(keyed[1:]).groupBy(*_KEY).agg(F.expr("max(part_no) AS last_part"))
-    current = union_all(keyed).join(splittable(latest), _KEY, "left").where("part_no = coalesce(last_part, 0)")
-    return current.selectExpr(*parts[0].columns)
+    def against(self, stored: DataFrame, how: str) -> DataFrame:
+        """Semi or anti join stored rows to the keys of the change."""
+        return stored.join(self._changed, self._key == F.col("changed_key"), how)
 
 
 class Store:
@@ -94,30 +79,15 @@ class Store:
 
     def read(self, table: str, buckets: Collection[int] | None = None) -> DataFrame:
         """The current rows of a table, or of some ``buckets`` of one that is kept in buckets."""
-        return _read(self.spark, self.root, self._state["tables"][table], buckets)
+        return _read(self, self._state["tables"][table], buckets)
 
     def with_stored(self, table: str, rows: DataFrame) -> DataFrame:
-        """``rows``, followed by the same columns of the rows that an upserted table holds under their keys.
-
-        Files are sorted by the leading key, so Parquet skips the pages outside the range that ``rows`` span.
-        Within it, the hashes of a small change filter each part before anything is shuffled.
-        """
+        """``rows``, followed by the same columns of the rows that an upserted table holds under their keys."""
         if not self.has(table):
             return rows
         stored = self._state["tables"][table]
-        keys, lead = stored["keys"], stored["keys"][0]
-        arrived, span = measured(rows, low=f"min({lead})", high=f"max({lead})")
-        in_range = F.col(lead).between(span["low"], span["high"]) | F.col(lead).isNull()
-        hashes = arrived.keys(f"xxhash64({', '.join(keys)}) AS key_hash")
-
-        def narrow(part: DataFrame) -> DataFrame:
-            if not arrived.has_few_keys:
-                return part.where(in_range)
-            return _with_key(part.where(in_range), keys, "*").join(hashes, "key_hash", "left_semi").drop(*_KEY)
-
-        likely = _with_key(_read(self.spark, self.root, stored, narrow=narrow), keys, "*")
-        rivals = likely.join(splittable(_with_key(arrived.frame, keys).distinct()), _KEY, "left_semi")
-        return arrived.frame.union(rivals.select(*rows.columns))
+        change = _Change(rows, stored["keys"], stored["bucket"])
+        return change.rows.union(change.against(self.read(table, change.buckets), "left_semi").select(*rows.columns))
 
     def unseen(self, table: str, rows: DataFrame, buckets: Collection[int]) -> DataFrame:
         """The distinct ``rows`` that the given buckets of a table do not hold yet, compared on their own columns."""
@@ -175,61 +145,63 @@ class Commit:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(table, rows, [], [])
+        return self._write(table, rows, [])
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, creating it if it is missing."""
-        if len(self._parts(table)) >= MAX_APPEND_PARTS:
-            self.replace(table, self.read(table))
-        return self._write(table, rows, self._parts(table), [])
+        return self._write(table, rows, self._parts(table))
 
     def append_to_buckets(self, table: str, rows: DataFrame, bucket: str) -> DataFrame:
-        """:meth:`append` for a table that is kept in numbered buckets, which can be read apart.
+        """:meth:`append` for a table that is partitioned into numbered buckets, which can be read apart.
 
         ``bucket`` is SQL for a row's number. There should be no more buckets than a folder can list.
         """
-        parts = self._parts(table)
-        if full := {number for number, count in Counter(map(_bucket_of, parts)).items() if count >= MAX_APPEND_PARTS}:
-            others = [part for part in parts if _bucket_of(part) not in full]
-            self._write_buckets(table, self.store.read(table, full), others, bucket)
         return self._write_buckets(table, rows, self._parts(table), bucket)
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(
+        self, table: str, rows: DataFrame, keys: Sequence[str], together: str | None = None, buckets: int | None = None
+    ) -> None:
         """Let ``rows`` take the place of all stored rows with the same ``keys``; nulls are equal.
 
-        Only the change is written; reading lays it over the earlier parts. Folding spares the early
-        parts that are over ``FOLD_RATIO`` times as large as all later ones, so its cost follows the changes too.
+        The table is partitioned into buckets, and only those that ``rows`` fall in are written anew. ``together``
+        is SQL over the keys for what tends to change at the same time, such as a resource, and so shares a bucket.
+        The first upsert fixes that and the number of ``buckets``, by default one for each core.
         """
-        parts = self._parts(table)
-        if len(parts) >= MAX_UPSERT_PARTS:
-            sizes = list(map(Folder(self.store.spark, self.store.root).size, parts))
-            worth_folding = (at for at, size in enumerate(sizes) if size <= FOLD_RATIO * sum(sizes[at + 1 :]))
-            spared = next(worth_folding, len(parts) - 1)
-            later = _read(self.store.spark, self.store.root, self._state["tables"][table] | {"parts": parts[spared:]})
-            rows, parts = _overlay([later, rows], keys), parts[:spared]
-        self._write(table, rows.sortWithinPartitions(keys[0]), parts, list(keys))
+        stored = self._state["tables"].get(table, {})
+        count = buckets or min(self.store.spark.sparkContext.defaultParallelism, MOST_BUCKETS)
+        bucket, untouched = stored.get("bucket", f"pmod(xxhash64({together or ', '.join(keys)}), {count})"), []
+        if stored:
+            change = _Change(rows, keys, bucket)
+            touched = change.buckets if "bucket" in stored else None
+            untouched = [part for part in stored["parts"] if touched is not None and _bucket_of(part) not in touched]
+            rows = change.rows.unionByName(change.against(_read(self.store, stored, touched), "left_anti"))
+        self._write_buckets(table, rows, untouched, bucket)
+        self._state["tables"][table] |= {"keys": list(keys), "bucket": bucket}
 
     def read(self, table: str) -> DataFrame:
         """A table as it will be once this commit is published."""
-        return _read(self.store.spark, self.store.root, self._state["tables"][table])
+        return _read(self.store, self._state["tables"][table])
 
     def _parts(self, table: str) -> list[str]:
         return self._state["tables"].get(table, {}).get("parts", [])
 
-    def _write(self, table: str, rows: DataFrame, parts: list[str], keys: list[str]) -> DataFrame:
-        part = f"{self._run}/{table}-{len(parts)}"
-        path = f"{self.store.root}/{part}"
-        rows.write.parquet(path)
-        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "parts": [*parts, part], "keys": keys}
-        return self.store.spark.read.schema(rows.schema).parquet(path)
+    def _new_folder(self, table: str) -> str:
+        return f"{self._run}/{table}-{uuid.uuid4().hex[:8]}"
+
+    def _write(self, table: str, rows: DataFrame, parts: list[str]) -> DataFrame:
+        folder = self._new_folder(table)
+        rows.write.parquet(f"{self.store.root}/{folder}")
+        return self._point(table, rows, parts, [folder])
 
     def _write_buckets(self, table: str, rows: DataFrame, parts: list[str], bucket: str) -> DataFrame:
-        folder = f"{self._run}/{table}-{len(parts)}"
+        folder = self._new_folder(table)
         _, found = observed(
             rows.selectExpr("*", f"{bucket} AS bucket").hint("rebalance", "bucket"),
             lambda frame: frame.write.parquet(f"{self.store.root}/{folder}", partitionBy="bucket"),
             buckets="collect_set(bucket)",
         )
-        added = [f"{folder}/bucket={number}" for number in found["buckets"]]
-        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "parts": parts + added, "keys": []}
-        return _read(self.store.spark, self.store.root, self._state["tables"][table] | {"parts": added})
+        return self._point(table, rows, parts, [f"{folder}/bucket={number}" for number in found["buckets"]])
+
+    def _point(self, table: str, rows: DataFrame, kept: list[str], added: list[str]) -> DataFrame:
+        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "parts": kept + added}
+        return _read(self.store, self._state["tables"][table] | {"parts": added})

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineweave.functions.text import first_segment
 from lineweave.model import ASSET, DATASET_CLASS
 from lineweave.operators.catalog import asset_sightings, resource_names
 from lineweave.plans.reporting import report
@@ -33,7 +34,8 @@ def upsert_catalog(hit_stream: DataFrame, resource_hits: DataFrame, output: str,
             F.expr("max(scanned_time) AS last_seen"),
         )
     )
-    return run_stream(totals, output, lambda commit, changed: commit.upsert("assets", changed, ASSET), every)
+    resource = first_segment("path")
+    return run_stream(totals, output, lambda commit, changed: commit.upsert("assets", changed, ASSET, resource), every)
 
 
 def _fused(spans: DataFrame, group: str) -> DataFrame:

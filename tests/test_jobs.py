@@ -188,7 +188,6 @@ def test_refreshing_again_adds_nothing_and_other_rules_are_refused(spark, tmp_pa
 
 
 def test_a_refresh_reads_only_the_buckets_it_concerns_and_refuses_renamed_resources(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("lineweave.runtime.store.MAX_APPEND_PARTS", 2)
     resources = [resource(f"system{n}", f"r{n}") for n in range(12)]
     rules = [rule(".*", "{name}", src_resource=f"system{n}", tgt_resource=f"system{n + 1}") for n in range(0, 12, 2)]
 
