@@ -24,7 +24,7 @@ from lineweave.sources.folders import file_tree, workspace_files
 from lineweave.sources.model_files import ModelDocuments, TemplateFiles
 from lineweave.sources.rule_files import RuleFiles
 from lineweave.sources.search_pages import ASSETS_FILE, HIT_KEYS, RESOURCES_FILE, SearchExtracts
-from lineweave.sources.workbooks import ExportLayout, Exports, latest_exports
+from lineweave.sources.workbooks import Exports, Layouts, latest_exports, per_layout
 
 
 def _import_model(model_files: DataFrame) -> tuple[ImportModel, DataFrame]:
@@ -32,20 +32,22 @@ def _import_model(model_files: DataFrame) -> tuple[ImportModel, DataFrame]:
     return ImportModel(documents.metamodel(), templates.candidates()), documents.quarantine.union(templates.quarantine)
 
 
-def _rules(rule_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _rules(rule_files: DataFrame, layout: Layouts) -> tuple[DataFrame, DataFrame]:
     parsed = RuleFiles(rule_files)
-    return checkpoint(parsed.rules()), parsed.quarantine
+    rule_id = F.expr("concat_ws('/', nullif(layout, ''), rule_id)")
+    return checkpoint(per_layout(parsed.rules(), layout).withColumn("rule_id", rule_id)), parsed.quarantine
 
 
 def _export_catalog(
-    commit: Commit, export_files: DataFrame, layout: ExportLayout | None, newest_sound: bool
+    commit: Commit, export_files: DataFrame, layout: Layouts, newest_sound: bool
 ) -> tuple[Catalog, DataFrame]:
     exports = Exports(export_files, layout) if newest_sound else Exports.latest(export_files, layout)
     rows, rejected = exports.sound_rows(), exports.quarantine
     if newest_sound:
         chosen = commit.replace("exports", latest_exports(exports.conformance.where("status = 'ok'")))
-        rows = rows.join(lookup(chosen.select("file_id")), "file_id", "left_semi")
-        unserved = export_files.select("workspace").distinct().join(chosen, "workspace", "left_anti")
+        rows = rows.join(lookup(chosen.select("workspace", "file_id")), ["workspace", "file_id"], "left_semi")
+        known = per_layout(export_files.select("workspace").distinct(), layout)
+        unserved = known.join(chosen, "workspace", "left_anti")
         rejected = rejected.union(problems(unserved, "workspace", "workspace", "'no export fits the layout'"))
     resources = rows.where("kind = 'resource'").selectExpr(
         "workspace", "struct(member_no, row_no) AS hit_id", "name", "reference_id AS external_id"
@@ -72,11 +74,15 @@ def _run(
     model_files: DataFrame,
     output: str,
     options: Options,
+    layout: Layouts = None,
 ) -> Store:
     store = Store(rule_files.sparkSession, output)
     with store.commit() as commit:
         loaded = concurrently(
-            store.spark, lambda: load_catalog(commit), lambda: _rules(rule_files), lambda: _import_model(model_files)
+            store.spark,
+            lambda: load_catalog(commit),
+            lambda: _rules(rule_files, layout),
+            lambda: _import_model(model_files),
         )
         (catalog, rules, model), rejected_files = zip(*loaded)
         lineage, _ = concurrently(
@@ -94,16 +100,17 @@ def run_workbook_lineage(
     model_files: DataFrame,
     output: str,
     options: Options,
-    layout: ExportLayout | None = None,
+    layout: Layouts = None,
     newest_sound: bool = False,
 ) -> Store:
     """Infer lineage from each workspace's newest export, whose sheets and columns are named as in ``layout``.
 
     If that export is unsound, no older one stands in, unless ``newest_sound`` asks for the newest
     that fits the layout. The table ``exports`` then tells which one each workspace got.
+    Several named layouts run in one plan, each in workspaces of its own that are called ``<layout>/<workspace>``.
     """
     load = partial(_export_catalog, export_files=export_files, layout=layout, newest_sound=newest_sound)
-    return _run(load, rule_files, model_files, output, options)
+    return _run(load, rule_files, model_files, output, options, layout)
 
 
 def run_extract_lineage(
@@ -120,7 +127,7 @@ def run_workbook_folders(
     templates: str | None,
     output: str,
     options: Options,
-    layout: ExportLayout | None = None,
+    layout: Layouts = None,
     newest_sound: bool = False,
 ) -> Store:
     """:func:`run_workbook_lineage` on folders; ``exports`` and ``rules`` have a sub-folder per workspace."""

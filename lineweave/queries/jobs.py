@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lineweave.functions.text import cells_text
@@ -14,7 +12,6 @@ from lineweave.plans.refresh import LineageRefresher
 from lineweave.plans.snapshots import merge_scans
 from lineweave.queries.inputs import OPTIONS, Inputs
 from lineweave.runtime.checkpoints import lookup
-from lineweave.runtime.parallel import concurrently, union_all
 from lineweave.runtime.store import Store
 from lineweave.sources.search_pages import read_search_pages
 from lineweave.sources.workbooks import ExportLayout
@@ -64,15 +61,12 @@ def workbook_lineage_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def custom_layout_lineage_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each of ``LAYOUTS``, the edges in each workspace's newest export that fits it; also packs the bundles."""
     data = Inputs(spark, sf_dir)
-    files = [data[name] for name in ("export_files", "rule_files", "model_files")]
-
-    def run(name: str) -> DataFrame:
-        store = workspaces.run_workbook_lineage(*files, data.output(), OPTIONS, LAYOUTS[name], newest_sound=True)
-        exports = store.read("exports").selectExpr(f"'{name}' AS layout", "workspace", "file_id AS export_file_id")
-        edges = _edges_per_rule_file(store).join(lookup(exports), "workspace")
-        return edges.select(*exports.columns, "rule_file_id", *EDGE)
-
-    return union_all(concurrently(spark, *(partial(run, name) for name in LAYOUTS)))
+    files = (data[name] for name in ("export_files", "rule_files", "model_files"))
+    store = workspaces.run_workbook_lineage(*files, data.output(), OPTIONS, LAYOUTS, newest_sound=True)
+    exports = lookup(store.read("exports").selectExpr("workspace", "file_id AS export_file_id"))
+    place = "split(workspace, '/', 2)[0] AS layout", "split(workspace, '/', 2)[1] AS workspace"
+    edges = _edges_per_rule_file(store).join(exports, "workspace")
+    return edges.selectExpr(*place, "export_file_id", "rule_file_id", *EDGE)
 
 
 def extract_lineage_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ IS_EXPORT = "endswith(file_name, '.xlsx') OR endswith(file_name, '.zip')"
 # The greatest value wins: the newest file, then a workbook over an archive, then the lowest id.
 PRECEDENCE = "struct(modified_at, endswith(file_name, '.xlsx') AS loose, ~file_id AS earlier)"
 
-_ROW = "kind string, row_no int, name string, reference_id string, path string, parent_name string"
+_READING = ["file_id", "layout"]
+_ROW = "layout string, kind string, row_no int, name string, reference_id string, path string, parent_name string"
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,10 @@ class ExportLayout:
         }
 
 
+# One layout, none for the usual one, or several by name.
+Layouts = ExportLayout | Mapping[str, ExportLayout] | None
+
+
 def _nodes(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
     with book.open(part) as stream:
         for _, node in ElementTree.iterparse(stream):
@@ -87,8 +92,8 @@ def _sheet_rows(book: zipfile.ZipFile, part: str, strings: list[str]) -> Iterato
         yield row_no, cells
 
 
-def _workbook_rows(stream: BinaryIO, layout: ExportLayout) -> Iterator[dict]:
-    """The data rows of the known sheets, and for each sheet a row 1 with the headers that it has."""
+def _workbook_rows(stream: BinaryIO, layouts: Mapping[str, ExportLayout]) -> Iterator[dict]:
+    """Under each layout, the data rows of its sheets, and for each sheet a row 1 with the headers that it has."""
     book = zipfile.ZipFile(stream)
     parts, strings = {}, []
     for relation in _nodes(book, "xl/_rels/workbook.xml.rels", "Relationship"):
@@ -98,24 +103,45 @@ def _workbook_rows(stream: BinaryIO, layout: ExportLayout) -> Iterator[dict]:
             strings = [_text(item) for item in _nodes(book, part, "si")]
     for sheet in _nodes(book, "xl/workbook.xml", "sheet"):
         attributes = {key.rpartition("}")[2]: value for key, value in sheet.items()}
-        for kind in layout.kinds(attributes["name"]):
-            headers, columns = layout.columns(kind), {}
-            for row_no, cells in _sheet_rows(book, parts[attributes["id"]], strings):
-                if row_no == 1:
-                    first = {text: column for column, text in sorted(cells.items(), reverse=True)}
-                    columns = {name: first[header] for name, header in headers.items() if header in first}
-                elif values := {name: cells[column] for name, column in columns.items() if cells.get(column)}:
-                    yield {"kind": kind, "row_no": row_no, **values}
-            yield {"kind": kind, "row_no": 1, **{name: headers[name] for name in columns}}
-
-
-def _decode(stream: BinaryIO, layout: ExportLayout) -> Iterator[dict]:
+        uses = {
+            (label, kind): layout.columns(kind)
+            for label, layout in layouts.items()
+            for kind in layout.kinds(attributes["name"])
+        }
+        if uses:
+            yield from _labelled_rows(_sheet_rows(book, parts[attributes["id"]], strings), uses)
+
+
+def _labelled_rows(rows: Iterator[tuple[int, dict]], uses: Mapping[tuple[str, str], dict]) -> Iterator[dict]:
+    """Read one sheet for all its ``uses``: a layout and a kind of row, with the headers that they look for."""
+    columns: dict[tuple[str, str], dict[str, int]] = {use: {} for use in uses}
+    for row_no, cells in rows:
+        if row_no == 1:
+            first = {text: column for column, text in sorted(cells.items(), reverse=True)}
+            columns = {use: {name: first[one] for name, one in uses[use].items() if one in first} for use in uses}
+            continue
+        for (layout, kind), places in columns.items():
+            if values := {name: cells[column] for name, column in places.items() if cells.get(column)}:
+                yield {"layout": layout, "kind": kind, "row_no": row_no, **values}
+    for (layout, kind), places in columns.items():
+        yield {"layout": layout, "kind": kind, "row_no": 1, **{name: uses[layout, kind][name] for name in places}}
+
+
+def _decode(stream: BinaryIO, layouts: Mapping[str, ExportLayout]) -> Iterator[dict]:
     try:
-        yield from _workbook_rows(stream, layout)
+        yield from _workbook_rows(stream, layouts)
     except (LookupError, ElementTree.ParseError) as error:
         raise ValueError(error) from error
 
 
+def per_layout(rows: DataFrame, layout: Layouts) -> DataFrame:
+    """Add ``layout``. Under several, each row is repeated for each, in the workspace ``<layout>/<workspace>``."""
+    if not isinstance(layout, Mapping):
+        return rows.withColumn("layout", F.lit(""))
+    repeated = rows.withColumn("layout", F.explode(F.lit(list(layout))))
+    return repeated.withColumn("workspace", F.concat_ws("/", "layout", "workspace"))
+
+
 def latest_exports(files: DataFrame) -> DataFrame:
     """The newest export of each workspace, chosen without reading any content."""
     return (
@@ -133,25 +159,26 @@ class Exports:
     """Export files (``file_id``, ``workspace``, ``file_name``, ``modified_at``, ``content``), decoded once.
 
     A large file may have a ``location`` in place of its content. Archives are listed first, so the workbooks
-    of one large archive spread over many tasks, and each is streamed.
+    of one large archive spread over many tasks, and each is streamed. It is decoded once however many
+    layouts are given, and its rows come :func:`per_layout`.
     """
 
-    def __init__(self, files: DataFrame, layout: ExportLayout | None = None):
+    def __init__(self, files: DataFrame, layout: Layouts = None):
         require_columns(files, ("file_id", "workspace", "file_name", "modified_at", "content"), "export files")
-        layout = layout or ExportLayout()
+        layouts = dict(layout) if isinstance(layout, Mapping) else {"": layout or ExportLayout()}
         workbooks = loose_and_zipped(files, "file_id", "file_name", ".xlsx", streamed=True)
-        self._rows = checkpoint(read_members(workbooks, partial(_decode, layout=layout), _ROW, "workbook", 4096))
-        self._verdicts = sized(_conformance(files.where(IS_EXPORT), self._rows))
+        self._rows = checkpoint(read_members(workbooks, partial(_decode, layouts=layouts), _ROW, "workbook", 4096))
+        self._verdicts = sized(_conformance(per_layout(files.where(IS_EXPORT), layout), self._rows, list(layouts)))
 
     @classmethod
-    def latest(cls, files: DataFrame, layout: ExportLayout | None = None) -> Exports:
+    def latest(cls, files: DataFrame, layout: Layouts = None) -> Exports:
         """Decode only the newest export of each workspace."""
         return cls(files.join(lookup(latest_exports(files).select("file_id")), "file_id", "left_semi"), layout)
 
     @property
     def conformance(self) -> DataFrame:
         """Per export its ``status``, and its rows of each kind if that is ``ok``."""
-        return self._verdicts.frame
+        return self._verdicts.frame.drop("layout")
 
     @property
     def quarantine(self) -> DataFrame:
@@ -168,15 +195,17 @@ class Exports:
         return self._rows_where("status = 'ok'")
 
     def _rows_where(self, condition: str) -> DataFrame:
-        files = self._verdicts.where(condition).select("file_id", "workspace")
-        return self._rows.where("row_no > 1").drop("error").join(files.joinable, "file_id")
+        files = self._verdicts.where(condition).select(*_READING, "workspace")
+        return self._rows.where("row_no > 1").join(files.joinable, _READING).drop("layout", "error")
 
 
-def _conformance(files: DataFrame, rows: DataFrame) -> DataFrame:
+def _conformance(files: DataFrame, rows: DataFrame, layouts: list[str]) -> DataFrame:
     def has(kind: str, *columns: str) -> str:
         return " AND ".join(f"any(kind = '{kind}' AND row_no = 1 AND {column} IS NOT NULL)" for column in columns)
 
-    facts = rows.groupBy("file_id").agg(
+    # A row with an error has no layout, and counts for all.
+    concerned = F.explode(F.when(F.col("layout").isNull(), F.lit(layouts)).otherwise(F.array("layout")))
+    facts = rows.withColumn("layout", concerned).groupBy(*_READING).agg(
         F.expr(
             f"""CASE WHEN count(error) > 0 THEN 'unreadable'
             WHEN NOT ({" AND ".join(has(kind, "kind") for kind in SHEETS)}) THEN 'missing_sheet'
@@ -187,8 +216,8 @@ def _conformance(files: DataFrame, rows: DataFrame) -> DataFrame:
         F.expr("min(error) AS error"),
         *(F.expr(f"count_if(kind = '{kind}' AND row_no > 1) AS {kind}_rows") for kind in SHEETS),
     )
-    return files.join(facts, "file_id", "left").selectExpr(
-        "file_id",
+    return files.join(facts, _READING, "left").selectExpr(
+        *_READING,
         "workspace",
         "file_name",
         "modified_at",
