@@ -125,12 +125,18 @@ PERL_SPELLINGS = {
     r"(?a:a\b).": (["aé"], ["ab"]),
     r"\QV$S.(\E\d\Q+": (["v$s.(1+"], ["v$sx(1+"]),
     "a\\": (["a$b"], ["a", "a\\"]),
+    r".*(?<=a|bc)": (["xa", "BC"], ["c", "ab"]),
+    r".*(?<!_v\d{1,2})": (["t_v", "t_v123"], ["t_v1", "t_v12"]),
+    r"(?|(a)|(b))c": (["ac", "bc"], ["abc"]),
+    r"(?(?=a)ab|c)": (["ab", "c"], ["a", "ac"]),
+    r"(?(?!a).|(?(?=ab)..))x?": (["b", "abx"], ["a", "ax", "bb"]),
     r"T[[:digit:]]+": (["T12"], ["Td]", "T:]"]),
     r"[^[:space:][:punct:]][[:^word:]x]": (["a-", "ax"], [" -", "ab"]),
 }
 MALFORMED = [
     r"\p{Nothing}", "[[:nothing:]]", r"\k<n>", r"(a)\g{-2}", "(?(1)a)", "(a)(?(1)b|c|d)", r"\x{110000}", r"\q", "[]"
 ]
+MALFORMED += ["(?<=a+)b", "(?<=a", "(?|a", "(?(?=a)b|c|d)", "(?(?=a)b"]
 
 
 def test_perl_spellings_give_the_known_answers(spark):
