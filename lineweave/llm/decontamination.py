@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lineweave.llm.corpus import ROW_KEY, broadcast_object, join_rows, map_texts, row_keys, texts
-from lineweave.llm.words import DROP_PUNCTUATION, hash_words
+from lineweave.llm.words import DROP_PUNCTUATION, Hashes, hash_words
 from lineweave.runtime.checkpoints import sized, written
 from lineweave.runtime.parallel import union_all
 
@@ -28,13 +28,16 @@ BLOCK_BYTES = 16 << 20
 
 _SCHEMA = "doc_id bigint, text_key int, item_id bigint, shared_shingles bigint, item_shingles bigint"
 _OTHER_SIGNS = re.compile(r"[^\x00-\x7f\w]")
+# Scripts that are written without spaces: Thai to Myanmar, Khmer, kana and the Han ideographs.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U000323af]")
 _SIGNS_TO_SPACES = bytes(byte if DROP_PUNCTUATION[byte] else 32 for byte in range(256))
 
 
 def _folded(text: bytes) -> bytes:
-    """A text without differences of case, and with spaces in place of punctuation."""
-    text = text.lower() if text.isascii() else _OTHER_SIGNS.sub(" ", text.decode(errors="replace").casefold()).encode()
-    return text.translate(_SIGNS_TO_SPACES)
+    """A text without differences of case, with spaces in place of punctuation and around unspaced characters."""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", _OTHER_SIGNS.sub(" ", text.decode(errors="replace").casefold())).encode()
+    return text.lower().translate(_SIGNS_TO_SPACES)
 
 
 def _shingles(folded: bytes, length: int) -> set[tuple[bytes, ...]]:
@@ -81,12 +84,12 @@ class _Partition:
 
 
 class _ItemIndex:
-    """One block of benchmark items, partitioned by their number of shingles."""
+    """Folded benchmark items that have one length of shingle, partitioned by their number of shingles."""
 
     def __init__(self, items: Sequence[tuple[int, bytes]], shingle_words: int, threshold: float, miss_rate: float):
         self.shingle_words, self.threshold = shingle_words, threshold
         self.ids = [item_id for item_id, _ in items]
-        self.texts = [_folded(bytes(text)) for _, text in items]
+        self.texts = [text for _, text in items]
         grams = hash_words(self.texts, DROP_PUNCTUATION).grams(shingle_words)
         by_size: dict[int, list] = {}
         for item in range(len(items)):
@@ -113,10 +116,9 @@ class _ItemIndex:
             found.update(partition.colliding(ascending[steps >= bin_width], bin_width))
         return found
 
-    def search(self, documents: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
+    def search(self, folded: list[bytes], words: Hashes) -> Iterator[tuple[int, int, int, int]]:
         """Verified hits: the document's position, the item's id, and its shared and all shingles."""
-        folded = [_folded(text) for text in documents]
-        grams = hash_words(folded, DROP_PUNCTUATION).grams(self.shingle_words)
+        grams = words.grams(self.shingle_words)
         for row, text in enumerate(folded):
             if candidates := self.candidates(grams.of_text(row)):
                 present = _shingles(text, self.shingle_words)
@@ -139,12 +141,23 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
     yield block
 
 
-def _search_block(docs: DataFrame, index: _ItemIndex) -> DataFrame:
-    shared = broadcast_object(docs.sparkSession, index)
+def _indexes(items: list[tuple], shingle_words: int, threshold: float, miss_rate: float) -> list[_ItemIndex]:
+    """One index for each length of shingle, since an item with too few words is one shorter shingle."""
+    by_length: dict[int, list] = {}
+    for item_id, text in items:
+        folded = _folded(bytes(text))
+        by_length.setdefault(min(len(folded.split()), shingle_words), []).append((item_id, folded))
+    return [_ItemIndex(alike, length, threshold, miss_rate) for length, alike in by_length.items() if length]
+
+
+def _search_block(docs: DataFrame, indexes: list[_ItemIndex]) -> DataFrame:
+    shared = broadcast_object(docs.sparkSession, indexes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            if hits := list(shared.value.search(batch["text"].to_pylist())):
+            folded = [_folded(text) for text in batch["text"].to_pylist()]
+            words = hash_words(folded, DROP_PUNCTUATION)
+            if hits := [hit for index in shared.value for hit in index.search(folded, words)]:
                 rows, *columns = zip(*hits)
                 yield row_keys(batch, rows) | dict(zip(("item_id", "shared_shingles", "item_shingles"), columns))
 
@@ -160,15 +173,16 @@ def find_contamination(
 
     Returns ``doc_id``, ``text_key``, ``item_id``, ``shared_shingles``, ``item_shingles`` and the exact
     ``containment``. Case and punctuation are ignored. Nothing is reported wrongly, and a pair right at
-    the threshold is missed with a chance of about ``miss_rate`` at most. A null text, or one with fewer
-    words than a shingle, matches nothing on either side. Repeated items count once, an item's id may
-    be null, and a repeated document is reported each time.
+    the threshold is missed with a chance of about ``miss_rate`` at most. In scripts that are written
+    without spaces, each character is a word. An item with fewer words than a shingle must occur whole.
+    A null text, or one without words, matches nothing on either side. Repeated items count once, an
+    item's id may be null, and a repeated document is reported each time.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the containment threshold must be above 0 and at most 1")
-    blocks = (_ItemIndex(items, shingle_words, threshold, miss_rate) for items in _item_blocks(benchmark))
-    hits = union_all(_search_block(docs, index) for index in blocks)
+    blocks = (_indexes(items, shingle_words, threshold, miss_rate) for items in _item_blocks(benchmark))
+    hits = union_all(_search_block(docs, indexes) for indexes in blocks)
     return hits.selectExpr("*", "shared_shingles / item_shingles AS containment")
 
 
