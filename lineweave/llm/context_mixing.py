@@ -5,8 +5,8 @@ order, the preceding bytes and the bits of the code so far are hashed to a slot
 A mixer adds up the slots' log odds, with a weight set that is gated by how well the contexts are known,
 and an adaptive map corrects what bias is left.
 
-Learning is predict-then-update, so the mixer only ever sees counts of earlier text. Each partition
-learns by itself. Counts then add up, and weights are averaged by how much they were used.
+Learning is predict-then-update, so the mixer only ever sees counts of earlier text. Each learner
+works by itself. Counts then add up, and weights are averaged by how much they were used.
 """
 
 from __future__ import annotations

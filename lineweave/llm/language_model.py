@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineweave.llm.context_mixing import END, ContextMixer, MixerShape
-from lineweave.llm.corpus import map_texts, texts
+from lineweave.llm.corpus import map_batches, map_texts, texts
 from lineweave.llm.summaries import sum_over_partitions
 from lineweave.llm.words import bounds_of
 from lineweave.runtime.checkpoints import written
 
 MODEL_BATCH_BYTES = 4 << 20
+# One learner reads about this much text. A small corpus still gets up to FEW_LEARNERS, one for each batch of text.
+LEARNER_BYTES = 32 << 20
+FEW_LEARNERS = 8
 # At most this many bytes of the most frequent words are broadcast. All other words are looked up by a join.
 FREQUENT_BYTES = 8 << 20
 
@@ -33,6 +36,33 @@ def _streams(batch: pa.RecordBatch) -> list[bytes]:
     return [b" ".join([*text.lower().split(), END]) for text in batch["text"].to_pylist()]
 
 
+def _lessons(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    """Texts in lots of ``MODEL_BATCH_BYTES``, cut by their own lengths and not by how they arrived."""
+    lesson, size = [], 0
+    for stream in (stream for batch in batches for stream in _streams(batch)):
+        if size >= MODEL_BATCH_BYTES:
+            yield lesson
+            lesson, size = [], 0
+        lesson.append(stream)
+        size += len(stream)
+    yield lesson
+
+
+def _byte_counts(counts: DataFrame) -> tuple[int, ...]:
+    """How often each byte value occurs in all counted tokens and the space after them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        totals = np.zeros(256, np.int64)
+        for batch in batches:
+            spelled = np.frombuffer(b" ".join([*batch["token"].to_numpy(zero_copy_only=False), b""]), np.uint8)
+            lengths = pc.binary_length(batch["token"]).to_numpy() + 1
+            np.add.at(totals, spelled, np.repeat(batch["seen"].to_numpy(), lengths))
+        yield {"byte": np.arange(256), "seen": totals}
+
+    found = dict(map_batches(counts, run, "byte bigint, seen bigint").groupBy("byte").sum("seen").collect())
+    return tuple(found.get(byte, 0) for byte in range(256))
+
+
 def _tokens(streams: list[bytes]) -> pa.ListArray:
     return pc.split_pattern(pa.array(streams, pa.binary()), b" ")
 
@@ -43,6 +73,7 @@ class Vocabulary:
 
     frequent: pa.Table
     rare: DataFrame
+    byte_counts: tuple[int, ...]
     tokens: int
     distinct: int
 
@@ -69,13 +100,8 @@ class Vocabulary:
         fitting = [a.least for a in levels if sum(b.bytes for b in levels if b.least >= a.least) <= FREQUENT_BYTES]
         is_frequent = F.col("seen") >= min(fitting) if fitting else F.lit(False)
         totals = (sum(level[name] for level in levels) for name in ("tokens", "entries"))
-        return cls(counts.where(is_frequent).toArrow().combine_chunks(), counts.where(~is_frequent), *totals)
-
-    def byte_counts(self) -> tuple[float, ...]:
-        """How often each byte value occurs in the frequent tokens and the space after them."""
-        spelled = [token + b" " for token in self.frequent["token"].to_pylist()]
-        weights = np.repeat(self.frequent["seen"].to_numpy(), [len(token) for token in spelled])
-        return tuple(np.bincount(np.frombuffer(b"".join(spelled), np.uint8), weights, 256).tolist())
+        frequent = counts.where(is_frequent).toArrow().combine_chunks()
+        return cls(frequent, counts.where(~is_frequent), _byte_counts(counts), *totals)
 
 
 @dataclass(frozen=True)
@@ -90,20 +116,23 @@ class LanguageModel:
     def train(cls, docs: DataFrame, shape: MixerShape = MixerShape()) -> LanguageModel:
         """Learn from all rows, repeated ones each time. With no rows, every bit gets a chance of one half.
 
-        Rounding aside, the counts do not depend on how rows are partitioned or ordered. The weights,
-        and so the scores, do a little.
+        Rows are dealt to the learners, and put in order, by a hash of their id and text. So the model depends
+        on the corpus alone, and not on its files, its partitions or the cluster.
         """
-        training = texts(docs).select("text")
-        vocabulary = Vocabulary.count(training)
-        shape = replace(shape, byte_counts=vocabulary.byte_counts())
+        vocabulary = Vocabulary.count(texts(docs).select("text"))
+        shape, size = replace(shape, byte_counts=vocabulary.byte_counts), sum(vocabulary.byte_counts)
+        learners = max(size // LEARNER_BYTES, min(size // MODEL_BATCH_BYTES, FEW_LEARNERS - 1)) + 1
+        turn = F.xxhash64("doc_id", "text_key")
+        dealt = texts(docs).repartitionById(learners, F.pmod(turn, F.lit(learners)).cast("int"))
 
         def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             mixer = ContextMixer(shape)
-            for batch in batches:
-                mixer.learn(_streams(batch))
+            for lesson in _lessons(batches):
+                mixer.learn(lesson)
             return mixer.contribution()
 
-        return cls(shape, sum_over_partitions(training, learn, shape.size, MODEL_BATCH_BYTES), vocabulary)
+        in_turn = dealt.sortWithinPartitions(turn).select("text")
+        return cls(shape, sum_over_partitions(in_turn, learn, shape.size), vocabulary)
 
     def _first_pass(self, docs: DataFrame) -> DataFrame:
         """All that the broadcast models can tell about each row, and its ``other_tokens`` that they lack."""
