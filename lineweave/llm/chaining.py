@@ -8,11 +8,13 @@ from itertools import pairwise, product
 from typing import NamedTuple
 
 GAP_COST = 0.25
-# An alignment goes on past an edit of up to LONGEST_EDIT words if RESUMING_WORDS equal words follow.
-LONGEST_EDIT = 3
-RESUMING_WORDS = 3
+# An alignment goes on if RESUMING_WORDS equal words follow within LONGEST_EDIT words, shifted by up to LONGEST_SHIFT.
+LONGEST_EDIT = 7
+LONGEST_SHIFT = 3
+RESUMING_WORDS = 2
 
-_EDITS = sorted(product(range(LONGEST_EDIT + 1), repeat=2), key=lambda skip: (max(skip), -min(skip)))[1:]
+_SKIPS = (skip for skip in product(range(LONGEST_EDIT + 1), repeat=2) if max(skip) - min(skip) <= LONGEST_SHIFT)
+_EDITS = sorted(_SKIPS, key=lambda skip: (max(skip), -min(skip)))[1:]
 
 
 class Match(NamedTuple):
@@ -64,12 +66,12 @@ class _PrefixMaxima:
         return found
 
 
-def merge_seeds(seeds: Iterable[tuple[int, int]], length: int) -> list[Match]:
+def merge_seeds(seeds: Iterable[Match]) -> list[Match]:
     """Join the seeds of one diagonal that touch or overlap. The result is sorted."""
     matches: list[Match] = []
-    for diagonal, x in sorted((y - x, x) for x, y in seeds):
+    for diagonal, x, length in sorted((y - x, x, length) for x, y, length in seeds):
         if matches and (last := matches[-1]).y - last.x == diagonal and x <= last.x_end:
-            matches[-1] = Match(last.x, last.y, x + length - last.x)
+            matches[-1] = Match(last.x, last.y, max(x + length - last.x, last.length))
         else:
             matches.append(Match(x, x + diagonal, length))
     return sorted(matches)
@@ -132,11 +134,16 @@ def _onward(left: Sequence, right: Sequence) -> list[Match]:
     """The matches met from the start of both sequences, stepping over small edits. The first may be empty."""
     found = [Match(0, 0, _equal_words(left, right))]
     while True:
-        resumed = ((found[-1].x_end + dx, found[-1].y_end + dy) for dx, dy in _EDITS)
-        further = (Match(x, y, _equal_words(left, right, x, y)) for x, y in resumed)
-        if not (match := next((match for match in further if match.length >= RESUMING_WORDS), None)):
+        x, y = found[-1].x_end, found[-1].y_end
+        own, other = (
+            [words[at : at + RESUMING_WORDS] for at in range(start, start + LONGEST_EDIT + 1)]
+            for words, start in ((left, x), (right, y))
+        )
+        fitting = ((dx, dy) for dx, dy in _EDITS if own[dx] == other[dy] and len(own[dx]) == RESUMING_WORDS)
+        if not (skip := next(fitting, None)):
             return found
-        found.append(match)
+        x, y = x + skip[0], y + skip[1]
+        found.append(Match(x, y, _equal_words(left, right, x, y)))
 
 
 def _extended(left: Sequence, right: Sequence, chain: list[Match]) -> list[Match]:
@@ -168,3 +175,12 @@ def align(left: Sequence, right: Sequence, chain: list[Match], min_identity: flo
         else:
             worst = max(range(first, last), key=gaps.__getitem__)
             spans += [(worst + 1, last), (first, worst)]
+
+
+def verbatim(left: Sequence, right: Sequence, match: Match) -> Alignment:
+    """The equal words around the start of a match, however its chain goes on."""
+    before = 0
+    while before < min(match.x, match.y) and left[match.x - before - 1] == right[match.y - before - 1]:
+        before += 1
+    after = _equal_words(left, right, match.x, match.y)
+    return Alignment(match.x - before, match.x + after, match.y - before, match.y + after, 0)

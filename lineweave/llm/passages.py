@@ -3,33 +3,39 @@
 1. Seeds are the minimizers of each text's word k-mers, so shared text has shared seeds wherever it stands.
 2. Each seed is joined to its first occurrence in the corpus. A passage in n documents thus makes n - 1
    pairs, all with the copy that stays.
-3. The matches of a pair are chained in order, with gap costs.
-4. Only the excerpts around each chain are brought together and aligned.
+3. Where neighbouring seeds lead to different places, fragments may be hiding the first whole copy. There
+   the k-mers of a passage's full length are seeds too, so that no verbatim passage is lost.
+4. The matches of a pair are chained in order, with gap costs.
+5. Only the excerpts around each chain are brought together and aligned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineweave.llm.chaining import Match, align, chains, merge_seeds
-from lineweave.llm.corpus import ROW_KEY, join_rows, map_texts, row_keys, texts
-from lineweave.llm.summaries import Marks
+from lineweave.llm.chaining import Match, align, chains, merge_seeds, verbatim
+from lineweave.llm.corpus import ROW_KEY, join_rows, map_batches, map_texts, row_keys, texts
 from lineweave.llm.words import JOIN_PUNCTUATION, hash_words
 from lineweave.runtime.checkpoints import lookup, sized, written
+from lineweave.runtime.parallel import spread
 from lineweave.runtime.tasks import map_rows
 
 # A text that very many chains point at is excerpted for this many at a time.
 CHAINS_PER_REQUEST = 512
-# A seed counts as frequent if it turns up FREQUENT_SIGHTINGS times among one in PROBE_RATE of all occurrences.
-PROBE_RATE = 128
-FREQUENT_SIGHTINGS = 8
+# The occurrences of a seed are dealt into groups of about this many, going by one in PROBE_RATE documents.
+SEEDS_PER_GROUP = 1024
+PROBE_RATE = 64
 
+_SEED = "doc_id bigint, text_key int, position int, seed bigint"
 _PAIR = "doc_id bigint, text_key int, source_id bigint, source_key int"
 _MATCHES = "matches array<struct<x: int, y: int, length: int>>"
 
@@ -38,19 +44,21 @@ _MATCHES = "matches array<struct<x: int, y: int, length: int>>"
 class PassageOptions:
     """What counts as a repeated passage, and how it is looked for. Lengths are in words.
 
-    Any ``seed_words + window - 1`` equal words in a row share a seed. With ``window`` no larger than
-    ``seed_words``, the seeds of a verbatim passage also cover all of it but fewer than ``window`` words at each end.
+    Any ``seed_words + window - 1`` equal words in a row share a seed, and the seeds of a verbatim passage
+    cover all of it but fewer than ``window`` words at each end.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 10
-    window: int = 10
+    seed_words: int = 7
+    window: int = 7
     max_gap: int = 30
 
     def __post_init__(self):
-        if min(self.min_words, self.seed_words, self.window) < 1 or self.window > 256 or self.min_identity > 1:
-            raise ValueError("lengths must be positive, the window at most 256 and the identity at most 1")
+        if not 1 <= self.window <= min(self.seed_words, 256) or self.min_identity > 1:
+            raise ValueError("the window must lie between 1 and the seed length or 256, and the identity be at most 1")
+        if self.seed_words + self.window - 1 > self.min_words:
+            raise ValueError("a passage must be long enough to hold a whole window of seeds")
 
 
 def _word_spans(text: str) -> np.ndarray:
@@ -91,36 +99,117 @@ def _seeds(docs: DataFrame, options: PassageOptions) -> DataFrame:
             seeds = (ranked[chosen] >> 8).view(np.int64)
             yield row_keys(batch, owners[chosen]) | {"position": positions[chosen], "seed": seeds}
 
-    return map_texts(texts(docs), run, "doc_id bigint, text_key int, position int, seed bigint")
+    return map_texts(docs, run, _SEED)
 
 
-def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
-    """Each occurrence of a seed that an earlier document has too, with the first one as its ``source``.
+def _whole_passage_seeds(docs: DataFrame, options: PassageOptions) -> DataFrame:
+    """The ``min_words`` from each of a text's ``starts`` on, as a ``seed`` at a word ``position``."""
 
-    Nearly all seeds are rare, and one shuffle brings their occurrences together. Frequent ones would
-    overload a task that way, so they are aggregated and joined back. Both routes give the same rows.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            lowered = [text.lower() for text in batch["text"].to_pylist()]
+            grams = hash_words(lowered, JOIN_PUNCTUATION).grams(options.min_words)
+            owners, starts = batch["starts"].value_parent_indices().to_numpy(), batch["starts"].flatten().to_numpy()
+            inside = starts < np.diff(grams.bounds)[owners]
+            seeds = grams.values[(grams.bounds[owners] + starts)[inside]].view(np.int64)
+            yield row_keys(batch, owners[inside]) | {"position": starts[inside], "seed": seeds}
+
+    return map_texts(docs, run, _SEED)
+
+
+def _with_first_occurrence(docs: DataFrame, seeds_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each occurrence of a seed that several documents have, with the first one as its ``source``.
+
+    One shuffle brings the occurrences together. Those of a frequent seed are dealt into several groups, whose
+    firsts are compared afterwards. Which seeds count as frequent changes no row.
+    """
+    probed = seeds_of(docs.where(f"pmod(xxhash64(doc_id), {PROBE_RATE}) = 0")).groupBy("seed")
+    frequent = probed.agg(F.expr(f"ceil(count(*) * {PROBE_RATE} / {SEEDS_PER_GROUP}) AS groups")).where("groups > 1")
+    group = "OVER (PARTITION BY seed, salt)"
+    found = written(
+        seeds_of(docs)
+        .join(lookup(frequent), "seed", "left")
+        .selectExpr("* EXCEPT (groups)", "int(pmod(xxhash64(doc_id, position), groups)) AS salt")
+        .selectExpr("*", f"min(struct(doc_id, text_key, position)) {group} AS source", f"max(doc_id) {group} AS last")
+        .where("source.doc_id < last OR salt IS NOT NULL")
+        .selectExpr(*ROW_KEY, "position", "source", "IF(salt IS NULL, NULL, seed) AS seed")
+    )
+    firsts = found.where("seed IS NOT NULL").groupBy("seed")
+    firsts = firsts.agg(F.expr("min(source) AS earliest"), F.expr("min(doc_id) = max(doc_id) AS private"))
+    shared = found.join(lookup(firsts), "seed", "left").where("private IS NOT TRUE")
+    return shared.selectExpr(*ROW_KEY, "position", "coalesce(earliest, source) AS source")
+
+
+def _matches(shared: DataFrame, length: int) -> DataFrame:
+    """Seeds of a ``length`` as matches with their sources. Neighbours that continue each other are mostly joined."""
+    names = [*ROW_KEY, "source_id", "source_key", "x", "y"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            *pair, x, y = columns = np.array([column.to_numpy() for column in batch.columns])
+            firsts = np.flatnonzero(np.r_[True, np.diff([*pair, y - x]).any(0) | (np.diff(x) > length)])
+            yield dict(zip(names, columns[:, firsts])) | {"length": x[np.roll(firsts, -1) - 1] - x[firsts] + length}
+
+    flat = shared.select(*ROW_KEY, "source.doc_id", "source.text_key", "position", "source.position").toDF(*names)
+    in_order = flat.repartition(*ROW_KEY).sortWithinPartitions(*ROW_KEY, "x")
+    return written(map_batches(in_order, run, f"{_PAIR}, x int, y int, length int"))
+
+
+def _doubtful_starts(matches: DataFrame, options: PassageOptions) -> DataFrame:
+    """Per text, the ``starts`` from which shared seeds cover a passage's length, but no single match does."""
+    length, slack = options.min_words, options.window - 1
+
+    def run(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            found = sorted(zip(row["source"], row["x"], row["y"], row["length"]))
+            covered = merge_seeds((x, x, size) for _, x, _, size in found)
+            wanted = np.zeros(covered[-1].x_end, bool)
+            for stretch in covered:
+                wanted[max(stretch.x - slack, 0) : max(stretch.x_end + slack - length + 1, 0)] = True
+            for _, of_source in groupby(found, itemgetter(0)):
+                for match in merge_seeds(one[1:] for one in of_source):
+                    wanted[match.x : max(match.x_end - length + 1, 0)] = False
+            if wanted.any():
+                yield row | {"starts": np.flatnonzero(wanted)}
+
+    seeded = (
+        matches.groupBy(*ROW_KEY)
+        .agg(
+            F.expr("collect_set(struct(xxhash64(source_id, source_key) AS source, x, y, length)) AS found"),
+            F.expr("sum(length) AS covered"),
+        )
+        .where(f"covered >= {length - 2 * slack}")
+        .selectExpr(*ROW_KEY, "found.source", "found.x", "found.y", "found.length")
+    )
+    return map_rows(seeded, run, "doc_id bigint, text_key int, starts array<int>", 4096)
+
+
+def _thinned(matches: Iterable[Match], reach: int) -> list[Match]:
+    """Leave out a match that lies between two others, at most ``reach`` apart, with the very same source words.
+
+    A text that stutters matches one place of its source at every word. The matches that stay still tile it.
     """
-    probed = seeds.where(f"pmod(xxhash64(doc_id, position, monotonically_increasing_id()), {PROBE_RATE}) = 0")
-    frequent = Marks.of(probed.groupBy("seed").count().where(f"count >= {FREQUENT_SIGHTINGS}"), "seed")
-    first = "min(struct(doc_id, text_key, position))"
-    rare = frequent.select(seeds, marked=False).selectExpr("*", f"{first} OVER (PARTITION BY seed) AS source")
-    common = frequent.select(seeds)
-    firsts = common.groupBy("seed").agg(F.expr(f"{first} AS source"))
-    return rare.unionByName(common.join(lookup(firsts), "seed")).where("source.doc_id < doc_id")
+    kept: list[Match] = []
+    for match in sorted(matches, key=itemgetter(1, 2, 0)):
+        if len(kept) > 1 and kept[-2][1:] == match[1:] and match.x - kept[-2].x <= reach:
+            kept.pop()
+        kept.append(match)
+    return sorted(kept)
 
 
-def _chains(seeds: DataFrame, options: PassageOptions) -> DataFrame:
+def _chains(matches: DataFrame, options: PassageOptions) -> DataFrame:
     """One row per chain of ``matches`` between a document and an earlier source."""
 
     def run(pairs: Iterator[dict]) -> Iterator[dict]:
         for pair in pairs:
-            matches = merge_seeds((divmod(both, 1 << 32) for both in pair["positions"]), options.seed_words)
+            matches = _thinned(merge_seeds(zip(pair["x"], pair["y"], pair["length"])), options.min_words)
             yield from (pair | {"matches": chain} for chain in chains(matches, options.max_gap))
 
     pairs = (
-        _with_first_occurrence(seeds)
-        .groupBy(*ROW_KEY, F.expr("source.doc_id AS source_id"), F.expr("source.text_key AS source_key"))
-        .agg(F.expr("collect_set(shiftleft(CAST(position AS bigint), 32) + source.position) AS positions"))
+        matches.where("source_id < doc_id")
+        .groupBy(*ROW_KEY, "source_id", "source_key")
+        .agg(F.expr("collect_set(struct(x, y, length)) AS found"))
+        .selectExpr("* EXCEPT (found)", "found.x", "found.y", "found.length")
     )
     return map_rows(pairs, run, f"{_PAIR}, {_MATCHES}", 4096)
 
@@ -142,13 +231,16 @@ def _excerpts(docs: DataFrame, chained: DataFrame, margin: int) -> DataFrame:
                     yield request | {"first_char": start, "excerpt": row["text"][start : last[0]]}
 
     sides = f"array({side(False, 'doc_id', 'text_key', 'x')}, {side(True, 'source_id', 'source_key', 'y')})"
-    requests = (
-        chained.selectExpr("chain_id", f"inline({sides})")
-        .groupBy(*ROW_KEY, F.expr(f"chain_id DIV {CHAINS_PER_REQUEST} AS lot"))
-        .agg(F.expr("collect_list(struct(chain_id, is_source, first_word, end_word)) AS requests"))
+    requests = chained.selectExpr("chain_id", f"inline({sides})")
+    quoted = requests.groupBy(*ROW_KEY).agg(F.expr(f"ceil(count(*) / {CHAINS_PER_REQUEST}) AS lots")).where("lots > 1")
+    lots = sized(
+        requests.join(lookup(quoted), ROW_KEY, "left")
+        .groupBy(*ROW_KEY, F.expr("pmod(xxhash64(chain_id), lots) AS lot"))
+        .agg(F.expr("collect_list(struct(chain_id, is_source, first_word, end_word)) AS requests")),
+        written,
     )
-    wanted = texts(docs).join(sized(requests, written).joinable, ROW_KEY)
-    wanted = wanted.selectExpr("make_valid_utf8(text) AS text", "requests")
+    once, often = (texts(docs).join(lots.where(f"lot IS {kind}").joinable, ROW_KEY) for kind in ("NULL", "NOT NULL"))
+    wanted = once.union(spread(often, "doc_id", "lot")).selectExpr("make_valid_utf8(text) AS text", "requests")
     return map_rows(
         wanted, run, "chain_id bigint, is_source boolean, first_word int, first_char int, excerpt string", 256
     )
@@ -159,7 +251,10 @@ def _alignments(docs: DataFrame, chained: DataFrame, options: PassageOptions) ->
         for row in rows:
             own, source = _Excerpt(**row["own"]), _Excerpt(**row["source"])
             chain = [Match(m["x"] - own.first_word, m["y"] - source.first_word, m["length"]) for m in row["matches"]]
-            for found in align(own.words, source.words, chain, options.min_identity):
+            aligned = list(align(own.words, source.words, chain, options.min_identity))
+            if len(chain) > 1:
+                aligned += {verbatim(own.words, source.words, match) for match in chain}
+            for found in (one for one in aligned if one.x_end - one.x >= options.min_words):
                 yield row | {
                     "start": own.starts[found.x],
                     "end": own.ends[found.x_end - 1],
@@ -191,23 +286,23 @@ def repeated_passages(docs: DataFrame, options: PassageOptions = PassageOptions(
     the ``source_id`` with its ``source_start`` and ``source_end``, and the ``identity`` of the two spans.
     Words lie between ASCII white space and are compared with A-Z in lower case.
 
-    Parts of one passage may first occur in different sources. Spans that touch or overlap therefore count
-    together towards ``min_words``, and a span inside another is left out. Null, empty and short texts have
-    no spans. Repeats within one document do not count, and repeated rows are one document.
+    Every span has ``min_words`` or more, and the spans cover every verbatim repeat of that length. A span inside
+    another is left out. Of equal spans the one with the highest identity stays, and then that with the first
+    source. Null, empty and short texts have no spans. Repeats within one document do not count, and repeated
+    rows are one document.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    seeds = written(_seeds(docs, options))
-    chained = written(_chains(seeds, options).withColumn("chain_id", F.monotonically_increasing_id()))
-    document = "PARTITION BY doc_id, text_key"
-    ordered = f"{document} ORDER BY first_word, n_words DESC, identity DESC, source_id, source_start, source_end"
-    before, stretch = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING", f"{document}, stretch"
+    short = _matches(_with_first_occurrence(texts(docs), partial(_seeds, options=options)), options.seed_words)
+    doubtful = texts(docs).join(sized(_doubtful_starts(short, options), written).joinable, ROW_KEY)
+    long = _matches(_with_first_occurrence(doubtful, partial(_whole_passage_seeds, options=options)), options.min_words)
+    chained = written(_chains(short.union(long), options).withColumn("chain_id", F.monotonically_increasing_id()))
+    before = """PARTITION BY doc_id, text_key
+        ORDER BY first_word, n_words DESC, identity DESC, source_id, source_start, source_end
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     return (
         _alignments(docs, chained, options)
         .selectExpr("*", f"max(first_word + n_words) OVER ({before}) AS reached")
         .where("first_word + n_words > coalesce(reached, 0)")
-        .selectExpr("*", f"count_if(first_word > reached) OVER ({ordered}) AS stretch")
-        .selectExpr("*", f"max(first_word + n_words) OVER ({stretch}) - min(first_word) OVER ({stretch}) AS total")
-        .where(f"total >= {options.min_words}")
         .select(*ROW_KEY, "start", "end", "n_words", "source_id", "source_start", "source_end", "identity")
     )
 

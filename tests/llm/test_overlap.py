@@ -1,6 +1,7 @@
 """Benchmark items and repeated passages inside documents, against brute force and planted cases."""
 
 import re
+from functools import cache
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from lineweave.llm.chaining import GAP_COST, Match, align, chain_scores, chains
 from lineweave.llm.decontamination import drop_contaminated, find_contamination, signature_bits
 from lineweave.llm.passages import remove_passages, repeated_passages
 from lineweave.llm.words import SPLIT_PUNCTUATION, hash_words
-from tests.llm.corpora import ODD_TEXTS, Writer, frame, in_order, rows_of, with_odd_rows
+from tests.llm.corpora import ODD_TEXTS, Writer, frame, in_order, rows_of, with_odd_rows, words_of
 
 
 @given(st.lists(st.text("abé\x00.! \n", max_size=12), min_size=1, max_size=6))
@@ -22,9 +23,10 @@ def test_equal_words_and_only_those_hash_alike_in_any_batch(texts):
             assert value == hash_words([word], SPLIT_PUNCTUATION).values[0] and seen.setdefault(value, word) == word
 
 
-def shingles(text) -> set:
-    words = re.findall(r"\w+", (text or "").casefold())
-    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+@cache
+def shingles(text, length: int) -> set:
+    words = re.findall(r"[一-鿿]|[^\W一-鿿]+", (text or "").casefold())
+    return {tuple(words[at : at + length]) for at in range(len(words) - length + 1)}
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 6000], ids=["one block", "several blocks"])
@@ -38,15 +40,19 @@ def test_contamination_equals_brute_force(spark, monkeypatch, block_bytes):
         for leak in (text, f"“{text.upper().replace(' ', ', ')}”", writer.edited(text, 1), text[: len(text) * 5 // 6])
     ]
     hosts = [f"{writer.text(size)} {leak} {writer.text(size)}" for leak in leaks for size in (0, 150)]
+    question = "请问下列哪一种动物生活在海洋里并且用肺呼吸"
+    hosts += ["So, WHO wrote Moby Dick? Nobody.", "Who wrote Moby", f"第3题：{question}？答案是鲸。", question[:12]]
     rows = with_odd_rows([*hosts, f"{writer.text(40_000)} {' | '.join(leaks[:20])}", *writer.lines(50)])
     items += [items[3], (None, items[4][1]), (90, None), (91, ""), (92, "ka lo")]
-    wanted = {item_id: shingles(text) for item_id, text in items}
+    items += [(93, "Who wrote Moby Dick?"), (94, f"{question}的？")]
+    wanted = {item_id: next(filter(None, (shingles(text, n) for n in (5, 4, 3, 2, 1))), ()) for item_id, text in items}
     expected = [
-        (doc_id, item_id, len(held & item), len(item))
-        for doc_id, held in ((doc_id, shingles(text)) for doc_id, text in rows)
+        (doc_id, item_id, shared, len(item))
+        for doc_id, text in rows
         for item_id, item in wanted.items()
-        if item and len(held & item) / len(item) >= 0.8
+        if item and (shared := len(shingles(text, len(min(item))) & item)) / len(item) >= 0.8
     ]
+    assert [item_id for _, item_id, *_ in expected if item_id in (93, 94)] == [93, 94]
     assert any(shared < size for *_, shared, size in expected)
     docs, benchmark = frame(spark, rows), spark.createDataFrame(items, "item_id bigint, text string")
     found = find_contamination(docs, benchmark)
@@ -80,10 +86,10 @@ def test_a_weak_alignment_is_split_and_a_false_seed_ignored():
     assert list(align(left, right, chain, 0.5)) == [(0, 40, 0, 40, 15)]
 
 
-@pytest.mark.parametrize("sightings", [10**9, 8, 1], ids=["no frequent seeds", "some frequent", "all frequent"])
-def test_planted_passages_are_found_with_their_spans_and_removed(spark, monkeypatch, sightings):
+@pytest.mark.parametrize("group_size", [10**9, 8, 1], ids=["no frequent seeds", "some frequent", "all frequent"])
+def test_planted_passages_are_found_with_their_spans_and_removed(spark, monkeypatch, group_size):
     monkeypatch.setattr("lineweave.llm.passages.PROBE_RATE", 1)
-    monkeypatch.setattr("lineweave.llm.passages.FREQUENT_SIGHTINGS", sightings)
+    monkeypatch.setattr("lineweave.llm.passages.SEEDS_PER_GROUP", group_size)
     monkeypatch.setattr("lineweave.llm.passages.CHAINS_PER_REQUEST", 4)
     writer, rows, expected = Writer(2), [], []
 
@@ -124,9 +130,41 @@ def test_a_passage_whose_halves_first_occur_apart_is_still_found(spark):
     writer = Writer(3)
     first, second = writer.text(30), writer.text(30)
     found = repeated_passages(frame(spark, list(enumerate([first, second, f"{first} {second}", f"{first} {second}"]))))
-    assert rows_of(found, "doc_id", "source_id", "n_words") == [(2, 0, 30), (2, 1, 30), (3, 2, 60)]
+    assert rows_of(found, "doc_id", "source_id", "n_words") == [(3, 2, 60)]
 
 
 def test_a_long_run_of_one_word_is_found_although_a_short_one_came_first(spark):
     found = repeated_passages(frame(spark, list(enumerate(["so " * 25, "so " * 80, "so " * 80]))))
     assert (2,) in rows_of(found, "doc_id")
+
+
+def test_spans_cover_every_verbatim_repeat_although_fragments_of_it_came_first(spark, large_scale):
+    writer, texts = Writer(4), []
+    for trial in range(60):
+        plain = [writer.words(size) for size in (50, 52, 75)]
+        words = [*plain, writer.random.choices("abc", k=70), writer.words(1 + trial % 3) * 120][trial % 5]
+        fragments = [words[start : start + writer.random.randint(10, 49)] for start in (0, 1, 5, 20, 30)]
+        first = [*fragments[3], "but", *fragments[0], "and", *words[:80]] if trial % 2 else words[:80]
+        texts += [" ".join([writer.text(9), *part, writer.text(9)]) for part in (*fragments, first, words, words[-50:])]
+    spans = rows_of(repeated_passages(frame(spark, list(enumerate(texts)))), "doc_id", "start", "n_words")
+    covered = {(one, len(words_of(texts[one][:start])) + at) for one, start, size in spans for at in range(size)}
+    first_seen, repeated = {}, set()
+    for doc_id, words in enumerate(map(words_of, texts)):
+        for start in range(len(words) - 49):
+            if first_seen.setdefault(tuple(words[start : start + 50]), doc_id) < doc_id:
+                repeated |= {(doc_id, at) for at in range(start, start + 50)}
+    assert len(repeated) > 5000 and repeated <= covered and min(size for *_, size in spans) >= 50
+
+
+def test_edited_passages_are_found_nine_times_in_ten(spark):
+    writer, rows, cases = Writer(5), [], [(60, 3), (60, 6), (60, 9), (100, 10), (100, 15), (1000, None)]
+    for size, edits in cases:
+        for _ in range(100):
+            text = writer.text(size)
+            regular = " ".join(word if at % 10 else "edit" for at, word in enumerate(text.split()))
+            copies = text, writer.edited(text, edits) if edits else regular
+            rows += enumerate((f"{writer.text(40)} {copy} {writer.text(40)}" for copy in copies), len(rows))
+    found = set(rows_of(repeated_passages(frame(spark, rows)), "source_id", "doc_id"))
+    assert all(source % 2 == 0 and doc_id == source + 1 for source, doc_id in found)
+    recall = {case: sum(source // 200 == number for source, _ in found) for number, case in enumerate(cases)}
+    assert min(recall.values()) >= 90, recall
