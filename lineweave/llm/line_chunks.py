@@ -92,9 +92,11 @@ def remove_repeated_chunks(
     """All documents, with the lines of their :func:`repeated_chunks` taken out of ``text``.
 
     Other texts, null ones included, stay as they are, and a text that loses every line becomes empty.
-    Repeated rows all get the same result. ``count_as`` names a column for the number of removed lines.
+    Repeated rows all get the same result. ``count_as`` names a last column for the number of removed lines,
+    which takes the place of any column of that name.
     Texts of any length are read whole, other columns pass through, and an empty table stays empty.
     """
+    docs = docs.drop(count_as) if count_as else docs
     cuts = (
         repeated_chunks(docs, window_lines, average_lines, min_lines, max_lines)
         .groupBy(*ROW_KEY)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lineweave.graph.groups import stars
 from lineweave.llm.corpus import ROW_KEY, join_rows, map_batches, map_texts, row_keys, texts
+from lineweave.llm.summaries import Marks
 from lineweave.runtime.checkpoints import lookup, measured, sized, written
 
 HASH_SEED = 42
@@ -169,18 +170,28 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     return kept.select("document.*")
 
 
+def _former_texts(docs: DataFrame, uncut: DataFrame) -> DataFrame:
+    """The keys of the rows of ``uncut`` that have a document's id and all its lines. Only hashes are joined."""
+    lines = "transform(array_remove(split(text, '\n'), ''), line -> xxhash64(line))"
+    now = texts(docs).selectExpr("doc_id", f"{lines} AS kept")
+    then = texts(uncut).selectExpr(*ROW_KEY, f"{lines} AS had")
+    return written(then.join(now, "doc_id").where("size(array_except(kept, had)) = 0").select(*ROW_KEY))
+
+
 def drop_former_copies(docs: DataFrame, uncut: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``docs`` without those whose text in ``uncut`` is a near copy of that of an earlier one of them.
 
     Cutting out repeats leaves of a near copy just the parts that differ, which no longer resemble the original.
-    A document stays if ``uncut`` has no fingerprint for its id, or several different ones.
+    A text in ``uncut`` counts for a document only if it has the same id and all of the document's lines.
+    The document stays if there is no such text, or several with different fingerprints.
     """
+    former = _former_texts(docs, uncut)
     prints = (
-        fingerprints(uncut, shingle_words)
+        fingerprints(Marks.of(former, "doc_id").select(texts(uncut)), shingle_words)
+        .join(former, ROW_KEY, "left_semi")
         .groupBy("doc_id")
         .agg(F.expr("min(fingerprint) AS fingerprint"), F.expr("max(fingerprint) AS highest"))
         .where("fingerprint = highest")
-        .join(texts(docs).select("doc_id"), "doc_id", "left_semi")
     )
     linked = link_fingerprints(written(prints.drop("highest")), max_distance)
     copies = sized(linked.where("component_id < doc_id").select("doc_id"), written).joinable

@@ -15,6 +15,7 @@ from lineweave.llm.simhash import (
     list_depth,
     near_duplicates,
 )
+from lineweave.runtime.checkpoints import written
 from tests.llm.corpora import Writer, frame, in_order, rows_of, with_odd_rows, words_of
 
 MASK = (1 << 64) - 1
@@ -160,13 +161,28 @@ def test_a_run_of_one_line_shrinks_to_its_first_and_last_chunks(spark):
 
 
 def test_a_former_copy_goes_only_if_its_original_is_still_there(spark):
-    first, second, third = (Writer(seed).text(100) for seed in range(3))
+    first, second, third = (f"{Writer(seed).text(100)}\nrest" for seed in range(3))
     uncut = frame(spark, [(1, first), (2, first), (3, second), (4, second), (5, first), (5, third)])
-    docs = frame(spark, [(1, first), (2, "rest"), (4, second), (5, third), (6, "new")])
+    docs = frame(spark, [(1, first), (2, "rest"), (4, second), (5, "rest"), (6, "new")])
     kept = drop_former_copies(docs, uncut)
     assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id") == [(1,), (4,), (5,), (6,)]
 
 
+def test_a_text_is_not_judged_by_an_unrelated_one_under_its_id(spark):
+    original = "\n".join(Writer(1).lines(10))
+    docs = frame(spark, [(1, original), (2, "Other words."), (3, f"{original}\nMore."), (4, ""), (5, None)])
+    kept = drop_former_copies(docs, frame(spark, [(doc_id, original) for doc_id in range(6)]))
+    assert rows_of(kept, "doc_id") == [(1,), (2,), (3,)]
+
+
+def test_removed_lines_can_be_counted_again_under_the_same_name(spark):
+    text = "\n".join(Writer(7).lines(4))
+    once = written(remove_repeated_chunks(frame(spark, [(1, text), (2, text)]), count_as="count"))
+    assert rows_of(once, "doc_id", "count") == [(1, 0), (2, 4)]
+    twice = remove_repeated_chunks(once, count_as="count")
+    assert rows_of(twice, "doc_id", "text", "count") == [(1, text, 0), (2, "", 0)]
+
+
 def test_chunks_and_exact_duplicates_need_no_python_workers(spark):
     docs = spark.range(3).selectExpr("id AS doc_id", "'a' AS text")
     for result in (line_chunks(docs), remove_repeated_chunks(docs), exact_duplicates(docs)):
