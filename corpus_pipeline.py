@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lineweave.llm.decontamination import drop_contaminated
 from lineweave.llm.importance import drop_low_quality
@@ -25,9 +26,9 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated multi-line chunks out of the texts and bring ``n_chars`` up to date. Every row stays."""
+    """Cut repeated multi-line chunks out of the texts and bring an integer ``n_chars`` up to date. All rows stay."""
     cleaned = remove_repeated_chunks(docs)
-    if "n_chars" not in docs.columns:
+    if "n_chars" not in docs.columns or not isinstance(docs.schema["n_chars"].dataType, IntegralType):
         return cleaned
     return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
@@ -35,7 +36,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, the one with the smallest id. All empty texts are one group.
 
-    Rows are compared as they stand in ``documents``, before any lines were cut, and then as they are now.
+    A row that is its entry in ``documents`` with or without some lines is compared as it stands there first.
+    Then all rows are compared as they are now.
     """
     docs = drop_former_copies(docs, documents(spark, sf_dir), SIMHASH_SHINGLE_WORDS, SIMHASH_MAX_DISTANCE)
     return drop_near_duplicates(docs, SIMHASH_SHINGLE_WORDS, SIMHASH_MAX_DISTANCE)
