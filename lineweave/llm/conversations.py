@@ -228,7 +228,8 @@ class ConversationRepair:
         The digest is that of the repaired ``role:text`` lines. It cannot be taken in parts, so the stretches of a long
         conversation stream through one task. Ids in ``conversations`` that have no row are reported as empty.
         """
-        in_order = (_subtotals(cut).repartition("conv_id").sortWithinPartitions("conv_id", "place") for cut in self._cut)
+        gathered = (_subtotals(cut).repartition("conv_id") for cut in self._cut)
+        in_order = (part.sortWithinPartitions("conv_id", "place") for part in gathered)
         schema = _keyed_schema(self._whole, f"{' bigint, '.join(COUNTS)} bigint, audit string, repaired_sha256 string")
         report = union_all(map_rows(part, _totals, schema, 1024) for part in (_subtotals(self._whole), *in_order))
         if conversations is None:

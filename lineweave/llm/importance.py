@@ -150,7 +150,8 @@ def classify_quality(
     Rows that are labelled toxic, or that the learned model flags, are ``toxic`` and never kept. Of the
     others, the ``share`` to keep is by default that of good quality among the labelled ones, raised by one
     standard error because losing good text is the worse mistake. Without any good example there is
-    nothing to select by, and all of them are kept.
+    nothing to select by, and all of them are kept. A null or empty text has the log weight 0 and takes part
+    in the draw like any other. Repeated rows tie, and stay or go together.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     verdicts = sized(

@@ -272,7 +272,8 @@ def _tiles(placed: DataFrame) -> DataFrame:
         .selectExpr("set_id", "struct(team, part) AS own", "other_team AS team", "explode(other_parts) AS part")
         .selectExpr("set_id", "own", "struct(team, part) AS other")
         .distinct()
-        .selectExpr("set_id", "sort_array(array(own, other)) AS tile", "own >= other AS probing", "own <= other AS indexed")
+        .selectExpr("*", "sort_array(array(own, other)) AS tile")
+        .selectExpr("set_id", "tile", "own >= other AS probing", "own <= other AS indexed")
         .selectExpr("*", "any(probing) OVER (PARTITION BY tile) AND any(indexed) OVER (PARTITION BY tile) AS mutual")
     )
     return _one_sided(visits.where("mutual").join(placed.select("set_id", "probes", "entries").hint("merge"), "set_id"))

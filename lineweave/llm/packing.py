@@ -105,7 +105,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 1024)
     Returns one row per piece: ``doc_id``, ``start`` and ``length`` within its document, ``doc_tokens``,
     ``sequence_id``, ``offset`` in that sequence, and ``ids`` as little-endian unsigned 32-bit integers.
     Sequence ids are unique but not consecutive. A null or empty text is the end id alone, repeated rows
-    are each packed, and pieces of equal length are placed in ``doc_id`` order.
+    are each packed, and within a group of ``GROUP_PIECES``, pieces of equal length are placed in ``doc_id`` order.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if window < 1:

@@ -73,7 +73,10 @@ class EditLattice:
 
     def _arcs(self, row: str, state: int) -> list[tuple[int, int]]:
         best: dict[int, tuple[str, int, int]] = {}
-        ways = [(sum(e.cost for e in way), "".join(e.edit for e in way), end, way) for end, way in self._ways(row, state)]
+        ways = [
+            (sum(one.cost for one in way), "".join(one.edit for one in way), end, way)
+            for end, way in self._ways(row, state)
+        ]
         for cost, audit, end, way in sorted(ways):
             best.setdefault(end, (audit, end, cost))
             self._edits.setdefault((row, state, end), way)

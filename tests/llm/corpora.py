@@ -1,7 +1,11 @@
 """Small corpora for the tests. All text in them is made up."""
 
+import os
 import random
 
+import pytest
+
+NEEDS_TOKENIZERS = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="set TOKENIZER_DIR to the vocabularies")
 SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "sha", "vo", "né", "ßi", "ot", "pre", "un")
 ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c ", "one", "Two  WORDS", "É é İ ß wide  space", "\x00 😀\n\n中文。", "x" * 70_000]
 # Further columns, named like those that the operators use themselves.

@@ -11,7 +11,9 @@ import corpus_pipeline
 from lineweave.llm import queries
 from lineweave.llm.corpus import TRANSFER_BYTES, map_texts
 from lineweave.runtime.checkpoints import written
-from tests.llm.corpora import Writer, frame, in_order, rows_of, with_odd_rows
+from tests.llm.corpora import NEEDS_TOKENIZERS, Writer, frame, in_order, rows_of, with_odd_rows
+
+pytestmark = NEEDS_TOKENIZERS
 
 ONE_ROW_PER_DOCUMENT = [
     queries.simhash_components,
@@ -90,6 +92,11 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, large_scale
     assert rows_of(pieces.where("start = 0"), "doc_id") == in_order((doc_id,) for doc_id in texts[-1])
 
 
+def test_only_an_integer_length_column_is_brought_up_to_date(spark):
+    docs = spark.range(2).selectExpr("id AS doc_id", "'a\\nb' AS text", "'three' AS n_chars")
+    assert rows_of(corpus_pipeline.line_dedup(spark, docs, ""), "text", "n_chars") == [("", "three"), ("a\nb", "three")]
+
+
 def test_one_document_of_each_group_of_multi_line_copies_reaches_packing(spark, tmp_path):
     writer = Writer(2)
     originals = ["\n".join(writer.text(6000 // lines) for _ in range(lines)) for lines in (2, 3, 5, 8, 13, 40)]
