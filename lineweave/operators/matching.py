@@ -121,7 +121,8 @@ class BlockMatcher:
         if layouts is None:
             return self.pairs()
         for side in ("src_", "tgt_"):
-            blocks = blocks.join(layouts.toDF("key", f"{side}layout"), F.expr(f"key = {scope_key(side)}"), "left").drop("key")
+            is_own = F.expr(f"{side}key = {scope_key(side)}")
+            blocks = blocks.join(layouts.toDF(f"{side}key", f"{side}layout"), is_own, "left")
         terms = "to_json(struct(src_layout, tgt_layout, src_pattern, tgt_pattern, min_score))"
         likeness = f"IF(src_layout IS NULL OR tgt_layout IS NULL, NULL, sha2({terms}, 256)) AS likeness"
         blocks = sized(blocks.selectExpr(*self.blocks.frame.columns, likeness))

@@ -4,7 +4,7 @@ A *probe* is a row with a ``space``, a ``scope`` and a bound ``pattern``. Probes
 equi-joins only, and every access path is exact:
 
 * A pattern that spells one name joins on the scope and that name, however large the scope is. A name
-  that many probes and many assets share is joined in tiles.
+  that many probes and many assets share is scored once, and its pairs are made in tiles.
 * Any other pattern joins on the scope. The needle, the bounds on the score and the regular expression
   are the join's condition, so only plausible pairs leave the join and reach the scorer.
 * In a crowded scope both sides shrink to their distinct names, which then join on a substring that a
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +57,8 @@ _LENGTH_BAND = -2
 _NAME = ["scope_key", "name", "folded", *PROFILE]
 _ASSET = ["id", "path", "name", *PROFILE]
 _PIECE_LENGTH = f"src_size DIV {piece_count('src_size', 'min_score')}"
-_IS_LOOSE = f"NOT exact AND min_score >= {LOOSEST_SCORE} AND greatest({_PIECE_LENGTH}, length(needle)) < {SHORTEST_PIECE}"
+_LACKS_SUBSTRING = f"greatest({_PIECE_LENGTH}, length(needle)) < {SHORTEST_PIECE}"
+_IS_LOOSE = f"NOT exact AND min_score >= {LOOSEST_SCORE} AND {_LACKS_SUBSTRING}"
 
 
 @dataclass(frozen=True)
@@ -152,7 +154,7 @@ class ScopeSearch:
         if self.saved and self.census.large_sources is not None:
             few = lookup(asking.frame.join(self.census.large_sources, "scope_key", "left_semi"))
             met = met.unionByName(few.join(self.saved.members("scattered"), "scope_key"))
-        return self._complete(met, keyed, crowded, scored=False)
+        return _completed(met, keyed, self._crowds(keyed, crowded), scored=False)
 
     def search(self, probes: DataFrame, asked: Sized, scored: bool, reduction: Reduction | None = None) -> DataFrame:
         """Like :meth:`select`, for probes that are as many as the assets.
@@ -163,16 +165,21 @@ class ScopeSearch:
         puts its columns in their place, and in crowded scopes merges them before any pair is saved.
         """
         crowded, hot, keyed = self.census.crowded_targets, self.census.hot_names, _keyed(probes)
-        entries = self._entries(asked)
+        crowds = self._crowds(keyed.where("NOT exact"), crowded)
         asking = _outside(crowded, keyed, "NOT exact").selectExpr(
             "*", "IF(exact, xxhash64(scope_key, needle), scope_key) AS entry"
         )
-        if hot is None:
-            met = asking.join(entries.hint("merge"), "entry")
-        else:
-            tiled = tiled_join(*(checkpoint(side.join(hot, "entry", "left_semi")) for side in (asking, entries)), ["entry"])
-            met = asking.join(hot, "entry", "left_anti").join(entries.hint("merge"), "entry").unionByName(tiled)
-        return self._complete(met, keyed.where("NOT exact"), crowded, scored, reduction)
+        if hot is not None:
+            namesakes = self.members.join(hot, F.expr(f"{NAME_ENTRY} = entry"), "left_semi")
+            crowds.append((asking.join(hot, "entry", "left_semi").drop("entry"), namesakes))
+            asking = asking.join(hot, "entry", "left_anti")
+        return _completed(asking.join(self._entries(asked).hint("merge"), "entry"), keyed, crowds, scored, reduction)
+
+    def _crowds(self, probes: DataFrame, crowded: DataFrame | None) -> list[tuple[DataFrame, ...]]:
+        """The probes and the members of the ``crowded`` scopes, if there are any."""
+        if crowded is None:
+            return []
+        return [tuple(side.join(crowded, "scope_key", "left_semi") for side in (probes, self.members))]
 
     def _entries(self, asked: Sized) -> DataFrame:
         """The members under the ``entry`` of their name and, outside crowded scopes, under that of their scope."""
@@ -204,30 +211,6 @@ class ScopeSearch:
             .selectExpr(*rows.columns, f"id AS {side}id", f"path AS {side}path")
         )
 
-    def _complete(
-        self,
-        met: DataFrame,
-        probes: DataFrame,
-        crowded: DataFrame | None,
-        scored: bool,
-        reduction: Reduction | None = None,
-    ) -> DataFrame:
-        """Test the pairs that met in ordinary scopes, and add those of the crowded ones."""
-        columns = [column for column in probes.columns if column not in (*_QUESTION, "scope_start")]
-        plausible = met.where(_plausible(scored, _LIES_IN_SCOPE))
-        if scored:
-            plausible, columns = _reaching_score(plausible), [*columns, "match_score"]
-        found = reduction.start(plausible, *columns) if reduction else plausible.select(*columns, *_ASSET)
-        if crowded is None:
-            return found
-        probes, members = concurrently(
-            probes.sparkSession,
-            lambda: checkpoint(probes.join(crowded, "scope_key", "left_semi")),
-            lambda: checkpoint(self.members.join(crowded, "scope_key", "left_semi")),
-        )
-        further = _reduce_crowded(probes, members, reduction) if reduction else _search_crowded(probes, members, scored)
-        return found.union(further.select(*found.columns))
-
     def confirm(self, probes: DataFrame, links: DataFrame) -> DataFrame:
         """A scored :meth:`search` among the given ``links`` only, from a probe's ``src_id`` to an asset's ``id``."""
         linked = checkpoint(tiled_join(links, checkpoint(self.wanted), ["id"]))
@@ -235,6 +218,26 @@ class ScopeSearch:
         return _reaching_score(met.where(_plausible(True, _LIES_IN_SCOPE)))
 
 
+def _completed(
+    met: DataFrame,
+    probes: DataFrame,
+    crowds: Sequence[tuple[DataFrame, ...]],
+    scored: bool,
+    reduction: Reduction | None = None,
+) -> DataFrame:
+    """Test the pairs that met in the ordinary way, and add those of each crowd of probes and members."""
+    columns = [column for column in probes.columns if column not in (*_QUESTION, "scope_start")]
+    plausible = met.where(_plausible(scored, _LIES_IN_SCOPE))
+    if scored:
+        plausible, columns = _reaching_score(plausible), [*columns, "match_score"]
+    found = reduction.start(plausible, *columns) if reduction else plausible.select(*columns, *_ASSET)
+    for crowd in crowds:
+        saved = concurrently(probes.sparkSession, *(partial(checkpoint, side) for side in crowd))
+        further = _reduce_crowded(*saved, reduction) if reduction else _search_crowded(*saved, scored)
+        found = found.union(further.select(*found.columns))
+    return found
+
+
 def _outside(crowded: DataFrame | None, rows: DataFrame, applies: str = "true") -> DataFrame:
     """The rows that are not left to the search of ``crowded`` scopes."""
     if crowded is None:
@@ -320,7 +323,8 @@ def _by_substrings(questions: Sized, names: DataFrame, scored: bool) -> DataFram
 
 def _by_prefixes(questions: Sized, names: DataFrame) -> DataFrame:
     """The same for loose questions, whose keys are replaced by those of the prefix index."""
-    return PrefixIndex.of(questions.frame.drop("key", "key_length").distinct(), names).candidates().where(_plausible(True))
+    index = PrefixIndex.of(questions.frame.drop("key", "key_length").distinct(), names)
+    return index.candidates().where(_plausible(scored=True))
 
 
 def _saved_questions(questions: DataFrame, scored: bool, **metrics: str) -> tuple[Sized, dict]:

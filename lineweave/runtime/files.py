@@ -65,7 +65,7 @@ def task_input(folder_uri: str, name: str) -> pa.NativeFile:
 
 
 class StorageFailure(Exception):
-    """The file system failed. Unlike an ``OSError``, no reader takes this for a damaged file, so the task is retried."""
+    """The file system failed. No reader takes this for a damaged file, so the task fails and is retried."""
 
 
 @contextmanager

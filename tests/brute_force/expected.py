@@ -654,11 +654,11 @@ class JobResults(Inputs):
                 known.setdefault(full, set()).add("unregistered" if is_placeholder else "node")
 
         def status(*end):
-            return next((one for one in ("root", "asset", "node", "unregistered") if one in known.get(end, ())), "unknown")
+            return min(known.get(end, ["unknown"]), key=["root", "asset", "node", "unregistered", "unknown"].index)
 
         for (kind, name, *cells), copies in Counter(links).items():
-            source, target, association = (cell or None for cell in cells)
-            yield kind, name, source, target, association, copies, status(kind, name, source), status(kind, name, target)
+            cells = [cell or None for cell in cells]
+            yield kind, name, *cells, copies, *(status(kind, name, end) for end in cells[:2])
 
     def indexed_lineage_job(self):
         return self.direct_lineage_job()
@@ -671,7 +671,8 @@ class JobResults(Inputs):
         groups = {}
         for source, target in product(set(datasets) - targets, targets):
             if score(source.name, target.name) >= 0.7:
-                links = groups.setdefault(tuple(end.path.rpartition("/")[0] for end in (target, source)), (set(), set()))
+                folders = tuple(end.path.rpartition("/")[0] for end in (target, source))
+                links = groups.setdefault(folders, (set(), set()))
                 below = product(*(self.run.fitting("element", end.path, ".*") for end in (source, target)))
                 links[0].add((source.id, target.id))
                 links[1].update((a.id, b.id) for a, b in below if score(a.name, b.name) >= 0.8)

@@ -66,7 +66,7 @@ def test_only_the_directory_of_an_archive_is_read_to_list_it(tmp_path, monkeypat
     fetched, readinto = [], storage._Ranges.readinto
     monkeypatch.setattr(storage._Ranges, "readinto", lambda *given: fetched.append(readinto(*given)) or fetched[-1])
     members = archives._members({"content": None, "location": f"file:{tmp_path}/a.zip"}, ".csv", 100)
-    assert [(one["member"], one["entry"], one["content"]) for one in members] == [("big.csv", 0, None), ("small.csv", 1, None)]
+    assert [(one["member"], one["content"]) for one in members] == [("big.csv", None), ("small.csv", None)]
     assert sum(fetched) < 1000
 
 
@@ -147,8 +147,9 @@ def test_extracts_in_pieces_give_the_hits_and_faults_of_whole_ones(spark, tmp_pa
         return extracts.hits().withColumn("types", F.to_json("types")), extracts.faulty_pages(), extracts.quarantine
 
     text, gap = json.dumps(awkward_pages(12)), " " * 200
-    contents = [json.dumps(awkward_pages(60), indent=1), text, f"[{gap}]", "[]", " ", text[:-1], text + text, f"{text},1]"]
-    contents += [f"{text[:-1]},{gap}]", f"[{gap},{text[1:]}", f'{{"a": {text}, "b": 1}}', text.replace("null", "nil", 1)]
+    contents = [json.dumps(awkward_pages(60), indent=1), text, f"[{gap}]", "[]"]
+    contents += [" ", text[:-1], text + text, f"{text},1]", text.replace("null", "nil", 1)]
+    contents += [f"{text[:-1]},{gap}]", f"[{gap},{text[1:]}", f'{{"a": {text}, "b": 1}}']
     table = frame(spark, "extract_files", [{"workspace": "w", "file_name": "f", "content": one} for one in contents])
     wanted = list(map(rows, outcome(table)))
     request.getfixturevalue("every_file_is_large")
@@ -164,7 +165,8 @@ def test_extracts_in_pieces_give_the_hits_and_faults_of_whole_ones(spark, tmp_pa
 def test_hits_are_written_as_one_array_of_pages_of_one_origin(spark, tmp_path, count):
     hits = [dataset(str(at), f"r{at % 100 == 0}/t", name=[None, "", '"\n'][at % 3]) for at in range(count)]
     write_extract_file(frame(spark, "asset_hits", hits), str(tmp_path / "assets.json"), page_by="origin")
-    pages = [[hit["sourceAsMap"] for hit in page["hits"]["hits"]] for page in json.loads((tmp_path / "assets.json").read_text())]
+    written = json.loads((tmp_path / "assets.json").read_text())
+    pages = [[hit["sourceAsMap"] for hit in page["hits"]["hits"]] for page in written]
     assert [file.name for file in tmp_path.iterdir()] == ["assets.json"]
     assert all(len(page) <= 10_000 and len({hit["core.origin"] for hit in page}) == 1 for page in pages)
     found = [(hit["core.externalId"], hit.get("core.name")) for page in pages for hit in page]

@@ -38,7 +38,8 @@ SHORT_TEXT = st.text("abcé🙂_", max_size=12)
 
 def table_names(seed: int, count: int) -> list[str]:
     dice, styles = random.Random(seed), [("_", str.lower), ("_", str.upper), ("", str.title), (" ", str.title)]
-    spelled = (glue.join(map(case, dice.sample(WORDS, dice.randint(1, 4)))) for glue, case in dice.choices(styles, k=count))
+    drawn = dice.choices(styles, k=count)
+    spelled = (glue.join(map(case, dice.sample(WORDS, dice.randint(1, 4)))) for glue, case in drawn)
     return sorted({*spelled, *ODD_NAMES})
 
 
@@ -148,7 +149,7 @@ def test_like_tables_are_not_taken_for_each_other_under_other_patterns_or_scores
         assert_query(spark, Expected(tmp_path), name)
 
 
-def test_a_name_that_many_sources_and_targets_share_is_spread_over_tasks(spark, tmp_path, monkeypatch):
+def test_a_name_that_many_sources_and_targets_share_is_spread_over_tasks(spark, tmp_path, monkeypatch, scored_pairs):
     monkeypatch.setattr("lineweave.operators.scopes.CROWDED_SCOPE", 100)
     monkeypatch.setattr("lineweave.runtime.skew.TILE_SIDE", 50)
     places = [f"{side}/s{at}/{'LOG' if at < 200 else at}" for side in ("r1/app", "r2") for at in range(210)]
@@ -156,6 +157,7 @@ def test_a_name_that_many_sources_and_targets_share_is_spread_over_tasks(spark,
     pairs = match_datasets(data["lineage_rules"], data.assets(), RUN_TIME).pairs.frame
     per_task = [count for _, count in rows(pairs.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == pairs.distinct().count() == 200**2 + 10 and max(per_task) < 200**2 / 3
+    assert scored_pairs.value == 11
 
 
 def steps_above_the_index(frame) -> set[str]:

@@ -34,7 +34,8 @@ def inputs(spark, folder, **tables) -> Inputs:
 
 
 def test_discovery_ranks_sources_and_drafts_rules_that_find_the_same_links(spark, tmp_path):
-    hits = table("Central Warehouse/sales/orders", "order_id", "amount") + table("Central Warehouse/sales/users", "email")
+    hits = table("Central Warehouse/sales/orders", "order_id", "amount")
+    hits += table("Central Warehouse/sales/users", "email")
     hits += table("Central Warehouse/stage/orders", "order_id") + table("Central Warehouse/other/unlike")
     hits += table('shop/a,"b"/order', "order_no", "order_ids", "amounts") + table("crm/x/orders") + table("crm/x/user")
     hits += table("Central Warehouse 2/orders") + table("erp/orders", "amount") + table("orders")
@@ -46,7 +47,8 @@ def test_discovery_ranks_sources_and_drafts_rules_that_find_the_same_links(spark
     sales = store.read("ranking").where("tgt_scope = 'Central Warehouse/sales'").drop("tgt_scope")
     assert_rows(sales, [(1, 'shop/a,"b"', 1, 2, 1, 2), (2, "erp", 1, 1, 1, 1), (3, "crm/x", 2, 0, 2, 0)])
 
-    drafts = RuleFiles(workspace_files(spark, store.location("rule_file"), "*.csv", text=True)).rules().drop("workspace")
+    rule_files = workspace_files(spark, store.location("rule_file"), "*.csv", text=True)
+    drafts = RuleFiles(rule_files).rules().drop("workspace")
     edges = data.catalog().lineage(drafts, OPTIONS).edges().select("src_id", "tgt_id", "association")
     assert drafts.count() == 2 and edges.count() == 5
     assert_rows(read_links(spark, store.location("links")), map(tuple, edges.collect()))
@@ -67,11 +69,12 @@ def test_verification_names_loose_ends_and_bundles_that_changed_on_disk(spark, t
     assert {status for link in wanted for status in link[-2:]} == {"root", "asset", "node", "unregistered"}
     assert store.read("faulty_bundles").isEmpty()
 
-    files = {row.resource_name: Path(row.file_location.removeprefix("file:")) for row in store.read("manifest").collect()}
+    manifest = store.read("manifest")
+    files = {row.resource_name: Path(row.file_location.removeprefix("file:")) for row in manifest.collect()}
     files["Other"].write_bytes(files["Other"].read_bytes()[:100])
     files["Third"].write_bytes(archive(("links.csv", "Source,Target,Association\n$resource,gone,\n")))
     prefixes = reference_prefixes(data["lineage_rules"], data["resource_hits"])
-    links, faults = check_bundles(store.read("manifest"), data.assets(), prefixes)
+    links, faults = check_bundles(manifest, data.assets(), prefixes)
     reasons = {json.loads(row.detail)["resource_name"]: row.reason for row in faults.collect()}
     assert reasons.keys() == {"Other", "Third"} and "unreadable" in reasons["Other"] and "1 read" in reasons["Third"]
     assert_rows(links.where("resource_name = 'Third'").select("source_status", "target_status"), [("root", "unknown")])
@@ -113,9 +116,10 @@ def test_personal_data_is_followed_through_chains_cycles_and_inferred_flows(spar
     dice = random.Random(2)
     hits = table("r1/app/users", "E-Mail", "email_phone", "contact", "street") + table("r2/users", "contact")
     hits.append(element("renamed", "r9/t/phone") | {"external_id": "r2/users/contact"})
-    chain = ["r1/app/users/email_phone", "r1/app/users/contact"], ["r2/users/contact", *map(str, range(3 if huge else 25))]
-    pairs = [*pairwise(chain[0]), *pairwise(chain[1]), ("r1/app/users/E-Mail", chain[0][1]), ("1", "1"), ("1", None)]
-    pairs += [(f"n{dice.randrange(8)}", f"n{dice.randrange(8)}") for _ in range(16)] + [(chain[0][0], "n0"), ("2", "n1")]
+    pairs = [(f"r1/app/users/{column}", "r1/app/users/contact") for column in ("email_phone", "E-Mail")]
+    pairs += [*pairwise(["r2/users/contact", *map(str, range(3 if huge else 25))]), ("1", "1"), ("1", None)]
+    pairs += [(f"n{dice.randrange(8)}", f"n{dice.randrange(8)}") for _ in range(16)]
+    pairs += [("r1/app/users/email_phone", "n0"), ("2", "n1")]
     links = [{"resource_name": "scan", "src_id": a, "tgt_id": b, "association": ELEMENT_FLOW} for a, b in pairs * 2]
     links.append(links[0] | {"tgt_id": "no lineage", "association": DATASET_FLOW})
     inputs(spark, tmp_path, asset_hits=hits, catalog_links=links, lineage_rules=[rule(".*", "{name}", "{name}")])
