@@ -28,6 +28,8 @@ MAP_MEMORY = 0.99
 
 _EVENTS_AT_ONCE = 6144
 _BYTES_AT_ONCE = 1 << 15
+_SCORED_AT_ONCE = 1 << 20
+_MEMO_BITS = 22
 _REGION_BITS = 6
 _PRIOR_COUNT = 0.25
 _PRIOR_CURVATURE = 4.0
@@ -120,18 +122,6 @@ class _Contexts:
             events[part] = group << self._far | _low_bits(context >> self._near, self._far)
         return events
 
-    def grouping(self, events: np.ndarray) -> np.ndarray:
-        """An order that groups events almost as sorting does, from a plain sort of short keys with their position."""
-        place_bits, keys = len(events).bit_length(), np.arange(len(events), dtype=np.uint64)
-        for part in _slices(len(events), _BYTES_AT_ONCE):
-            group = events[part] >> self._far
-            # From the top: 18 bits of the near context, the byte, and a hash of the whole event.
-            short = (group << (56 - self._near)) >> 46 << 46 | (group & 255) << 38 | (events[part] * _PERMUTE) >> 26
-            keys[part] |= short >> place_bits << place_bits
-        keys.sort()
-        keys &= (1 << place_bits) - 1
-        return keys.view(np.int64)
-
     def locate(self, events: np.ndarray) -> _Located:
         """The slots of sorted events. The four of one digit lie close together."""
         firsts = np.flatnonzero(_opens_run(events >> self._far))
@@ -164,6 +154,7 @@ class ContextMixer:
         self._counts, self._used_weights, self._uses, self._map = map(np.reshape, parts, shape.tables)
         self._weights = (self._used_weights + np.float32(1 / len(shape.orders))) / (self._uses + 1)
         self._squared_gradients = np.ones_like(self._weights)
+        self._memo: np.ndarray | None = None
 
     def contribution(self) -> np.ndarray:
         """All that was learned, in a form that can be added to what other learners found."""
@@ -221,7 +212,7 @@ class ContextMixer:
 
         A new model starts with short lessons and doubles them. Equal events of a lesson are handled once.
         """
-        events = self._contexts.events(streams)
+        events, self._memo = self._contexts.events(streams), None
         start, stop = 0, len(events) if self._uses.any() else FIRST_LESSON_BYTES
         while len(lesson := events[start:stop]):
             lesson.sort()
@@ -232,23 +223,41 @@ class ContextMixer:
                     update(distinct[part], times[part])
             start, stop = stop, 2 * stop
 
-    def bits(self, streams: Sequence[bytes]) -> np.ndarray:
-        """The code length in bits of each stream, none of which may be empty. The model does not change."""
-        events = self._contexts.events(streams)
-        order = self._contexts.grouping(events)
-        events = events.take(order)
-        firsts = np.flatnonzero(_opens_run(events))
+    def _costs(self, events: np.ndarray) -> np.ndarray:
+        """The code length in bits of each of some sorted events."""
         corrections = self._map[0] / (self._map[1] + _PRIOR_CURVATURE + np.abs(self._map[0]) / 2)
-        costs = np.empty(len(firsts), np.float32)
-        for part in _slices(len(firsts), _EVENTS_AT_ONCE):
-            located = self._contexts.locate(events.take(firsts[part]))
+        costs = np.empty(len(events), np.float32)
+        for part in _slices(len(events), _EVENTS_AT_ONCE):
+            located = self._contexts.locate(events[part])
             mixed = self._mix(*self._inputs(located))
             bits, centres = _outcomes(located)
             against = (mixed + corrections.take((centres + mixed).astype(np.int64))) * (1 - 2 * bits)
             costs[part] = np.bincount(located.event, np.log2(1 + np.exp(against)).reshape(4, -1).sum(0))
-        by_place = np.empty(len(events), np.float32)
-        by_place[order] = np.repeat(costs, np.diff(firsts, append=len(events)))
-        return np.add.reduceat(by_place, bounds_of([len(stream) for stream in streams])[:-1], dtype=np.float64)
+        return costs
+
+    def bits(self, streams: Sequence[bytes]) -> np.ndarray:
+        """The code length in bits of each stream, none of which may be empty.
+
+        The model does not change, so an event always costs the same. A hash table remembers the recent ones.
+        """
+        if self._memo is None:
+            self._memo = np.zeros(1 << _MEMO_BITS, np.dtype([("event", np.uint64), ("cost", np.float64)]))
+            self._memo["cost"][0] = self._costs(np.zeros(1, np.uint64))[0]
+        events = self._contexts.events(streams)
+        costs = np.empty(len(events), np.float32)
+        for part in _slices(len(events), _SCORED_AT_ONCE):
+            recalled = self._memo.take(_memo_places(events[part]))
+            new = np.flatnonzero(recalled["event"] != events[part])
+            distinct, numbers = np.unique(events[part].take(new), return_inverse=True)
+            learned = np.rec.fromarrays([distinct, self._costs(distinct)], self._memo.dtype)
+            self._memo.put(_memo_places(distinct), learned)
+            costs[part] = recalled["cost"]
+            costs[part][new] = learned["cost"].take(numbers)
+        return np.add.reduceat(costs, bounds_of([len(stream) for stream in streams])[:-1], dtype=np.float64)
+
+
+def _memo_places(events: np.ndarray) -> np.ndarray:
+    return (events * _PERMUTE >> 64 - _MEMO_BITS).view(np.int64)
 
 
 def _outcomes(located: _Located) -> list[np.ndarray]:

@@ -24,8 +24,9 @@ from lineweave.runtime.checkpoints import written
 
 MODEL_BATCH_BYTES = 4 << 20
 # One learner reads about this much text. A small corpus still gets up to FEW_LEARNERS, one for each batch of text.
-LEARNER_BYTES = 32 << 20
+LEARNER_BYTES = 64 << 20
 FEW_LEARNERS = 8
+LESSON_BYTES = 12 << 20
 # At most this many bytes of the most frequent words are broadcast. All other words are looked up by a join.
 FREQUENT_BYTES = 8 << 20
 
@@ -36,11 +37,11 @@ def _streams(batch: pa.RecordBatch) -> list[bytes]:
     return [b" ".join([*text.lower().split(), END]) for text in batch["text"].to_pylist()]
 
 
-def _lessons(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
-    """Texts in lots of ``MODEL_BATCH_BYTES``, cut by their own lengths and not by how they arrived."""
+def _lessons(batches: Iterator[pa.RecordBatch], lesson_bytes: int) -> Iterator[list[bytes]]:
+    """Texts in lots of ``lesson_bytes``, cut by their own lengths and not by how they arrived."""
     lesson, size = [], 0
     for stream in (stream for batch in batches for stream in _streams(batch)):
-        if size >= MODEL_BATCH_BYTES:
+        if size >= lesson_bytes:
             yield lesson
             lesson, size = [], 0
         lesson.append(stream)
@@ -127,7 +128,7 @@ class LanguageModel:
 
         def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             mixer = ContextMixer(shape)
-            for lesson in _lessons(batches):
+            for lesson in _lessons(batches, LESSON_BYTES):
                 mixer.learn(lesson)
             return mixer.contribution()
 

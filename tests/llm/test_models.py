@@ -1,13 +1,15 @@
 """The language model and the quality classifier, against their definitions and on held-out text."""
 
 import math
+import re
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
 from lineweave.llm.context_mixing import END, ContextMixer, MixerShape
-from lineweave.llm.importance import classify_quality, drop_low_quality, gumbel_top_k
+from lineweave.llm.importance import classify_quality, drop_low_quality, gumbel_top_k, importance_weights
 from lineweave.llm.language_model import LanguageModel
 from lineweave.llm.toxicity import toxic_markers
 from tests.llm.corpora import Writer, frame, in_order, rows_of, with_odd_rows, words_of
@@ -57,6 +59,59 @@ def test_baseline_equals_its_definition_and_the_mixer_prefers_the_language(spark
     assert rates[rows[0][0]] < 2.2 and rates[rows[1][0]] > 5
 
 
+def test_scores_do_not_depend_on_how_the_corpus_is_laid_out(spark, monkeypatch):
+    monkeypatch.setattr("lineweave.llm.language_model.MODEL_BATCH_BYTES", 20_000)
+    monkeypatch.setattr("lineweave.llm.language_model.LESSON_BYTES", 3000)
+    rows, scores = with_odd_rows(Writer(5).lines(1000)), []
+    for partitions in (1, 4, 32):
+        docs = frame(spark, rows[:: 1 if partitions == 1 else -1]).repartition(partitions)
+        scores.append([score for _, score in rows_of(LanguageModel.train(docs, SMALL).score(docs), "doc_id", "score")])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-6) and scores[0] == pytest.approx(scores[2], rel=1e-6)
+
+
+def test_code_lengths_equal_those_of_a_plain_bit_by_bit_mixer():
+    shape, training = MixerShape(table_bits=25), [line.encode() + END for line in Writer(6).lines(20)]
+    learner = ContextMixer(shape)
+    learner.learn(training)
+    codes = np.split(learner._contexts._codes, learner._contexts._code_bounds[1:-1])
+
+    def decisions(stream: bytes):
+        padded = END * 7 + stream
+        for at in range(7, len(padded)):
+            for digit, place in product(codes[padded[at]].tolist(), range(4)):
+                node = digit // 16 * 16 + (digit % 16 + 16 >> 4 - place)
+                yield [(padded[at - order : at], node) for order in shape.orders], node, place, digit >> 3 - place & 1
+
+    seen = Counter((one, bit) for text in training for contexts, *_, bit in decisions(text) for one in contexts)
+    for stream in (training[0], Writer(7).text(30).encode() + END):
+        bits = 0.0
+        for contexts, node, place, bit in decisions(stream):
+            counts = [(seen[one, 0], seen[one, 1]) for one in contexts]
+            gate = 4 * (sum(map(any, counts[:-1])) + min(sum(counts[-1]).bit_length(), 10)) + place
+            odds = [math.log((ones + 0.25) / (zeros + 0.25)) for zeros, ones in counts]
+            mixed = min(max(float(learner._weights[:, gate] @ odds), -12), 12)
+            error, curvature = learner._map[:, int((node + 0.5) * 25 + mixed)]
+            chance = 1 / (1 + math.exp(-mixed - error / (curvature + 4 + abs(error) / 2)))
+            bits -= math.log2(chance if bit else 1 - chance)
+        assert learner.bits([stream])[0] == pytest.approx(bits, rel=2e-3)
+
+
+def test_log_weights_equal_those_of_plain_n_gram_counts(spark):
+    def grams(text) -> list:
+        tokens = re.findall(rb"[!-/:-@\[-`{-~]+|[^\s!-/:-@\[-`{-~]+", (text or "").encode().lower())
+        tokens = [None if at and token == tokens[at - 1] else token for at, token in enumerate(tokens)]
+        return [*tokens, *pairwise(tokens)]
+
+    writer = Writer(8)
+    rows = with_odd_rows([*writer.lines(12), *(writer.junk(12) for _ in range(4))])
+    raw, wanted = (Counter(gram for _, text in part for gram in grams(text)) for part in (rows, rows[:8]))
+    ratios = {gram: math.log((wanted[gram] + 8) / (raw[gram] * wanted.total() / raw.total() + 8)) for gram in raw}
+    weights = importance_weights(frame(spark, rows), frame(spark, rows[:8]), buckets=1 << 22)
+    found = dict(rows_of(weights, "doc_id", "log_weight"))
+    assert found == pytest.approx({doc_id: sum(map(ratios.get, grams(text))) for doc_id, text in rows})
+    assert max(found.values()) > 0.5 and min(found.values()) < -0.5
+
+
 def test_a_model_without_training_rows_spends_eight_bits_per_byte(spark):
     (row,) = LanguageModel.train(frame(spark, []), SMALL).score(frame(spark, [(1, "Ab  c")])).collect()
     assert row == (1, 3, 0, 0.0, pytest.approx(-48 * math.log10(2)), 8.0)
