@@ -28,7 +28,7 @@ MAP_MEMORY = 0.99
 
 _EVENTS_AT_ONCE = 6144
 _BYTES_AT_ONCE = 1 << 15
-_SCORED_AT_ONCE = 1 << 20
+_SCORED_AT_ONCE = 1 << 19
 _MEMO_BITS = 22
 _REGION_BITS = 6
 _PRIOR_COUNT = 0.25
@@ -273,8 +273,8 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:
-    logs = np.log(counts + _PRIOR_COUNT)
-    return logs[..., 1] - logs[..., 0]
+    smoothed = counts + _PRIOR_COUNT
+    return np.log(smoothed[..., 1] / smoothed[..., 0])
 
 
 def _low_bits(values: np.ndarray, count: int) -> np.ndarray:

@@ -7,6 +7,8 @@ an end token. The mixer reads them as bytes, a space after each word, so it need
 from __future__ import annotations
 
 import math
+import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -18,23 +20,28 @@ from pyspark.sql import functions as F
 
 from lineweave.llm.context_mixing import END, ContextMixer, MixerShape
 from lineweave.llm.corpus import map_batches, map_texts, texts
+from lineweave.llm.dictionary import word_table
 from lineweave.llm.summaries import sum_over_partitions
 from lineweave.llm.words import bounds_of
 from lineweave.runtime.checkpoints import written
 
 MODEL_BATCH_BYTES = 4 << 20
 # One learner reads about this much text. A small corpus still gets up to FEW_LEARNERS, one for each batch of text.
-LEARNER_BYTES = 64 << 20
+LEARNER_BYTES = 48 << 20
 FEW_LEARNERS = 8
-LESSON_BYTES = 12 << 20
+LESSON_BYTES = 8 << 20
 # At most this many bytes of the most frequent words are broadcast. All other words are looked up by a join.
 FREQUENT_BYTES = 8 << 20
 
 _ENTRY_BYTES = 16
+_WORDS = word_table(string.whitespace.encode())
+_SPACES = re.compile(b"   *")
 
 
 def _streams(batch: pa.RecordBatch) -> list[bytes]:
-    return [b" ".join([*text.lower().split(), END]) for text in batch["text"].to_pylist()]
+    """Each text as its words with one space after each, and ``END``."""
+    spaced = ((text + b" ").translate(_WORDS).lstrip() for text in batch["text"].to_pylist())
+    return [_SPACES.sub(b" ", text) + END for text in spaced]
 
 
 def _lessons(batches: Iterator[pa.RecordBatch], lesson_bytes: int) -> Iterator[list[bytes]]:
@@ -86,7 +93,7 @@ class Vocabulary:
             for batch in batches:
                 yield dict(zip(("token", "seen"), pc.value_counts(_tokens(_streams(batch)).flatten()).flatten()))
 
-        partial = map_texts(training, run, "token binary, seen bigint", MODEL_BATCH_BYTES)
+        partial = map_texts(training, run, "token binary, seen bigint", LESSON_BYTES)
         counts = written(partial.groupBy("token").agg(F.expr("sum(seen) AS seen")))
         levels = (
             counts.groupBy(F.expr("floor(4 * log2(seen))"))
