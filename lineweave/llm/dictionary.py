@@ -36,11 +36,15 @@ class NumberedWords:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: Sequence[bytes], table: bytes) -> NumberedWords:
-        """Cut texts at the separators of a :func:`word_table`."""
+    def of(cls, texts: Sequence[bytes], table: bytes, kinds: bytes | None = None) -> NumberedWords:
+        """Cut texts at the separators of a :func:`word_table`, and between bytes of different ``kinds``."""
         joined = b" ".join([b"", *texts, b""]).translate(table)
         inside = np.frombuffer(joined, np.uint8) != ord(" ")
-        before, last = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T
+        if kinds is None:
+            before, last = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T
+        else:
+            changes = np.flatnonzero(np.diff(np.frombuffer(joined.translate(kinds), np.uint8)) != 0)
+            before, last = changes[inside[changes + 1]], changes[inside[changes]]
         buffers = [None, pa.py_buffer(bounds_of(last - before)), pa.py_buffer(joined.translate(None, b" "))]
         encoded = pa.Array.from_buffers(pa.large_binary(), len(before), buffers).dictionary_encode()
         bounds = np.searchsorted(before, bounds_of([len(text) + 1 for text in texts]))

@@ -9,12 +9,10 @@ which score is toxic are both learned, by scoring each example as if it had been
 from __future__ import annotations
 
 import math
-import re
 import string
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineweave.llm.corpus import map_texts
+from lineweave.llm.dictionary import NumberedWords, owners_of, word_table
 from lineweave.llm.summaries import sum_over_partitions
-from lineweave.llm.words import JOIN_PUNCTUATION, Hashes, bounds_of, hash_words
-from lineweave.runtime.checkpoints import lookup, observed, written
+from lineweave.llm.words import JOIN_PUNCTUATION, SPLIT_PUNCTUATION, Hashes, bounds_of, hash_words
+from lineweave.runtime.checkpoints import lookup, observed, sized, written
 
 GRAM_BYTES = (4, 5, 6)
 # A feature marks toxic text if it is this many times as likely there, and its G statistic rules out chance.
@@ -37,22 +36,26 @@ MARKER_RULES = list(product((MARKER_SIGNIFICANCE, 20, 14, 10), (math.inf, FALSE_
 
 _UNSEEN_COUNT = 0.1
 _THRESHOLDS = np.append(np.arange(2047) / 10, math.inf)
-_SIGNS = re.escape(string.punctuation).encode()
-_WORD = re.compile(rb"[^\s%s]+|[%s]+" % (_SIGNS, _SIGNS))
+_WORDS = word_table(string.whitespace.encode())
+_SIEVE_MASK = (1 << 18) - 1
+
+
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(first << 32 | second)
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 class _Words:
     """A batch's words: text ``owners[i]`` uses word ``used[i]``, and word ``holders[j]`` has ``features[j]``."""
 
     def __init__(self, batch: pa.RecordBatch):
-        found = [Counter(_WORD.findall(text.lower())) for text in batch["text"].to_pylist()]
-        coded = pa.array(list(chain.from_iterable(found)), pa.binary()).dictionary_encode()
-        padded = [b" %s " % word for word in coded.dictionary.to_pylist()]
+        words = NumberedWords.of(batch["text"].to_pylist(), _WORDS, SPLIT_PUNCTUATION)
+        padded = [b" %s " % word for word in words.dictionary.to_numpy(zero_copy_only=False)]
         letters = Hashes(np.frombuffer(b"".join(padded), np.uint8).astype(np.uint64), bounds_of([*map(len, padded)]))
         kinds = [hash_words(padded, JOIN_PUNCTUATION), *map(letters.grams, GRAM_BYTES)]
-        self.n_texts, self.n_words = len(found), len(padded)
-        self.owners, self.used = np.repeat(np.arange(len(found)), [*map(len, found)]), coded.indices.to_numpy()
-        self.times = np.fromiter(chain.from_iterable(words.values() for words in found), np.int64)
+        self.n_texts, self.n_words = len(batch), len(padded)
+        self.owners, self.used = owners_of(words.bounds), words.numbers
         self.holders = np.concatenate([kind.owners() for kind in kinds])
         self.features = np.concatenate([kind.values for kind in kinds]).view(np.int64)
 
@@ -60,20 +63,22 @@ class _Words:
         """The distinct features, and the numbers of each text and each feature that it has, once per pair."""
         distinct, numbers = np.unique(self.features[np.argsort(self.holders, kind="stable")], return_inverse=True)
         sizes = np.bincount(self.holders, minlength=self.n_words)
-        lengths = sizes[self.used]
-        places = np.repeat(bounds_of(sizes)[self.used] - bounds_of(lengths)[:-1], lengths) + np.arange(lengths.sum())
-        pairs = np.sort(np.repeat(self.owners << 32, lengths) | numbers[places])
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-        return distinct, pairs >> 32, pairs & 0xFFFFFFFF
+        owners, used = _distinct_pairs(self.owners, self.used)
+        lengths = sizes[used]
+        places = np.repeat(bounds_of(sizes)[used] - bounds_of(lengths)[:-1], lengths) + np.arange(lengths.sum())
+        return distinct, *_distinct_pairs(np.repeat(owners, lengths), numbers[places])
 
     def scores(self, markers: np.ndarray, weightings: np.ndarray) -> Iterator[np.ndarray]:
         """The score of each text, for each row of weights of the sorted ``markers``."""
-        places = np.searchsorted(markers, self.features)
-        hits = np.flatnonzero(markers.take(places, mode="clip") == self.features)
+        sieve = np.zeros(_SIEVE_MASK + 1, bool)
+        sieve[markers & _SIEVE_MASK] = True
+        likely = np.flatnonzero(sieve[self.features & _SIEVE_MASK])
+        places = np.searchsorted(markers, self.features[likely])
+        hits = markers.take(places, mode="clip") == self.features[likely]
         for weights in weightings:
             strongest = np.zeros(self.n_words)
-            np.maximum.at(strongest, self.holders[hits], weights[places[hits]])
-            yield np.bincount(self.owners, strongest[self.used] * self.times, self.n_texts)
+            np.maximum.at(strongest, self.holders[likely[hits]], weights[places[hits]])
+            yield np.bincount(self.owners, strongest[self.used], self.n_texts)
 
 
 def _ratios(toxic: np.ndarray, harmless: np.ndarray) -> np.ndarray:
@@ -177,7 +182,8 @@ def learn_toxicity(examples: DataFrame) -> ToxicityModel | None:
     """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1); there is no model if nothing marks toxic text.
 
     Copies of a text count once, as toxic if any of them is. Features are counted exactly, and only those
-    that several toxic texts share and that can reach ``MARKER_RATIO`` are collected.
+    that several toxic texts share and that can reach ``MARKER_RATIO`` are collected. Their size is measured
+    first, and examples that give too many to broadcast raise ``ValueError``.
     """
     examples, harmless_documents = _once_each(examples)
     counts, totals = observed(
@@ -192,6 +198,8 @@ def learn_toxicity(examples: DataFrame) -> ToxicityModel | None:
         return None
     odds = MARKER_RATIO * totals["toxic"] / totals["harmless"]
     likely = counts.where(f"toxic + {_UNSEEN_COUNT} >= {odds}D * (greatest(harmless - 1, 0) + {_UNSEEN_COUNT})")
+    if not sized(likely).is_small:
+        raise ValueError("the examples give too many candidate markers of toxic text; learn from fewer of them")
     features, toxic, harmless = (column.to_numpy() for column in likely.toArrow().sort_by("feature").columns)
     # From all examples, without a harmless one that has the feature, and without a toxic one.
     variants = (toxic, harmless), (toxic, np.maximum(harmless - 1, 0)), (toxic - 1, harmless)
