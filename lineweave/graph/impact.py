@@ -1,9 +1,12 @@
 """How much depends on each node, without ever keeping a row per pair of nodes.
 
 Origins are taken in *blocks* of 64, and a bitmap per node and block says which of them have reached the
-node. These sets grow by a stride that doubles from pass to pass, and an origin retires once a pass finds
-nothing new for it. No distance is stored, so the distance to its farthest node is then known only to lie
-within the last stride. Going back through the shorter strides, like a binary search, makes it exact.
+node. These sets grow by a stride that doubles from pass to pass. Most lineage is shallow, and there one
+search that keeps a bitmap per distance tells everything.
+
+Long chains and large cycles have too many distances for that. There none is stored, and an origin retires
+once a pass finds nothing new for it. The distance to its farthest node is then known only to lie within
+the last stride. Going back through the shorter strides, like a binary search, makes it exact.
 """
 
 from __future__ import annotations
@@ -13,10 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineweave.graph.reach import search_from
 from lineweave.graph.traversal import ORIGINS, Graph, Jumps, traverse
 from lineweave.runtime.checkpoints import Sized, checkpoint, observed
 from lineweave.runtime.parallel import splittable, union_all
 
+# A graph is shallow while its distances take at most this many rows for each node and edge.
+SHALLOW_ROWS = 8
+
 _TOTALS = {"direct_targets": "sum", "downstream_count": "sum", "searched": "max", "further": "sum"}
 
 
@@ -101,9 +108,16 @@ def _narrow_down(passes: list[_Pass], nodes: Sized) -> list[DataFrame]:
     return steps
 
 
-def downstream_impact(links: DataFrame) -> DataFrame:
-    """For each node: its direct targets, all other nodes it reaches, and the distance to the farthest."""
-    graph = Graph.of(links, by_id=True)
+def _shallow_tallies(graph: Graph) -> DataFrame | None:
+    """Rows of ``_TOTALS`` for the origins in the ``bits`` of a ``block``, unless the graph is too deep."""
+    found = search_from(graph, graph.nodes.frame, SHALLOW_ROWS * (graph.nodes.rows + graph.edges.rows))
+    if found is None:
+        return None
+    return found.selectExpr("block", "bits", "bigint(hops = 1)", "1L", "hops", "0").toDF("block", "bits", *_TOTALS)
+
+
+def _deep_tallies(graph: Graph) -> DataFrame:
+    """The same for any graph."""
     passes = _grow(graph)
     reached = [
         one.state.where("far != 0").selectExpr(
@@ -118,10 +132,16 @@ def downstream_impact(links: DataFrame) -> DataFrame:
     ]
     zeros = dict.fromkeys(_TOTALS.keys() - {"further"}, F.lit(0))
     steps = (step.withColumns(zeros) for step in _narrow_down(passes, graph.nodes))
+    return union_all([*reached, *steps])
+
+
+def downstream_impact(links: DataFrame) -> DataFrame:
+    """For each node: its direct targets, all other nodes it reaches, and the distance to the farthest."""
+    graph = Graph.of(links, by_id=True)
+    tallies = _shallow_tallies(graph) or _deep_tallies(graph)
     combined = [F.expr(f"{how}({column}) AS {column}") for column, how in _TOTALS.items()]
     impact = (
-        union_all([*reached, *steps])
-        .groupBy("block", "bits")
+        tallies.groupBy("block", "bits")
         .agg(*combined)
         .selectExpr(ORIGINS, *_TOTALS)
         .groupBy(F.expr("origin AS node"))

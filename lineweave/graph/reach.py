@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from lineweave.runtime.checkpoints import observed
 from lineweave.runtime.parallel import union_all
 
 
-def _reach(graph: Graph, origins: DataFrame) -> DataFrame:
-    """Breadth-first search from many origins at once.
+def search_from(graph: Graph, origins: DataFrame, most_rows: float = math.inf) -> DataFrame | None:
+    """Breadth-first search from many origins at once; ``None`` if its state outgrows ``most_rows``.
 
     A row says which origins of a ``block`` of 64, one per bit of ``bits``, are exactly ``hops`` away
     from ``node``. Behind a hub that makes one row of what would be 64. Rows that can never be a
@@ -32,13 +34,17 @@ def _reach(graph: Graph, origins: DataFrame) -> DataFrame:
             .selectExpr("node", "block", "hops", f"bits & ~coalesce({nearer}, 0) AS bits")
             .where("bits != 0"),
             farthest="coalesce(max(hops), 0)",
+            size="count(*)",
         )
+        if found["size"] > most_rows:
+            discovered.clear()
+            return state, True
         discovered.append(state.where(f"hops > {depth}"))
         return state, found["farthest"] < depth + jumps.length
 
     seeds = origins.selectExpr("node", "node DIV 64 AS block", "0 AS hops", "shiftleft(1L, int(node % 64)) AS bits")
     traverse(seeds, graph.edges, advance)
-    return union_all(discovered)
+    return union_all(discovered) if discovered else None
 
 
 def root_sources(links: DataFrame) -> DataFrame:
@@ -46,7 +52,7 @@ def root_sources(links: DataFrame) -> DataFrame:
     graph = Graph.of(links)
     ends = graph.edges.frame.selectExpr("stack(2, src, false, tgt, true) AS (node, fed)")
     roots = ends.groupBy("node").agg(F.expr("any(fed) AS fed")).where("NOT fed")
-    pairs = _reach(graph, roots).selectExpr("node", "hops", ORIGINS)
+    pairs = search_from(graph, roots).selectExpr("node", "hops", ORIGINS)
     return graph.named(pairs, element_id="node", root_id="origin").select("element_id", "root_id", "hops")
 
 

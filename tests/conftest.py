@@ -38,6 +38,7 @@ def large_scale(spark, monkeypatch):
         "operators.name_index.FEW_ROWS": 1,
         "operators.links.FEW_ROWS": 1,
         "sinks.import_tables.CHUNK_BYTES": 100,
+        "graph.impact.SHALLOW_ROWS": 0,
         "graph.traversal.JUMP_GROWTH": 0,
         "graph.traversal.JUMP_ALLOWANCE": 0,
     }

@@ -47,6 +47,11 @@ def test_hub_too_dense_for_longer_strides(spark, large_scale, name):
     assert_rows(algorithm(frame(spark, "src_id string, tgt_id string", HUB)), brute_force(HUB))
 
 
+def test_a_deep_graph_gives_the_same_impact_if_it_is_searched_as_a_shallow_one(spark, monkeypatch):
+    monkeypatch.setattr(impact, "SHALLOW_ROWS", 1000)
+    assert_rows(impact.downstream_impact(frame(spark, "src_id string, tgt_id string", DEEP)), graphs.impact(DEEP))
+
+
 def test_impact_keeps_far_less_than_a_row_per_connected_pair(spark, saved_rows):
     ring = frame(spark, "src_id string, tgt_id string", pairwise(str(step % 2000) for step in range(2001)))
     assert_rows(impact.downstream_impact(ring), [(str(node), 1, 1999, 1999) for node in range(2000)])
