@@ -9,7 +9,8 @@ Each choice of ``depth`` characters from that prefix, spelled in the name's orde
 The slack depends on both lengths, so names meet in *cells*: one per scope, threshold and two length bands. A
 fuller cell can afford a greater depth, which makes more keys but far fewer chance meetings. The position of a
 key's last character tells how many were skipped before it, and so how many can still match (Xiao et al.,
-"Efficient Similarity Joins for Near Duplicate Detection", 2008).
+"Efficient Similarity Joins for Near Duplicate Detection", 2008). Bit sets of the characters after it lower that
+number by those that the other name lacks there.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -25,15 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineweave.functions.similarity import PROFILE, length_band, reachable_bands, score_ceiling
+from lineweave.functions.similarity import length_band, reachable_bands
 from lineweave.runtime.checkpoints import checkpoint, lookup
 from lineweave.runtime.parallel import concurrently, spread
 from lineweave.runtime.skew import tiled_join
 
 # Below this threshold a prefix is nearly the whole name, and keys would meet more often than lengths do.
 LOOSEST_SCORE = 0.6
-# A cell gets one key for this many of its pairs, and a name about MOST_KEYS of them at most.
-PAIRS_PER_KEY = 4
+# Keys and chance meetings cost about alike if a name gets KEY_FACTOR times the root of its cell's pairs per name.
+KEY_FACTOR = 2
 MOST_KEYS = 1024
 DEEPEST = 8
 
@@ -75,13 +76,22 @@ class Prefixes:
         return keys.view(np.int64), room[roomiest[firsts]]
 
 
+def rest_profiles(points: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each number of a name's commonest characters, the 64-bit sets of them and of those that they hold twice."""
+    commonest = points[order[::-1]]
+    bits = np.zeros((2, len(points) + 1), np.uint64)
+    bits[0, 1:] = np.uint64(1) << commonest % 64
+    bits[1, 2:] = bits[0, 2:] * (commonest[1:] == commonest[:-1])
+    return np.bitwise_or.accumulate(bits, 1).view(np.int64)
+
+
 def _matched(score: str, size: str, other_size: str) -> str:
     """The fewest matched characters with which names of two lengths reach a score."""
     return f"int(ceil({score} * ({size} + {other_size}) / 2 - {_ROUNDING}))"
 
 
 def _in_bands(rows: DataFrame, side: str, *columns: str) -> DataFrame:
-    own = (f"{side}{column} AS {column}" for column in ("name", *PROFILE))
+    own = (f"{side}{column} AS {column}" for column in ("name", "size"))
     return rows.selectExpr("scope_key", *own, f"{length_band(f'{side}size')} AS {side}band", *columns)
 
 
@@ -104,7 +114,7 @@ def _cells(sources: DataFrame, targets: DataFrame) -> DataFrame:
             f"src_longest - {_matched('grade', 'src_longest', 'shortest')} AS src_slack",
             f"longest - {_matched('grade', 'src_shortest', 'longest')} AS tgt_slack",
             f"{_matched('grade', 'src_shortest', 'shortest')} AS fewest",
-            f"least(src_names * names / (src_names + names) / {PAIRS_PER_KEY}, {MOST_KEYS}) AS affordable",
+            f"least({KEY_FACTOR} * sqrt(src_names * names / (src_names + names)), {MOST_KEYS}) AS affordable",
         )
         .where("least(src_slack, tgt_slack) >= 0")
     )
@@ -117,28 +127,33 @@ def _character_counts(names: DataFrame) -> dict[int, int]:
 
 
 def _entries(names: DataFrame, other: str, counts: dict[int, int]) -> DataFrame:
-    """The ``key`` and ``room`` of the entries of names that are joined to their cells."""
-    carried = ["number", "min_score", *PROFILE]
+    """For names that are joined to their cells: each ``key``, its ``room`` and the profile of what follows it."""
+    carried, added = ["number", "min_score", "size"], ["key", "room", "once", "twice"]
     given = ["name", "slack", "cell", "src_slack", "tgt_slack", "fewest", "affordable"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prefixes = Prefixes(counts)
+
+        @lru_cache(maxsize=1)
+        def spelled(name: str) -> tuple[np.ndarray, ...]:
+            points, order = prefixes.rarest_first(name)
+            return points, order, rest_profiles(points, order)
+
         for batch in batches:
-            rarest_first, first, held, keys, rooms = cache(prefixes.rarest_first), 0, 0, [], []
+            first, held, made = 0, 0, []
             for name, slack, cell, *slacks, fewest, affordable in zip(*batch.select(given).to_pydict().values()):
-                own, room = prefixes.keys(*rarest_first(name), slack, key_depth(slacks, fewest, affordable))
-                keys.append(own ^ cell)
-                rooms.append(room)
-                held, end = held + len(own), first + len(keys)
+                (points, order, rests), depth = spelled(name), key_depth(tuple(slacks), fewest, affordable)
+                keys, room = prefixes.keys(points, order, slack, depth)
+                made.append(np.array([keys ^ cell, room, *rests.take(room - depth, 1)]))
+                held, end = held + len(keys), first + len(made)
                 if held >= _KEYS_AT_ONCE or end == len(batch):
-                    rows = batch.select(carried).take(np.repeat(np.arange(first, end), [len(one) for one in keys]))
-                    made = [np.concatenate(keys), np.concatenate(rooms)]
-                    yield pa.record_batch([*rows.columns, *made], [*carried, "key", "room"])
-                    first, held, keys, rooms = end, 0, [], []
+                    rows = batch.select(carried).take(np.repeat(np.arange(first, end), [one.shape[1] for one in made]))
+                    yield pa.record_batch([*rows.columns, *np.hstack(made)], carried + added)
+                    first, held, made = end, 0, []
 
     fitting = names.selectExpr("*", f"{_matched('min_score', 'size', f'{other}shortest')} AS needed")
     fitting = fitting.where(f"needed <= least(size, {other}longest)").selectExpr("*", "size - needed AS slack")
-    schema = fitting.selectExpr(*carried, "0L AS key", "0L AS room").schema.toNullable()
+    schema = fitting.selectExpr(*carried, *(f"0L AS {column}" for column in added)).schema.toNullable()
     return fitting.select(*carried, *given).mapInArrow(run, schema)
 
 
@@ -155,7 +170,7 @@ class PrefixIndex:
     def of(cls, questions: DataFrame, names: DataFrame) -> PrefixIndex:
         """Index ``questions``, each a ``src_name`` with a ``min_score`` above 0, and the ``names`` that may answer.
 
-        Both carry their profile and a ``scope_key``, and meet only within one scope. Other columns travel along.
+        Both carry their ``size`` and a ``scope_key``, and meet only within one scope. Other columns travel along.
         """
 
         def numbered(rows: DataFrame, name: str, number: str) -> DataFrame:
@@ -178,15 +193,19 @@ class PrefixIndex:
             lambda: checkpoint(_entries(sources, "", counts)),
             lambda: checkpoint(_entries(targets, "src_", counts).drop("min_score")),
         )
-        renamed = {column: f"src_{column}" for column in ("number", "room", *PROFILE)}
+        renamed = {column: f"src_{column}" for column in asked.drop("key", "min_score").columns}
         return cls(questions, names, asked.withColumnsRenamed(renamed), offered)
 
     def meetings(self) -> DataFrame:
         """One row for each key that a question and a name share at positions that leave enough to match."""
+        matchable = (
+            f"{own}room - bit_count({own}once & ~{other}once) - bit_count({own}twice & ~{other}twice)"
+            for own, other in (("src_", ""), ("", "src_"))
+        )
         needed = f"min_score * (src_size + size) - {2 * _ROUNDING}"
-        return tiled_join(self.asked, self.offered, ["key"]).where(f"2 * least(src_room, room) >= {needed}")
+        return tiled_join(self.asked, self.offered, ["key"]).where(f"2 * least({', '.join(matchable)}) >= {needed}")
 
     def candidates(self) -> DataFrame:
         """Each question with each name that may reach its threshold, once. No name that does is missing."""
-        pairs = self.meetings().where(f"{score_ceiling('src_', '')} >= min_score").select("src_number", "number")
-        return pairs.distinct().join(self.questions, "src_number").join(self.names.drop("scope_key"), "number")
+        pairs = self.meetings().select("src_number", "number").distinct()
+        return pairs.join(self.questions, "src_number").join(self.names.drop("scope_key"), "number")

@@ -18,7 +18,7 @@ from lineweave import cli
 from lineweave.functions.similarity import in_order, profile, score_ceiling
 from lineweave.operators import name_index
 from lineweave.operators.matching import match, match_datasets, match_indexed
-from lineweave.operators.prefix_index import Prefixes, PrefixIndex, key_depth
+from lineweave.operators.prefix_index import Prefixes, PrefixIndex, key_depth, rest_profiles
 from lineweave.operators.saved_index import NameIndex, save_name_index
 from lineweave.queries.inputs import Inputs
 from lineweave.runtime.store import Store
@@ -33,7 +33,7 @@ WORDS = """account address batch budget carrier claim contract customer daily de
     ticket vendor voucher warranty zone""".split()
 ODD_NAMES = ["", "a", "ab", "ba", "aaaaaaaa", "aaaaaaab", "🙂 x", "🙂🙂 x", "größe", "grösse", "\x00\x00a"]
 ODD_NAMES += ["long_name_" * 21, "long_name_" * 22]
-SHORT_TEXT = st.text("abcé🙂_", max_size=12)
+SHORT_TEXT = st.text("abc!é🙂_", max_size=12)
 
 
 def table_names(seed: int, count: int) -> list[str]:
@@ -70,8 +70,17 @@ def scored_pairs(spark, monkeypatch):
 def test_names_share_a_key_that_leaves_room_for_all_they_match(a, b, depth, counts):
     matched = sum(block.size for block in SequenceMatcher(None, a, b).get_matching_blocks())
     prefixes, depth = Prefixes(counts), min(depth, matched)
-    found = (prefixes.keys(*prefixes.rarest_first(name), len(name) - matched, depth) for name in (a, b))
-    assert np.intersect1d(*(keys[room >= matched] for keys, room in found)).size
+    entries = []
+    for name in (a, b):
+        keys, room = prefixes.keys(*(spelled := prefixes.rarest_first(name)), len(name) - matched, depth)
+        rests = rest_profiles(*spelled).view(np.uint64)[:, room - depth]
+        entries.append(dict(zip(keys.tolist(), zip(room.tolist(), rests.T))))
+
+    def matchable(own, other) -> int:
+        return own[0] - int(np.bitwise_count(own[1] & ~other[1]).sum())
+
+    met = [[side[key] for side in entries] for key in entries[0].keys() & entries[1].keys()]
+    assert any(min(matchable(*both), matchable(*both[::-1])) >= matched for both in met)
 
 
 def test_keys_get_longer_as_a_cell_can_afford_more_of_them():
@@ -81,7 +90,7 @@ def test_keys_get_longer_as_a_cell_can_afford_more_of_them():
 
 @pytest.mark.parametrize(("threshold", "share"), [(0.63, 0.3), (0.7, 0.1), (0.8, 0.03)])
 def test_prefix_candidates_hold_every_match_and_few_other_pairs(spark, monkeypatch, threshold, share):
-    monkeypatch.setattr("lineweave.operators.prefix_index.PAIRS_PER_KEY", 0.1)
+    monkeypatch.setattr("lineweave.operators.prefix_index.KEY_FACTOR", 50)
     sources, targets = table_names(1, 300), table_names(2, 300)
     questions = profiled(spark, sources, "src_").selectExpr("*", "1L AS scope_key", f"{threshold}D AS min_score")
     names = profiled(spark, [*targets, None]).selectExpr("*", "explode(array(1L, 2L)) AS scope_key")
