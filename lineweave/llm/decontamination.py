@@ -5,27 +5,45 @@ suits all pairs. As in LSH Ensemble (Zhu et al., 2016), sets are partitioned by
 threshold is turned into the least similarity that two partitions allow, and the signature is made just
 long enough to notice that similarity. Signatures use one-permutation hashing (Li et al., 2012): the hash
 range is cut into bins, each keeps its minimum and is a band of its own, so length costs no hashing.
+
+Items are folded and hashed in tasks, and the corpus is scanned once whatever the size of the benchmark. An index
+that measures at most ``INDEX_BYTES`` is broadcast to that scan. A larger one stays in the cluster: a Bloom filter
+picks the documents that may hold an indexed hash, and their signatures are joined with those of the items.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lineweave.llm.corpus import ROW_KEY, broadcast_object, join_rows, map_texts, row_keys, texts
+from lineweave.llm.summaries import HashFilter
 from lineweave.llm.words import DROP_PUNCTUATION, Hashes, hash_words
-from lineweave.runtime.checkpoints import sized, written
-from lineweave.runtime.parallel import union_all
-
-# The benchmark is searched in blocks of at most this much text, plus one item. One block is broadcast at a time.
-BLOCK_BYTES = 16 << 20
-
+from lineweave.runtime.checkpoints import observed, sized, written
+from lineweave.runtime.parallel import spread
+from lineweave.runtime.skew import tiled_join
+from lineweave.runtime.tasks import map_rows
+
+INDEX_BYTES = 64 << 20
+
+_ENTRY_BYTES = 17
+_ITEM_BYTES = 24
+_VERIFIED_AT_ONCE = 64
+_SIZE_CLASSES = 32
+_POWERS_OF_TWO = np.uint64(1) << np.arange(64, dtype=np.uint64)
+_ITEM_SCHEMA = "item_id bigint, text binary, length int, item_class int, hashes array<bigint>, levels array<tinyint>"
+_SUSPECT_SCHEMA = """doc_id bigint, text_key int, text binary,
+    hashes array<bigint>, levels array<tinyint>, size_classes array<tinyint>"""
 _SCHEMA = "doc_id bigint, text_key int, item_id bigint, shared_shingles bigint, item_shingles bigint"
 _OTHER_SIGNS = re.compile(r"[^\x00-\x7f\w]")
 # Scripts that are written without spaces: Thai to Myanmar, Khmer, kana and the Han ideographs.
@@ -45,9 +63,15 @@ def _shingles(folded: bytes, length: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[shift:] for shift in range(length))))
 
 
-def _steps(ascending: np.ndarray) -> np.ndarray:
-    """Each hash XOR the one before. A hash is the minimum of its bin if this reaches the bin's width."""
-    return ascending ^ np.concatenate([~ascending[:1], ascending[:-1]])
+def _signatures(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and their *levels*.
+
+    Bins nest, so a hash is the minimum of its bin in every signature of ``2 ** level`` or more bins.
+    """
+    ascending = np.sort(hashes)
+    steps = ascending ^ np.concatenate([~ascending[:1], ascending[:-1]])
+    new = np.flatnonzero(steps)
+    return ascending[new], (65 - np.searchsorted(_POWERS_OF_TWO, steps[new], "right")).astype(np.int8)
 
 
 def signature_bits(document_size: int, item_size: int, threshold: float, miss_rate: float) -> int:
@@ -66,106 +90,198 @@ def signature_bits(document_size: int, item_size: int, threshold: float, miss_ra
     return 64
 
 
+def _bit_table(item_classes: Iterable[int], threshold: float, miss_rate: float) -> np.ndarray:
+    """The signature bits by size class: documents of under ``2 ** row`` shingles, items of ``2 ** column`` or more."""
+    table = np.zeros((_SIZE_CLASSES, _SIZE_CLASSES), np.int8)
+    for column in item_classes:
+        table[:, column] = [signature_bits(1 << row, 1 << column, threshold, miss_rate) for row in range(len(table))]
+    return table
+
+
+def _signed_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """Each distinct item that has words: its number, folded text, ``length`` of shingle, size class and signatures."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            folded = [_folded(text) for text in batch["text"].to_pylist()]
+            words = hash_words(folded, DROP_PUNCTUATION)
+            lengths = np.minimum(np.diff(words.bounds), shingle_words)
+            for length in set(lengths.tolist()) - {0}:
+                rows, grams = np.flatnonzero(lengths == length), words.grams(length)
+                hashes, levels = zip(*(_signatures(grams.of_text(row)) for row in rows))
+                yield {
+                    "item_id": batch["item_id"].take(rows),
+                    "text": [folded[row] for row in rows],
+                    "length": [length] * len(rows),
+                    "item_class": [len(own).bit_length() - 1 for own in hashes],
+                    "hashes": [own.view(np.int64) for own in hashes],
+                    "levels": levels,
+                }
+
+    items = benchmark.selectExpr("CAST(item_id AS bigint) AS item_id", "CAST(text AS string) AS text")
+    signed = map_texts(items.where("text IS NOT NULL").distinct(), run, _ITEM_SCHEMA)
+    return signed.withColumn("item", F.monotonically_increasing_id())
+
+
 @dataclass(frozen=True)
 class _Partition:
-    """The sorted shingle hashes of the items of one size class. Bins nest, so they hold signatures of every length."""
+    """The sorted shingle hashes of the items of one size class, each with its level and its item."""
 
-    least_size: int
+    item_class: int
     hashes: np.ndarray
-    steps: np.ndarray
+    levels: np.ndarray
     items: np.ndarray
 
-    def colliding(self, signature: np.ndarray, bin_width: int) -> Iterator[int]:
+    def colliding(self, signature: np.ndarray, bits: int) -> Iterator[int]:
         """The items that have the same minimum as ``signature`` in some bin."""
         places = np.searchsorted(self.hashes, signature)
         for start in places[self.hashes.take(places, mode="clip") == signature]:
             entries = slice(start, np.searchsorted(self.hashes, self.hashes[start], "right"))
-            yield from self.items[entries][self.steps[entries] >= bin_width].tolist()
+            yield from self.items[entries][self.levels[entries] <= bits].tolist()
 
 
 class _ItemIndex:
-    """Folded benchmark items that have one length of shingle, partitioned by their number of shingles."""
-
-    def __init__(self, items: Sequence[tuple[int, bytes]], shingle_words: int, threshold: float, miss_rate: float):
-        self.shingle_words, self.threshold = shingle_words, threshold
-        self.ids = [item_id for item_id, _ in items]
-        self.texts = [text for _, text in items]
-        grams = hash_words(self.texts, DROP_PUNCTUATION).grams(shingle_words)
-        by_size: dict[int, list] = {}
-        for item in range(len(items)):
-            if len(hashes := np.unique(grams.of_text(item))):
-                entries = hashes, _steps(hashes), np.full(len(hashes), item, np.int32)
-                by_size.setdefault(1 << (len(hashes).bit_length() - 1), []).append(entries)
-        self.partitions = []
-        for size, members in by_size.items():
-            columns = [np.concatenate(column) for column in zip(*members)]
-            order = np.argsort(columns[0])
-            self.partitions.append(_Partition(size, *(column[order] for column in columns)))
-        self.bin_widths = [
-            [1 << (64 - signature_bits(1 << size_class, size, threshold, miss_rate)) for size in by_size]
-            for size_class in range(32)
-        ]
+    """Signed items that have one ``length`` of shingle, in memory and partitioned by their size class."""
+
+    def __init__(self, items: pa.Table, length: int, bits: np.ndarray):
+        self.length, self.bits, self.ids, self.texts = length, bits, items["item_id"], items["text"]
+        hashes, levels = (pc.list_flatten(items[name]).to_numpy() for name in ("hashes", "levels"))
+        owners = np.repeat(np.arange(len(items)), pc.list_value_length(items["hashes"]).to_numpy())
+        order = np.argsort(hashes := hashes.view(np.uint64))
+        classes = items["item_class"].to_numpy()[owners[order]]
+        members = {item_class: order[classes == item_class] for item_class in np.unique(classes).tolist()}
+        self.partitions = [_Partition(number, hashes[own], levels[own], owners[own]) for number, own in members.items()]
 
     def candidates(self, hashes: np.ndarray) -> set[int]:
         """The items whose signature collides with a document's, at the length that their two sizes call for."""
-        ascending = np.sort(hashes)
-        steps = _steps(ascending)
-        size_class = int(np.count_nonzero(steps)).bit_length()
+        ascending, levels = _signatures(hashes)
         found: set[int] = set()
-        for partition, bin_width in zip(self.partitions, self.bin_widths[size_class]):
-            found.update(partition.colliding(ascending[steps >= bin_width], bin_width))
+        for partition in self.partitions:
+            bits = self.bits[len(ascending).bit_length(), partition.item_class]
+            found.update(partition.colliding(ascending[levels <= bits], bits))
         return found
 
-    def search(self, folded: list[bytes], words: Hashes) -> Iterator[tuple[int, int, int, int]]:
+    def search(self, folded: list[bytes], words: Hashes, threshold: float) -> Iterator[tuple[int, int, int, int]]:
         """Verified hits: the document's position, the item's id, and its shared and all shingles."""
-        grams = words.grams(self.shingle_words)
+        grams = words.grams(self.length)
         for row, text in enumerate(folded):
             if candidates := self.candidates(grams.of_text(row)):
-                present = _shingles(text, self.shingle_words)
+                present = _shingles(text, self.length)
                 for item in candidates:
-                    wanted = _shingles(self.texts[item], self.shingle_words)
-                    if (shared := len(wanted & present)) / len(wanted) >= self.threshold:
-                        yield row, self.ids[item], shared, len(wanted)
-
-
-def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
-    """The distinct items in blocks; there is always at least one."""
-    items = benchmark.selectExpr("CAST(item_id AS bigint)", "CAST(CAST(text AS string) AS binary) AS text")
-    block, size = [], 0
-    for item_id, text in items.where("text IS NOT NULL").distinct().toLocalIterator():
-        if size >= BLOCK_BYTES:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text) + 8
-    yield block
+                    wanted = _shingles(self.texts[item].as_py(), self.length)
+                    if (shared := len(wanted & present)) / len(wanted) >= threshold:
+                        yield row, self.ids[item].as_py(), shared, len(wanted)
 
 
-def _indexes(items: list[tuple], shingle_words: int, threshold: float, miss_rate: float) -> list[_ItemIndex]:
-    """One index for each length of shingle, since an item with too few words is one shorter shingle."""
-    by_length: dict[int, list] = {}
-    for item_id, text in items:
-        folded = _folded(bytes(text))
-        by_length.setdefault(min(len(folded.split()), shingle_words), []).append((item_id, folded))
-    return [_ItemIndex(alike, length, threshold, miss_rate) for length, alike in by_length.items() if length]
-
+@dataclass(frozen=True)
+class _Search:
+    """The saved signed items, the lengths of shingle and the size classes among them, and what counts as a hit."""
+
+    items: DataFrame
+    lengths: list[int]
+    item_classes: list[int]
+    threshold: float
+    miss_rate: float
+
+    def by_broadcast(self, docs: DataFrame) -> DataFrame:
+        """Find and verify all hits where the documents are read."""
+        threshold, items = self.threshold, self.items.toArrow()
+        bits = _bit_table(self.item_classes, threshold, self.miss_rate)
+        indexes = [_ItemIndex(items.filter(pc.field("length") == length), length, bits) for length in self.lengths]
+        shared = broadcast_object(docs.sparkSession, indexes)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            for batch in batches:
+                folded = [_folded(text) for text in batch["text"].to_pylist()]
+                words = hash_words(folded, DROP_PUNCTUATION)
+                if hits := [hit for index in shared.value for hit in index.search(folded, words, threshold)]:
+                    rows, *columns = zip(*hits)
+                    yield row_keys(batch, rows) | dict(zip(("item_id", "shared_shingles", "item_shingles"), columns))
+
+        found = written(map_texts(texts(docs), run, _SCHEMA))
+        shared.unpersist()
+        return found
 
-def _search_block(docs: DataFrame, indexes: list[_ItemIndex]) -> DataFrame:
-    shared = broadcast_object(docs.sparkSession, indexes)
+    def by_join(self, docs: DataFrame) -> DataFrame:
+        """Join signatures, and shuffle only the texts of the pairs that collide.
+
+        A phrase that many items share would pair them all with every document that has it. So each item
+        leaves out its commonest shingles, up to half as many as a hit needs, and signatures are made long
+        enough to notice the other half.
+        """
+        bits = _bit_table(self.item_classes, self.threshold / 2, self.miss_rate)
+        entries = sized(_rarer_entries(self.items, self.threshold / 2), written)
+        suspects = _suspects(docs, HashFilter.of(entries, "hash"), self.lengths, bits.max(1))
+        probes = suspects.selectExpr(
+            "suspect", "inline(arrays_zip(hashes, levels, size_classes)) AS (hash, level, size_class)"
+        )
+        pair_bits = F.lit(bits.ravel())[F.expr(f"int(size_class) * {_SIZE_CLASSES} + item_class")]
+        collisions = tiled_join(probes, entries.frame, ["hash"]).where(F.greatest("level", "item_level") <= pair_bits)
+        candidates = sized(collisions.select("suspect", "item").distinct(), written)
+        hosts = suspects.select("suspect", *ROW_KEY, "text").join(candidates.keys("suspect"), "suspect", "left_semi")
+        asked = candidates.frame.join(self.items.select("item", "item_id", "length", "text").hint("merge"), "item")
+        return written(_verified(hosts, asked.drop("item"), self.threshold))
+
+
+def _rarer_entries(items: DataFrame, spare_share: float) -> DataFrame:
+    """One row per hash of each item, less those that most items share, up to ``spare_share`` of its hashes."""
+    entries = items.selectExpr(
+        "item", "item_class", "size(hashes) AS size", "inline(arrays_zip(hashes, levels)) AS (hash, item_level)"
+    )
+    repeats = sized(entries.groupBy("hash").count().where("count > 1"), written)
+    return (
+        entries.join(repeats.joinable, "hash", "left")
+        .selectExpr("*", "row_number() OVER (PARTITION BY item ORDER BY count DESC, xxhash64(hash)) AS place")
+        .where(f"count IS NULL OR place > {spare_share}D * size")
+        .select("hash", "item", "item_class", "item_level")
+    )
+
+
+def _suspects(docs: DataFrame, indexed: HashFilter, lengths: list[int], most_bits: np.ndarray) -> DataFrame:
+    """Save and number the documents whose longest signatures may hold ``indexed`` hashes, with just those hashes."""
+    shared = broadcast_object(docs.sparkSession, indexed)
+
+    def probes(grams: Hashes) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+        for row in np.unique(grams.owners()[shared.value.may_hold(grams.values)]).tolist():
+            hashes, levels = _signatures(grams.of_text(row))
+            size_class = len(hashes).bit_length()
+            if len(kept := np.flatnonzero(shared.value.may_hold(hashes) & (levels <= most_bits[size_class]))):
+                yield row, (hashes[kept].view(np.int64), levels[kept], np.full(len(kept), size_class, np.int8))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             folded = [_folded(text) for text in batch["text"].to_pylist()]
-            words = hash_words(folded, DROP_PUNCTUATION)
-            if hits := [hit for index in shared.value for hit in index.search(folded, words)]:
-                rows, *columns = zip(*hits)
-                yield row_keys(batch, rows) | dict(zip(("item_id", "shared_shingles", "item_shingles"), columns))
-
-    found = written(map_texts(texts(docs), run, _SCHEMA))
+            words, by_row = hash_words(folded, DROP_PUNCTUATION), {}
+            for row, found in (probe for length in lengths for probe in probes(words.grams(length))):
+                by_row.setdefault(row, []).append(found)
+            if by_row:
+                columns = zip(*(map(np.concatenate, zip(*found)) for found in by_row.values()))
+                own = row_keys(batch, list(by_row)) | {"text": [folded[row] for row in by_row]}
+                yield own | dict(zip(("hashes", "levels", "size_classes"), columns))
+
+    found = written(map_texts(texts(docs), run, _SUSPECT_SCHEMA).withColumn("suspect", F.monotonically_increasing_id()))
     shared.unpersist()
     return found
 
 
+def _verified(hosts: DataFrame, asked: DataFrame, threshold: float) -> DataFrame:
+    """The true hits. Each document travels once and is followed by its candidates, which stream past its shingles."""
+
+    def run(rows: Iterator[dict]) -> Iterator[dict]:
+        for _, group in groupby(rows, itemgetter("suspect")):
+            host = next(group)
+            for length, items in groupby(group, itemgetter("length")):
+                present = _shingles(host["text"], length)
+                for item in items:
+                    wanted = _shingles(item["text"], length)
+                    if (shared := len(wanted & present)) / len(wanted) >= threshold:
+                        yield dict(host, item_id=item["item_id"], shared_shingles=shared, item_shingles=len(wanted))
+
+    together = spread(hosts.unionByName(asked, allowMissingColumns=True), "suspect")
+    in_turn = together.sortWithinPartitions("suspect", F.asc_nulls_first("length"))
+    return map_rows(in_turn, run, _SCHEMA, _VERIFIED_AT_ONCE)
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8, miss_rate: float = 1e-9
 ) -> DataFrame:
@@ -181,8 +297,15 @@ def find_contamination(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the containment threshold must be above 0 and at most 1")
-    blocks = (_indexes(items, shingle_words, threshold, miss_rate) for items in _item_blocks(benchmark))
-    hits = union_all(_search_block(docs, indexes) for indexes in blocks)
+    items, found = observed(
+        _signed_items(benchmark, shingle_words),
+        written,
+        index_bytes=f"coalesce(sum({_ITEM_BYTES}L + octet_length(text) + {_ENTRY_BYTES}L * size(hashes)), 0)",
+        lengths="collect_set(length)",
+        item_classes="collect_set(item_class)",
+    )
+    search = _Search(items, list(found["lengths"]), list(found["item_classes"]), threshold, miss_rate)
+    hits = search.by_broadcast(docs) if found["index_bytes"] <= INDEX_BYTES else search.by_join(docs)
     return hits.selectExpr("*", "shared_shingles / item_shingles AS containment")
 
 

@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineweave.llm.corpus import BATCH_BYTES, map_batches, map_texts
-from lineweave.runtime.checkpoints import lookup, written
+from lineweave.runtime.checkpoints import Sized, lookup, written
 
 STRIPE_VALUES = 2048
 MARK_WORDS = 1 << 20
+FILTER_WORDS = 1 << 22
+
+# Three fields of a hash choose its bits in a word of the filter, and the rest chooses the word.
+_BIT_FIELDS = (0, 6, 12)
+_WORD_FIELD = 18
 
 
 def sum_over_partitions(
@@ -88,3 +93,28 @@ class Marks:
             .where(f"coalesce(marks, 0) & mark_bit {'!=' if marked else '='} 0")
             .select(*rows.columns)
         )
+
+
+@dataclass(frozen=True)
+class HashFilter:
+    """A Bloom filter of at most ``FILTER_WORDS`` words, for tasks to test well-mixed 64-bit hashes in arrays.
+
+    It holds every hash that it was given and some others, so like :class:`Marks` it only saves work.
+    """
+
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, rows: Sized, column: str) -> HashFilter:
+        """Hold the values of ``column``, with a word for each while there is room. Only the words are collected."""
+        words = np.zeros(min(1 << rows.rows.bit_length(), FILTER_WORDS), np.int64)
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({column}, {field}) & 63))" for field in _BIT_FIELDS)
+        word = F.expr(f"shiftright({column}, {_WORD_FIELD}) & {len(words) - 1} AS word")
+        filled = rows.frame.groupBy(word).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(words.view(np.uint64))
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """For each unsigned hash, false only if it was not given."""
+        found = self.words.take((hashes >> _WORD_FIELD & len(self.words) - 1).view(np.int64))
+        return np.logical_and.reduce([found >> (hashes >> field & 63) & 1 for field in _BIT_FIELDS])

@@ -6,7 +6,9 @@ from functools import cache
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from lineweave.llm import decontamination
 from lineweave.llm.chaining import GAP_COST, Match, align, chain_scores, chains
 from lineweave.llm.decontamination import drop_contaminated, find_contamination, signature_bits
 from lineweave.llm.passages import remove_passages, repeated_passages
@@ -29,9 +31,16 @@ def shingles(text, length: int) -> set:
     return {tuple(words[at : at + length]) for at in range(len(words) - length + 1)}
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 6000], ids=["one block", "several blocks"])
-def test_contamination_equals_brute_force(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr("lineweave.llm.decontamination.BLOCK_BYTES", block_bytes)
+@pytest.fixture(params=["broadcast", "join", "join behind a full filter"])
+def any_benchmark_size(request, monkeypatch):
+    if request.param != "broadcast":
+        monkeypatch.setattr(decontamination, "INDEX_BYTES", -1)
+    if request.param == "join behind a full filter":
+        monkeypatch.setattr("lineweave.llm.summaries.FILTER_WORDS", 1)
+        request.getfixturevalue("large_scale")
+
+
+def test_contamination_equals_brute_force(spark, any_benchmark_size):
     writer = Writer(1)
     items = list(enumerate(writer.text(size) for size in (5, 6, 9, 14, 14, 29, 30, 40, 54, 59, 120, 300, 900)))
     leaks = [
@@ -61,6 +70,38 @@ def test_contamination_equals_brute_force(spark, monkeypatch, block_bytes):
     assert rows_of(drop_contaminated(docs, benchmark), "doc_id", "text") == in_order(clean)
 
 
+def test_nothing_is_found_without_documents_or_without_items(spark, any_benchmark_size):
+    docs = frame(spark, [(1, "ka lo mi")])
+    benchmark = spark.createDataFrame([(1, "ka lo mi"), (2, "?!")], "item_id bigint, text string")
+    assert find_contamination(docs.where("false"), benchmark).isEmpty()
+    assert find_contamination(docs, benchmark.where("item_id = 2")).isEmpty()
+    assert find_contamination(docs, benchmark.where("false")).isEmpty()
+
+
+def test_a_large_benchmark_takes_one_scan_and_its_stock_phrase_pairs_nothing(spark, monkeypatch):
+    writer, phrase = Writer(2), "which of the following statements about this is true"
+    items = [(number, f"{phrase} {writer.text(30)}") for number in range(600)]
+    rows = [(number, f"{writer.text(50)} {phrase} indeed {writer.text(50)}") for number in range(600)]
+    rows += [(1000 + number, f"{writer.text(50)} {text}") for number, text in items[:20]]
+    read, asked, collected = spark.sparkContext.accumulator(0), [], []
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    verified, to_arrow = decontamination._verified, type(docs).toArrow
+
+    def counted(texts):
+        read.add(len(texts))
+        return texts
+
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 10_000)
+    monkeypatch.setattr(decontamination, "_verified", lambda *given: asked.append(given[1]) or verified(*given))
+    monkeypatch.setattr(type(docs), "toArrow", lambda table: collected.extend(table.columns) or to_arrow(table))
+    found = find_contamination(
+        docs.withColumn("text", F.arrow_udf(counted, "string").asNondeterministic()("text")),
+        spark.createDataFrame(items, "item_id bigint, text string"),
+    )
+    assert rows_of(found, "doc_id", "item_id") == [(1000 + number, number) for number in range(20)]
+    assert read.value == len(rows) and "text" not in collected and asked[0].count() < 40
+
+
 def test_signatures_grow_with_the_document_and_shrink_with_the_item():
     assert signature_bits(1 << 16, 16, 0.8, 1e-9) > signature_bits(1 << 10, 16, 0.8, 1e-9) > signature_bits(
         1 << 10, 256, 0.8, 1e-9
