@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+# Bytes and words are hashed this many at a time, so working arrays do not grow with a text.
+WINDOW = 1 << 16
+
 _BASE = 0x9E3779B97F4A7C15
+_MODULUS = 1 << 64
 
 
 def _byte_kinds(punctuation: int) -> bytes:
@@ -53,24 +57,52 @@ class Hashes:
 
     def grams(self, length: int) -> Hashes:
         """The hashes of all runs of ``length`` neighbours within one text."""
-        count = max(len(self.values) - length + 1, 0)
-        grams = self.values[:count].copy()
-        for shift in range(1, length):
-            grams *= np.uint64(_BASE)
-            grams += self.values[shift : shift + count]
-        owners = self.owners()
-        within = owners[:count] == owners[length - 1 :]
-        return Hashes(scramble(grams[within]), bounds_of(np.maximum(np.diff(self.bounds) - length + 1, 0)))
+        bounds = bounds_of(np.maximum(np.diff(self.bounds) - length + 1, 0))
+        within = np.ones(max(len(self.values) - length + 1, 0), bool)
+        crossing = (self.bounds[:, None] - np.arange(1, length)).ravel()
+        within[crossing[(crossing >= 0) & (crossing < len(within))]] = False
+        found, filled = np.empty(bounds[-1], np.uint64), 0
+        for start in range(0, len(within), WINDOW):
+            kept = within[start : start + WINDOW]
+            grams = self.values[start : start + len(kept)].copy()
+            for first in range(start + 1, start + length):
+                grams *= np.uint64(_BASE)
+                grams += self.values[first : first + len(kept)]
+            grams = scramble(grams[kept])
+            found[filled : filled + len(grams)] = grams
+            filled += len(grams)
+        return Hashes(found, bounds)
+
+
+def _word_hashes(joined: bytes, kinds: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the words that end in each window: the place before each, and its hash.
+
+    A hash is the difference of one running polynomial over the bytes at the word's two ends, moved to a common
+    origin. A word that is still open at the end of a window is carried into the next.
+    """
+    size = min(WINDOW, len(joined))
+    powers, inverses = (np.cumprod(np.full(size, pow(_BASE, sign, _MODULUS), np.uint64)) for sign in (1, -1))
+    total, opened = np.uint64(0), [np.empty(0, kind) for kind in (np.int64, np.uint64, np.uint64)]
+    for start in range(0, len(joined) - 1, size):
+        part = joined[start : start + size + 1]
+        kind = np.frombuffer(part.translate(kinds), np.uint8)
+        changes = np.flatnonzero(kind[1:] != kind[:-1])
+        opens, closes = changes[kind[changes + 1] != 0], changes[kind[changes] != 0]
+        running = np.cumsum(powers[: len(part) - 1] * np.frombuffer(part, np.uint8)[:-1])
+        running *= np.uint64(pow(_BASE, start, _MODULUS))
+        running += total
+        new = opens + start, running[opens], inverses[opens] * np.uint64(pow(_BASE, 1 - start, _MODULUS))
+        columns = [np.concatenate(both) for both in zip(opened, new)]
+        before, earlier, to_origin = (column[: len(closes)] for column in columns)
+        total, opened = running[-1], [column[len(closes) :] for column in columns]
+        yield before, scramble((running[closes] - earlier) * to_origin + (closes + start - before).astype(np.uint64))
 
 
 def hash_words(texts: Sequence[bytes], kinds: bytes) -> Hashes:
-    """Hash all words at once, as differences of one running polynomial over the bytes."""
-    joined = b" ".join([b"", *texts, b""])
-    kind = np.frombuffer(joined.translate(kinds), np.uint8)
-    changes = np.flatnonzero(kind[1:] != kind[:-1])
-    before, last = changes[kind[changes + 1] != 0], changes[kind[changes] != 0]
-    powers = np.cumprod(np.broadcast_to(np.uint64(_BASE), len(joined)))
-    running = np.cumsum(powers * np.frombuffer(joined, np.uint8))
-    aligned = (running[last] - running[before]) * powers[len(joined) - 1 - before]
-    values = aligned * np.uint64(pow(_BASE, -len(joined), 1 << 64)) + (last - before).astype(np.uint64)
-    return Hashes(scramble(values), np.searchsorted(before, bounds_of([len(text) + 1 for text in texts])))
+    """Hash all words of all texts. Equal words get equal hashes wherever they stand."""
+    starts = bounds_of([len(text) + 1 for text in texts])
+    values, bounds = [], np.zeros_like(starts)
+    for before, hashes in _word_hashes(b" ".join([b"", *texts, b" "]), kinds):
+        values.append(hashes)
+        bounds += np.searchsorted(before, starts)
+    return Hashes(np.concatenate(values), bounds)

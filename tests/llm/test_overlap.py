@@ -1,7 +1,9 @@
 """Benchmark items and repeated passages inside documents, against brute force and planted cases."""
 
 import re
+import tracemalloc
 from functools import cache
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -25,6 +27,24 @@ def test_equal_words_and_only_those_hash_alike_in_any_batch(texts):
             assert value == hash_words([word], SPLIT_PUNCTUATION).values[0] and seen.setdefault(value, word) == word
 
 
+@given(st.lists(st.text("ab.! ", max_size=30).map(str.encode), max_size=5), st.integers(1, 9), st.integers(1, 5))
+def test_hashes_do_not_depend_on_where_windows_end(texts, window, length):
+    with patch("lineweave.llm.words.WINDOW", window):
+        grams = hash_words(texts, SPLIT_PUNCTUATION).grams(length)
+    alone = [hash_words([text], SPLIT_PUNCTUATION).grams(length).values.tolist() for text in texts]
+    assert [grams.of_text(number).tolist() for number in range(len(texts))] == alone
+    assert len(grams.values) == sum(max(len(re.findall(rb"[.!]+|[ab]+", text)) - length + 1, 0) for text in texts)
+
+
+def test_hashing_a_very_long_text_takes_a_few_times_its_size():
+    text = f"{Writer(3).text(50_000)} ".encode() * 100
+    tracemalloc.start()
+    grams = hash_words([text], SPLIT_PUNCTUATION).grams(5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(grams.values) == 5_000_000 - 4 and peak < 4 * len(text)
+
+
 @cache
 def shingles(text, length: int) -> set:
     words = re.findall(r"[一-鿿]|[^\W一-鿿]+", (text or "").casefold())
