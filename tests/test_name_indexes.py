@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lineweave import cli
 from lineweave.functions.similarity import in_order, profile, score_ceiling
 from lineweave.operators import name_index
-from lineweave.operators.matching import match, match_datasets, match_indexed
+from lineweave.operators.matching import dataset_matcher, match, match_datasets, match_indexed
 from lineweave.operators.prefix_index import Prefixes, PrefixIndex, key_depth, rest_profiles
 from lineweave.operators.saved_index import NameIndex, save_name_index
 from lineweave.queries.inputs import Inputs
@@ -169,6 +169,15 @@ def test_a_name_that_many_sources_and_targets_share_is_spread_over_tasks(spark,
     assert scored_pairs.value == 11
 
 
+def test_ten_thousand_namesakes_on_both_sides_are_spread_without_any_tuning(spark, tmp_path, scored_pairs):
+    places = [f"{side}/s{at}/LOG" for side in ("r1/app", "r2") for at in range(10_000)]
+    data = inputs(spark, tmp_path, [dataset(place, place) for place in places], [rule(".*", "{name}")])
+    pairs = dataset_matcher(data["lineage_rules"], data.assets(), RUN_TIME).pairs()
+    per_task = [count for _, count in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 10_000**2 and max(per_task) < 10_000**2 / 10
+    assert scored_pairs.value == 1
+
+
 def steps_above_the_index(frame) -> set[str]:
     """The kinds of plan nodes that lie between a scan of saved entries and the join that reads it."""
     nodes, found = iter(json.loads(frame._jdf.queryExecution().executedPlan().initialPlan().toJSON())), []
