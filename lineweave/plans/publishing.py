@@ -16,18 +16,21 @@ from lineweave.operators.resources import as_resource_hits, last_hit_id, missing
 from lineweave.operators.search import hits_in_rule_scopes
 from lineweave.plans.lineage import Catalog, ImportModel, Options, store_bundles, store_lineage
 from lineweave.plans.reporting import report
-from lineweave.runtime.parallel import concurrently, distinct_rows
+from lineweave.runtime.checkpoints import compacted
+from lineweave.runtime.parallel import concurrently, distinct_in_order
 from lineweave.runtime.store import Commit, Store
 from lineweave.sinks.bundles import PUBLISH_STAGES
 from lineweave.sinks.search_pages import write_search_pages
 
 
-def _write_extract(commit: Commit, scoped_hits: DataFrame, resource_hits: DataFrame) -> None:
+def _write_extract(
+    commit: Commit, scoped_hits: DataFrame, resource_hits: DataFrame, compression: str | None = None
+) -> None:
     resources = resource_hits.drop("class_type").selectExpr("*", f"'{RESOURCE_CLASS}' AS class_type")
     concurrently(
         commit.store.spark,
-        lambda: write_search_pages(resources, commit.folder("resource_pages")),
-        lambda: write_search_pages(scoped_hits, commit.folder("asset_pages"), page_by="origin"),
+        lambda: write_search_pages(resources, commit.folder("resource_pages"), compression=compression),
+        lambda: write_search_pages(scoped_hits, commit.folder("asset_pages"), "origin", compression),
     )
 
 
@@ -83,7 +86,7 @@ def _adopt_links(commit: Commit, stored_links: DataFrame) -> None:
 
 
 def _replace_links(commit: Commit, edges: DataFrame, options: Options) -> None:
-    links = distinct_rows(edges.selectExpr("lineage_name AS resource_name", *LINK))
+    links = distinct_in_order(compacted(edges.selectExpr("lineage_name AS resource_name", *LINK)))
     commit.upsert("links", links.selectExpr("*", f"{instant(options.run_time)} AS loaded_at"), ["resource_name"])
 
 
@@ -138,6 +141,7 @@ def sync_catalog(
     One commit holds the extract, the registrations and the bundles. ETL resources are then upserted
     into ``published``, and last the lineages, together with their ``links``. Every step is keyed, so
     a restart at any point repeats none. ``plan`` has one row per bundle of the latest sync.
+    Every sync keeps its own extract, so its JSON pages are gzipped.
     """
     store = Store(rules.sparkSession, output)
     with store.commit() as commit:
@@ -154,7 +158,7 @@ def sync_catalog(
         concurrently(
             store.spark,
             pack,
-            lambda: _write_extract(commit, scoped_hits, resource_hits),
+            lambda: _write_extract(commit, scoped_hits, resource_hits, "gzip"),
             lambda: _adopt_links(commit, stored_links),
         )
     with store.commit() as commit:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from lineweave.runtime import checkpoints
 from lineweave.runtime.files import Folder
 from lineweave.runtime.session import build_session
 
@@ -73,11 +74,14 @@ def stop_at_commit(monkeypatch):
 def saved_rows(spark, monkeypatch):
     """Call to get the number of rows in the largest intermediate result that was saved so far."""
     frame_type, saved = type(spark.range(0)), []
-    checkpoint = frame_type.checkpoint
 
-    def recording(frame):
-        saved.append(result := checkpoint(frame))
-        return result
+    def recording(save):
+        def record(*arguments):
+            saved.append(result := save(*arguments))
+            return result
 
-    monkeypatch.setattr(frame_type, "checkpoint", recording)
+        return record
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+    monkeypatch.setattr(checkpoints, "written", recording(checkpoints.written))
     return lambda: max(frame.count() for frame in saved)
