@@ -80,6 +80,16 @@ def test_a_source_is_found_among_hundreds_of_like_named_datasets(spark):
     assert_rows(firsts.select("src_id", "tgt_id"), links[100:])
 
 
+def test_recommending_among_many_like_names_saves_no_pairs(spark, saved_rows):
+    assets = [("dataset", f"d{n}", f"sales_order_history_{n}", f"dw/t{n}") for n in range(300)]
+    suggested = recommend_sources(
+        frame(spark, "src_id string, tgt_id string", [("d0", "d1")]),
+        frame(spark, "kind string, reference_id string, name string, path string", assets),
+    )
+    assert suggested.count() == 5 * 299
+    assert saved_rows() <= 2 * len(assets)
+
+
 def test_induction_counts_an_open_pattern_without_saving_its_pairs(spark, monkeypatch, saved_rows):
     monkeypatch.setattr("lineweave.operators.scopes.CROWDED_SCOPE", 100)
     links = [(f"app/sales_orders_{n}", f"dw/stg_sales_orders_{n}") for n in range(200)]
