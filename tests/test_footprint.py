@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from lineweave.model import ELEMENT_FLOW
-from lineweave.plans import publishing
+from lineweave.plans import discovery, publishing
 from lineweave.queries.inputs import Inputs
 from lineweave.runtime.checkpoints import shared_folder
 from lineweave.sources.search_pages import read_search_pages
@@ -74,3 +74,7 @@ def test_a_sync(mirror, bytes_per_link):
     store = publishing.sync_catalog(*tables, mirror.model(), mirror.output(), OPTIONS)
     assert bytes_per_link() < 930
     assert read_search_pages(mirror.spark, store.location("asset_pages")).count() == mirror["asset_hits"].count()
+
+
+def test_discovering_links(mirror, bytes_per_link):
+    assert bytes_per_link(discovery.likely_links(mirror.assets(), "dw", 0.95, 0.95)) < 430
