@@ -8,12 +8,13 @@ from urllib.parse import urlparse
 import pytest
 
 from lineweave.model import ELEMENT_FLOW
-from lineweave.plans import discovery, publishing
+from lineweave.operators import links
+from lineweave.plans import discovery, lineage, publishing, verification
 from lineweave.queries.inputs import Inputs
 from lineweave.runtime.checkpoints import shared_folder
 from lineweave.sources.search_pages import read_search_pages
 from tests import tiny_catalog
-from tests.builders import OPTIONS, dataset, element, rule, write_tables
+from tests.builders import OPTIONS, dataset, element, frame, rule, write_tables
 
 TABLES = [hashlib.sha256(str(number).encode()).hexdigest() for number in range(300)]
 COLUMNS = [f"column_{letter}" for letter in "abcdefghijklmnop"]
@@ -78,3 +79,11 @@ def test_a_sync(mirror, bytes_per_link):
 
 def test_discovering_links(mirror, bytes_per_link):
     assert bytes_per_link(discovery.likely_links(mirror.assets(), "dw", 0.95, 0.95)) < 430
+
+
+def test_resolving_the_links_of_a_bundle(mirror, bytes_per_link):
+    bundle = ("0L AS file_id", "'' AS workspace", "'lineage' AS kind", "resource_name", "'links.csv' AS member")
+    cells = ("src_id AS source", "tgt_id AS target", "association", "string(NULL) AS external_id")
+    prefixes = frame(mirror.spark, "workspace string, etl_resource string, prefix string, is_placeholder boolean", [])
+    records = mirror.edges().selectExpr(*bundle, *cells)
+    assert bytes_per_link(verification.resolved_links(records, mirror.sightings(), prefixes)) < 380
