@@ -9,7 +9,7 @@ import pytest
 
 from lineweave.model import ELEMENT_FLOW
 from lineweave.operators import links
-from lineweave.plans import discovery, lineage, publishing, verification
+from lineweave.plans import discovery, drift, lineage, publishing, verification
 from lineweave.queries.inputs import Inputs
 from lineweave.runtime.checkpoints import shared_folder
 from lineweave.sources.search_pages import read_search_pages
@@ -87,3 +87,9 @@ def test_resolving_the_links_of_a_bundle(mirror, bytes_per_link):
     prefixes = frame(mirror.spark, "workspace string, etl_resource string, prefix string, is_placeholder boolean", [])
     records = mirror.edges().selectExpr(*bundle, *cells)
     assert bytes_per_link(verification.resolved_links(records, mirror.sightings(), prefixes)) < 380
+
+
+def test_comparing_the_links_of_two_extracts(mirror, bytes_per_link):
+    edges = mirror.edges().selectExpr("*", "'old' AS workspace")
+    assets = mirror.sightings().selectExpr("* EXCEPT (workspace)", "explode(array('old', 'new')) AS workspace")
+    assert bytes_per_link(drift.changed_links(edges, assets)) < 370
