@@ -12,6 +12,7 @@ from lineweave.operators import links
 from lineweave.plans import discovery, drift, lineage, publishing, verification
 from lineweave.queries.inputs import Inputs
 from lineweave.runtime.checkpoints import shared_folder
+from lineweave.runtime.store import Store
 from lineweave.sources.search_pages import read_search_pages
 from tests import tiny_catalog
 from tests.builders import OPTIONS, dataset, element, frame, rule, write_tables
@@ -93,3 +94,10 @@ def test_comparing_the_links_of_two_extracts(mirror, bytes_per_link):
     edges = mirror.edges().selectExpr("*", "'old' AS workspace")
     assets = mirror.sightings().selectExpr("* EXCEPT (workspace)", "explode(array('old', 'new')) AS workspace")
     assert bytes_per_link(drift.changed_links(edges, assets)) < 370
+
+
+def test_telling_new_rows_from_stored_ones(mirror, bytes_per_link):
+    store = Store(mirror.spark, mirror.output())
+    with store.commit() as commit:
+        commit.append_to_buckets("edges", mirror.edges(), "0")
+    assert bytes_per_link(store.unseen("edges", mirror.edges(), [0])) < 180
