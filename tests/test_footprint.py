@@ -10,6 +10,7 @@ import pytest
 from lineweave.model import ELEMENT_FLOW
 from lineweave.operators import links
 from lineweave.plans import discovery, drift, lineage, publishing, verification
+from lineweave.plans.refresh import LineageRefresher
 from lineweave.queries.inputs import Inputs
 from lineweave.runtime.checkpoints import shared_folder
 from lineweave.runtime.store import Store
@@ -101,3 +102,9 @@ def test_telling_new_rows_from_stored_ones(mirror, bytes_per_link):
     with store.commit() as commit:
         commit.append_to_buckets("edges", mirror.edges(), "0")
     assert bytes_per_link(store.unseen("edges", mirror.edges(), [0])) < 180
+
+
+def test_a_refresh(mirror, bytes_per_link):
+    refresher = LineageRefresher(mirror["lineage_rules"], mirror["resource_hits"], OPTIONS)
+    refresher.refresh(mirror["asset_hits"], mirror.output())
+    assert bytes_per_link() < 660
