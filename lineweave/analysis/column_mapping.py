@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineweave.operators.catalog import with_scopes
 from lineweave.operators.matching import Matches
+from lineweave.operators.scopes import members_around, scope_key
 from lineweave.runtime import skew
-from lineweave.runtime.checkpoints import checkpoint, written
-from lineweave.runtime.parallel import union_all
+from lineweave.runtime.checkpoints import checkpoint, compacted, written
+from lineweave.runtime.parallel import grouped_in_ranges, union_all
 
 PAIR = ["rule_id", "src_dataset_id", "tgt_dataset_id"]
 
@@ -30,16 +30,15 @@ def unmapped_elements(matches: Matches) -> DataFrame:
         "workspace AS space",
         "stack(2, 'source', src_path, 'target', tgt_path) AS (side, scope)",
     )
-    paths = matches.datasets.pairs.select(
-        "workspace AS space", "stack(2, src_path, tgt_path) AS scope", copies=2
-    ).joinable
-    members = with_scopes(matches.elements).select("space", "scope", "id")
-    present = skew.tiled_join(sides, members.join(paths, ["space", "scope"], "left_semi"), ["space", "scope"])
+    paths = matches.datasets.pairs.select("workspace AS space", "stack(2, src_path, tgt_path) AS scope", copies=2)
+    members = members_around(matches.elements, paths).select("scope_key", "asset_space", "id", "path")
+    present = skew.tiled_join(sides.selectExpr("*", f"{scope_key()} AS scope_key"), members, ["scope_key"]).where(
+        "startswith(concat(asset_space, chr(0), path), concat(space, chr(0), scope, '/'))"
+    )
     mapped = matches.element_pairs.selectExpr(*PAIR, "stack(2, 'source', src_id, 'target', tgt_id)", "true")
+    both = compacted(present.selectExpr(*PAIR, "side", "id AS element_id", "false AS mapped").union(mapped))
     return (
-        present.selectExpr(*PAIR, "side", "id AS element_id", "false AS mapped")
-        .union(mapped)
-        .groupBy(*PAIR, "side", "element_id")
+        grouped_in_ranges(both, *PAIR, "side", "element_id")
         .agg(F.expr("any(mapped) AS mapped"))
         .where("NOT mapped")
         .drop("mapped")

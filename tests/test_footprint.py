@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from lineweave.analysis import column_mapping
 from lineweave.model import ELEMENT_FLOW
 from lineweave.operators import links
 from lineweave.plans import discovery, drift, lineage, publishing, verification
@@ -108,3 +109,7 @@ def test_a_refresh(mirror, bytes_per_link):
     refresher = LineageRefresher(mirror["lineage_rules"], mirror["resource_hits"], OPTIONS)
     refresher.refresh(mirror["asset_hits"], mirror.output())
     assert bytes_per_link() < 660
+
+
+def test_listing_unmapped_elements(mirror, bytes_per_link):
+    assert bytes_per_link(column_mapping.unmapped_elements(mirror.matches())) < 760
