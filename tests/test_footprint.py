@@ -9,7 +9,7 @@ import pytest
 
 from lineweave.analysis import column_mapping
 from lineweave.model import ELEMENT_FLOW
-from lineweave.operators import links
+from lineweave.operators import etl, links
 from lineweave.plans import discovery, drift, lineage, publishing, verification
 from lineweave.plans.refresh import LineageRefresher
 from lineweave.queries.inputs import Inputs
@@ -113,3 +113,12 @@ def test_a_refresh(mirror, bytes_per_link):
 
 def test_listing_unmapped_elements(mirror, bytes_per_link):
     assert bytes_per_link(column_mapping.unmapped_elements(mirror.matches())) < 760
+
+
+def test_making_import_records(mirror, bytes_per_link):
+    place = ("'' AS workspace", "'' AS run", "resource_name AS resource", "'Task' AS class_name")
+    node = ("tgt_id AS external_id", "'step' AS name", "src_id AS parent_id", "'Job' AS parent_class")
+    attributes = "CAST(array() AS array<struct<key: string, value: string>>) AS attributes"
+    labels = frame(mirror.spark, "parent_class string, child_class string, association string", [("Job", "Task", "a")])
+    occurrences = mirror.edges().selectExpr(*place, *node, attributes)
+    assert bytes_per_link(etl.import_records(occurrences, labels.hint("broadcast"), mirror["class_templates"])) < 80
