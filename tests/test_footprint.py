@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from lineweave.analysis import column_mapping
+from lineweave.analysis import column_mapping, lookalikes
 from lineweave.model import ELEMENT_FLOW
 from lineweave.operators import etl, links
 from lineweave.plans import discovery, drift, lineage, publishing, verification
@@ -122,3 +122,8 @@ def test_making_import_records(mirror, bytes_per_link):
     labels = frame(mirror.spark, "parent_class string, child_class string, association string", [("Job", "Task", "a")])
     occurrences = mirror.edges().selectExpr(*place, *node, attributes)
     assert bytes_per_link(etl.import_records(occurrences, labels.hint("broadcast"), mirror["class_templates"])) < 80
+
+
+def test_finding_like_names(mirror, bytes_per_link):
+    assets = mirror.edges().selectExpr("'dataset' AS kind", "left(base64(unhex(md5(src_id))), 16) AS name")
+    assert bytes_per_link(lookalikes.similar_names(assets)) < 600
