@@ -100,8 +100,8 @@ def index_of(catalog: DataFrame, kind: str) -> DataFrame:
 class SavedEntries:
     """The members of all scopes in a table that is bucketed by ``entry``, and what a census needs of them.
 
-    Each member is there twice. Its ``access`` tells whether the entry is the key of its ``name``, that
-    of its ``scope``, or ``scattered`` because the scope is too large for one bucket.
+    A member of a wide scope is there twice. Its ``access`` tells whether the entry is the key of its ``name``,
+    that of its ``scope``, or ``scattered`` because the scope is too large for one bucket.
     """
 
     entries: DataFrame

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lineweave.model import ASSET, in_workspace
 from lineweave.operators import scopes
 from lineweave.operators.name_index import SavedEntries, described
-from lineweave.runtime.checkpoints import sized
+from lineweave.runtime.checkpoints import TABLE_CODEC, sized
 from lineweave.runtime.parallel import concurrently, task_count
 from lineweave.runtime.store import Commit, Store
 
@@ -24,7 +24,7 @@ def _table_name(folder: str) -> str:
 
 
 def _save_entries(commit: Commit, catalog: DataFrame, kind: str) -> None:
-    """Write one kind's members, each once under its name and once under its scope, and their scopes' census.
+    """Write one kind's members, under their scope and in a wide scope under their name too, and the census.
 
     The members of a large scope would fill one bucket, so they are scattered by their id instead.
     """
@@ -35,16 +35,19 @@ def _save_entries(commit: Commit, catalog: DataFrame, kind: str) -> None:
         members = scopes.members_of_many(described(catalog, kind), parent_keys)
     tallies = commit.replace(f"{kind}_scopes", scopes.summed(scopes.tallies(members)))
     commit.replace(f"{kind}_common_names", scopes.common_names(members))
-    large = sized(tallies.where(f"assets > {scopes.CROWDED_SCOPE}").selectExpr("scope_key", "'scattered' AS kept"))
-    entries = members.join(large.joinable, "scope_key", "left").selectExpr(
-        "* EXCEPT (kept)",
-        f"""stack(2, {scopes.NAME_ENTRY}, 'name',
-            IF(kept IS NULL, scope_key, xxhash64(scope_key, id, path)), coalesce(kept, 'scope')) AS (entry, access)""",
+    kept = f"IF(assets > {scopes.CROWDED_SCOPE}, 'scattered', 'scope') AS kept"
+    wide = sized(tallies.where(scopes.is_wide()).selectExpr("scope_key", kept))
+    entry = f"""CASE access WHEN 'name' THEN {scopes.NAME_ENTRY} WHEN 'scope' THEN scope_key
+        ELSE xxhash64(scope_key, id, path) END AS entry"""
+    entries = (
+        members.join(wide.joinable, "scope_key", "left")
+        .selectExpr("*", "explode(IF(kept IS NULL, array('scope'), array('name', kept))) AS access")
+        .selectExpr("* EXCEPT (kept, access)", entry, "access")
     )
-    count = tallies.selectExpr("2 * coalesce(sum(assets), 0)").first()[0]
+    count = tallies.selectExpr(f"coalesce(sum(IF({scopes.is_wide()}, 2, 1) * assets), 0)").first()[0]
     buckets, folder = max(task_count(catalog.sparkSession), count // ENTRIES_PER_BUCKET), commit.folder(f"{kind}s")
     writer = entries.repartition(buckets, "entry").write.bucketBy(buckets, "entry").sortBy("entry")
-    writer.saveAsTable(_table_name(folder), "parquet", partitionBy="access", path=folder)
+    writer.saveAsTable(_table_name(folder), "parquet", partitionBy="access", path=folder, compression=TABLE_CODEC)
     commit.mark(f"{kind}s", {"buckets": buckets, "columns": ", ".join(map(" ".join, entries.dtypes))})
 
 

@@ -10,6 +10,7 @@ import pytest
 from lineweave.analysis import column_mapping, lookalikes
 from lineweave.model import ELEMENT_FLOW
 from lineweave.operators import etl, links
+from lineweave.operators.saved_index import save_name_index
 from lineweave.plans import discovery, drift, lineage, publishing, verification
 from lineweave.plans.refresh import LineageRefresher
 from lineweave.queries.inputs import Inputs
@@ -127,3 +128,8 @@ def test_making_import_records(mirror, bytes_per_link):
 def test_finding_like_names(mirror, bytes_per_link):
     assets = mirror.edges().selectExpr("'dataset' AS kind", "left(base64(unhex(md5(src_id))), 16) AS name")
     assert bytes_per_link(lookalikes.similar_names(assets)) < 600
+
+
+def test_saving_a_name_index(mirror, bytes_per_link):
+    save_name_index(mirror.sightings(), mirror.output())
+    assert bytes_per_link() < 380
