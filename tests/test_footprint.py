@@ -133,3 +133,8 @@ def test_finding_like_names(mirror, bytes_per_link):
 def test_saving_a_name_index(mirror, bytes_per_link):
     save_name_index(mirror.sightings(), mirror.output())
     assert bytes_per_link() < 380
+
+
+def test_exporting_bundles(mirror, bytes_per_link):
+    lineage.export_bundles(mirror["lineage_rules"], mirror.catalog(), mirror.model(), mirror.output(), OPTIONS)
+    assert bytes_per_link() < 450
