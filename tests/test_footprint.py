@@ -9,7 +9,7 @@ import pytest
 
 from lineweave.analysis import column_mapping, lookalikes
 from lineweave.model import ELEMENT_FLOW
-from lineweave.operators import etl, links
+from lineweave.operators import etl, links, matching
 from lineweave.operators.saved_index import save_name_index
 from lineweave.plans import discovery, drift, lineage, publishing, verification
 from lineweave.plans.refresh import LineageRefresher
@@ -138,3 +138,9 @@ def test_saving_a_name_index(mirror, bytes_per_link):
 def test_exporting_bundles(mirror, bytes_per_link):
     lineage.export_bundles(mirror["lineage_rules"], mirror.catalog(), mirror.model(), mirror.output(), OPTIONS)
     assert bytes_per_link() < 450
+
+
+def test_confirming_stored_links(mirror, bytes_per_link):
+    matches = mirror.matches()
+    matcher = matching.BlockMatcher(matching.element_blocks(matches.datasets.pairs), matches.elements)
+    assert bytes_per_link(matcher.pairs_among(mirror.edges())) < 750
