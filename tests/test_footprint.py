@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from lineweave.analysis import column_mapping, lookalikes
+from lineweave.analysis import column_mapping, coverage, lookalikes
 from lineweave.model import ELEMENT_FLOW
 from lineweave.operators import etl, links, matching
 from lineweave.operators.saved_index import save_name_index
@@ -144,3 +144,7 @@ def test_confirming_stored_links(mirror, bytes_per_link):
     matches = mirror.matches()
     matcher = matching.BlockMatcher(matching.element_blocks(matches.datasets.pairs), matches.elements)
     assert bytes_per_link(matcher.pairs_among(mirror.edges())) < 750
+
+
+def test_finding_the_parents_of_elements(mirror, bytes_per_link):
+    assert bytes_per_link(coverage.element_parents(mirror.sightings())) < 260
