@@ -148,3 +148,7 @@ def test_confirming_stored_links(mirror, bytes_per_link):
 
 def test_finding_the_parents_of_elements(mirror, bytes_per_link):
     assert bytes_per_link(coverage.element_parents(mirror.sightings())) < 260
+
+
+def test_tidying_stored_links(mirror, bytes_per_link):
+    assert bytes_per_link(links.tidy_links(mirror["catalog_links"])) < 40
