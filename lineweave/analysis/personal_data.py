@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lineweave.graph.traversal import Graph, Jumps, traverse
 from lineweave.operators.search import search_by_patterns
-from lineweave.runtime.checkpoints import checkpoint, observed
-from lineweave.runtime.parallel import concurrently
+from lineweave.runtime.checkpoints import checkpoint, compacted, observed
+from lineweave.runtime.parallel import concurrently, grouped_in_ranges
 
 
 def labelled_elements(assets: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
@@ -45,7 +45,7 @@ def trace_labels(seeds: DataFrame, stored: DataFrame, inferred: DataFrame) -> Da
     """
     ends = ["src_id", "tgt_id"]
     flows = stored.selectExpr(*ends, "true AS stored").union(inferred.selectExpr(*ends, "false"))
-    flows = flows.where("src_id != tgt_id").groupBy(*ends).agg(F.expr("any(stored) AS stored"))
+    flows = grouped_in_ranges(compacted(flows.where("src_id != tgt_id")), *ends).agg(F.expr("any(stored) AS stored"))
     graph, seeds = concurrently(seeds.sparkSession, lambda: Graph.of(flows), lambda: checkpoint(seeds))
     starts = seeds.join(graph.nodes.joinable, "id").selectExpr(
         "node", "label", "explode(array(false, true)) AS stored_only", "0 AS hops", "id AS seed_id"

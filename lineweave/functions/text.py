@@ -88,6 +88,11 @@ def set_digest(member: str) -> str:
     return f"concat_ws(' ', {', '.join(parts)})"
 
 
+def text_digest(text: str) -> str:
+    """128 bits of a text's SHA-256, to stand in for a long id that is only compared or counted."""
+    return f"substr(unhex(sha2(string({text}), 256)), 1, 16)"
+
+
 def cells_text(cells: str) -> str:
     """An array of ``key``, ``value`` structs as ``key=value`` texts joined by ``|``."""
     return f"array_join(transform({cells}, cell -> concat(cell.key, '=', cell.value)), '|')"

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineweave.runtime.checkpoints import Sized, checkpoint, sized, written
+from lineweave.functions.text import text_digest
+from lineweave.runtime.checkpoints import Sized, compacted, sized, written
 from lineweave.runtime.parallel import concurrently
 from lineweave.runtime.skew import tiled_join
 
@@ -33,12 +34,14 @@ class Graph:
     @classmethod
     def of(cls, links: DataFrame, by_id: bool = False) -> Graph:
         """Number distinct ``src_id``, ``tgt_id`` rows; further columns stay on the edges."""
-        links = checkpoint(links)
+        links = compacted(links)
         ids = links.selectExpr("explode(array(src_id, tgt_id)) AS id").distinct()
         ordered = ids.orderBy("id") if by_id else ids.sortWithinPartitions(F.xxhash64("id"))
-        nodes = sized(ordered.selectExpr("monotonically_increasing_id() AS node", "id"))
+        nodes = sized(ordered.selectExpr("monotonically_increasing_id() AS node", "id"), compacted)
+        links = links.withColumns({end: F.expr(text_digest(end)) for end in ("src_id", "tgt_id")})
         for end in ("src", "tgt"):
-            links = links.join(nodes.select(f"node AS {end}", f"id AS {end}_id").joinable, f"{end}_id")
+            numbers = nodes.select(f"node AS {end}", f"{text_digest('id')} AS {end}_id")
+            links = links.join(numbers.joinable, f"{end}_id")
         return cls(nodes, sized(links.drop("src_id", "tgt_id"), written))
 
     def named(self, frame: DataFrame, **columns: str) -> DataFrame:

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from lineweave.analysis import column_mapping, coverage, lookalikes
+from lineweave.graph.traversal import Graph
 from lineweave.model import ELEMENT_FLOW
 from lineweave.operators import etl, links, matching
 from lineweave.operators.saved_index import save_name_index
@@ -152,3 +153,7 @@ def test_finding_the_parents_of_elements(mirror, bytes_per_link):
 
 def test_tidying_stored_links(mirror, bytes_per_link):
     assert bytes_per_link(links.tidy_links(mirror["catalog_links"])) < 40
+
+
+def test_numbering_a_graph(mirror, bytes_per_link):
+    assert bytes_per_link(Graph.of(mirror.edges().select("src_id", "tgt_id")).edges.frame) < 260
