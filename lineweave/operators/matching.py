@@ -24,7 +24,7 @@ from lineweave.operators.name_index import Reduction, SavedEntries, ScopeSearch,
 from lineweave.operators.rules import MATCH_CELLS, compile_rules, invalid_rules
 from lineweave.operators.saved_index import NameIndex
 from lineweave.operators.scopes import scope_key
-from lineweave.runtime.checkpoints import Sized, checkpoint, sized
+from lineweave.runtime.checkpoints import Sized, checkpoint, compacted, sized
 from lineweave.runtime.parallel import concurrently, splittable, union_all
 from lineweave.runtime.skew import tiled_join
 
@@ -175,7 +175,8 @@ class BlockMatcher:
         probes = sized(
             self.sources()
             .withColumn("pattern", prepared(F.expr(render("tgt_text", _RAW_BINDINGS[kind])), {}))
-            .selectExpr("*", "tgt_space AS space", "tgt_scope AS scope", f"{pattern_error('pattern')} AS error")
+            .selectExpr("*", "tgt_space AS space", "tgt_scope AS scope", f"{pattern_error('pattern')} AS error"),
+            compacted,
         )
         usable = probes.where("error IS NULL")
         malformed = problems(

@@ -19,7 +19,7 @@ from lineweave.runtime.checkpoints import shared_folder
 from lineweave.runtime.store import Store
 from lineweave.sources.search_pages import read_search_pages
 from tests import tiny_catalog
-from tests.builders import OPTIONS, dataset, element, frame, rule, write_tables
+from tests.builders import OPTIONS, RUN_TIME, dataset, element, frame, rule, write_tables
 
 TABLES = [hashlib.sha256(str(number).encode()).hexdigest() for number in range(300)]
 COLUMNS = [f"column_{letter}" for letter in "abcdefghijklmnop"]
@@ -157,3 +157,8 @@ def test_tidying_stored_links(mirror, bytes_per_link):
 
 def test_numbering_a_graph(mirror, bytes_per_link):
     assert bytes_per_link(Graph.of(mirror.edges().select("src_id", "tgt_id")).edges.frame) < 260
+
+
+def test_pairing_elements_with_raw_tokens(mirror, bytes_per_link):
+    matches = matching.match(mirror["lineage_rules"], mirror.assets(), RUN_TIME, raw_tokens=True)
+    assert bytes_per_link(matches.element_pairs) < 570
