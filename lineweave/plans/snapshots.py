@@ -36,17 +36,10 @@ def merge_scans(asset_hits: DataFrame, output: str, load: str) -> Store:
     """
     store = Store(asset_hits.sparkSession, output)
     hits = asset_hits.where(f"{IS_OBJECT} AND external_id IS NOT NULL").select("external_id", *_SIGHTING)
-    rivals = store.with_stored("objects", hits.selectExpr("*", "CAST(NULL AS string) AS first_load"))
-    # This aggregate sorts its input, and the leading hash spares it from comparing long ids.
-    merged = (
-        rivals.groupBy(F.xxhash64("external_id"), "external_id")
-        .agg(
-            F.expr(f"max_by(struct({', '.join(_SIGHTING)}), struct(scanned_time, hit_id)) AS latest"),
-            F.expr("max(first_load) AS first_load"),
-        )
-        .selectExpr("external_id", "latest.*", "first_load")
-    )
+    latest = f"max_by(struct({', '.join(_SIGHTING)}), struct(scanned_time, hit_id))"
+    values = f"""struct({", ".join(f"{latest}.{column} AS {column}" for column in _SIGHTING)},
+        max_by(first_load, is_stored) AS first_load, min_by(last_load, is_stored) AS last_load)"""
     with store.commit() as commit:
-        loads = {"first_load": F.coalesce("first_load", F.lit(load)), "last_load": F.lit(load)}
-        commit.upsert("objects", merged.withColumns(loads), ["external_id"], together=first_segment("external_id"))
+        loaded = hits.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
+        commit.merge("objects", loaded, ["external_id"], values, together=first_segment("external_id"))
     return store

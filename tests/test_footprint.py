@@ -12,7 +12,7 @@ from lineweave.graph.traversal import Graph
 from lineweave.model import ELEMENT_FLOW
 from lineweave.operators import etl, links, matching
 from lineweave.operators.saved_index import save_name_index
-from lineweave.plans import discovery, drift, lineage, publishing, verification
+from lineweave.plans import discovery, drift, lineage, publishing, snapshots, verification
 from lineweave.plans.refresh import LineageRefresher
 from lineweave.queries.inputs import Inputs
 from lineweave.runtime.checkpoints import shared_folder
@@ -162,3 +162,10 @@ def test_numbering_a_graph(mirror, bytes_per_link):
 def test_pairing_elements_with_raw_tokens(mirror, bytes_per_link):
     matches = matching.match(mirror["lineage_rules"], mirror.assets(), RUN_TIME, raw_tokens=True)
     assert bytes_per_link(matches.element_pairs) < 570
+
+
+def test_merging_scans(mirror, bytes_per_link):
+    output = mirror.output()
+    for load in ("early", "late"):
+        snapshots.merge_scans(mirror["asset_hits"], output, load)
+    assert bytes_per_link() < 660
