@@ -169,3 +169,7 @@ def test_merging_scans(mirror, bytes_per_link):
     for load in ("early", "late"):
         snapshots.merge_scans(mirror["asset_hits"], output, load)
     assert bytes_per_link() < 660
+
+
+def test_summing_up_flows(mirror, bytes_per_link):
+    assert bytes_per_link(coverage.resource_flows(mirror.edges())) < 100
