@@ -173,3 +173,8 @@ def test_merging_scans(mirror, bytes_per_link):
 
 def test_summing_up_flows(mirror, bytes_per_link):
     assert bytes_per_link(coverage.resource_flows(mirror.edges())) < 100
+
+
+def test_a_review_report(mirror, bytes_per_link):
+    lineage.write_review_report(mirror["lineage_rules"], mirror.catalog(), mirror.output(), OPTIONS)
+    assert bytes_per_link() < 610
