@@ -178,3 +178,7 @@ def test_summing_up_flows(mirror, bytes_per_link):
 def test_a_review_report(mirror, bytes_per_link):
     lineage.write_review_report(mirror["lineage_rules"], mirror.catalog(), mirror.output(), OPTIONS)
     assert bytes_per_link() < 610
+
+
+def test_measuring_coverage(mirror, bytes_per_link):
+    assert bytes_per_link(coverage.lineage_coverage(mirror.sightings(), mirror.edges())) < 220
