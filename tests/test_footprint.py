@@ -182,3 +182,7 @@ def test_a_review_report(mirror, bytes_per_link):
 
 def test_measuring_coverage(mirror, bytes_per_link):
     assert bytes_per_link(coverage.lineage_coverage(mirror.sightings(), mirror.edges())) < 220
+
+
+def test_pairing_elements(mirror, bytes_per_link):
+    assert bytes_per_link(mirror.matches().element_pairs) < 520
