@@ -186,3 +186,7 @@ def test_measuring_coverage(mirror, bytes_per_link):
 
 def test_pairing_elements(mirror, bytes_per_link):
     assert bytes_per_link(mirror.matches().element_pairs) < 520
+
+
+def test_making_edges_distinct(mirror, bytes_per_link):
+    assert bytes_per_link(mirror.lineage().edges()) < 340
