@@ -190,3 +190,7 @@ def test_pairing_elements(mirror, bytes_per_link):
 
 def test_making_edges_distinct(mirror, bytes_per_link):
     assert bytes_per_link(mirror.lineage().edges()) < 340
+
+
+def test_previewing_a_publish(mirror, bytes_per_link):
+    assert bytes_per_link(links.change_set(mirror.edges(), mirror.edges(), mirror["catalog_links"])) < 80
