@@ -17,6 +17,8 @@ from lineweave.runtime.checkpoints import Sized, compacted, lookup
 from lineweave.runtime.parallel import concurrently, distinct_in_order
 
 RUN = ("workspace", "run")
+# What routing a pair needs of its rule.
+ROUTE_TERMS = (*RUN, "lineage_name", "is_etl", *ETL_CELLS, "attribute_rules")
 # The label of an edge between two assets of one ``kind``.
 ASSOCIATION = f"IF(kind = 'dataset', '{DATASET_FLOW}', '{ELEMENT_FLOW}')"
 # What the tokens of ETL templates stand for, in order. Above the elements, element tokens stay text.
@@ -34,22 +36,21 @@ def route(pairs: DataFrame, rules: Sized) -> DataFrame:
 
     ``folders`` is the rendered ETL path and ``node_parent`` the path of the node's parent within
     the ETL resource. A pair is ``rejected`` if its path has more segments than the rule has types.
+    Pairs that have the ``ROUTE_TERMS`` already are not joined to ``rules``, and so not shuffled.
     """
-    terms = rules.select("rule_id", *RUN, "lineage_name", "is_etl", *ETL_CELLS, "attribute_rules")
-    return (
-        pairs.join(terms.joinable, "rule_id")
-        .selectExpr(
-            "*",
-            f"{render('etl_path', _FOLDER_BINDINGS)} AS folders",
-            f"{render('etl_dataset_name', _FOLDER_BINDINGS)} AS dataset_node",
-        )
-        .selectExpr(
-            "*",
-            f"is_etl AND {slash_count('folders')} > {slash_count('etl_path_types')} AS rejected",
-            "IF(kind = 'dataset', folders, concat(folders, '/', dataset_node)) AS node_parent",
-            f"IF(kind = 'dataset', dataset_node, {render('etl_element_name', NODE_BINDINGS)}) AS node_name",
-            "IF(kind = 'dataset', etl_dataset_type, etl_element_type) AS node_class",
-        )
+    present = set(pairs.columns)
+    if missing := [term for term in ROUTE_TERMS if term not in present]:
+        pairs = pairs.join(rules.select("rule_id", *missing).joinable, "rule_id")
+    return pairs.selectExpr(
+        "*",
+        f"{render('etl_path', _FOLDER_BINDINGS)} AS folders",
+        f"{render('etl_dataset_name', _FOLDER_BINDINGS)} AS dataset_node",
+    ).selectExpr(
+        "*",
+        f"is_etl AND {slash_count('folders')} > {slash_count('etl_path_types')} AS rejected",
+        "IF(kind = 'dataset', folders, concat(folders, '/', dataset_node)) AS node_parent",
+        f"IF(kind = 'dataset', dataset_node, {render('etl_element_name', NODE_BINDINGS)}) AS node_name",
+        "IF(kind = 'dataset', etl_dataset_type, etl_element_type) AS node_class",
     )
 
 
@@ -156,4 +157,4 @@ def infer(
     rules: DataFrame, catalog: DataFrame, resource_hits: DataFrame, run_time: datetime, raw_tokens: bool = False
 ) -> Lineage:
     """Run direct and ETL ``rules`` against a ``catalog`` of distinct assets."""
-    return Lineage.of(lambda: match(rules, catalog, run_time, raw_tokens), rules, resource_hits)
+    return Lineage.of(lambda: match(rules, catalog, run_time, raw_tokens, ROUTE_TERMS), rules, resource_hits)

@@ -225,30 +225,41 @@ def _target_probes(sources: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DatasetMatches:
-    """The dataset pairs of a set of compiled rules, and what had to be left out."""
+    """The dataset pairs of a set of compiled rules, and what had to be left out.
+
+    The rule columns named in ``keep`` are joined to the dataset pairs, and their element pairs inherit them.
+    """
 
     rules: Sized
     matcher: BlockMatcher
     pairs: Sized
     quarantine: DataFrame
     raw_tokens: bool
+    keep: Sequence[str] = ()
 
     @classmethod
-    def find(cls, rules: Sized, matcher: BlockMatcher, raw_tokens: bool = False) -> DatasetMatches:
+    def find(
+        cls, rules: Sized, matcher: BlockMatcher, raw_tokens: bool = False, keep: Sequence[str] = ()
+    ) -> DatasetMatches:
         """Match datasets and save the pairs."""
         pairs, malformed = matcher.match("dataset", raw_tokens)
-        saved = sized(pairs.selectExpr(*DATASET_PAIR, *ELEMENT_TERMS))
-        return cls(rules, matcher, saved, union_all([invalid_rules(rules), *malformed]), raw_tokens)
+        pairs = pairs.selectExpr(*DATASET_PAIR, *ELEMENT_TERMS)
+        if further := [column for column in keep if column not in ELEMENT_TERMS]:
+            pairs = pairs.join(rules.select("rule_id", *further).joinable, "rule_id")
+        saved = sized(pairs, compacted if further else checkpoint)
+        return cls(rules, matcher, saved, union_all([invalid_rules(rules), *malformed]), raw_tokens, keep)
 
     def all_pairs(self) -> DataFrame:
         """The pairs in the layout of element pairs, each dataset standing as its own parent."""
         parents = (f"{parent.replace('_dataset', '')} AS {parent}" for parent in PARENTS)
-        return self.pairs.frame.selectExpr(*DATASET_PAIR, *parents, "'dataset' AS kind")
+        return self.pairs.frame.selectExpr(*DATASET_PAIR, *parents, *self.keep, "'dataset' AS kind")
 
     def with_elements(self, elements: DataFrame, saved: SavedEntries | None = None) -> Matches:
         """Go on to match the elements of every pair."""
-        pairs, malformed = BlockMatcher(element_blocks(self.pairs), elements, saved).match("element", self.raw_tokens)
-        return Matches(self, elements, pairs.selectExpr(*ELEMENT_PAIR), union_all([self.quarantine, *malformed]))
+        matcher = BlockMatcher(element_blocks(self.pairs, *self.keep), elements, saved)
+        pairs, malformed = matcher.match("element", self.raw_tokens)
+        quarantine = union_all([self.quarantine, *malformed])
+        return Matches(self, elements, pairs.selectExpr(*ELEMENT_PAIR, *self.keep), quarantine)
 
 
 @dataclass(frozen=True)
@@ -315,12 +326,17 @@ def match_datasets(
     return DatasetMatches.find(*_prepare(rules, _within_reach(rules, catalog), run_time), raw_tokens)
 
 
-def match(rules: DataFrame, catalog: DataFrame, run_time: datetime, raw_tokens: bool = False) -> Matches:
-    """Run all ``rules`` against a catalog of distinct assets. Matching is many-to-many."""
+def match(
+    rules: DataFrame, catalog: DataFrame, run_time: datetime, raw_tokens: bool = False, keep: Sequence[str] = ()
+) -> Matches:
+    """Run all ``rules`` against a catalog of distinct assets. Matching is many-to-many.
+
+    Each pair also gets the columns of its compiled rule that ``keep`` names.
+    """
     assets = _within_reach(rules, catalog)
     datasets, elements = concurrently(
         rules.sparkSession,
-        lambda: DatasetMatches.find(*_prepare(rules, assets, run_time), raw_tokens),
+        lambda: DatasetMatches.find(*_prepare(rules, assets, run_time), raw_tokens, keep),
         lambda: index_of(assets, "element"),
     )
     return datasets.with_elements(elements)

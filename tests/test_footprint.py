@@ -194,3 +194,10 @@ def test_making_edges_distinct(mirror, bytes_per_link):
 
 def test_previewing_a_publish(mirror, bytes_per_link):
     assert bytes_per_link(links.change_set(mirror.edges(), mirror.edges(), mirror["catalog_links"])) < 80
+
+
+def test_routing_pairs_does_not_join_them_to_their_rules(mirror, capsys):
+    routed = mirror.lineage().saved().routed()
+    routed.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert routed.where("lineage_name = 'Sales'").count() == len(TABLES) * (len(COLUMNS) + 1)
