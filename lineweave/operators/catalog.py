@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineweave.functions.stencils import as_stencils, from_stencils, through_stencils
 from lineweave.functions.text import first_segment, slash_count
 from lineweave.model import ASSET, DATASET_CLASS, ELEMENT_CLASS, in_workspace, require_columns
 from lineweave.runtime.checkpoints import lookup
@@ -40,28 +41,35 @@ def asset_sightings(asset_hits: DataFrame, names: DataFrame, keep: Sequence[str]
     """
     hits = in_workspace(require_columns(asset_hits, ASSET_HIT_COLUMNS, "asset hits"))
     raw_path = "coalesce(substr(location, length(substring_index(location, '/', 2)) + 2), '')"
-    return (
-        hits.where(
-            f"""element_type = 'OBJECT'
-            AND (array_contains(types, '{DATASET_CLASS}') OR array_contains(types, '{ELEMENT_CLASS}'))
-            AND NOT endswith(external_id, '~{DATASET_CLASS}') AND NOT endswith(external_id, '~{ELEMENT_CLASS}')"""
-        )
-        .selectExpr("*", f"{raw_path} AS raw_path", f"{first_segment(raw_path)} AS path_origin")
-        .join(names, ["workspace", "path_origin"], "left")
-        .selectExpr(
-            "workspace",
-            f"IF(array_contains(types, '{DATASET_CLASS}'), 'dataset', 'element') AS kind",
-            "external_id AS reference_id",
-            "name",
-            "coalesce(replace(raw_path, path_origin, resource_name), raw_path) AS path",
-            *keep,
-        )
+    sightings = hits.where(
+        f"""element_type = 'OBJECT'
+        AND (array_contains(types, '{DATASET_CLASS}') OR array_contains(types, '{ELEMENT_CLASS}'))
+        AND NOT endswith(external_id, '~{DATASET_CLASS}') AND NOT endswith(external_id, '~{ELEMENT_CLASS}')"""
+    ).selectExpr(
+        "*",
+        f"array_contains(types, '{DATASET_CLASS}') AS is_dataset",
+        f"{raw_path} AS raw_path",
+        f"{first_segment(raw_path)} AS path_origin",
+    )
+    needed = dict.fromkeys(["workspace", "path_origin", "is_dataset", "external_id", "raw_path", "name", *keep])
+    sightings = sightings.select(*(column for column in needed if column != "resource_name"))
+    texts = {"external_id": "name", "raw_path": "name"}
+    named = from_stencils(as_stencils(sightings, texts).join(names, ["workspace", "path_origin"], "left"), texts)
+    return named.selectExpr(
+        "workspace",
+        "IF(is_dataset, 'dataset', 'element') AS kind",
+        "external_id AS reference_id",
+        "name",
+        "coalesce(replace(raw_path, path_origin, resource_name), raw_path) AS path",
+        *keep,
     )
 
 
 def catalog_assets(asset_hits: DataFrame, resource_hits: DataFrame) -> DataFrame:
     """The distinct datasets and elements. Rescans change nothing, but a renamed id appears twice."""
-    return distinct_in_order(asset_sightings(asset_hits, resource_names(resource_hits)), "path")
+    sightings = asset_sightings(asset_hits, resource_names(resource_hits))
+    texts = {"reference_id": "name", "path": "name"}
+    return through_stencils(sightings, texts, lambda rows: distinct_in_order(rows, "path"))
 
 
 def conform_assets(datasets: DataFrame, elements: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:

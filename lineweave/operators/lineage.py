@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from lineweave.functions.stencils import END_TEXTS, through_stencils
 from lineweave.functions.text import render, slash_count, slug
 from lineweave.model import DATASET_FLOW, EDGE, ELEMENT_FLOW, problems
 from lineweave.operators.matching import PARENT_BINDINGS, DatasetMatches, Matches, match
@@ -130,7 +131,7 @@ class Lineage:
 
     def saved(self) -> Lineage:
         """Compute the pairs once, for a job with several outputs."""
-        return replace(self, pairs=compacted(self.pairs))
+        return replace(self, pairs=through_stencils(self.pairs, END_TEXTS, compacted))
 
     def routed(self) -> DataFrame:
         """All pairs with their ETL route; see :func:`route`."""

@@ -36,6 +36,7 @@ from lineweave.functions.similarity import (
     reachable_bands,
     score_ceiling,
 )
+from lineweave.functions.stencils import ASSET_TEXTS, through_stencils
 from lineweave.functions.text import slash_count
 from lineweave.model import in_workspace
 from lineweave.operators.prefix_index import LOOSEST_SCORE, PrefixIndex
@@ -57,6 +58,7 @@ _WHOLE_NAME = -1
 _LENGTH_BAND = -2
 _NAME = ["scope_key", "name", "folded", *PROFILE]
 _ASSET = ["id", "path", "name", *PROFILE]
+_NAME_TRAITS = [f"{fold('name')} AS folded", *profile("name")]
 _PIECE_LENGTH = f"src_size DIV {piece_count('src_size', 'min_score')}"
 _LACKS_SUBSTRING = f"greatest({_PIECE_LENGTH}, length(needle)) < {SHORTEST_PIECE}"
 _IS_LOOSE = f"NOT exact AND min_score >= {LOOSEST_SCORE} AND {_LACKS_SUBSTRING}"
@@ -82,7 +84,7 @@ def describe(assets: DataFrame) -> DataFrame:
     """Add what searching compares: the folded name, its profile, and a hash of each scope above the path."""
     depths = f"sequence(1, nullif({slash_count('path')}, 0))"
     scopes = f"transform({depths}, depth -> xxhash64(substring_index(path, '/', depth))) AS scopes"
-    return assets.selectExpr("*", f"{fold('name')} AS folded", *profile("name"), scopes)
+    return assets.selectExpr("*", *_NAME_TRAITS, scopes)
 
 
 def described(catalog: DataFrame, kind: str) -> DataFrame:
@@ -92,8 +94,14 @@ def described(catalog: DataFrame, kind: str) -> DataFrame:
 
 
 def index_of(catalog: DataFrame, kind: str) -> DataFrame:
-    """The :func:`described` assets, saved for the searches of one run."""
-    return compacted(described(catalog, kind))
+    """The :func:`described` assets, saved for the searches of one run.
+
+    Elements are many, so they are saved as stencils and without what follows from their names.
+    """
+    if kind == "dataset":
+        return compacted(described(catalog, kind))
+    saved = through_stencils(described(catalog, kind).drop("folded", *PROFILE), ASSET_TEXTS, compacted)
+    return saved.selectExpr("* EXCEPT (scopes)", *_NAME_TRAITS, "scopes")
 
 
 @dataclass(frozen=True)

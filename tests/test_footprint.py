@@ -3,6 +3,7 @@
 import hashlib
 import os
 from contextlib import suppress
+from itertools import product
 from urllib.parse import urlparse
 
 import pytest
@@ -11,6 +12,7 @@ from lineweave.analysis import column_mapping, coverage, lookalikes
 from lineweave.graph.traversal import Graph
 from lineweave.model import ELEMENT_FLOW
 from lineweave.operators import etl, links, matching
+from lineweave.operators.name_index import index_of
 from lineweave.operators.saved_index import save_name_index
 from lineweave.plans import discovery, drift, lineage, publishing, snapshots, verification
 from lineweave.plans.refresh import LineageRefresher
@@ -48,6 +50,22 @@ def mirror(spark, tmp_path_factory):
     return Mirror(spark, write_tables(tmp_path_factory.mktemp("mirror"), **tiny_catalog.TABLES | own))
 
 
+def varied_tables(folder, *further_hits: dict) -> str:
+    """As many tables and columns as a mirror has, but no two tables of a resource share a column name."""
+    hits = list(further_hits)
+    for side, table in product(SIDES, TABLES):
+        hits.append(dataset(place := f"{side}/{table}", place))
+        names = (hashlib.sha256(f"{table}{column}".encode()).hexdigest()[: 6 + at] for at, column in enumerate(COLUMNS))
+        hits += [element(f"{place}/{name}~db.Column", f"{place}/{name}") for name in names]
+    own = {"asset_hits": hits, "lineage_rules": [rule(".*", "{name}", "{name}")]}
+    return write_tables(folder, **tiny_catalog.TABLES | own)
+
+
+@pytest.fixture(scope="module")
+def varied(spark, tmp_path_factory):
+    return Inputs(spark, varied_tables(tmp_path_factory.mktemp("varied")))
+
+
 @pytest.fixture
 def bytes_per_link(spark, monkeypatch):
     """Call with the last result of some steps to get what they left on disk, where only narrow tables are broadcast."""
@@ -201,3 +219,13 @@ def test_routing_pairs_does_not_join_them_to_their_rules(mirror, capsys):
     routed.explain()
     assert "Join" not in capsys.readouterr().out
     assert routed.where("lineage_name = 'Sales'").count() == len(TABLES) * (len(COLUMNS) + 1)
+
+
+def test_indexing_elements_whose_ids_hold_their_names(varied, request):
+    assets = checkpoint(varied.assets())
+    bytes_per_link = request.getfixturevalue("bytes_per_link")
+    assert bytes_per_link(index_of(assets, "element")) < 60
+
+
+def test_preparing_a_catalog_whose_ids_hold_their_names(varied, bytes_per_link):
+    assert bytes_per_link(varied.assets()) < 92
