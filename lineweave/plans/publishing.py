@@ -16,8 +16,7 @@ from lineweave.operators.resources import as_resource_hits, last_hit_id, missing
 from lineweave.operators.search import hits_in_rule_scopes
 from lineweave.plans.lineage import Catalog, ImportModel, Options, store_bundles, store_lineage
 from lineweave.plans.reporting import report
-from lineweave.runtime.checkpoints import compacted
-from lineweave.runtime.parallel import concurrently, distinct_in_order
+from lineweave.runtime.parallel import concurrently
 from lineweave.runtime.store import Commit, Store
 from lineweave.sinks.bundles import PUBLISH_STAGES
 from lineweave.sinks.search_pages import write_search_pages
@@ -86,8 +85,8 @@ def _adopt_links(commit: Commit, stored_links: DataFrame) -> None:
 
 
 def _replace_links(commit: Commit, edges: DataFrame, options: Options) -> None:
-    links = distinct_in_order(compacted(edges.selectExpr("lineage_name AS resource_name", *LINK)))
-    commit.upsert("links", links.selectExpr("*", f"{instant(options.run_time)} AS loaded_at"), ["resource_name"])
+    links = edges.selectExpr("lineage_name AS resource_name", *LINK, f"{instant(options.run_time)} AS loaded_at")
+    commit.upsert_distinct("links", links, ["resource_name"])
 
 
 def publish_lineage(

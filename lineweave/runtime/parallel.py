@@ -57,14 +57,18 @@ def distinct_rows(frame: DataFrame) -> DataFrame:
 
 
 def distinct_in_order(frame: DataFrame, *leading: str) -> DataFrame:
-    """The distinct rows, sorted by the ``leading`` columns and then the others. ``frame`` should be saved or cheap.
+    """The distinct rows, sorted by the ``leading`` columns first and floats last. ``frame`` should be saved or cheap.
 
     The ids and paths of neighbours differ only at their ends. Ranges keep those rows together, so they compress
-    well in this shuffle and in all that follows, where a hash of the whole row would scatter them.
+    well in this shuffle and in all that follows, where a hash of the whole row would scatter them. Repeats are
+    dropped as they leave the sort, so a task holds its rows once, and not in hash tables as well.
     """
-    fields = ", ".join(dict.fromkeys([*leading, *frame.columns]))
-    ranges = frame.selectExpr(f"struct({fields}) AS whole").repartitionByRange("whole")
-    return ranges.distinct().sortWithinPartitions("whole").select(*(f"whole.{column}" for column in frame.columns))
+    # A window normalises floating-point keys, and would not recognise ranges that were cut by them.
+    floats = [column for column, kind in frame.dtypes if kind in ("float", "double")]
+    fields = ", ".join(column for column in dict.fromkeys([*leading, *frame.columns]) if column not in floats)
+    ranges = frame.selectExpr(f"struct({fields}) AS whole", *floats).repartitionByRange("whole")
+    copy_no = f"row_number() OVER (PARTITION BY {', '.join(ranges.columns)} ORDER BY 0) AS copy_no"
+    return ranges.selectExpr("*", copy_no).where("copy_no = 1").select("whole.*", *floats).select(*frame.columns)
 
 
 def grouped_in_ranges(frame: DataFrame, *keys: str) -> GroupedData:

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lineweave.runtime.checkpoints import TABLE_CODEC, compacted, measured, observed, sized
+from lineweave.runtime.checkpoints import TABLE_CODEC, checkpoint, compacted, lookup, measured, observed, sized
 from lineweave.runtime.files import Folder
-from lineweave.runtime.parallel import distinct_in_order, grouped_in_ranges, splittable
+from lineweave.runtime.parallel import distinct_in_order, grouped_in_ranges
 
 MOST_BUCKETS = 1024
 
@@ -42,13 +42,13 @@ def _read(store: Store, table: dict, buckets: Collection[int] | None = None) ->
 class _Change:
     """Saved ``rows`` for a table with ``keys``, and the ``buckets`` that they fall in."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], bucket: str):
-        saved, found = measured(rows, buckets=f"collect_set({bucket})")
+    def __init__(self, rows: DataFrame, keys: Sequence[str], bucket: str, save=checkpoint):
+        saved, found = measured(rows, save, buckets=f"collect_set({bucket})")
         self.rows, self.buckets = saved.frame, set(found["buckets"])
         # Within a struct, nulls are equal.
         self._key = F.struct(*keys)
         changed = self.rows.select(self._key.alias("changed_key"))
-        self._changed = changed.hint("broadcast") if saved.is_small else splittable(changed.distinct())
+        self._changed = changed.hint("broadcast") if saved.is_small else lookup(changed.distinct())
 
     def against(self, stored: DataFrame, how: str) -> DataFrame:
         """Semi or anti join stored rows to the keys of the change."""
@@ -169,13 +169,26 @@ class Commit:
         stored = self._state["tables"].get(table, {})
         bucket, untouched = self._bucket(stored, keys, together, buckets), []
         if stored:
-            change = _Change(rows, keys, bucket)
-            touched = change.buckets if "bucket" in stored else None
-            untouched = [part for part in stored["parts"] if touched is not None and _bucket_of(part) not in touched]
-            rows = change.rows.unionByName(change.against(_read(self.store, stored, touched), "left_anti"))
+            rows, untouched = self._applied(_Change(rows, keys, bucket), stored)
         self._write_buckets(table, rows, untouched, bucket)
         self._state["tables"][table] |= {"keys": list(keys), "bucket": bucket}
 
+    def upsert_distinct(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """:meth:`upsert` for a table without equal rows. One shuffle removes the repeats and fills the buckets."""
+        stored = self._state["tables"].get(table, {})
+        bucket = self._bucket(stored, keys, None)
+        change = _Change(rows, keys, bucket, compacted)
+        rows, untouched = self._applied(change, stored) if stored else (change.rows, [])
+        placed = distinct_in_order(rows.selectExpr("*", f"{bucket} AS bucket"), "bucket")
+        self._write_placed(table, placed, untouched)
+        self._state["tables"][table] |= {"keys": list(keys), "bucket": bucket}
+
+    def _applied(self, change: _Change, stored: dict) -> tuple[DataFrame, list[str]]:
+        """The rows of the buckets that ``change`` touches once it is made, and the parts that it leaves alone."""
+        touched = change.buckets if "bucket" in stored else None
+        untouched = [part for part in stored["parts"] if touched is not None and _bucket_of(part) not in touched]
+        return change.rows.unionByName(change.against(_read(self.store, stored, touched), "left_anti")), untouched
+
     def merge(
         self, table: str, rows: DataFrame, keys: Sequence[str], values: str, together: str | None = None
     ) -> None:

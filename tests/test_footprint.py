@@ -229,3 +229,12 @@ def test_indexing_elements_whose_ids_hold_their_names(varied, request):
 
 def test_preparing_a_catalog_whose_ids_hold_their_names(varied, bytes_per_link):
     assert bytes_per_link(varied.assets()) < 92
+
+
+def test_replacing_the_links_of_a_lineage(mirror, bytes_per_link):
+    store = Store(mirror.spark, mirror.output())
+    with store.commit() as commit:
+        commit.replace("links", mirror["catalog_links"])
+        publishing._replace_links(commit, mirror.edges(), OPTIONS)
+    assert bytes_per_link() < 65
+    assert store.read("links").count() == len(TABLES) * len(COLUMNS)
