@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lineweave.functions.patterns import bind, pattern_error, prepared
 from lineweave.functions.similarity import PROFILE
+from lineweave.functions.stencils import END_TEXTS, through_stencils
 from lineweave.functions.text import first_segment, render
 from lineweave.model import ENDS, in_workspace, problems, require_columns
 from lineweave.operators.name_index import Reduction, SavedEntries, ScopeSearch, described, index_of
@@ -25,7 +26,7 @@ from lineweave.operators.rules import MATCH_CELLS, compile_rules, invalid_rules
 from lineweave.operators.saved_index import NameIndex
 from lineweave.operators.scopes import scope_key
 from lineweave.runtime.checkpoints import Sized, checkpoint, compacted, sized
-from lineweave.runtime.parallel import concurrently, splittable, union_all
+from lineweave.runtime.parallel import concurrently, distinct_in_order, splittable, union_all
 from lineweave.runtime.skew import tiled_join
 
 DATASET_PAIR = ("rule_id", *ENDS, "match_score")
@@ -289,12 +290,13 @@ class Matches:
         """Make element pairs distinct, for uses that count them.
 
         They repeat only where a dataset has one id and name at several paths, which is checked on
-        the far smaller dataset pairs first.
+        hashes of the far smaller dataset pairs first. A collision only costs a needless shuffle.
         """
-        places = self.dataset_pairs.groupBy("rule_id", "src_id", "src_name", "tgt_id", "tgt_name").count()
+        places = self.dataset_pairs.groupBy(F.xxhash64("rule_id", "src_id", "src_name", "tgt_id", "tgt_name")).count()
         if places.where("count > 1").isEmpty():
             return self
-        return Matches(self.datasets, self.elements, self.element_pairs.distinct(), self.quarantine)
+        distinct = through_stencils(self.element_pairs, END_TEXTS, compacted, distinct_in_order)
+        return replace(self, element_pairs=distinct)
 
 
 def _within_reach(rules: DataFrame, catalog: DataFrame) -> DataFrame:

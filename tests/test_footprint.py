@@ -3,6 +3,7 @@
 import hashlib
 import os
 from contextlib import suppress
+from dataclasses import replace
 from itertools import product
 from urllib.parse import urlparse
 
@@ -17,7 +18,7 @@ from lineweave.operators.saved_index import save_name_index
 from lineweave.plans import discovery, drift, lineage, publishing, snapshots, verification
 from lineweave.plans.refresh import LineageRefresher
 from lineweave.queries.inputs import Inputs
-from lineweave.runtime.checkpoints import shared_folder
+from lineweave.runtime.checkpoints import checkpoint, shared_folder
 from lineweave.runtime.store import Store
 from lineweave.sources.search_pages import read_search_pages
 from tests import tiny_catalog
@@ -238,3 +239,14 @@ def test_replacing_the_links_of_a_lineage(mirror, bytes_per_link):
         publishing._replace_links(commit, mirror.edges(), OPTIONS)
     assert bytes_per_link() < 65
     assert store.read("links").count() == len(TABLES) * len(COLUMNS)
+
+
+def test_removing_the_repeats_that_a_table_at_two_paths_causes(spark, tmp_path, request):
+    table = f"{SIDES[0]}/{TABLES[0]}"
+    twice = [dataset(table, f"{table}/old", name=TABLES[0]), element("e", f"{table}/old/note")]
+    matches = Inputs(spark, varied_tables(tmp_path, *twice, element("f", f"{SIDES[1]}/{TABLES[0]}/note"))).matches()
+    matches = replace(matches, element_pairs=checkpoint(matches.element_pairs))
+    bytes_per_link = request.getfixturevalue("bytes_per_link")
+    distinct = matches.without_repeats().element_pairs
+    assert bytes_per_link(distinct) < 120
+    assert distinct.count() == matches.element_pairs.count() - 1 == len(TABLES) * len(COLUMNS) + 1
