@@ -21,7 +21,7 @@ from lineweave.functions.similarity import PROFILE
 from lineweave.functions.stencils import END_TEXTS, through_stencils
 from lineweave.functions.text import first_segment, render
 from lineweave.model import ENDS, in_workspace, problems, require_columns
-from lineweave.operators.name_index import Reduction, SavedEntries, ScopeSearch, described, index_of
+from lineweave.operators.name_index import Reduction, SavedEntries, ScopeSearch, described, index_of, search_listed
 from lineweave.operators.rules import MATCH_CELLS, compile_rules, invalid_rules
 from lineweave.operators.saved_index import NameIndex
 from lineweave.operators.scopes import scope_key
@@ -102,7 +102,7 @@ class BlockMatcher:
             "src_scope AS scope",
             "src_pattern AS pattern",
         )
-        return self._search.select(probes).withColumnsRenamed({c: f"src_{c}" for c in ("id", "path", "name", *PROFILE)})
+        return _as_sources(self._search.select(probes))
 
     def pairs(self, sources: DataFrame | None = None, reduction: Reduction | None = None) -> DataFrame:
         """Each source with each target that fits the target pattern and reaches ``min_score``.
@@ -112,6 +112,23 @@ class BlockMatcher:
         """
         return self._targets(_target_probes(self.sources() if sources is None else sources), self._asked(), reduction)
 
+    def pairs_by_table(self) -> DataFrame:
+        """The :meth:`pairs`, where a block between two small scopes is shuffled as one row and not once per source."""
+        if self._search.saved:
+            return self.pairs()
+        heavy, blocks = self._search.census.heavy, self.blocks.frame
+        if heavy is None:
+            return self._listed_pairs(blocks)
+        for side in ("src_", "tgt_"):
+            blocks = blocks.join(heavy.toDF(f"{side}heavy"), F.expr(f"{side}heavy = {scope_key(side)}"), "left")
+        is_light, columns = "src_heavy IS NULL AND tgt_heavy IS NULL", self.blocks.frame.columns
+        light = self._listed_pairs(blocks.where(is_light).select(*columns))
+        rest = sized(blocks.where(f"NOT ({is_light})").select(*columns))
+        if not rest.rows:
+            return light
+        others = self._only(rest).pairs()
+        return others.union(light.select(*others.columns))
+
     def pairs_by_layout(self) -> DataFrame:
         """The :meth:`pairs`, where blocks that are alike in all but their scopes' paths are matched once.
 
@@ -120,7 +137,7 @@ class BlockMatcher:
         """
         layouts, blocks = self._search.census.layouts, self.blocks.frame
         if layouts is None:
-            return self.pairs()
+            return self.pairs_by_table()
         for side in ("src_", "tgt_"):
             is_own = F.expr(f"{side}key = {scope_key(side)}")
             blocks = blocks.join(layouts.toDF(f"{side}key", f"{side}layout"), is_own, "left")
@@ -134,12 +151,12 @@ class BlockMatcher:
             .select("model.*")
         )
         if not models.rows:
-            return self.pairs()
+            return self.pairs_by_table()
         matched = self._only(models).pairs().select("likeness", "src_name", "tgt_name", "match_score").distinct()
         shared = tiled_join(blocks.frame, checkpoint(matched), ["likeness"])
         shared = self._search.named(self._search.named(shared, "src_"), "tgt_")
         rest = blocks.frame.join(models.select("likeness").joinable, "likeness", "left_anti")
-        single = self._only(replace(blocks, frame=rest)).pairs().drop("likeness")
+        single = self._only(replace(blocks, frame=rest)).pairs_by_table().drop("likeness")
         columns = [column for column in single.columns if column in shared.columns]
         return single.select(*columns).union(shared.select(*columns))
 
@@ -192,9 +209,13 @@ class BlockMatcher:
     def _only(self, blocks: Sized) -> BlockMatcher:
         """A matcher for some of the blocks, which shares the opened index."""
         narrower = copy.copy(self)
-        narrower.blocks = blocks
+        narrower.blocks, narrower._search = blocks, self._search.narrowed(blocks)
         return narrower
 
+    def _listed_pairs(self, blocks: DataFrame) -> DataFrame:
+        sources = _as_sources(self._search.select_with_targets(blocks.where("min_score <= 1")))
+        return _as_targets(search_listed(_target_probes(sources)))
+
     def _asked(self) -> Sized:
         return self.blocks.select("tgt_space AS space", "tgt_scope AS scope", "tgt_pattern.exact AS exact")
 
@@ -202,6 +223,10 @@ class BlockMatcher:
         return _as_targets(self._search.search(probes.where("min_score <= 1"), asked, scored=True, reduction=reduction))
 
 
+def _as_sources(found: DataFrame) -> DataFrame:
+    return found.withColumnsRenamed({column: f"src_{column}" for column in ("id", "path", "name", *PROFILE)})
+
+
 def _as_targets(found: DataFrame) -> DataFrame:
     return found.withColumnsRenamed({column: f"tgt_{column}" for column in ("id", "path", "name")})
 

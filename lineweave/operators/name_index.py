@@ -12,6 +12,8 @@ equi-joins only, and every access path is exact:
   match must contain: the needle, or one of the pieces that a strict threshold leaves whole. A loose
   threshold leaves none, and goes through :mod:`lineweave.operators.prefix_index`. One too loose even for
   that joins on the lengths that can still reach it, tile by tile.
+* Where neither scope of a block is heavy, the block fetches the assets of both as two lists. Its probes are
+  then made and answered within that row, and are never shuffled.
 
 Scopes travel as 64-bit keys, and each pair is checked against the real path before it counts.
 """
@@ -36,7 +38,7 @@ from lineweave.functions.similarity import (
     reachable_bands,
     score_ceiling,
 )
-from lineweave.functions.stencils import ASSET_TEXTS, through_stencils
+from lineweave.functions.stencils import ASSET_TEXTS, as_stencils, filled, through_stencils
 from lineweave.functions.text import slash_count
 from lineweave.model import in_workspace
 from lineweave.operators.prefix_index import LOOSEST_SCORE, PrefixIndex
@@ -138,7 +140,7 @@ class ScopeSearch:
     @classmethod
     def open(cls, index: DataFrame, blocks: Sized, saved: SavedEntries | None = None) -> ScopeSearch:
         """Open ``index`` for the source and target scopes of ``blocks``, and take their census."""
-        both_sides = blocks.select("stack(2, src_space, src_scope, tgt_space, tgt_scope) AS (space, scope)", copies=2)
+        both_sides = _scopes_of(blocks)
         keys = both_sides.keys(f"{scope_key()} AS scope_key")
         if saved or both_sides.has_few_keys:
             members = saved.members("scope", "scattered") if saved else by_scope(index)
@@ -151,6 +153,42 @@ class ScopeSearch:
             counted = tallies(wanted), common_names(wanted)
         return cls(members, wanted, Census.take(blocks.frame, *counted), saved)
 
+    def narrowed(self, blocks: Sized) -> ScopeSearch:
+        """The search for some of the blocks that it was opened for. If they are few, it wants only their scopes."""
+        both_sides = _scopes_of(blocks)
+        if not both_sides.has_few_keys:
+            return self
+        keys = both_sides.keys(f"{scope_key()} AS scope_key")
+        return replace(self, wanted=self.members.join(keys, "scope_key", "left_semi"))
+
+    def select_with_targets(self, blocks: DataFrame) -> DataFrame:
+        """Pair blocks without a heavy scope with their sources, and list the assets of the target scope in ``listed``.
+
+        Both joins read the same lists, so the members are shuffled once.
+        """
+        members = _outside(self.census.heavy, self.wanted).select("scope_key", "asset_space", "id", "path", "name")
+        lists = (
+            as_stencils(members, ASSET_TEXTS)
+            .selectExpr("scope_key", "struct(asset_space, id, path, stencilled, name) AS asset")
+            .repartition("scope_key")
+            .groupBy("scope_key")
+            .agg(F.expr("collect_list(asset) AS assets"))
+        )
+        texts = ", ".join(f"{filled(text, name, 'a.')} AS {text}" for text, name in ASSET_TEXTS.items())
+        asset = f"a.asset_space AS asset_space, {texts}, a.name AS name"
+        target = f"struct({asset}, {fold('a.name')} AS folded, {', '.join(_profile_in_block('a.name'))})"
+        fitting = f"filter(assets, a -> {name_matches('a.name', 'src_pattern.regex')}) AS fitting"
+        sources = f"inline(transform(fitting, a -> struct({asset})))"
+        return (
+            blocks.join(lists.hint("merge"), F.expr(f"scope_key = {scope_key('src_')}"))
+            .selectExpr(*blocks.columns, fitting)
+            .join(lists.hint("merge"), F.expr(f"scope_key = {scope_key('tgt_')}"))
+            .selectExpr(*blocks.columns, "fitting", _scope_start("src_"), f"transform(assets, a -> {target}) AS listed")
+            .selectExpr("*", sources)
+            .where(_LIES_IN_SCOPE)
+            .selectExpr(*blocks.columns, "listed", "id", "path", "name", *_profile_in_block("name"))
+        )
+
     def select(self, probes: Sized) -> DataFrame:
         """Pair the source probe of each block with the assets that fit its pattern."""
         crowded, keyed = self.census.crowded_sources, _keyed(probes.frame)
@@ -242,6 +280,22 @@ class ScopeSearch:
         return _reaching_score(met.where(_plausible(True, _LIES_IN_SCOPE)))
 
 
+def search_listed(probes: DataFrame) -> DataFrame:
+    """A scored :meth:`ScopeSearch.search` for probes that have the assets of their scope ``listed``."""
+    keyed = _keyed(probes)
+    met = keyed.selectExpr("*", "inline(listed)").where("NOT exact OR folded = needle")
+    return _completed(met, keyed.drop("listed"), [], scored=True)
+
+
+def _profile_in_block(name: str) -> list[str]:
+    """A name's profile, with empty sets where they would rule out little. The score is then bounded by lengths."""
+    return [profile(name)[0], *profile(f"IF(tgt_pattern.exact OR min_score <= 0, '', {name})")[1:]]
+
+
+def _scopes_of(blocks: Sized) -> Sized:
+    return blocks.select("stack(2, src_space, src_scope, tgt_space, tgt_scope) AS (space, scope)", copies=2)
+
+
 def _completed(
     met: DataFrame,
     probes: DataFrame,

@@ -97,6 +97,7 @@ class Census:
     read it. A target scope is if it is large, or if the square of that number could not cover its comparisons.
     ``hot_names`` are the common ones, provided that some scope is looked up that often. ``layouts`` lists all
     small scopes, provided that many of them hold the same names as another. For ``wide`` see :func:`is_wide`.
+    A scope is ``heavy`` if it is wide, or if more than ``CROWDED_SCOPE`` blocks use it.
     """
 
     large_sources: DataFrame | None
@@ -105,6 +106,7 @@ class Census:
     hot_names: DataFrame | None
     layouts: DataFrame | None
     wide: DataFrame | None
+    heavy: DataFrame | None
 
     @classmethod
     def take(cls, blocks: DataFrame, tallied: DataFrame, common: DataFrame) -> Census:
@@ -113,6 +115,7 @@ class Census:
         asks = blocks.selectExpr(f"stack(2, {scope_key('src_')}, 'source', {scope_key('tgt_')}, {target_role})")
         asks = asks.selectExpr("col0 AS scope_key", *(f"int(col1 = '{role}') AS {role}s" for role in _ROLES))
         is_crowded_source, most_pairs = f"assets > {CROWDED_SCOPE} AND sources > {FEW_ROWS}", CROWDED_SCOPE**2
+        is_heavy = f"{is_wide()} OR sources + scans + lookups > {CROWDED_SCOPE}"
 
         def repeats(asked: str) -> str:
             layout = f"IF(assets > 0 AND {asked} > 0, xxhash64({', '.join(LAYOUT)}), NULL)"
@@ -122,6 +125,7 @@ class Census:
             summed(tallied.unionByName(asks, allowMissingColumns=True)),
             crowded_sources=f"count_if({is_crowded_source})",
             wide=f"count_if({is_wide()})",
+            heavy=f"count_if({is_heavy})",
             largest_source="coalesce(max(IF(sources > 0, assets, 0)), 0)",
             largest_target="coalesce(max(IF(scans > 0, assets, 0)), 0)",
             most_scanned="coalesce(max(double(assets) * scans), 0)",
@@ -149,5 +153,6 @@ class Census:
                 lambda: _if_any(found["largest_source"] * found["most_looked_up"] > most_pairs, common),
                 lambda: _if_any(found["repetitive"], small.select("scope_key", F.array(*LAYOUT).alias("layout"))),
                 lambda: _if_any(found["wide"], sizes.where(is_wide()).select("scope_key")),
+                lambda: _if_any(found["heavy"], sizes.where(is_heavy).select("scope_key")),
             )
         )

@@ -250,3 +250,9 @@ def test_removing_the_repeats_that_a_table_at_two_paths_causes(spark, tmp_path,
     distinct = matches.without_repeats().element_pairs
     assert bytes_per_link(distinct) < 120
     assert distinct.count() == matches.element_pairs.count() - 1 == len(TABLES) * len(COLUMNS) + 1
+
+
+def test_pairing_the_elements_of_tables_that_differ(varied, request):
+    matches = varied.matches()
+    bytes_per_link = request.getfixturevalue("bytes_per_link")
+    assert bytes_per_link(matches.datasets.with_elements(matches.elements).element_pairs) < 215

@@ -176,3 +176,10 @@ def test_matching_uses_equi_joins_and_scores_once(spark, odd, capsys):
     plan = capsys.readouterr().out
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "BatchEvalPython" not in plan
     assert plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("limit, value, broadcast_bytes", [("FEW_ROWS", 4, 1 << 20), ("CROWDED_SCOPE", 9, -1)])
+def test_light_and_heavy_tables_together_give_every_pair(spark, odd, monkeypatch, limit, value, broadcast_bytes):
+    monkeypatch.setattr(f"lineweave.operators.scopes.{limit}", value)
+    monkeypatch.setattr("lineweave.runtime.checkpoints.BROADCAST_BYTES", broadcast_bytes)
+    assert_query(spark, odd, "element_pairs")
