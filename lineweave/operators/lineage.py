@@ -116,6 +116,7 @@ class Lineage:
     matches: Matches
     pairs: DataFrame
     prefixes: DataFrame
+    is_saved: bool = False
 
     @classmethod
     def of(cls, find_matches: Callable[[], Matches], rules: DataFrame, resource_hits: DataFrame) -> Lineage:
@@ -127,11 +128,11 @@ class Lineage:
 
     def without_repeats(self) -> Lineage:
         """Have each pair once, for uses of :meth:`hops` that keep repeats."""
-        return replace(self, pairs=self.matches.without_repeats().all_pairs())
+        return replace(self, pairs=self.matches.without_repeats().all_pairs(), is_saved=False)
 
     def saved(self) -> Lineage:
         """Compute the pairs once, for a job with several outputs."""
-        return replace(self, pairs=through_stencils(self.pairs, END_TEXTS, compacted))
+        return replace(self, pairs=through_stencils(self.pairs, END_TEXTS, compacted), is_saved=True)
 
     def routed(self) -> DataFrame:
         """All pairs with their ETL route; see :func:`route`."""
@@ -143,7 +144,8 @@ class Lineage:
 
     def edges(self) -> DataFrame:
         """The distinct edges of each lineage. A hop that is reached with two scores appears twice."""
-        return distinct_in_order(compacted(self.hops().selectExpr(*RUN, "lineage_name", *EDGE)))
+        steps = [distinct_in_order] if self.is_saved else [compacted, distinct_in_order]
+        return through_stencils(self.hops().selectExpr(*RUN, "lineage_name", *EDGE), END_TEXTS, *steps)
 
     def quarantine(self) -> DataFrame:
         """Invalid rules and rejected pairs, with reasons."""

@@ -256,3 +256,9 @@ def test_pairing_the_elements_of_tables_that_differ(varied, request):
     matches = varied.matches()
     bytes_per_link = request.getfixturevalue("bytes_per_link")
     assert bytes_per_link(matches.datasets.with_elements(matches.elements).element_pairs) < 215
+
+
+def test_making_the_edges_of_saved_pairs_distinct(varied, request):
+    saved = varied.lineage().saved()
+    bytes_per_link = request.getfixturevalue("bytes_per_link")
+    assert bytes_per_link(saved.edges()) < 100
